@@ -1,0 +1,35 @@
+"""What each result means, stated as plain DuckDB SQL over the source tables.
+
+The `sql` folders beside the jobs hold one file per result. They spell out the definition with no regard for
+scale, by joining every claim to every month if need be, and the tests hold the Spark jobs to them. A file
+names the other definitions that it reads in lines of the form `-- uses: one, another`. Writing
+`${name}` repeats a whole definition in place, where it sees whichever sources the file has redefined.
+"""
+
+from functools import cache
+from pathlib import Path
+from string import Template
+
+_USES = "-- uses:"
+
+
+@cache
+def _texts() -> dict[str, str]:
+    return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
+def has_definition(name: str) -> bool:
+    return name in _texts()
+
+
+def _with_prerequisites(name: str) -> list[str]:
+    lists = [line.removeprefix(_USES) for line in _texts()[name].splitlines() if line.startswith(_USES)]
+    used = " ".join(lists).replace(",", " ").split()
+    return list(dict.fromkeys([*(needed for other in used for needed in _with_prerequisites(other)), name]))
+
+
+def definition(name: str) -> str:
+    """A self-contained query for a result, given the source tables under their own names."""
+    parts = ",\n".join(f"{part} AS (\n{_texts()[part]})" for part in _with_prerequisites(name))
+    query = Template(f"WITH {parts}\nSELECT * FROM {name}")
+    return query.substitute({other: definition(other) for other in query.get_identifiers()})
