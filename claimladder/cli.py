@@ -21,6 +21,7 @@ from claimladder.models import (
     reserve_risk,
     severity,
 )
+from claimladder.operators.grading import verdict
 from claimladder.plans import handling, portfolio, reserving, stewardship, views
 from claimladder.session import build_session
 from claimladder.streaming import approvals, claims, triangle
@@ -63,15 +64,17 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Returns the exit status: 1 if the result is a report in which a check ended in error."""
     options = vars(_parser().parse_args(arguments))
     name, output = options.pop("name"), options.pop("output")
     logging.basicConfig()
     logging.getLogger("claimladder").setLevel(logging.INFO)
     result = entry_points()[name](build_session(), **options)
     if result is None:
-        return
+        return 0
     if output:
         result.write.parquet(output)
     else:
         result.show(50, truncate=False)
+    return int("n_failures" in result.columns and not verdict(result).first().passed)

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from claimladder.book import Book
 from claimladder.functions.dates import date_literal
 from claimladder.jobs.feeds import CLAIMS, PAYMENTS, RESERVES, load_first, merge_month, open_months
+from claimladder.jobs.restating import ledger_by_batch
 from claimladder.operators import chain_ladder, ledger, triangles
 from claimladder.operators.calendar import Calendar
-from claimladder.operators.joins import lookup_join, stack
+from claimladder.operators.joins import stack
 from claimladder.session import run_together
-from claimladder.sources.scratch import checkpointed, materialized
-from claimladder.sources.warehouse import Draft, Version, Warehouse
+from claimladder.sources.warehouse import Draft, Warehouse
 
 CLOSE_HISTORY = "close_history"
 PAID_LEDGER = "paid_ledger"
@@ -23,13 +23,8 @@ _CLOSE_FEEDS = (CLAIMS, PAYMENTS, RESERVES)
 _CLOSE_SCHEMA = "batch_month date, accident_year int, paid_to_date double, reserve_amount double, ultimate_loss double"
 
 
-def _close(book: Book, draft: Draft, month: date) -> None:
-    merge_month(book, draft, _CLOSE_FEEDS, month)
-    calendar = book.calendar
-    claims, payments, reserves = (draft.read(feed.table) for feed in _CLOSE_FEEDS)
-    moved = ledger.movements(payments, reserves, calendar, [*calendar.decembers, month])
-    cohorts = checkpointed(ledger.cohort_totals(ledger.entries(claims, moved))).coalesce(1)
-    triangle = triangles.incurred_triangle(cohorts, calendar)
+def _restate(draft: Draft, cohorts: DataFrame, calendar: Calendar, month: date) -> None:
+    triangle = chain_ladder.gathered(draft.replace("incurred_triangle", triangles.incurred_triangle(cohorts, calendar)))
     factors = chain_ladder.mean_factors(triangle)
     ultimates = chain_ladder.ultimate_loss(triangle, factors)
     close = (
@@ -37,7 +32,7 @@ def _close(book: Book, draft: Draft, month: date) -> None:
         .join(F.broadcast(ultimates.select("accident_year", "ultimate_loss")), "accident_year", "left")
         .select(date_literal(month).alias("batch_month"), "*")
     )
-    marts = {"incurred_triangle": triangle, "cumulative_ldf_to_ultimate": factors, "chain_ladder_ultimate": ultimates}
+    marts = {"cumulative_ldf_to_ultimate": factors, "chain_ladder_ultimate": ultimates}
     run_together(draft.spark, [partial(draft.replace_all, marts), partial(draft.append, CLOSE_HISTORY, close)])
 
 
@@ -51,38 +46,18 @@ def month_end_close(
     """
     book, warehouse = Book.at(spark, source), Warehouse.open(spark, target, "month_end_close")
     load_first(book, warehouse, _CLOSE_FEEDS)
-    for month in open_months(book, warehouse.version(), _CLOSE_FEEDS)[:max_months]:
-        with warehouse.draft() as draft:
-            _close(book, draft, month)
+    if months := open_months(book, warehouse.version(), _CLOSE_FEEDS)[:max_months]:
+        valued_months = [*book.calendar.decembers, *months]
+        by_batch = ledger_by_batch(book, warehouse.version(), months, valued_months, with_start=True).coalesce(1)
+        for month in months:
+            known = by_batch.where(F.isnull("batch_month") | (F.col("batch_month") <= date_literal(month)))
+            with warehouse.draft() as draft:
+                restate = partial(_restate, draft, ledger.cohort_totals(known), book.calendar, month)
+                run_together(spark, [partial(merge_month, book, draft, _CLOSE_FEEDS, month), restate])
     stored = warehouse.version()
     return stored.read(CLOSE_HISTORY) if CLOSE_HISTORY in stored.tables else spark.createDataFrame([], _CLOSE_SCHEMA)
 
 
-def _ledger_changes(
-    before: Version, after: Version, new_claims: DataFrame, new_payments: DataFrame, calendar: Calendar
-) -> DataFrame:
-    """Entries that take a paid ledger from one state of the tables to the next.
-
-    Only payments that the batch replaces, or whose claim it delivers, are taken out and posted again.
-    """
-    old_claims = before.read(CLAIMS.table)
-    replaced = new_payments.selectExpr("payment_id", "true AS is_replaced")
-    redelivered = new_claims.selectExpr("claim_id", "true AS has_new_claim")
-    flagged = lookup_join(before.read(PAYMENTS.table), replaced, ["payment_id"], spread_by=["payment_amount"])
-    flagged = lookup_join(flagged, redelivered, ["claim_id"], spread_by=["payment_id"])
-    affected = materialized(flagged.where("is_replaced OR has_new_claim"))
-    reposted = stack([affected.where("is_replaced IS NULL"), new_payments])
-    taken_out = [
-        ledger.opening_entries(old_claims.join(new_claims, "claim_id", "left_semi")),
-        ledger.posted_entries(old_claims, ledger.paid_movements(affected, calendar)),
-    ]
-    put_in = [
-        ledger.opening_entries(new_claims),
-        ledger.posted_entries(after.read(CLAIMS.table), ledger.paid_movements(reposted, calendar)),
-    ]
-    return stack([ledger.negated(stack(taken_out)), *put_in])
-
-
 def _store_paid_triangle(draft: Draft, entries: DataFrame, calendar: Calendar) -> None:
     cohorts = draft.replace(PAID_LEDGER, ledger.cohort_totals(entries))
     draft.replace("paid_triangle", triangles.paid_triangle(cohorts.coalesce(1), calendar))
@@ -98,11 +73,13 @@ def incremental_paid_triangle(spark: SparkSession, source: str, target: str | No
             paid = ledger.paid_movements(draft.read(PAYMENTS.table), calendar)
             _store_paid_triangle(draft, ledger.entries(draft.read(CLAIMS.table), paid), calendar)
             draft.promote("paid_triangle", "starting_paid_triangle")
-    for month in open_months(book, warehouse.version(), feeds):
-        before = warehouse.version()
-        with warehouse.draft() as draft:
-            changes = _ledger_changes(before, draft, *merge_month(book, draft, feeds, month), calendar)
-            _store_paid_triangle(draft, stack([before.read(PAID_LEDGER), changes]), calendar)
+    if months := open_months(book, warehouse.version(), feeds):
+        by_batch = ledger_by_batch(book, warehouse.version(), months)
+        for month in months:
+            with warehouse.draft() as draft:
+                entries = stack([draft.read(PAID_LEDGER), by_batch.where(F.col("batch_month") == date_literal(month))])
+                restate = partial(_store_paid_triangle, draft, entries.coalesce(1), calendar)
+                run_together(spark, [partial(merge_month, book, draft, feeds, month), restate])
     stored, cell = warehouse.version(), ["accident_year", "dev_month"]
     start = stored.read("starting_paid_triangle").selectExpr(*cell, "paid_to_date AS paid_before")
     return stored.read("paid_triangle").join(start, cell, "left")

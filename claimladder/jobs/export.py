@@ -12,6 +12,7 @@ from claimladder.session import run_together
 from claimladder.sources.csv_exchange import read_written_csv, write_csv
 from claimladder.sources.files import unique_path
 from claimladder.sources.schemas import RAW_SCHEMAS
+from claimladder.sources.scratch import checkpointed
 from claimladder.sources.warehouse import Warehouse
 
 EXPORT_FOLDER_MARK = "csv_export"
@@ -22,13 +23,13 @@ class LossyExport(RuntimeError):
 
 
 def export_table(rows: DataFrame, folder: str) -> DataFrame:
-    """Write rows to a new CSV folder, verify it and return what it reads back as."""
+    """Write rows to a new CSV folder. Reading it back once verifies it and gives the profile that is returned."""
     write_csv(rows, folder)
     read_back = read_written_csv(rows.sparkSession, folder, rows.schema)
-    written, read = fingerprint(rows).unionByName(fingerprint(read_back)).collect()
-    if written != read:
-        raise LossyExport(f"{folder} holds {read} instead of {written}")
-    return read_back
+    profile = checkpointed(column_profile(read_back, fingerprint(read_back)))
+    if profile.first().fingerprint != rows.agg(fingerprint(rows)).first().fingerprint:
+        raise LossyExport(f"{folder} does not hold the rows that were written")
+    return profile.drop("fingerprint")
 
 
 def export_sources_csv(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -40,5 +41,5 @@ def export_sources_csv(spark: SparkSession, source: str, target: str | None = No
     with Warehouse.open(spark, target, "export_sources_csv").draft() as draft:
         folder = draft.marks[EXPORT_FOLDER_MARK] = unique_path(f"{draft.root}/exports")
         exports = [partial(export_table, book.source(name), f"{folder}/{name}") for name in RAW_SCHEMAS]
-        exported = dict(zip(RAW_SCHEMAS, run_together(spark, exports)))
-    return stack(column_profile(rows).select(F.lit(name).alias("source_name"), "*") for name, rows in exported.items())
+        profiles = zip(RAW_SCHEMAS, run_together(spark, exports))
+    return stack(profile.select(F.lit(name).alias("source_name"), "*") for name, profile in profiles)

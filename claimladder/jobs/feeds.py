@@ -80,9 +80,9 @@ def open_months(book: Book, stored: Version, feeds: Sequence[Feed]) -> list[date
     return sorted(row.batch_month for row in months.distinct().collect())
 
 
-def merge_month(book: Book, draft: Draft, feeds: Sequence[Feed], month: date) -> list[DataFrame]:
-    """Merge one month of several feeds side by side, and return the rows that each wrote."""
-    return run_together(draft.spark, [partial(feed.merge, draft, feed.batch(book, month), month) for feed in feeds])
+def merge_month(book: Book, draft: Draft, feeds: Sequence[Feed], month: date) -> None:
+    """Merge one month of several feeds side by side."""
+    run_together(draft.spark, [partial(feed.merge, draft, feed.batch(book, month), month) for feed in feeds])
 
 
 def catch_up(book: Book, warehouse: Warehouse, feed: Feed) -> DataFrame:

@@ -19,11 +19,14 @@ def rejected_lines_table(name: str) -> str:
     return f"{name}_rejected_lines"
 
 
-def unpack_archive(book: Book, draft: Draft) -> str:
-    """Lay the book's archived `csv_lines` out as files in a new folder of the warehouse."""
-    folder = unique_path(f"{draft.root}/extracts")
-    lay_out_files(book.source("csv_lines"), folder)
-    return folder
+def extracts_folder(book: Book, draft: Draft, extracts: str | None) -> str:
+    """The given folder of CSV files, or a new one with the book's archived `csv_lines` laid out as files."""
+    if extracts is None:
+        extracts = unique_path(f"{draft.root}/extracts")
+        lay_out_files(book.source("csv_lines"), extracts)
+    elif not any(source_paths(draft.spark, extracts, name) for name in BOOK_TABLES):
+        raise FileNotFoundError(f"{extracts} holds no extract of any raw table")
+    return extracts
 
 
 def load_extracts(folder: str, draft: Draft) -> None:
@@ -56,7 +59,7 @@ def load_csv_sources(
 ) -> DataFrame:
     """Load the CSV files in `extracts`, or else the book's archived lines. Returns counts per column."""
     with Warehouse.open(spark, target, "load_csv_sources").draft() as draft:
-        folder = extracts or unpack_archive(Book.at(spark, source), draft)
+        folder = extracts_folder(Book.at(spark, source), draft, extracts)
         load_extracts(folder, draft)
     delivered = [name for name in BOOK_TABLES if source_paths(spark, folder, name)]
     return stack(_load_figures(draft, name) for name in BOOK_TABLES).where(F.col("source_name").isin(delivered))

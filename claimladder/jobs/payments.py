@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimladder.book import Book
-from claimladder.functions.dates import date_literal
+from claimladder.functions.dates import date_literal, in_months
 from claimladder.jobs.feeds import PAYMENTS, load_first, open_months
 from claimladder.operators.joins import lookup_join
 from claimladder.session import run_together
-from claimladder.sources.warehouse import Draft, Warehouse
+from claimladder.sources.scratch import materialized
+from claimladder.sources.warehouse import Draft, Version, Warehouse
 
 OUTCOMES = "payment_outcomes"
 _HIGH_WATER_MARK = "payments_latest_date"
@@ -45,8 +46,8 @@ def _with_threshold(deliveries: DataFrame, high_water: date | None, lookback_day
 def _outcomes(deliveries: DataFrame, stored_ids: DataFrame) -> DataFrame:
     """What becomes of each delivery, given `threshold_date`, `qualifies` and the ids stored before the batch."""
     winners = deliveries.where("qualifies").groupBy("payment_id").agg(F.max("delivery_id").alias("delivery_id"))
-    known = lookup_join(stored_ids, winners, ["payment_id"], spread_by=["payment_id"], how="left_semi").distinct()
-    verdicts = winners.join(known.selectExpr("payment_id", "true AS known"), "payment_id", "left").selectExpr(
+    known = stored_ids.selectExpr("payment_id", "true AS known").distinct()
+    verdicts = winners.join(known, "payment_id", "left").selectExpr(
         "delivery_id", "IF(known, 'updated', 'inserted') AS outcome"
     )
     loser = "CASE WHEN qualifies THEN 'superseded' WHEN payment_date IS NULL THEN 'undated' ELSE 'too_late' END"
@@ -55,17 +56,25 @@ def _outcomes(deliveries: DataFrame, stored_ids: DataFrame) -> DataFrame:
     )
 
 
-def _apply_batch(book: Book, draft: Draft, month: date, lookback_days: int, audit: bool) -> None:
+def _redelivered_ids(book: Book, stored: Version, months: list[date]) -> DataFrame:
+    """The stored ids that the open batches deliver again. One pass over the table serves them all."""
+    delivered = book.source(PAYMENTS.name).where(in_months("batch_month", months)).select("payment_id").distinct()
+    found = lookup_join(stored.read(PAYMENTS.table), delivered, ["payment_id"], ["payment_amount"], "left_semi")
+    return materialized(found.select("payment_id").distinct())
+
+
+def _apply_batch(book: Book, draft: Draft, month: date, lookback_days: int, stored_ids: DataFrame | None) -> DataFrame:
     noted = draft.marks.get(_HIGH_WATER_MARK)
     high_water = date.fromisoformat(noted) if noted else _latest_date(draft.read(PAYMENTS.table))
     deliveries = _with_threshold(PAYMENTS.batch(book, month), high_water, lookback_days)
-    steps = [partial(PAYMENTS.merge, draft, deliveries.where("qualifies").drop("threshold_date", "qualifies"), month)]
-    if audit:
-        outcomes = _outcomes(deliveries, draft.keys_ever(PAYMENTS.table, PAYMENTS.keys))
-        steps.append(partial(draft.append, OUTCOMES, outcomes))
+    steps = [partial(draft.upsert, PAYMENTS.table, PAYMENTS.winners(deliveries.where("qualifies")), PAYMENTS.keys)]
+    if stored_ids is not None:
+        steps.append(partial(draft.append, OUTCOMES, _outcomes(deliveries, stored_ids)))
     written = run_together(draft.spark, steps)[0]
     if high_water := _next_high_water(draft, written, high_water):
         draft.marks[_HIGH_WATER_MARK] = high_water.isoformat()
+    draft.marks[PAYMENTS.mark] = month.isoformat()
+    return written
 
 
 def load_new_payments(book: Book, warehouse: Warehouse, lookback_days: int = 0, audit: bool = False) -> None:
@@ -74,9 +83,13 @@ def load_new_payments(book: Book, warehouse: Warehouse, lookback_days: int = 0,
     A table without any date takes every delivery. With `audit`, each delivery's outcome is stored too.
     """
     load_first(book, warehouse, [PAYMENTS])
-    for month in open_months(book, warehouse.version(), [PAYMENTS]):
+    months = open_months(book, warehouse.version(), [PAYMENTS])
+    stored_ids = _redelivered_ids(book, warehouse.version(), months) if audit and months else None
+    for month in months:
         with warehouse.draft() as draft:
-            _apply_batch(book, draft, month, lookback_days, audit)
+            written = _apply_batch(book, draft, month, lookback_days, stored_ids)
+        if audit:
+            stored_ids = stored_ids.union(written.select("payment_id"))
 
 
 def incremental_payments(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -44,7 +44,7 @@ def run_stage(stage: str, book: Book, warehouse: Warehouse, extracts: str | None
     """Run one stage. Its tables and the note that it has finished are committed together."""
     with warehouse.draft() as draft:
         if stage == "load":
-            ingest.load_extracts(extracts or ingest.unpack_archive(book, draft), draft)
+            ingest.load_extracts(ingest.extracts_folder(book, draft, extracts), draft)
         elif stage == "build":
             _build(book, draft)
         elif stage == "test":

@@ -34,5 +34,6 @@ WITH layouts (source_name, header, kinds) AS (
     FROM split
 )
 SELECT source_name, names, fields, is_skipped,
-       NOT is_skipped AND is_record AND len(written) = len(kinds) AND list_count(fields) = list_count(written) AS is_loaded
+       NOT is_skipped AND is_record AND len(written) = len(kinds)
+             AND list_count(fields) = list_count(written) AS is_loaded
 FROM typed

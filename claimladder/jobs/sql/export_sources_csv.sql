@@ -1,29 +1,39 @@
-WITH cells (source_name, column_name, text) AS (
-    SELECT 'raw_policy', * FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_policy) UNPIVOT INCLUDE NULLS (v FOR c IN (COLUMNS(*)))
+WITH counted (source_name, column_name, figures) AS (
+    SELECT 'raw_policy', * FROM (UNPIVOT (
+        SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*)),
+                if(typeof(min(COLUMNS(*))) = 'VARCHAR', coalesce(sum(length(COLUMNS(*)::VARCHAR)), 0), NULL)::BIGINT]
+        FROM raw_policy) ON COLUMNS(*))
     UNION ALL
-    SELECT 'raw_exposure', *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_exposure) UNPIVOT INCLUDE NULLS (v FOR c IN (COLUMNS(*)))
+    SELECT 'raw_exposure', * FROM (UNPIVOT (
+        SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*)),
+                if(typeof(min(COLUMNS(*))) = 'VARCHAR', coalesce(sum(length(COLUMNS(*)::VARCHAR)), 0), NULL)::BIGINT]
+        FROM raw_exposure) ON COLUMNS(*))
     UNION ALL
-    SELECT 'raw_claims', * FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_claims) UNPIVOT INCLUDE NULLS (v FOR c IN (COLUMNS(*)))
+    SELECT 'raw_claims', * FROM (UNPIVOT (
+        SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*)),
+                if(typeof(min(COLUMNS(*))) = 'VARCHAR', coalesce(sum(length(COLUMNS(*)::VARCHAR)), 0), NULL)::BIGINT]
+        FROM raw_claims) ON COLUMNS(*))
     UNION ALL
-    SELECT 'raw_payments', *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_payments) UNPIVOT INCLUDE NULLS (v FOR c IN (COLUMNS(*)))
+    SELECT 'raw_payments', * FROM (UNPIVOT (
+        SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*)),
+                if(typeof(min(COLUMNS(*))) = 'VARCHAR', coalesce(sum(length(COLUMNS(*)::VARCHAR)), 0), NULL)::BIGINT]
+        FROM raw_payments) ON COLUMNS(*))
     UNION ALL
-    SELECT 'raw_reserve_snapshot', *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_reserve_snapshot) UNPIVOT INCLUDE NULLS (v FOR c IN (COLUMNS(*)))
+    SELECT 'raw_reserve_snapshot', * FROM (UNPIVOT (
+        SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*)),
+                if(typeof(min(COLUMNS(*))) = 'VARCHAR', coalesce(sum(length(COLUMNS(*)::VARCHAR)), 0), NULL)::BIGINT]
+        FROM raw_reserve_snapshot) ON COLUMNS(*))
     UNION ALL
-    SELECT 'raw_transactions', *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_transactions) UNPIVOT INCLUDE NULLS (v FOR c IN (COLUMNS(*)))
+    SELECT 'raw_transactions', * FROM (UNPIVOT (
+        SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*)),
+                if(typeof(min(COLUMNS(*))) = 'VARCHAR', coalesce(sum(length(COLUMNS(*)::VARCHAR)), 0), NULL)::BIGINT]
+        FROM raw_transactions) ON COLUMNS(*))
     UNION ALL
-    SELECT 'raw_calendar', *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_calendar) UNPIVOT INCLUDE NULLS (v FOR c IN (COLUMNS(*)))
-), kinds AS (
-    SELECT *, column_name IN ('policy_number', 'region', 'claim_id', 'loss_type', 'payment_id', 'transaction_id',
-                              'event_type', 'handler_id', 'auto_or_manual', 'comment') AS is_text
-    FROM cells
+    SELECT 'raw_calendar', * FROM (UNPIVOT (
+        SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*)),
+                if(typeof(min(COLUMNS(*))) = 'VARCHAR', coalesce(sum(length(COLUMNS(*)::VARCHAR)), 0), NULL)::BIGINT]
+        FROM raw_calendar) ON COLUMNS(*))
 )
-SELECT source_name, column_name, count(*) AS n_rows, count(*) - count(text) AS n_null,
-       count(DISTINCT CASE WHEN NOT is_text AND text = '-0.0' THEN '0.0' ELSE text END) AS n_distinct,
-       CASE WHEN is_text THEN coalesce(sum(length(text)), 0)::BIGINT END AS n_chars
-FROM kinds
-GROUP BY source_name, column_name, is_text
+SELECT source_name, column_name, figures[1] AS n_rows, figures[1] - figures[2] AS n_null, figures[3] AS n_distinct,
+       figures[4] AS n_chars
+FROM counted

@@ -12,6 +12,7 @@ WITH attempts AS (
     UNION ALL
     SELECT 2, * FROM (${publish_attempt})
 )
-SELECT *, (SELECT last(e.candidate_ultimate ORDER BY e.attempt) FROM attempts e WHERE e.published AND e.attempt <= a.attempt)
+SELECT *, (SELECT last(e.candidate_ultimate ORDER BY e.attempt)
+    FROM attempts e WHERE e.published AND e.attempt <= a.attempt)
           AS live_ultimate
 FROM attempts a

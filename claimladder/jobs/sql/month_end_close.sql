@@ -1,7 +1,9 @@
 WITH closes (closed) AS (
-    SELECT batch_month FROM claim_feed UNION SELECT batch_month FROM payment_feed UNION SELECT batch_month FROM reserve_feed
+    SELECT batch_month FROM claim_feed UNION SELECT batch_month FROM payment_feed
+    UNION SELECT batch_month FROM reserve_feed
 ), claims AS (
-    SELECT closed, claim_id, year(accident_date)::INT AS accident_year, date_trunc('month', accident_date) AS accident_month
+    SELECT closed, claim_id, year(accident_date)::INT AS accident_year, date_trunc('month',
+           accident_date) AS accident_month
     FROM (SELECT * FROM raw_claims UNION ALL BY NAME SELECT * FROM claim_feed WHERE claim_id IS NOT NULL)
     JOIN closes ON coalesce(batch_month <= closed, true)
     QUALIFY rank() OVER (PARTITION BY closed, claim_id ORDER BY batch_month DESC NULLS LAST, delivery_id DESC) = 1
@@ -53,7 +55,8 @@ WITH closes (closed) AS (
     LEFT JOIN factors USING (closed, age)
     QUALIFY valued = max(valued) OVER (PARTITION BY closed)
 )
-SELECT closed AS batch_month, accident_year, paid::DOUBLE AS paid_to_date, reserve::DOUBLE AS reserve_amount, ultimate_loss
+SELECT closed AS batch_month, accident_year, paid::DOUBLE AS paid_to_date, reserve::DOUBLE AS reserve_amount,
+       ultimate_loss
 FROM cells
 LEFT JOIN ultimates USING (closed, accident_year)
 WHERE valued = closed

@@ -1,10 +1,10 @@
 """Project the future payments of every open claim with a Markov chain learned from claim histories.
 
-At a year end a claim is `reserved` if it holds a positive reserve, `closed` if it holds none and its latest
-event closed it, and `unreserved` if it is open without one. For each loss type, age and state, history shows
-where claims were a year later, what they paid in between and what they then held. Those amounts are in
-proportion to the reserve for reserved claims, and per claim otherwise. Closed claims stay in the chain,
-because they can reopen and can recover money. Amounts are indexed for inflation, as in the triangles.
+At a year end a claim is `reserved` if it holds a positive reserve, and `unreserved` if it is open without one.
+Otherwise it is `closed` in the year of its closing event and `settled` after that; the two differ in how
+likely they are to reopen or to recover money. For each loss type, age and state, history shows where claims
+were a year later, what they paid in between and what they then held. Those amounts are in proportion to the
+reserve for reserved claims, and per claim otherwise. They are indexed for inflation, as in the triangles.
 """
 
 import numpy as np
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from claimladder.book import Book
 from claimladder.functions import sums
+from claimladder.functions.dates import development_year
 from claimladder.functions.money import from_cents
 from claimladder.models import LOSS_CLASSES, loss_class
 from claimladder.operators import ledger
@@ -24,7 +25,8 @@ from claimladder.operators.series import running_totals
 from claimladder.sources.scratch import materialized
 from claimladder.sources.warehouse import Warehouse
 
-STATES = ("reserved", "unreserved", "closed")
+OPEN_STATES = ("reserved", "unreserved")
+STATES = (*OPEN_STATES, "closed", "settled")
 HORIZON_YEARS = 15
 
 # Claims of this development year and older behave alike.
@@ -33,7 +35,6 @@ MATURE_AGE = 6
 # Each group's behaviour is blended with that of the next wider group, as if it had this many more claims.
 PRIOR_CLAIMS = 10
 
-_OUTCOMES = (*(f"n_to_{state}" for state in STATES), "next_reserve", "next_paid")
 _PATTERN = ("loss_class", "age", "state", "years_ahead", "probability_open", "paid_per_claim", "paid_per_reserve")
 
 
@@ -50,31 +51,33 @@ def claim_years(
         .join(ledger.dated_claims(claims, ["loss_type"]), "claim_id")
         .where("month IS NULL OR month >= accident_month")
         .groupBy("claim_id", F.year("accident_month").alias("accident_year"), "loss_type", "year")
-        .agg(F.max("step").alias("step"), *sums(*ledger.AMOUNTS))
+        .agg(F.max("step").alias("step"), F.count("step").alias("has_event"), *sums(*ledger.AMOUNTS))
         .fillna(0, list(ledger.AMOUNTS))
         .withColumn("step", F.last("step", ignorenulls=True).over(so_far))
     )
-    dense = running_totals(changes, ["claim_id"], "year", valuation_year, totals={}, balances=ledger.AMOUNTS)
     state = (
         F.when(F.col("reserve_cents") > 0, "reserved")
-        .when(F.col("step") == CLOSED_STEP, "closed")
-        .when(F.col("step").isNotNull(), "unreserved")
+        .when(F.col("step") != CLOSED_STEP, "unreserved")
+        .when(F.col("has_event") > 0, "closed")
+        .when(F.col("step") == CLOSED_STEP, "settled")
     )
-    return dense.where(F.col("year").isin(calendar.closed_years) & state.isNotNull()).select(
+    age = development_year("accident_year", "year")
+    dense = running_totals(changes, ["claim_id"], "year", valuation_year, {}, balances=["has_event", *ledger.AMOUNTS])
+    return dense.where(F.col("year").isin(calendar.closed_years) & (age >= 1) & state.isNotNull()).select(
         "claim_id",
         "accident_year",
         "loss_type",
         loss_class().alias("loss_class"),
         "year",
-        F.least(F.expr("year - accident_year + 1"), F.lit(MATURE_AGE)).alias("age"),
+        F.least(age, F.lit(MATURE_AGE)).alias("age"),
         state.alias("state"),
         F.greatest("reserve_cents", F.lit(0)).alias("reserve_cents"),
         "paid_cents",
-    ).where("age >= 1")
+    )
 
 
 def transition_totals(years: DataFrame) -> DataFrame:
-    """What the claims of each loss class, age and state did in the following year: at most 90 rows."""
+    """What the claims of each loss class, age and state did in the following year: at most 120 rows."""
     following = F.lead(F.struct("year", "state", *ledger.AMOUNTS)).over(Window.partitionBy("claim_id").orderBy("year"))
     return (
         years.withColumn("next", following)
@@ -90,37 +93,45 @@ def transition_totals(years: DataFrame) -> DataFrame:
     )
 
 
-def _yearly_steps(transitions: DataFrame) -> np.ndarray:
-    """Per loss class and age, the matrix that takes (three state chances, reserve) to the same and a payment."""
-    totals = np.zeros((len(LOSS_CLASSES), MATURE_AGE, len(STATES), 2 + len(_OUTCOMES)))
+def _blended_means(transitions: DataFrame) -> dict[str, np.ndarray]:
+    """Each figure per claim, as an array over loss class, age and state."""
+    figures = ("n_claims", "reserve", *(f"n_to_{state}" for state in STATES), "next_reserve", "next_paid")
+    totals = np.zeros((len(LOSS_CLASSES), MATURE_AGE, len(STATES), len(figures)))
     for row in transitions.collect():
-        cell = LOSS_CLASSES.index(row.loss_class), row.age - 1, STATES.index(row.state)
-        totals[cell] = [row[name] for name in ("n_claims", "reserve", *_OUTCOMES)]
-    # Without any history, a claim pays its reserve within a year and closes.
-    means = np.array([[1, 1, 0, 0, 1, 0, 1], [1, 0, 0, 0, 1, 0, 0], [1, 0, 0, 0, 1, 0, 0]], dtype=float)
+        totals[LOSS_CLASSES.index(row.loss_class), row.age - 1, STATES.index(row.state)] = [row[f] for f in figures]
+    # Without any history, a claim pays its reserve within a year and is then settled.
+    means = np.zeros(totals.shape[2:])
+    means[:, [figures.index("n_claims"), figures.index("n_to_settled")]] = 1
+    means[0, [figures.index("reserve"), figures.index("next_paid")]] = 1
     for group in (totals.sum(axis=(0, 1)), totals.sum(axis=0), totals):
         means = (group + PRIOR_CLAIMS * means) / (group[..., :1] + PRIOR_CLAIMS)
-    steps = np.zeros((len(LOSS_CLASSES), MATURE_AGE, 4, 5))
-    steps[..., :3, :3] = means[..., 2:5]
-    steps[..., 1:3, 3:] = means[..., 1:, 5:]
-    steps[..., 3, 3:] = means[..., 0, 5:] / means[..., 0, 1:2]
-    return steps
+    return dict(zip(figures, np.moveaxis(means, -1, 0)))
 
 
 def payment_patterns(transitions: DataFrame, horizon_years: int = HORIZON_YEARS) -> DataFrame:
     """Run the chain forward from each kind of open claim: 60 rows per year ahead.
 
-    The chain is linear in the reserve, so a claim pays `paid_per_claim` plus its reserve times `paid_per_reserve`.
+    A claim's position is its chance of each state followed by its expected reserve. A year's step and payment
+    are linear in that position, so a claim pays `paid_per_claim` plus its reserve times `paid_per_reserve`.
     """
-    steps, rows = _yearly_steps(transitions), []
-    for kind, age in np.ndindex(*steps.shape[:2]):
-        position = np.eye(4)
+    means = _blended_means(transitions)
+
+    def by_position(figure: str) -> np.ndarray:
+        per_reserve = means[figure][..., :1] / means["reserve"][..., :1]
+        return np.concatenate([np.zeros_like(per_reserve), means[figure][..., 1:], per_reserve], axis=-1)
+
+    chances = [np.pad(means[f"n_to_{state}"], [(0, 0), (0, 0), (0, 1)]) for state in STATES]
+    steps, payments = np.stack([*chances, by_position("next_reserve")], axis=-1), by_position("next_paid")
+    rows = []
+    for kind, age in np.ndindex(len(LOSS_CLASSES), MATURE_AGE):
+        positions = np.eye(len(STATES) + 1)
         for ahead in range(horizon_years):
-            outcome = position @ steps[kind, min(age + ahead, MATURE_AGE - 1)]
-            position, paid = outcome[:, :4], outcome[:, 4]
+            cell = kind, min(age + ahead, MATURE_AGE - 1)
+            paid, positions = positions @ payments[cell], positions @ steps[cell]
+            still_open = positions[:, : len(OPEN_STATES)].sum(axis=1)
             rows += [
-                (LOSS_CLASSES[kind], age + 1, STATES[start], ahead + 1, position[start, :2].sum(), paid[start], paid[3])
-                for start in (0, 1)
+                (LOSS_CLASSES[kind], age + 1, state, ahead + 1, still_open[start], paid[start], paid[-1])
+                for start, state in enumerate(OPEN_STATES)
             ]
     return transitions.sparkSession.createDataFrame(pa.table([list(column) for column in zip(*rows)], list(_PATTERN)))
 
@@ -156,5 +167,5 @@ def open_claim_cash_flows(
     moved = ledger.movements(book.payments, book.reserves, book.calendar)
     years = materialized(claim_years(book.claims, moved, book.transactions, book.calendar, year))
     transitions = warehouse.write_table("claim_transitions", transition_totals(years))
-    open_claims = years.where((F.col("year") == year) & (F.col("state") != "closed"))
+    open_claims = years.where((F.col("year") == year) & F.col("state").isin(*OPEN_STATES))
     return project_payments(open_claims, payment_patterns(transitions, horizon_years))

@@ -18,6 +18,9 @@ TERMS = ("base", *REGIONS[1:], *CALENDAR_FLAGS)
 
 _TOTALS = ("n_observations", "exposure", "n_claims")
 
+# A cell whose fitted rate falls to this share of the overall rate is on its way to 0.
+_VANISHING_RATE = 1e-10
+
 
 def rating_cells(policies: DataFrame, exposure: DataFrame, claims: DataFrame, calendar: Calendar) -> DataFrame:
     """Exposed policy-months summed by region and flags: at most 64 rows, which determine the fit exactly."""
@@ -41,33 +44,43 @@ def rating_cells(policies: DataFrame, exposure: DataFrame, claims: DataFrame, ca
     return located.groupBy("region", *CALENDAR_FLAGS).agg(*sums(*_TOTALS))
 
 
-def _poisson_relativities(design: np.ndarray, exposure: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Maximum likelihood by Newton's method. Least squares keeps the step defined when terms coincide."""
+def _poisson_relativities(design: np.ndarray, exposure: np.ndarray, counts: np.ndarray) -> np.ndarray | None:
+    """Maximum likelihood by Newton's method; None if the estimate runs off to infinity.
+
+    A term without any claim has relativity 0, and its cells say nothing about the other terms. Solving by
+    least squares keeps the step defined where terms coincide or never apply.
+    """
+    if not counts.any():
+        return None
+    is_claimless = design.any(axis=0) & (counts @ design == 0)
+    informative = ~design[:, is_claimless].any(axis=1)
+    design, exposure, counts = design[informative], exposure[informative], counts[informative]
     coefficients = np.zeros(design.shape[1])
-    coefficients[0] = np.log(max(counts.sum(), 0.5) / exposure.sum())
-    for _ in range(200):
+    coefficients[0] = overall = np.log(counts.sum() / exposure.sum())
+    for _ in range(100):
         fitted = exposure * np.exp(design @ coefficients)
         step = np.linalg.lstsq(design.T @ (design * fitted[:, None]), design.T @ (counts - fitted))[0]
         size = np.abs(step).max()
         coefficients += step / max(size, 1.0)
-        if size < 1e-12:
+        if (design @ coefficients).min() < overall + np.log(_VANISHING_RATE):
             break
-    return np.exp(coefficients)
+        if size < 1e-9:
+            return np.where(is_claimless, 0.0, np.exp(coefficients))
+    return None
 
 
 def fit_frequency(cells: DataFrame) -> DataFrame:
     """One row per term with the observations and claims that it applies to, and its relativity."""
-    rows = cells.collect()
+    rows = sorted(cells.collect())
     applies = [[True, *(row.region == name for name in REGIONS[1:]), *(row[f] for f in CALENDAR_FLAGS)] for row in rows]
     design = np.array(applies, dtype=np.int64).reshape(len(rows), len(TERMS))
     observations, counts = (np.array([row[name] for row in rows], np.int64) for name in ("n_observations", "n_claims"))
-    exposure = np.array([row.exposure for row in rows])
-    relativities = _poisson_relativities(design, exposure, counts) if rows else pa.nulls(len(TERMS), pa.float64())
+    relativities = _poisson_relativities(design, np.array([row.exposure for row in rows]), counts)
     terms = {
         "term": list(TERMS),
-        "n_observations": design.T @ observations,
-        "n_claims": design.T @ counts,
-        "relativity": relativities,
+        "n_observations": observations @ design,
+        "n_claims": counts @ design,
+        "relativity": pa.nulls(len(TERMS), pa.float64()) if relativities is None else relativities,
     }
     return cells.sparkSession.createDataFrame(pa.table(terms)).coalesce(1)
 

@@ -50,9 +50,7 @@ def fit_severity(costs: DataFrame) -> DataFrame:
     )
     determined = (F.count("*") == 2) & F.bool_or("age_varies") & (F.sum("n") >= 4)
     slope = F.when(determined, F.try_divide(F.sum("sxy"), F.sum("sxx")))
-    calm, stormy = (
-        pick("log_cost", "weather") - slope * pick("age", "weather") for pick in (F.min_by, F.max_by)
-    )
+    calm, stormy = (pick("log_cost", "weather") - slope * pick("age", "weather") for pick in (F.min_by, F.max_by))
     residual = F.sum("syy") - slope * F.sum("sxy")
     return groups.groupBy("loss_type").agg(
         F.sum("n").alias("n_claims"),

@@ -11,6 +11,7 @@ from claimladder.operators.calendar import Calendar
 from claimladder.operators.joins import lookup_join, stack
 from claimladder.operators.ledger import dated_claims, paid_movements
 from claimladder.operators.series import running_totals
+from claimladder.sources.scratch import materialized
 
 _PAID_TO_DATE = {"paid_cents": "paid_to_date_cents"}
 
@@ -42,7 +43,7 @@ def _paid_changes(claims: DataFrame, payments: DataFrame, calendar: Calendar) ->
     precedes belong to an unknown claim or predate the accident, and are left out.
     """
     openings = dated_claims(claims).select("*", _first_month_index(calendar).alias("month_index"))
-    paid = paid_movements(payments, calendar).select("claim_id", month_index("month").alias("month_index"), "paid_cents")
+    paid = paid_movements(payments, calendar).withColumn("month_index", month_index("month"))
     so_far = Window.partitionBy("claim_id").orderBy("month_index").rowsBetween(Window.unboundedPreceding, 0)
     return (
         stack([openings, paid])
@@ -105,9 +106,9 @@ def claim_incurred(claims: DataFrame, payments: DataFrame, reserves: DataFrame,
     year_ends = running_totals(changes, ["claim_id"], "valuation_year", calendar.last_closed_year, _PAID_TO_DATE).where(
         F.col("valuation_year").isin(calendar.closed_years)
     )
-    snapshots = reserves.where(all_present("claim_id") & in_months("valuation_date", calendar.decembers)).select(
-        "claim_id", F.year("valuation_date").alias("valuation_year"), reserve_cents().alias("reserve_cents")
-    )
+    decembers = reserves.where(all_present("claim_id") & in_months("valuation_date", calendar.decembers))
+    year = F.year("valuation_date").alias("valuation_year")
+    snapshots = materialized(decembers.select("claim_id", year, reserve_cents().alias("reserve_cents")))
     keys = ["claim_id", "valuation_year"]
     reserved = lookup_join(snapshots, year_ends, keys, spread_by=["reserve_cents"], how="inner")
     unreserved = year_ends.join(snapshots.select(*keys).distinct(), keys, "left_anti")

@@ -55,10 +55,11 @@ def repeated_keys(source: Sources) -> DataFrame:
     lists = []
     for key_name, (name, key_date) in KEYS.items():
         rows = source(name)
+        key = (f"'{key_name}' AS key_name", f"{rows.columns[0]} AS key_id", f"{key_date} AS key_date")
         lists.append(
             rows.groupBy(*rows.columns)
             .agg(F.count("*").alias("copies"))
-            .selectExpr(f"'{key_name}' AS key_name", f"{rows.columns[0]} AS key_id", f"{key_date} AS key_date", "copies")
+            .selectExpr(*key, "copies")
             .groupBy("key_name", "key_id", "key_date")
             .agg(F.sum("copies").alias("n_rows"), F.count("*").alias("n_versions"))
         )

@@ -1,12 +1,13 @@
 """Declare checks on named relations, count their failures and grade them as pass, warn or error."""
 
 import json
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimladder.functions import sums
 from claimladder.operators import checks
 from claimladder.operators.joins import stack
 
@@ -16,27 +17,38 @@ Relations = Mapping[str, DataFrame]
 
 
 @dataclass(frozen=True)
-class RowCheck:
-    """Fails once for every row in which a SQL condition is false."""
-
+class Check:
     name: str
     column: str
+    severity: str = field(default=ERROR, kw_only=True)
+
+
+@dataclass(frozen=True)
+class RowCheck(Check):
+    """Fails once for every row in which a SQL condition is false."""
+
     condition: str
-    severity: str = ERROR
 
 
 @dataclass(frozen=True)
-class GroupCheck:
-    """Finds groups of faulty rows with their `n_rows`, and fails once per group or once per row."""
+class KeyCheck(Check):
+    """Fails once for every key that occurs more than once. A key of one column may be null any number of times."""
 
-    name: str
-    column: str
-    violations: Callable[[DataFrame, Relations], DataFrame]
-    counts_rows: bool = False
-    severity: str = ERROR
+    key: tuple[str, ...]
 
 
-Check = RowCheck | GroupCheck
+@dataclass(frozen=True)
+class ValuesCheck(Check):
+    """Fails once for every distinct value outside a list."""
+
+    values: tuple
+
+
+@dataclass(frozen=True)
+class ParentCheck(Check):
+    """Fails once for every row whose value is missing from the same column of another relation."""
+
+    parent: str
 
 
 def not_null(*columns: str) -> list[Check]:
@@ -44,41 +56,79 @@ def not_null(*columns: str) -> list[Check]:
 
 
 def non_negative(*columns: str, severity: str = ERROR) -> list[Check]:
-    return [RowCheck("non_negative", column, f"`{column}` >= 0", severity) for column in columns]
+    return [RowCheck("non_negative", column, f"`{column}` >= 0", severity=severity) for column in columns]
 
 
 def unique(column: str) -> Check:
-    return GroupCheck("unique", column, lambda rows, _: checks.check_unique(rows, column))
+    return KeyCheck("unique", column, (column,))
 
 
 def grain(*columns: str) -> Check:
-    return GroupCheck("grain", "*", lambda rows, _: checks.check_unique_combination(rows, columns))
+    return KeyCheck("grain", "*", columns)
 
 
 def accepted_values(column: str, values: Sequence) -> Check:
-    return GroupCheck("accepted_values", column, lambda rows, _: checks.check_accepted_values(rows, column, values))
+    return ValuesCheck("accepted_values", column, tuple(values))
 
 
 def relationship(column: str, parent: str) -> Check:
-    def orphans(rows: DataFrame, relations: Relations) -> DataFrame:
-        return checks.check_relationship(rows, column, relations[parent])
-
-    return GroupCheck("relationship", column, orphans, counts_rows=True)
+    return ParentCheck("relationship", column, parent)
+
+
+def _count_alone(rows: DataFrame, place: int, check: Check, relations: Relations) -> DataFrame:
+    total = "count(*)"
+    match check:
+        case KeyCheck(key=[column]):
+            violations = checks.check_unique(rows, column)
+        case KeyCheck():
+            violations = checks.check_unique_combination(rows, check.key)
+        case ValuesCheck():
+            violations = checks.check_accepted_values(rows, check.column, check.values)
+        case ParentCheck():
+            violations = checks.check_relationship(rows, check.column, relations[check.parent])
+            total = "nvl(sum(n_rows), 0)"
+        case _:
+            raise TypeError(f"{check} is of no known kind")
+    return violations.selectExpr(f"{place} AS place", f"{total} AS n_failures")
+
+
+def _count_together(rows: DataFrame, together: Mapping[int, Check], relations: Relations) -> DataFrame:
+    """Count row checks, then a key check, then a check on that key's parent, as one rollup of the rows."""
+    counters = {place: f"_failed_{place}" for place, check in together.items() if isinstance(check, RowCheck)}
+    flags = (f"IF(NOT ({together[place].condition}), 1, 0) AS {name}" for place, name in counters.items())
+    level = rows.selectExpr("*", "1 AS _rows", *flags)
+    for place, check in together.items():
+        if isinstance(check, KeyCheck):
+            level = level.groupBy(*check.key).agg(*sums("_rows", *counters.values()))
+            is_key = f"`{check.key[0]}` IS NOT NULL" if len(check.key) == 1 else "true"
+            failed = f"IF(_rows > 1 AND {is_key}, 1, 0)"
+        elif isinstance(check, ParentCheck):
+            parents = relations[check.parent].selectExpr(f"`{check.column}`", "true AS _found").distinct()
+            level = level.groupBy(check.column).agg(*sums("_rows", *counters.values()))
+            level = level.join(parents, check.column, "left")
+            failed = f"IF(_found OR `{check.column}` IS NULL, 0, _rows)"
+        else:
+            continue
+        counters[place] = f"_failed_{place}"
+        level = level.selectExpr("*", f"{failed} AS {counters[place]}")
+    totals = ", ".join(f"{place}, nvl(sum({name}), 0)" for place, name in counters.items())
+    return level.agg(F.expr(f"map({totals}) AS totals")).selectExpr("explode(totals) AS (place, n_failures)")
 
 
 def _failure_counts(rows: DataFrame, declared: Sequence[Check], relations: Relations) -> DataFrame:
-    """Each check's `place` in the list and its `n_failures`. All row checks share one pass."""
-    counts, row_counts = [], []
-    for place, check in enumerate(declared):
-        if isinstance(check, RowCheck):
-            row_counts.append(f"{place}, count_if(NOT ({check.condition}))")
-        else:
-            total = "nvl(sum(n_rows), 0)" if check.counts_rows else "count(*)"
-            counts.append(check.violations(rows, relations).selectExpr(f"{place} AS place", f"{total} AS n_failures"))
-    if row_counts:
-        totals = rows.agg(F.expr(f"map({', '.join(row_counts)}) AS totals"))
-        counts.append(totals.selectExpr("explode(totals) AS (place, n_failures)"))
-    return stack(counts)
+    """Each check's `place` in the list and its `n_failures`.
+
+    A relation may be a costly view, so as many checks as can share one evaluation of it do.
+    """
+    places = dict(enumerate(declared))
+    together = {place: check for place, check in places.items() if isinstance(check, RowCheck)}
+    keys = [place for place, check in places.items() if isinstance(check, KeyCheck)]
+    if keys:
+        key = places[keys[0]].key
+        parents = [place for place, check in places.items() if isinstance(check, ParentCheck) and check.column in key]
+        together |= {place: places[place] for place in keys[:1] + parents[:1]}
+    counts = [_count_alone(rows, place, check, relations) for place, check in places.items() if place not in together]
+    return stack([*counts, _count_together(rows, together, relations)] if together else counts)
 
 
 def grade(relation: str, declared: Sequence[Check], relations: Relations) -> DataFrame:

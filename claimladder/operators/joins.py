@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 
 from claimladder.functions import sums
 from claimladder.functions.keys import all_present, any_null
+from claimladder.functions.statistics import uniform_draw
 
 ROWS_PER_SALT = 50_000
 MAX_SALTS = 20_000
 MAX_HOT_KEYS = 1_000
 
+# A key's size is gauged by about this many of its rows per salt.
+_PROBES_PER_SALT = 50
+
 
 def fits_broadcast(frame: DataFrame) -> bool:
     threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -51,7 +55,7 @@ def lookup_join(
     keys = list(keys)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    hot = F.broadcast(_hot_keys(rows, keys))
+    hot = F.broadcast(_hot_keys(rows, keys, spread_by))
     salts = F.coalesce("_salts", F.lit(1))
     salt = F.pmod(F.xxhash64(*spread_by), F.when(any_null(keys), MAX_SALTS).otherwise(salts))
     salted = rows.join(hot, keys, "left").withColumn("_salt", salt).drop("_salts")
@@ -59,16 +63,19 @@ def lookup_join(
     return salted.join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The heaviest keys and their number of salts. Any other key has at most a thousandth of the rows."""
+def _hot_keys(rows: DataFrame, keys: list[str], spread_by: Sequence[str]) -> DataFrame:
+    """The heaviest keys and their number of salts; any other key has about a thousandth of the rows at most.
+
+    Sizes are gauged without shuffling the table. They only steer where rows go: every row is joined either way.
+    """
     return (
-        rows.where(all_present(*keys))
+        rows.where(all_present(*keys) & (uniform_draw("probe", *keys, *spread_by) < _PROBES_PER_SALT / ROWS_PER_SALT))
         .groupBy(*keys)
-        .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") > ROWS_PER_SALT)
-        .orderBy(F.desc("_rows"), *keys)
+        .agg(F.ceil(F.count("*") / _PROBES_PER_SALT).alias("_salts"))
+        .where("_salts > 1")
+        .orderBy(F.desc("_salts"), *keys)
         .limit(MAX_HOT_KEYS)
-        .select(*keys, F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_salts"))
+        .withColumn("_salts", F.least("_salts", F.lit(MAX_SALTS)))
     )
 
 

@@ -25,21 +25,22 @@ AMOUNTS = ("paid_cents", "reserve_cents")
 MEASURES = (*AMOUNTS, "n_claims")
 
 
-def paid_movements(payments: DataFrame, calendar: Calendar) -> DataFrame:
+def paid_movements(payments: DataFrame, calendar: Calendar, keep: Sequence[str] = ()) -> DataFrame:
     """Payments dated in a calendar month, each indexed for inflation."""
     return (
         index_payments(payments.where(all_present("claim_id", "payment_amount")), calendar)
         .where(all_present("inflation_factor"))
-        .selectExpr("claim_id", "payment_month AS month", "inflated_cents AS paid_cents", "0L AS reserve_cents")
+        .selectExpr("claim_id", *keep, "payment_month AS month", "inflated_cents AS paid_cents", "0L AS reserve_cents")
     )
 
 
-def reserve_movements(reserves: DataFrame, months: Iterable[date]) -> DataFrame:
+def reserve_movements(reserves: DataFrame, months: Iterable[date], keep: Sequence[str] = ()) -> DataFrame:
     """Balances in the given months. Those that add nothing, such as a closed claim's, are not carried."""
     return (
         reserves.where(all_present("claim_id") & in_months("valuation_date", months))
         .select(
             "claim_id",
+            *keep,
             month_start("valuation_date").alias("month"),
             F.expr("0L AS paid_cents"),
             reserve_cents().alias("reserve_cents"),
@@ -84,16 +85,13 @@ def entries(claims: DataFrame, moved: DataFrame, keep: Sequence[str] = ()) -> Da
     return opening_entries(claims, keep).unionByName(posted_entries(claims, moved, keep))
 
 
-def cohort_totals(ledger: DataFrame) -> DataFrame:
-    """The ledger summed by accident month and month: its size depends on the time span alone."""
-    return ledger.groupBy("accident_month", "month").agg(*sums(*MEASURES)).where(
-        " OR ".join(f"{measure} != 0" for measure in MEASURES)
-    )
-
+def cohort_totals(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ledger summed by accident month and month: its size depends on the time span alone.
 
-def negated(ledger: DataFrame) -> DataFrame:
-    """Entries that cancel the given ones."""
-    return ledger.withColumns({measure: -F.col(measure) for measure in MEASURES})
+    Entries that cancel leave no row, so an accident month that has lost all its claims is gone.
+    """
+    totals = ledger.groupBy(*by, "accident_month", "month").agg(*sums(*MEASURES))
+    return totals.where(" OR ".join(f"{measure} != 0" for measure in MEASURES))
 
 
 def incurred_at_year_end(year: Column | int) -> Column:

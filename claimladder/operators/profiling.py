@@ -1,12 +1,15 @@
 """Control figures that show what a load or an export holds."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 
-def column_profile(rows: DataFrame) -> DataFrame:
-    """One row per column, from a single pass: `n_rows`, `n_null`, exact `n_distinct` and, for text, `n_chars`."""
+def column_profile(rows: DataFrame, *totals: Column) -> DataFrame:
+    """One row per column with `n_rows`, `n_null`, exact `n_distinct` and, for text, `n_chars`.
+
+    Further aggregates of the whole table are taken in the same pass and repeated on every row.
+    """
     figures = []
     for field in rows.schema:
         column = f"`{field.name}`"
@@ -15,13 +18,14 @@ def column_profile(rows: DataFrame) -> DataFrame:
             f"named_struct('column_name', '{field.name}', 'n_rows', count(*), 'n_null', count(*) - count({column}),"
             f" 'n_distinct', count(DISTINCT {column}), 'n_chars', {n_chars})"
         )
-    return rows.agg(F.expr(f"array({', '.join(figures)}) AS figures")).selectExpr("inline(figures)")
+    summary = rows.agg(F.expr(f"array({', '.join(figures)}) AS figures"), *totals)
+    return summary.selectExpr("inline(figures)", "*").drop("figures")
 
 
-def fingerprint(rows: DataFrame) -> DataFrame:
-    """One row that two tables share if they hold the same rows as often, in whatever order. Needs no shuffle.
+def fingerprint(rows: DataFrame) -> Column:
+    """An aggregate that two tables share if they hold the same rows as often, in whatever order.
 
     Spark's hash passes over nulls, so each value is hashed along with whether it is there.
     """
     digest = F.xxhash64(*(part for name in rows.columns for part in (F.isnull(name), F.col(name))))
-    return rows.agg(F.count("*").alias("n_rows"), F.sum(digest.cast("decimal(28,0)")).alias("digest"))
+    return F.struct(F.count("*"), F.sum(digest.cast("decimal(28,0)"))).alias("fingerprint")

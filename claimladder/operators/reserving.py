@@ -117,7 +117,8 @@ def step_variances(pairs: DataFrame) -> DataFrame:
     )
     so_far = F.collect_list(F.struct("dev_year_from", "variance")).over(Window.orderBy("dev_year_from"))
     by_step = F.aggregate(F.array_sort("_so_far"), F.create_map().cast("map<int,double>"), _add_variance)
-    return observed.withColumn("_so_far", so_far).withColumn("variance", by_step[F.col("dev_year_from")]).drop("_so_far")
+    steps = observed.withColumn("_so_far", so_far)
+    return steps.withColumn("variance", by_step[F.col("dev_year_from")]).drop("_so_far")
 
 
 def _add_variance(known: Column, step: Column) -> Column:
@@ -171,10 +172,9 @@ def tail_ultimates(triangle: DataFrame, tail_steps: int = 100) -> DataFrame:
         F.max("dev_year_from").alias("last_step"),
     )
     beyond = F.sequence(F.col("last_step") + 1, F.col("last_step") + tail_steps)
-    tail = F.aggregate(beyond, F.lit(1.0), lambda total, k: total * (1 + F.exp(F.col("intercept") + F.col("slope") * k)))
-    fit = line.select(
-        F.struct("n_steps", "intercept", "slope", F.when(F.col("slope") < 0, tail).otherwise(1.0).alias("tail_factor"))
-    )
+    intercept, slope = F.col("intercept"), F.col("slope")
+    tail = F.aggregate(beyond, F.lit(1.0), lambda total, step: total * (1 + F.exp(intercept + slope * step)))
+    fit = line.select(F.struct("n_steps", intercept, slope, F.when(slope < 0, tail).otherwise(1).alias("tail_factor")))
     return (
         with_factors(latest_diagonal(triangle), factors)
         .withColumn("fit", fit.scalar())

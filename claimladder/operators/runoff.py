@@ -11,7 +11,7 @@ from claimladder.functions import or_zero
 from claimladder.functions.dates import date_literal, month_index
 from claimladder.functions.keys import all_present
 from claimladder.functions.money import from_cents, nearest_cent, to_cents
-from claimladder.operators.joins import additive_join, stack
+from claimladder.operators.joins import stack
 from claimladder.operators.macro import macro_factors
 from claimladder.operators.series import running_totals
 
@@ -56,18 +56,23 @@ def paid_as_of(
 ) -> DataFrame:
     """The valuation schedule with the unindexed total of the payments dated on or before each day.
 
-    Each payment is booked to the first anniversary that sees it, which takes the place of a range join.
+    Each day's payments are booked to the first anniversary that sees them, which takes the place of a range
+    join. One shuffle by claim then serves the join, the booking and the running total.
     """
-    accidents = claims.where(F.col("accident_date") <= date_literal(cutoff)).select("claim_id", "accident_date", *keep)
-    amounts = payments.where(all_present("claim_id", "payment_amount") & (F.col("payment_date") <= date_literal(cutoff)))
-    amounts = amounts.select("claim_id", "payment_date", to_cents("payment_amount").alias("cents"))
-    booked = additive_join(amounts, accidents, "claim_id", ["cents"])
+    happened = claims.where(F.col("accident_date") <= date_literal(cutoff))
+    openings = happened.selectExpr("claim_id", "accident_date AS payment_date")
+    paid = payments.where(all_present("claim_id") & (F.col("payment_date") <= date_literal(cutoff)))
     changes = (
-        stack([accidents.withColumn("payment_date", F.col("accident_date")), booked])
-        .groupBy(*accidents.columns, _next_anniversary(F.col("payment_date")).alias("dev_month"))
+        stack([openings, paid])
+        .groupBy("claim_id", "payment_date")
+        .agg(F.sum(to_cents("payment_amount")).alias("cents"))
+        .repartition("claim_id")
+        .join(happened, "claim_id")
+        .groupBy("claim_id", "accident_date", *keep, _next_anniversary(F.col("payment_date")).alias("dev_month"))
         .agg(or_zero(F.sum("cents")).alias("cents"))
     )
-    dense = running_totals(changes, ["claim_id"], "dev_month", _last_anniversary(cutoff, max_months), {"cents": "total"})
+    last = _last_anniversary(cutoff, max_months)
+    dense = running_totals(changes, ["claim_id"], "dev_month", last, {"cents": "total"})
     return dense.select("claim_id", "dev_month", _valuation_date(), from_cents("total").alias("paid_amount"), *keep)
 
 
@@ -77,7 +82,8 @@ def with_expected_loss(
     """Claims of a known loss type, with that type's mean cost loaded for the weather of the accident month."""
     means = {loss_type: math.exp(mu + sigma**2 / 2) for loss_type, (mu, sigma) in severity.items()}
     mean = F.create_map(*(F.lit(part) for item in means.items() for part in item))[F.col("loss_type")]
-    tagged = macro_factors(claims.where(F.col("loss_type").isin(*means)), "accident_date", periods, ["weather_severity"])
+    known = claims.where(F.col("loss_type").isin(*means))
+    tagged = macro_factors(known, "accident_date", periods, ["weather_severity"])
     return tagged.withColumn("expected_loss", mean * F.col("weather_severity"))
 
 

@@ -51,7 +51,7 @@ def screen(rows: DataFrame, source: str, accepted_parents: DataFrame | None = No
         versions = versions.withColumn("reason", F.coalesce("reason", F.when(F.isnull("has_parent"), "orphan")))
     key = {f"_key_{place}": F.expr(part) for place, part in enumerate(UNIQUE_KEYS[source])}
     versions = materialized(versions.select(*columns, "n_copies", "reason")).withColumns(key)
-    disputed = check_unique_combination(versions.where("reason IS NULL"), list(key))
+    disputed = materialized(check_unique_combination(versions.where("reason IS NULL"), list(key)))
     judged = lookup_join(versions, disputed.withColumnRenamed("n_rows", "n_versions"), list(key), spread_by=columns)
     first_and_other_copies = """stack(2,
         coalesce(reason, IF(n_versions > 1, 'duplicate_key', NULL)), IF(reason IS NULL, 1, n_copies),

@@ -147,6 +147,7 @@ def reported_count_triangle(claims: DataFrame, cutoff: date) -> DataFrame:
     )
     return (
         changes.withColumn("valuation_year", F.explode(F.sequence("accident_year", F.lit(cutoff.year))))
-        .groupBy("accident_year", "valuation_year", development_year("accident_year", "valuation_year").alias("dev_year"))
+        .withColumn("dev_year", development_year("accident_year", "valuation_year"))
+        .groupBy("accident_year", "valuation_year", "dev_year")
         .agg(F.expr("sum(IF(report_year <= valuation_year, n_claims, 0)) AS n_reported"))
     )

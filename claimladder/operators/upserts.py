@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimladder.operators.joins import lookup_join
+from claimladder.sources.scratch import materialized
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -20,3 +21,18 @@ def replace_by_key(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -
     others = [name for name in target.columns if name not in keys]
     kept = lookup_join(target, changes.select(*keys), keys, spread_by=others, how="left_anti")
     return kept.select(*target.columns).unionByName(changes)
+
+
+def signed_changes(target: DataFrame, deliveries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that upserting batch after batch adds (`sign` 1) and takes away (-1), each with that `batch_month`."""
+    in_order = Window.partitionBy(*keys).orderBy("batch_month")
+    winners = materialized(
+        latest_per_key(deliveries, [*keys, "batch_month"], "delivery_id").withColumns(
+            {"_replaced_in": F.lead("batch_month").over(in_order), "_is_first": F.row_number().over(in_order) == 1}
+        )
+    )
+    record = [name for name in target.columns if name != "batch_month"]
+    first_deliveries = winners.where("_is_first").select(*keys, "batch_month")
+    replaced = lookup_join(target.select(*record), first_deliveries, keys, spread_by=record, how="inner")
+    delivered = winners.selectExpr(*record, "stack(2, batch_month, 1, _replaced_in, -1) AS (batch_month, sign)")
+    return delivered.where("batch_month IS NOT NULL").unionByName(replaced.withColumn("sign", F.lit(-1)))

@@ -1,4 +1,5 @@
-SELECT 'raw_policy' AS source_name, policy_number AS row_key, inception_date AS first_date, expiration_date AS second_date
+SELECT 'raw_policy' AS source_name, policy_number AS row_key, inception_date AS first_date,
+       expiration_date AS second_date
 FROM raw_policy
 WHERE expiration_date <= inception_date
 UNION ALL

@@ -4,7 +4,8 @@ WITH records (source_name, row_key, record) AS (
     UNION ALL SELECT 'raw_claims', claim_id, to_json(t) FROM raw_claims t
     UNION ALL SELECT 'raw_payments', payment_id, to_json(t) FROM raw_payments t
     UNION ALL SELECT 'raw_reserve_snapshot', claim_id, to_json(t) FROM raw_reserve_snapshot t
-    UNION ALL SELECT 'raw_transactions', transaction_id, to_json(t) FROM (SELECT * EXCLUDE (comment) FROM raw_transactions) t
+    UNION ALL SELECT 'raw_transactions', transaction_id, to_json(t) FROM (SELECT * EXCLUDE (comment)
+        FROM raw_transactions) t
 )
 SELECT source_name, row_key,
        array_to_string([name FOR name IN json_keys(record) IF json_type(record, name) = 'NULL'], ',') AS null_columns

@@ -23,7 +23,8 @@ WITH RECURSIVE observed AS (
     LEFT JOIN (observed JOIN variances USING (k)) ON k >= dev_year
     WHERE incurred_amount > 0
 ), errors AS (
-    SELECT accident_year, incurred_amount AS latest_incurred, incurred_amount * coalesce(product(f), 1) AS ultimate_loss,
+    SELECT accident_year, incurred_amount AS latest_incurred, incurred_amount * coalesce(product(f),
+           1) AS ultimate_loss,
            ultimate_loss * sqrt(coalesce(sum(v / f ** 2 * (1 / projected + 1 / volume)), 0)) AS standard_error
     FROM remaining
     GROUP BY accident_year, incurred_amount

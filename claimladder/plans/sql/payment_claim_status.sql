@@ -1,6 +1,7 @@
 -- uses: status_events
 WITH statuses AS (
-    SELECT claim_id, event_timestamp::DATE AS event_date, last(event_type ORDER BY event_timestamp, step) AS claim_status
+    SELECT claim_id, event_timestamp::DATE AS event_date, last(event_type ORDER BY event_timestamp,
+           step) AS claim_status
     FROM status_events
     GROUP BY ALL
 ), balances AS (

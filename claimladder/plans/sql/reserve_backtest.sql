@@ -12,4 +12,5 @@ SELECT t.accident_year, t.valuation_year, t.dev_year, t.incurred_amount,
        later.incurred_amount AS actual_next, actual_next / nullif(predicted_next, 0) AS actual_to_expected
 FROM incurred_triangle t
 LEFT JOIN factors USING (valuation_year, dev_year)
-LEFT JOIN incurred_triangle later ON later.accident_year = t.accident_year AND later.valuation_year = t.valuation_year + 1
+LEFT JOIN incurred_triangle later ON later.accident_year = t.accident_year
+      AND later.valuation_year = t.valuation_year + 1

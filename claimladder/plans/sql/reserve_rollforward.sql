@@ -9,4 +9,5 @@ SELECT m.accident_year, m.valuation_month, coalesce(prior.held, 0)::DOUBLE AS op
        m.paid::DOUBLE AS paid_in_month, m.held::DOUBLE AS closing_reserve,
        (m.paid + m.held - coalesce(prior.held, 0))::DOUBLE AS incurred_change
 FROM months m
-LEFT JOIN months prior ON prior.accident_year = m.accident_year AND prior.valuation_month + INTERVAL 1 MONTH = m.valuation_month
+LEFT JOIN months prior ON prior.accident_year = m.accident_year
+      AND prior.valuation_month + INTERVAL 1 MONTH = m.valuation_month

@@ -1,6 +1,7 @@
 -- uses: segment_triangles
 WITH cells AS (
-    SELECT *, to_json([region, loss_type])::VARCHAR AS segment FROM segment_triangles WHERE segment_level = 'region_loss_type'
+    SELECT *, to_json([region, loss_type])::VARCHAR AS segment
+    FROM segment_triangles WHERE segment_level = 'region_loss_type'
 ), steps AS (
     SELECT segment, a.dev_year, sum(b.incurred_amount) / sum(a.incurred_amount) AS ldf
     FROM cells a

@@ -71,7 +71,7 @@ def stage_calendar(spark: SparkSession, source: str) -> DataFrame:
 def stage_transactions_csv(spark: SparkSession, source: str) -> DataFrame:
     """Lifecycle events parsed straight from archived CSV lines; a bad line costs only itself."""
     lines = Book.at(spark, source).source("csv_lines").where("source_name = 'raw_transactions' AND line_no != 1")
-    events = parse_lines(lines, RAW_SCHEMAS["raw_transactions"]).where("reason IS NULL")
+    events = parse_lines(lines.select("line_text"), RAW_SCHEMAS["raw_transactions"]).where("reason IS NULL")
     return publish_view(staging.stage_transactions(events), "stage_transactions_csv")
 
 

@@ -8,6 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from claimladder.sources import files
+
 # Files whose records may span lines cannot be split between tasks, so they are kept moderate in size.
 RECORDS_PER_FILE = 2_000_000
 
@@ -30,5 +32,5 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 def read_written_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read what `write_csv` wrote, failing on a wrong header or a record that does not fit the schema."""
     # By default Spark reads `""` as null too. Naming a null mark that no file holds keeps the two apart.
-    options = {**_DIALECT, "nullValue": uuid.uuid4().hex}
-    return spark.read.options(**options).csv(folder, schema, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.options(**_DIALECT, nullValue=uuid.uuid4().hex)
+    return reader.csv(files.literal(folder), schema, multiLine=True, enforceSchema=False, mode="FAILFAST")

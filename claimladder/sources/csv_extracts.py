@@ -15,17 +15,15 @@ from claimladder.sources.schemas import DATE, DOUBLE, INT, LONG, RAW_SCHEMAS, TE
 
 LINES_PER_PART = 1_000_000
 
-# One field and the comma after it. Possessive quantifiers keep matching linear in long comments.
-_FIELD = r'\G("(?:[^"]++|"")*+"|[^,"\r\n]*+),'
-
-# The only written form accepted for each type.
+# The only written form accepted for each type. Possessive quantifiers keep matching linear in long comments.
+_ANY_FIELD = r'"(?:[^"]++|"")*+"|[^,"\r\n]*+'
 _DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _FORMS = {
     DATE: _DAY,
     TIME: _DAY + " [0-9]{2}:[0-9]{2}:[0-9]{2}",
-    INT: "-?[0-9]+",
-    LONG: "-?[0-9]+",
-    DOUBLE: r"-?[0-9]+(\.[0-9]+)?",
+    INT: "-?[0-9]++",
+    LONG: "-?[0-9]++",
+    DOUBLE: r"-?[0-9]++(?:\.[0-9]++)?",
 }
 
 
@@ -63,68 +61,77 @@ def source_paths(spark: SparkSession, folder: str, source: str) -> list[str]:
 
 
 def read_lines(spark: SparkSession, folder: str, source: str) -> DataFrame:
-    """The lines of a source's files, ended by LF or CRLF, as `file_name` and `line_text`."""
+    """The lines of a source's files, ended by LF or CRLF, as `file_path` and `line_text`."""
     paths = source_paths(spark, folder, source)
     if not paths:
-        return spark.range(0).select(F.lit("").alias("file_name"), F.lit("").alias("line_text"))
-    text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
-    return text.select(_file_name().alias("file_name"), F.regexp_replace("value", r"\r\z", "").alias("line_text"))
-
-
-def _file_name() -> Column:
-    """A file's name. That of a laid-out file is escaped three times: by us, as a partition and as a URI."""
-    escaped = F.regexp_extract("_metadata.file_path", "/file_name=([^/]+)/[^/]+$", 1)
-    name = F.try_url_decode(F.try_url_decode(F.try_url_decode(escaped)))
-    return F.coalesce(F.nullif(name, F.lit("")), F.col("_metadata.file_name"))
+        return spark.range(0).selectExpr("'' AS file_path", "'' AS line_text")
+    return spark.read.text([*map(files.literal, paths)], lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path", "IF(endswith(value, chr(13)), left(value, length(value) - 1), value) AS line_text"
+    )
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Give each line its typed fields or, failing that, its `file_name`, `line_text` and a `reason`.
+    """Add each line's typed fields, and a `reason` if the line must be rejected.
 
     Empty lines and headers are skipped. Empty fields, quoted or not, are null, and nothing is trimmed.
     """
     line = F.col("line_text")
-    fields = F.col("_fields")
-    split = lines.where(~line.isin("", header_of(schema))).withColumn(
-        "_fields", F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-    )
-    shape_fault = F.when((F.size(fields) == 0) | (F.array_join(fields, ",") != line), "malformed record").when(
-        F.size(fields) != len(schema), "wrong field count"
+    fault = (
+        F.when(_has_fields(line, [_field_form(field.dataType) for field in schema]), None)
+        .when(_has_fields(line, [_ANY_FIELD] * len(schema)), "field of the wrong form")
+        .when(line.rlike(rf"\A(?:(?:{_ANY_FIELD}),)*+(?:{_ANY_FIELD})\z"), "wrong field count")
+        .otherwise("malformed quoting")
     )
-    written = split.select(
-        "file_name",
-        "line_text",
-        shape_fault.alias("_shape_fault"),
-        *(_unquoted(F.get(fields, place)).alias(f"_{field.name}") for place, field in enumerate(schema)),
+    # As the output of a generator, the split is not repeated for every column and filter that uses it.
+    split = F.inline(F.array(F.struct(_fields(line).alias("_fields"), fault.alias("_fault"))))
+    values, impossible = [], []
+    for place, field in enumerate(schema):
+        text = f"get(_fields, {place})"
+        values.append(f"try_cast(IF(_fault IS NULL, nullif({text}, ''), NULL) AS {field.dataType.simpleString()})")
+        if field.dataType != TEXT:
+            failed = "IN (double('inf'), double('-inf'))" if field.dataType == DOUBLE else "IS NULL"
+            impossible.append(f"`{field.name}` {failed} AND {text} != ''")
+    return (
+        lines.where(~line.isin("", header_of(schema)))
+        .select("*", split)
+        .selectExpr("*", *(f"{value} AS `{name}`" for name, value in zip(schema.names, values)))
+        .selectExpr("*", f"coalesce(_fault, IF({' OR '.join(impossible) or 'false'}, 'no such value', NULL)) AS reason")
+        .drop("_fields", "_fault")
     )
-    typed = written.withColumns({field.name: _typed(F.col(f"_{field.name}"), field.dataType) for field in schema})
-    type_faults = [
-        F.expr(f"CASE WHEN `_{field.name}` IS NOT NULL AND `{field.name}` IS NULL THEN 'bad {field.name}' END")
-        for field in schema
-        if field.dataType != TEXT
-    ]
-    rejected = F.col("reason").isNotNull()
-    return typed.withColumn("reason", F.coalesce("_shape_fault", *type_faults)).select(
+
+
+def read_csv(spark: SparkSession, folder: str, source: str) -> DataFrame:
+    """Parse a raw table's files with its declared schema. Rejected lines keep `file_name` and `line_text`."""
+    schema, rejected = RAW_SCHEMAS[source], F.col("reason").isNotNull()
+    return parse_lines(read_lines(spark, folder, source), schema).select(
         *schema.names,
-        F.when(rejected, F.col("file_name")).alias("file_name"),
-        F.when(rejected, line).alias("line_text"),
+        F.when(rejected, _file_name("file_path")).alias("file_name"),
+        F.when(rejected, F.col("line_text")).alias("line_text"),
         "reason",
     )
 
 
-def read_csv(spark: SparkSession, folder: str, source: str) -> DataFrame:
-    """Parse the files of one raw table with its declared schema; see `parse_lines`."""
-    return parse_lines(read_lines(spark, folder, source), RAW_SCHEMAS[source])
+def _field_form(kind: DataType) -> str:
+    return _ANY_FIELD if kind == TEXT else f'{_FORMS[kind]}|"(?:{_FORMS[kind]})?"|'
+
+
+def _has_fields(line: Column, forms: list[str]) -> Column:
+    return line.rlike(r"\A" + ",".join(f"(?:{form})" for form in forms) + r"\z")
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+def _fields(line: Column) -> Column:
+    """The fields of a line, unquoted. Most lines hold no quote and are simply cut at their commas."""
 
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
 
-def _typed(text: Column, kind: DataType) -> Column:
-    """The value that the text spells, or null if it has another form, is out of range or is no real date."""
-    if kind == TEXT:
-        return text
-    value = F.when(text.rlike(rf"\A{_FORMS[kind]}\z"), text.try_cast(kind))
-    return F.when(F.abs(value) < float("inf"), value) if kind == DOUBLE else value
+    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_ANY_FIELD}),"), 1)
+    return F.when(line.contains('"'), F.transform(written, unquoted)).otherwise(F.split(line, ","))
+
+
+def _file_name(path: str) -> Column:
+    """A file's name. That of a laid-out file is escaped three times: by us, as a partition and as a URI."""
+    laid_out = F.regexp_extract(path, "/file_name=([^/]+)/[^/]+$", 1)
+    name = F.try_url_decode(F.try_url_decode(F.try_url_decode(laid_out)))
+    return F.coalesce(F.nullif(name, F.lit("")), F.substring_index(path, "/", -1))

@@ -1,5 +1,6 @@
 """Small-file operations on whichever file system a path names: local, HDFS or an object store."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -14,6 +15,11 @@ def unique_path(parent: str, prefix: str = "") -> str:
     return f"{parent.rstrip('/')}/{prefix}{uuid.uuid4().hex}"
 
 
+def literal(path: str) -> str:
+    """Spark's readers take every path for a glob; this one matches only the path itself."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, located = _locate(spark, path)
     return system.exists(located)

@@ -61,11 +61,11 @@ def read_source(spark: SparkSession, location: str, name: str) -> DataFrame:
     if location.startswith(CATALOG_PREFIX):
         frame = spark.table(f"{location.removeprefix(CATALOG_PREFIX)}.{name}")
     else:
-        frame = spark.read.parquet(source_path(spark, location, name))
+        frame = spark.read.parquet(files.literal(source_path(spark, location, name)))
     return conform(frame, SCHEMAS[name], name)
 
 
 def publish_view(frame: DataFrame, name: str) -> DataFrame:
-    """Make a relation available to SQL by name without storing it, and return that view."""
+    """Make a relation available to SQL by name without storing it, and return it."""
     frame.createOrReplaceTempView(name)
-    return frame.sparkSession.table(name)
+    return frame

@@ -43,6 +43,8 @@ class Version:
         self.marks: dict[str, Any] = state["marks"]
 
     def read(self, name: str) -> DataFrame:
+        if name not in self.tables:
+            raise LookupError(f"No table {name} has been stored in {self.root}")
         table = self.tables[name]
         schema = StructType.fromJson(table["schema"])
         rows = self._scan(table["folders"], schema)
@@ -53,16 +55,10 @@ class Version:
             changes = latest_per_key(changes, table["keys"], "_version")
         return replace_by_key(rows, changes.drop("_version"), table["keys"])
 
-    def keys_ever(self, name: str, keys: Sequence[str]) -> DataFrame:
-        """The keys of an upserted table, some more than once. No key ever leaves, so nothing needs merging."""
-        table = self.tables[name]
-        schema = StructType.fromJson(table["schema"])
-        return self._scan([*table["folders"], *table.get("batches", ())], schema).select(*keys)
-
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{folder}" for folder in folders))
+        return self.spark.read.schema(schema).parquet(*(files.literal(f"{self.root}/{folder}") for folder in folders))
 
 
 class Draft(Version):
@@ -162,7 +158,7 @@ class Warehouse:
     def version(self, number: int | None = None) -> Version:
         """The latest version, or an earlier one by its number."""
         if number is None:
-            path = files.last_match(self.spark, f"{self.root}/_versions/*.json")
+            path = files.last_match(self.spark, f"{files.literal(self.root)}/_versions/*.json")
         else:
             path = _version_path(self.root, number)
         state = json.loads(files.read_text(self.spark, path)) if path else {"number": 0, "tables": {}, "marks": {}}

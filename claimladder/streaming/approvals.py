@@ -28,7 +28,8 @@ _APPROVAL = ["transaction_id", "claim_id", "approved_at"]
 
 def approvals_of(transactions: DataFrame) -> DataFrame:
     approved = transactions.where(all_present("claim_id", "event_timestamp") & (F.col("event_type") == "approved"))
-    return approved.withColumnRenamed("event_timestamp", "approved_at").selectExpr(*_APPROVAL, "date(approved_at) AS day")
+    approvals = approved.withColumnRenamed("event_timestamp", "approved_at")
+    return approvals.selectExpr(*_APPROVAL, "date(approved_at) AS day")
 
 
 def outgoing(payments: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from claimladder.functions.keys import all_present
 from claimladder.operators.lifecycle import lifecycle_step, status_events
 from claimladder.sources.warehouse import Warehouse
-from claimladder.streaming.runner import keep_current, read_stream, streaming_session
+from claimladder.streaming.runner import first_sightings, keep_current, read_stream, streaming_session
 
 
 def latest_reserves(deliveries: DataFrame) -> DataFrame:
@@ -25,9 +25,7 @@ def claim_status(transactions: DataFrame) -> DataFrame:
     """Each claim's latest event, and its counts of events and reopenings. Resent events count once."""
     recency = F.struct("event_timestamp", lifecycle_step(), "transaction_id", "event_type", "handler_id")
     return (
-        status_events(transactions)
-        .select("transaction_id", "claim_id", "event_type", "event_timestamp", "handler_id")
-        .dropDuplicates(["transaction_id"])
+        first_sightings(status_events(transactions).drop("auto_or_manual", "comment"), ["transaction_id"])
         .groupBy("claim_id")
         .agg(
             F.max(recency).alias("latest"),
@@ -49,11 +47,10 @@ def handler_workload(transactions: DataFrame) -> DataFrame:
     """Each handler's events per week from Monday, by the written clock time. Resent events count once."""
     day = F.col("event_timestamp").cast("date")
     week_start = F.date_sub(day, F.weekday(day)).alias("week_start")
+    timed = transactions.where(all_present("event_timestamp")).drop("claim_id", "comment")
     return (
-        transactions.where(all_present("event_timestamp"))
-        .select("transaction_id", week_start, "handler_id", "event_type", "auto_or_manual")
-        .dropDuplicates(["transaction_id"])
-        .groupBy("week_start", "handler_id")
+        first_sightings(timed, ["transaction_id"])
+        .groupBy(week_start, "handler_id")
         .agg(
             F.count("*").alias("n_events"),
             F.expr("count_if(event_type = 'closed') AS n_closed"),

@@ -12,7 +12,14 @@ from claimladder.operators.grading import ERROR, PASS, WARN
 from claimladder.operators.joins import lookup_join, stack
 from claimladder.sources.scratch import materialized
 from claimladder.sources.warehouse import Draft, Warehouse
-from claimladder.streaming.runner import committing_writer, drain, read_stream, stored_or_empty, streaming_session
+from claimladder.streaming.runner import (
+    committing_writer,
+    drain,
+    first_sightings,
+    read_stream,
+    stored_or_empty,
+    streaming_session,
+)
 
 ENRICHED = "enriched_payments"
 ACCEPTED, QUARANTINED, COUNTS = "checked_payments", "quarantined_payments", "payment_check_counts"
@@ -27,7 +34,7 @@ def stream_enrich_payments(spark: SparkSession, source: str, target: str | None
         # The join may read its input twice, and the state behind a batch must be advanced only once.
         draft.append(ENRICHED, enrich_payments(materialized(batch, spark), book.claims, book.calendar))
 
-    drain(committing_writer(payments.dropDuplicates(), warehouse, ENRICHED, store))
+    drain(committing_writer(first_sightings(payments), warehouse, ENRICHED, store))
     nothing = spark.createDataFrame([], payments.schema)
     return stored_or_empty(warehouse, ENRICHED, enrich_payments(nothing, book.claims, book.calendar))
 

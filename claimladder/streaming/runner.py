@@ -1,7 +1,8 @@
 """Read sources as streams, and commit each micro-batch to a warehouse exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -15,7 +16,11 @@ MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 2_000
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_ROCKSDB = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def streaming_session(spark: SparkSession) -> SparkSession:
@@ -23,13 +28,10 @@ def streaming_session(spark: SparkSession) -> SparkSession:
 
     Without watermarks, state grows with the number of keys and must be able to spill to disk.
     """
-    session = spark.newSession()
-    for key, value in spark.conf.getAll.items():
-        if spark.conf.isModifiable(key):
+    session, chosen = spark.newSession(), spark.conf.getAll
+    for key, value in (chosen if _STATE_STORE in chosen else _ROCKSDB | chosen).items():
+        if key.startswith("spark.sql.streaming.stateStore.") or spark.conf.isModifiable(key):
             session.conf.set(key, value)
-    if spark.conf.get(_STATE_STORE, None) is None:
-        session.conf.set(_STATE_STORE, _ROCKSDB)
-        session.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     return session
 
 
@@ -51,11 +53,27 @@ def read_stream(session: SparkSession, location: str, name: str, warehouse: Ware
 
 
 def _split_once(location: str, name: str, warehouse: Warehouse) -> str:
-    table = f"{name}_backlog"
-    if table not in warehouse.version().tables:
+    mark = f"{name}_backlog"
+    if mark not in warehouse.version().marks:
         rows = read_source(warehouse.spark, location, name)
-        warehouse.write_table(table, rows.repartition(MIN_BATCHES * max(rows.rdd.getNumPartitions(), 1)))
-    return f"{warehouse.root}/{warehouse.version().tables[table]['folders'][0]}"
+        with warehouse.draft() as draft:
+            draft.marks[mark] = files.unique_path(f"{draft.root}/{mark}")
+            rows.write.option("maxRecordsPerFile", rows.count() // MIN_BATCHES + 1).parquet(draft.marks[mark])
+    return warehouse.version().marks[mark]
+
+
+def first_sightings(rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+    """Drop the copies of a row, however far apart they arrive; rows equal in `keys` are taken to be copies.
+
+    Streaming deduplication has no map-side step, so a flood of copies would all go to one task. Each task
+    therefore thins its own rows first.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates(keys)
 
 
 def committing_writer(

@@ -5,7 +5,8 @@ WITH judged AS (
                    ELSE 'ok' END AS verdict
     FROM payment_feed
 )
-SELECT batch_month, verdict, CASE verdict WHEN 'ok' THEN 'pass' WHEN 'negative_amount' THEN 'warn' ELSE 'error' END AS severity,
+SELECT batch_month, verdict,
+       CASE verdict WHEN 'ok' THEN 'pass' WHEN 'negative_amount' THEN 'warn' ELSE 'error' END AS severity,
        count(*) AS n_rows, coalesce(sum(payment_amount::DECIMAL(24, 2)), 0)::DOUBLE AS total_amount
 FROM judged
 GROUP BY ALL
