@@ -91,12 +91,20 @@ def _control_figures(layer: str, name: str, rows: DataFrame) -> DataFrame:
     return checkpointed(rows.selectExpr(*labels, "count(*) AS n_rows", f"{total} AS control_total"))
 
 
-def build_marts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Publish the views and replace the six marts together. Returns row counts and control totals."""
+def build_marts(
+    spark: SparkSession, source: str, target: str | None = None, *, namespace: str | None = None
+) -> DataFrame:
+    """Publish the views and replace the six marts together. Returns row counts and control totals.
+
+    With a `namespace`, the marts also get their names in the catalog, for readers in other sessions and tools.
+    """
     book = Book.at(spark, source)
     layers = publish_views(book)
     with Warehouse.open(spark, target, "build_marts").draft() as draft:
         layers["mart"] = Marts(book, draft).store_all()
+    if namespace:
+        for name in MARTS:
+            draft.expose(name, namespace)
     counts = [partial(_control_figures, layer, *relation) for layer in layers for relation in layers[layer].items()]
     return stack(run_together(spark, counts))
 

@@ -13,8 +13,9 @@ from claimladder.operators.joins import stack
 from claimladder.operators.rules import SUITE
 from claimladder.plans.views import intermediate_relations, staging_relations
 from claimladder.session import run_together
+from claimladder.sources.files import unique_path
 from claimladder.sources.schemas import RAW_SCHEMAS
-from claimladder.sources.scratch import checkpointed
+from claimladder.sources.scratch import checkpointed, scratch_folder
 from claimladder.sources.warehouse import Draft, Warehouse
 
 Suite = Mapping[str, Mapping[str, Sequence[Check]]]
@@ -47,7 +48,7 @@ def store_report(draft: Draft, report: DataFrame) -> DataFrame:
 
 def _trial_marts(spark: SparkSession, book: Book) -> dict[str, DataFrame]:
     """Marts that are built only to be checked, away from any published ones."""
-    with Warehouse.open(spark, None, "trial_marts").draft() as draft:
+    with Warehouse(spark, unique_path(scratch_folder(spark))).draft() as draft:
         return Marts(book, draft).store_all()
 
 

@@ -23,6 +23,7 @@ WITH layouts (source_name, header, kinds) AS (
 ), typed AS (
     SELECT *, list_transform(written, lambda f, place: CASE
         WHEN kinds[place] = 'text' THEN f
+        WHEN kinds[place] IN ('date', 'time') AND f LIKE '0000%' THEN NULL
         WHEN kinds[place] = 'date' AND regexp_full_match(f, '\d{4}-\d\d-\d\d') THEN try_cast(f AS DATE)::VARCHAR
         WHEN kinds[place] = 'time' AND regexp_full_match(f, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d')
             THEN try_cast(f AS TIMESTAMP)::VARCHAR

@@ -107,3 +107,14 @@ def reversed_dates(source: Sources) -> DataFrame:
         )
         for name, order in rules.DATE_ORDERS.items()
     )
+
+
+def implausible_rows(source: Sources) -> DataFrame:
+    """How many rows of each id break each plausibility rule. A table is read once for all its rules."""
+    lists = []
+    for name, conditions in rules.PLAUSIBILITY.items():
+        suspects = checks.check_expression(source(name), " AND ".join(f"({sql})" for sql in conditions.values()))
+        verdicts = ", ".join(f"'{rule}', {sql}" for rule, sql in conditions.items())
+        lists.append(suspects.select(*row_identity(name), F.expr(f"explode(map({verdicts})) AS (rule, holds)")))
+    broken = stack(lists).where("NOT holds")
+    return broken.groupBy("source_name", "rule", "row_key").agg(F.count("*").alias("n_rows"))

@@ -32,9 +32,13 @@ class RowCheck(Check):
 
 @dataclass(frozen=True)
 class KeyCheck(Check):
-    """Fails once for every key that occurs more than once. A key of one column may be null any number of times."""
+    """Fails once for every key that occurs more than once. A key of one column may be null any number of times.
+
+    `is_series` says that the key ends in a date which runs month by month. It changes the cost, not the count.
+    """
 
     key: tuple[str, ...]
+    is_series: bool = False
 
 
 @dataclass(frozen=True)
@@ -63,8 +67,8 @@ def unique(column: str) -> Check:
     return KeyCheck("unique", column, (column,))
 
 
-def grain(*columns: str) -> Check:
-    return KeyCheck("grain", "*", columns)
+def grain(*columns: str, is_series: bool = False) -> Check:
+    return KeyCheck("grain", "*", columns, is_series)
 
 
 def accepted_values(column: str, values: Sequence) -> Check:
@@ -92,25 +96,35 @@ def _count_alone(rows: DataFrame, place: int, check: Check, relations: Relations
     return violations.selectExpr(f"{place} AS place", f"{total} AS n_failures")
 
 
+def _by_key(level: DataFrame, check: KeyCheck, carried: list[str], counter: str) -> DataFrame:
+    groups, copies = check.key, ["count(*)" if len(check.key) > 1 else f"count(`{check.key[0]}`)"]
+    if check.is_series:
+        # A year of a series is one group with a count per month, which needs a twelfth of the groups.
+        *ids, day = check.key
+        level = level.selectExpr("*", f"nvl(month(`{day}`), 1) AS _month")
+        groups = (*ids, F.year(day), F.day(day))
+        copies = [f"count_if(_month = {month})" for month in range(1, 13)]
+    repeated = " + ".join(f"IF({count} > 1, 1, 0)" for count in copies)
+    return level.groupBy(*groups).agg(*sums(*carried), F.expr(repeated).alias(counter))
+
+
+def _by_parent(level: DataFrame, parents: DataFrame, column: str, carried: list[str], counter: str) -> DataFrame:
+    known = parents.selectExpr(f"`{column}`", "true AS _found").distinct()
+    joined = level.groupBy(column).agg(*sums(*carried)).join(known, column, "left")
+    return joined.selectExpr("*", f"IF(_found OR `{column}` IS NULL, 0, _rows) AS {counter}")
+
+
 def _count_together(rows: DataFrame, together: Mapping[int, Check], relations: Relations) -> DataFrame:
     """Count row checks, then a key check, then a check on that key's parent, as one rollup of the rows."""
     counters = {place: f"_failed_{place}" for place, check in together.items() if isinstance(check, RowCheck)}
     flags = (f"IF(NOT ({together[place].condition}), 1, 0) AS {name}" for place, name in counters.items())
     level = rows.selectExpr("*", "1 AS _rows", *flags)
     for place, check in together.items():
+        carried, counters[place] = ["_rows", *counters.values()], f"_failed_{place}"
         if isinstance(check, KeyCheck):
-            level = level.groupBy(*check.key).agg(*sums("_rows", *counters.values()))
-            is_key = f"`{check.key[0]}` IS NOT NULL" if len(check.key) == 1 else "true"
-            failed = f"IF(_rows > 1 AND {is_key}, 1, 0)"
+            level = _by_key(level, check, carried, counters[place])
         elif isinstance(check, ParentCheck):
-            parents = relations[check.parent].selectExpr(f"`{check.column}`", "true AS _found").distinct()
-            level = level.groupBy(check.column).agg(*sums("_rows", *counters.values()))
-            level = level.join(parents, check.column, "left")
-            failed = f"IF(_found OR `{check.column}` IS NULL, 0, _rows)"
-        else:
-            continue
-        counters[place] = f"_failed_{place}"
-        level = level.selectExpr("*", f"{failed} AS {counters[place]}")
+            level = _by_parent(level, relations[check.parent], check.column, carried, counters[place])
     totals = ", ".join(f"{place}, nvl(sum({name}), 0)" for place, name in counters.items())
     return level.agg(F.expr(f"map({totals}) AS totals")).selectExpr("explode(totals) AS (place, n_failures)")
 

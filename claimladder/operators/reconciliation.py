@@ -12,7 +12,7 @@ from claimladder.functions.money import from_cents, to_cents
 from claimladder.operators.calendar import Calendar
 from claimladder.operators.enrich import index_payments
 from claimladder.operators.exposure import earn_exposure
-from claimladder.operators.joins import additive_join, stack
+from claimladder.operators.joins import additive_join, lookup_join, stack
 
 
 def payment_reconciliation(payments: DataFrame, claims: DataFrame, calendar: Calendar) -> DataFrame:
@@ -82,3 +82,43 @@ def exposure_reconciliation(
         .select(*keys, finding.alias("finding"), "n_booked", "booked_premium", "expected_premium")
         .where(all_present("finding"))
     )
+
+
+def duplicate_claims(claims: DataFrame) -> DataFrame:
+    """Claims that seem to book a loss again: an earlier one has the same policy, day, loss type and claimant age.
+
+    Each is shown with the first claim reported for that loss, so the result grows with the claims and not with
+    their pairs. A claim that lacks one of the four values matches none.
+    """
+    loss = ["policy_number", "accident_date", "loss_type", "claimant_age"]
+    first_reported = F.min(F.struct(F.isnull("reported_date"), "reported_date", "claim_id"))
+    repeated = (
+        claims.where(all_present(*loss))
+        .groupBy(*loss)
+        .agg(first_reported.claim_id.alias("first_claim_id"), F.count("*").alias("n_claims"))
+        .where("n_claims > 1")
+    )
+    matched = lookup_join(claims, repeated, loss, spread_by=["claim_id"], how="inner")
+    return matched.where("claim_id != first_claim_id").select("claim_id", "first_claim_id", "n_claims", *loss)
+
+
+def uncovered_claims(claims: DataFrame, policies: DataFrame, payments: DataFrame) -> DataFrame:
+    """Claims without a policy in force on the day of the accident, and what has been paid on them regardless.
+
+    Both end days are covered, and a policy without an expiration date runs for 12 months.
+    """
+    terms = policies.selectExpr("policy_number", "inception_date", "expiration_date", "true AS is_known")
+    finding = F.expr(
+        """CASE WHEN is_known IS NULL THEN 'unknown_policy'
+                WHEN accident_date < inception_date THEN 'before_inception'
+                WHEN accident_date > nvl(expiration_date, add_months(inception_date, 12)) THEN 'after_expiration'
+           END AS finding"""
+    )
+    paid = payments.groupBy("claim_id").agg(from_cents(F.sum(to_cents("payment_amount"))).alias("paid_amount"))
+    return (
+        lookup_join(claims, terms, ["policy_number"], spread_by=["claim_id"])
+        .select("claim_id", "policy_number", "accident_date", "inception_date", "expiration_date", finding)
+        .where(all_present("finding"))
+        .join(paid, "claim_id", "left")
+        .fillna(0, ["paid_amount"])
+    )

@@ -49,6 +49,21 @@ SIGNED_AMOUNTS = {
     "raw_reserve_snapshot": {"case_reserve_amount": ERROR, "expense_reserve_amount": ERROR},
 }
 
+# What is plausible for a row. A row that breaks one of these is worth a look, but is not rejected.
+PLAUSIBILITY = {
+    "raw_policy": {
+        "expires_after_inception": DATE_ORDERS["raw_policy"].condition,
+        "has_a_premium": "premium_amount != 0",
+    },
+    "raw_exposure": {
+        "booked_on_the_first": "day(date_month) = 1",
+        "booked_within_the_term": "date_month BETWEEN trunc(inception_date, 'month') AND last_day(expiration_date)",
+    },
+    "raw_claims": {"plausible_age": "claimant_age BETWEEN 16 AND 100"},
+    "raw_payments": {"moves_money": "payment_amount != 0"},
+    "raw_reserve_snapshot": {"no_expenses_without_a_case": "case_reserve_amount != 0 OR expense_reserve_amount = 0"},
+}
+
 # Each child table's referring column and the table that it refers to.
 PARENTS = {
     "raw_exposure": ("policy_number", "raw_policy"),
@@ -68,11 +83,10 @@ def _valid_content(source: str) -> list[Check]:
     return [*declared, RowCheck("date_order", order.later, order.condition)] if order else declared
 
 
-_CLAIM_MONTHS = [
-    *not_null("claim_id", "valuation_month"),
-    grain("claim_id", "valuation_month"),
-    relationship("claim_id", "claim_base"),
-]
+def _claim_months(is_series: bool) -> list[Check]:
+    key = ("claim_id", "valuation_month")
+    return [*not_null(*key), grain(*key, is_series=is_series), relationship("claim_id", "claim_base")]
+
 
 SOURCE_CHECKS = {
     "raw_policy": [*not_null("policy_number"), unique("policy_number")],
@@ -134,15 +148,18 @@ INTERMEDIATE_CHECKS = {
         relationship("claim_id", "claim_base"),
         *non_negative("payment_amount", "payment_amount_inflated", severity=WARN),
     ],
-    "enrich_reserves": [*_CLAIM_MONTHS, *non_negative("case_reserve_amount", "expense_reserve_amount")],
+    "enrich_reserves": [
+        *_claim_months(is_series=False),
+        *non_negative("case_reserve_amount", "expense_reserve_amount"),
+    ],
     "exposure_summary": [
         *not_null("accident_year", "region"),
         grain("accident_year", "region"),
         accepted_values("region", REGIONS),
         *non_negative("earned_exposure", "earned_premium"),
     ],
-    "cumulative_paid": [*_CLAIM_MONTHS, *non_negative("paid_in_month", "paid_to_date", severity=WARN)],
-    "development_axes": [*_CLAIM_MONTHS, *non_negative("development_month", "development_quarter")],
+    "cumulative_paid": [*_claim_months(is_series=True), *non_negative("paid_in_month", "paid_to_date", severity=WARN)],
+    "development_axes": [*_claim_months(is_series=True), *non_negative("development_month", "development_quarter")],
 }
 
 MART_CHECKS = {

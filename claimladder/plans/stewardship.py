@@ -38,6 +38,22 @@ def check_date_order(spark: SparkSession, source: str) -> DataFrame:
     return faults.reversed_dates(Book.at(spark, source).source)
 
 
+def check_expression(spark: SparkSession, source: str) -> DataFrame:
+    """Rows that break a plausibility rule, such as an impossible age or cover booked outside its term."""
+    return faults.implausible_rows(Book.at(spark, source).source)
+
+
+def duplicate_claims(spark: SparkSession, source: str) -> DataFrame:
+    """Claims that seem to book the same loss as an earlier claim, which the triangles would count twice."""
+    return reconciliation.duplicate_claims(Book.at(spark, source).claims)
+
+
+def uncovered_claims(spark: SparkSession, source: str) -> DataFrame:
+    """Claims whose policy was not in force at the accident, with what has been paid on them."""
+    book = Book.at(spark, source)
+    return reconciliation.uncovered_claims(book.claims, book.policies, book.payments)
+
+
 def payment_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Where every payment ends up: in the triangles, or out of them for a stated reason."""
     book = Book.at(spark, source)

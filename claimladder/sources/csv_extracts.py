@@ -17,7 +17,7 @@ LINES_PER_PART = 1_000_000
 
 # The only written form accepted for each type. Possessive quantifiers keep matching linear in long comments.
 _ANY_FIELD = r'"(?:[^"]++|"")*+"|[^,"\r\n]*+'
-_DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _FORMS = {
     DATE: _DAY,
     TIME: _DAY + " [0-9]{2}:[0-9]{2}:[0-9]{2}",

@@ -15,11 +15,26 @@ def unique_path(parent: str, prefix: str = "") -> str:
     return f"{parent.rstrip('/')}/{prefix}{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new folder with a random name, which is removed again when the application ends."""
+    folder = unique_path(parent)
+    system, located = _locate(spark, folder)
+    system.mkdirs(located)
+    system.deleteOnExit(located)
+    return folder
+
+
 def literal(path: str) -> str:
     """Spark's readers take every path for a glob; this one matches only the path itself."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from its root, so that it means the same to every process."""
+    system, located = _locate(spark, path)
+    return system.makeQualified(located).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, located = _locate(spark, path)
     return system.exists(located)

@@ -1,10 +1,11 @@
 """Keep intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimladder.sources.files import unique_path
+from claimladder.sources.files import temporary_folder, unique_path
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,6 +21,12 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+@cache
+def scratch_folder(spark: SparkSession) -> str:
+    """A folder of this session's own inside the shared one, for results that nobody needs after the run."""
+    return temporary_folder(spark, f"{shared_folder(spark)}/claimladder/scratch")
+
+
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Evaluate a small result once, so that its users do not each repeat the large job behind it."""
     shared_folder(frame.sparkSession)
@@ -32,6 +39,6 @@ def materialized(frame: DataFrame, spark: SparkSession | None = None) -> DataFra
     It is read back in the given session, by default its own.
     """
     spark = spark or frame.sparkSession
-    folder = unique_path(f"{shared_folder(spark)}/claimladder/scratch/{spark.sparkContext.applicationId}")
+    folder = unique_path(scratch_folder(spark))
     frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)

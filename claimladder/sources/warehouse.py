@@ -55,6 +55,12 @@ class Version:
             changes = latest_per_key(changes, table["keys"], "_version")
         return replace_by_key(rows, changes.drop("_version"), table["keys"])
 
+    def expose(self, name: str, namespace: str) -> None:
+        """Point the lasting catalog view `namespace.name` at this version of a table that was stored whole."""
+        (folder,) = [*self.tables[name]["folders"], *self.tables[name].get("batches", ())]
+        path = files.literal(f"{self.root}/{folder}").replace("`", "``")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS SELECT * FROM parquet.`{path}`")
+
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
@@ -146,7 +152,7 @@ class Warehouse:
     """A folder of published tables. It takes one writer at a time and any number of readers."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, str(root).rstrip("/")
+        self.spark, self.root = spark, files.qualified(spark, str(root))
 
     @classmethod
     def open(cls, spark: SparkSession, target: str | None, job: str) -> "Warehouse":

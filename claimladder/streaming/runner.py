@@ -15,6 +15,7 @@ from claimladder.sources.warehouse import Draft, Warehouse
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 2_000
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -32,6 +33,9 @@ def streaming_session(spark: SparkSession) -> SparkSession:
     for key, value in (chosen if _STATE_STORE in chosen else _ROCKSDB | chosen).items():
         if key.startswith("spark.sql.streaming.stateStore.") or spark.conf.isModifiable(key):
             session.conf.set(key, value)
+    if _PARTITIONS not in chosen and spark.sparkContext.master.startswith("local"):
+        # State is never coalesced, and Spark's default would open 200 stores on one machine.
+        session.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
     return session
 
 
@@ -41,15 +45,16 @@ def read_stream(session: SparkSession, location: str, name: str, warehouse: Ware
     A folder is read where it is, and files that land in it later are picked up. A single file cannot be
     read in parts, so it is first split, once, into a folder of the warehouse.
     """
+    # By default Spark would pass over a file that is moved in more than a week after it was written.
+    reader = session.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=MAX_FILES_PER_BATCH)
     if location.startswith(CATALOG_PREFIX):
-        reader = session.readStream.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
         return conform(reader.table(f"{location.removeprefix(CATALOG_PREFIX)}.{name}"), SCHEMAS[name], name)
     folder = source_path(session, location, name)
     if not files.is_folder(session, folder):
         folder = _split_once(location, name, warehouse)
     n_files = len(session.read.schema(SCHEMAS[name]).parquet(folder).inputFiles())
     per_batch = min(max(n_files // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
-    return session.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_batch).parquet(folder)
+    return reader.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_batch).parquet(folder)
 
 
 def _split_once(location: str, name: str, warehouse: Warehouse) -> str:

@@ -49,6 +49,14 @@ def test_checks_count_the_same_whether_or_not_they_share_a_pass(spark, rows):
         assert_same_rows(graded, [("unique", 1), ("relationship", 2), ("grain", 1), ("not_null", 2)])
 
 
+@pytest.mark.parametrize("is_series", [False, True])
+def test_repeats_in_a_series_are_counted_per_date(spark, is_series):
+    days = ["'2024-01-01'"] * 3 + ["'2024-02-01'", "NULL"] * 2 + ["'2024-01-02'", "'2023-01-01'", "'2024-12-01'"]
+    series = spark.range(2).selectExpr("id", f"explode(array({', '.join(f'date({day})' for day in days)})) AS day")
+    graded = grading.grade("series", [grading.grain("id", "day", is_series=is_series)], {"series": series})
+    assert graded.first().n_failures == 6
+
+
 @pytest.mark.parametrize(("severity", "outcome"), [(grading.WARN, (2, 0, 1, True)), (grading.ERROR, (2, 1, 0, False))])
 def test_only_errors_fail_the_verdict(spark, rows, severity, outcome):
     suite = {"own": {"rows": grading.non_negative("id", "amount", severity=severity)}}

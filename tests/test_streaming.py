@@ -1,5 +1,7 @@
 """Streams give the batch result whatever the order of arrival, and wherever they are stopped."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -8,6 +10,8 @@ from claimladder.streaming import approvals, claims, payments, triangle
 from tests.books import awkward_book, write_table
 from tests.comparing import assert_meets_definition
 
+SECONDS_PER_YEAR = 365 * 24 * 3600
+
 STREAMED = {
     payments.stream_enrich_payments: ["raw_payments"],
     payments.stream_payment_checks: ["payment_feed"],
@@ -27,7 +31,10 @@ def test_late_files_and_stops_on_either_side_of_a_commit(spark, tmp_path, target
 
     def deliver(part: int) -> None:
         for name in STREAMED[job]:
-            write_table(landing / f"{name}.parquet" / f"{part}.parquet", name, tables[name][part::2])
+            path = landing / f"{name}.parquet" / f"{part}.parquet"
+            write_table(path, name, tables[name][part::2])
+            written_at = path.stat().st_mtime - part * SECONDS_PER_YEAR
+            os.utime(path, (written_at, written_at))
 
     deliver(0)
     assert_meets_definition(job(spark, str(landing), target), job.__name__, landing)

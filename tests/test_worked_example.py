@@ -23,7 +23,8 @@ INCURRED = [
 @pytest.fixture(scope="module")
 def built(spark, worked, tmp_path_factory):
     warehouse = Warehouse(spark, tmp_path_factory.mktemp("marts"))
-    marts.build_marts(spark, worked, warehouse.root)
+    spark.sql("CREATE DATABASE reports")
+    marts.build_marts(spark, worked, warehouse.root, namespace="reports")
     return warehouse.version()
 
 
@@ -44,6 +45,10 @@ def test_views_are_published_by_name(spark, built):
     assert spark.table("development_axes").count() == 81
 
 
+def test_other_sessions_find_the_marts_in_the_catalog(spark, built):
+    assert_same_rows(spark.newSession().table("reports.incurred_triangle"), INCURRED)
+
+
 def test_paid_triangle_falls_when_a_claim_runs_off_the_calendar(built):
     runs = [
         (2021, 0, 2, 0.0, 2),
