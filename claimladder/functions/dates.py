@@ -43,13 +43,18 @@ def development_year(accident_year: ColumnOrName, valuation_year: ColumnOrName)
     return as_column(valuation_year) - as_column(accident_year) + 1
 
 
-def in_months(column: str, months: Iterable[date]) -> Column:
+def in_month_indexes(column: str, indexes: Iterable[int]) -> Column:
     """Whether a date lies in one of the months, as plain ranges that a Parquet scan can skip by."""
-    runs: list[list[date]] = []
-    for month in sorted(set(months)):
-        if runs and index_of(month) == index_of(runs[-1][-1]) + 1:
-            runs[-1].append(month)
-        else:
-            runs.append([month])
-    ranges = [f"`{column}` >= DATE '{run[0]}' AND `{column}` <= last_day(DATE '{run[-1]}')" for run in runs]
+    months = set(indexes)
+    starts = sorted(index for index in months if index - 1 not in months)
+    ends = sorted(index + 1 for index in months if index + 1 not in months)
+
+    def first_day(index: int) -> str:
+        return f"make_date({index // 12}, {index % 12 + 1}, 1)"
+
+    ranges = [f"`{column}` >= {first_day(start)} AND `{column}` < {first_day(end)}" for start, end in zip(starts, ends)]
     return F.expr(" OR ".join(ranges) or "false")
+
+
+def in_months(column: str, months: Iterable[date]) -> Column:
+    return in_month_indexes(column, map(index_of, months))

@@ -1,6 +1,6 @@
 """Build the views and the stored marts, from triangles to loss ratios."""
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,47 +33,50 @@ class Marts:
     def __init__(self, book: Book, draft: Draft, prefix: str = ""):
         self.book, self.draft, self.prefix = book, draft, prefix
         self._stored: dict[str, DataFrame] = {}
+        self._summary: DataFrame | None = None
 
     def store(self, name: str) -> DataFrame:
+        """Store a mart in the order of its grain, which its first two columns give, and return it as stored."""
         if name not in self._stored:
-            rows = getattr(self, f"_{name}")()
+            rows = self._rows_of(name)
             self._stored[name] = self.draft.replace(self.prefix + name, rows.orderBy(*rows.columns[:2]))
         return self._stored[name]
 
     def store_all(self) -> dict[str, DataFrame]:
-        self._store_together(["paid_triangle", "ultimate_loss"])
-        self._store_together(["loss_ratio_by_year", "exposure_alignment"])
+        """Store the six marts. The three passes over large tables run side by side."""
+        spark = self.draft.spark
+        losses = [partial(self.store, name) for name in ("paid_triangle", "ultimate_loss")]
+        run_together(spark, [*losses, self._exposure_summary])
+        run_together(spark, [partial(self.store, name) for name in ("loss_ratio_by_year", "exposure_alignment")])
         return {name: self.store(name) for name in MARTS}
 
-    def _store_together(self, names: Iterable[str]) -> None:
-        run_together(self.draft.spark, [partial(self.store, name) for name in names])
-
     def _triangle(self) -> DataFrame:
         return chain_ladder.gathered(self.store("incurred_triangle"))
 
-    def _paid_triangle(self) -> DataFrame:
-        return triangles.paid_triangle(paid_entries(self.book), self.book.calendar)
-
-    def _incurred_triangle(self) -> DataFrame:
-        return incurred_cells(self.book)
-
-    def _cumulative_ldf(self) -> DataFrame:
-        return chain_ladder.running_factors(self._triangle())
-
-    def _ultimate_loss(self) -> DataFrame:
-        return chain_ladder.ultimate_loss(self._triangle(), self.store("cumulative_ldf"))
-
-    def _loss_ratio_by_year(self) -> DataFrame:
-        ultimates = chain_ladder.ultimate_by_valuation(self._triangle(), self.store("cumulative_ldf"))
-        return ratios.loss_ratio_by_year(ultimates, exposure.premium_by_year(self.book.exposure))
-
-    def _exposure_alignment(self) -> DataFrame:
-        summary = exposure.exposure_summary(self.book.exposure, self.book.policies)
-        return ratios.exposure_alignment(summary, self.store("ultimate_loss"))
-
-    def _chain_ladder_ultimate(self) -> DataFrame:
-        triangle = self._triangle()
-        return chain_ladder.ultimate_loss(triangle, chain_ladder.mean_factors(triangle))
+    def _exposure_summary(self) -> DataFrame:
+        if self._summary is None:
+            self._summary = checkpointed(exposure.exposure_summary(self.book.exposure, self.book.policies))
+        return self._summary
+
+    def _rows_of(self, name: str) -> DataFrame:
+        match name:
+            case "paid_triangle":
+                return triangles.paid_triangle(paid_entries(self.book), self.book.calendar)
+            case "incurred_triangle":
+                return incurred_cells(self.book)
+            case "cumulative_ldf":
+                return chain_ladder.running_factors(self._triangle())
+            case "ultimate_loss":
+                return chain_ladder.ultimate_loss(self._triangle(), self.store("cumulative_ldf"))
+            case "chain_ladder_ultimate":
+                return chain_ladder.ultimate_loss(self._triangle(), chain_ladder.mean_factors(self._triangle()))
+            case "loss_ratio_by_year":
+                ultimates = chain_ladder.ultimate_by_valuation(self._triangle(), self.store("cumulative_ldf"))
+                earned = self.book.exposure if self._summary is None else self._summary
+                return ratios.loss_ratio_by_year(ultimates, exposure.premium_by_year(earned))
+            case "exposure_alignment":
+                return ratios.exposure_alignment(self._exposure_summary(), self.store("ultimate_loss"))
+        raise LookupError(f"There is no mart named {name}")
 
 
 def publish_views(book: Book) -> dict[str, dict[str, DataFrame]]:
@@ -85,10 +88,13 @@ def publish_views(book: Book) -> dict[str, dict[str, DataFrame]]:
     return layers
 
 
-def _control_figures(layer: str, name: str, rows: DataFrame) -> DataFrame:
-    total = f"sum({CONTROL_COLUMNS[name]})" if layer == "mart" else "double(NULL)"
-    labels = (f"'{name}' AS relation", f"'{layer}' AS layer", f"{layer == 'mart'} AS is_stored")
-    return checkpointed(rows.selectExpr(*labels, "count(*) AS n_rows", f"{total} AS control_total"))
+def _control_figures(spark: SparkSession, layer: str, relations: Mapping[str, DataFrame]) -> DataFrame:
+    def figures_of(name: str) -> DataFrame:
+        total = f"sum({CONTROL_COLUMNS[name]})" if layer == "mart" else "double(NULL)"
+        labels = (f"'{name}' AS relation", f"'{layer}' AS layer", f"{layer == 'mart'} AS is_stored")
+        return checkpointed(relations[name].selectExpr(*labels, "count(*) AS n_rows", f"{total} AS control_total"))
+
+    return stack(run_together(spark, [partial(figures_of, name) for name in relations]))
 
 
 def build_marts(
@@ -99,14 +105,13 @@ def build_marts(
     With a `namespace`, the marts also get their names in the catalog, for readers in other sessions and tools.
     """
     book = Book.at(spark, source)
-    layers = publish_views(book)
+    count_views = [partial(_control_figures, spark, *layer) for layer in publish_views(book).items()]
     with Warehouse.open(spark, target, "build_marts").draft() as draft:
-        layers["mart"] = Marts(book, draft).store_all()
+        stored, *view_figures = run_together(spark, [Marts(book, draft).store_all, *count_views])
     if namespace:
         for name in MARTS:
             draft.expose(name, namespace)
-    counts = [partial(_control_figures, layer, *relation) for layer in layers for relation in layers[layer].items()]
-    return stack(run_together(spark, counts))
+    return stack([*view_figures, _control_figures(spark, "mart", stored)])
 
 
 def _refresh(name: str, spark: SparkSession, source: str, target: str | None) -> DataFrame:

@@ -108,5 +108,5 @@ def incremental_payments_lookback(
     stored = warehouse.version()
     if OUTCOMES in stored.tables:
         return stored.read(OUTCOMES)
-    nothing = _with_threshold(book.source(PAYMENTS.name).limit(0), None, lookback_days)
+    nothing = _with_threshold(book.source(PAYMENTS.name).where("false"), None, lookback_days)
     return _outcomes(nothing, nothing.select("payment_id"))

@@ -62,19 +62,19 @@ def publish_if_sound(book: Book, warehouse: Warehouse) -> DataFrame:
     """
     with warehouse.draft() as draft:
         attempt = draft.marks["publish_attempt"] = draft.marks.get("publish_attempt", 0) + 1
-        candidates = Marts(book, draft, _CANDIDATE).store_all()
-        report = check_book(warehouse.spark, book, candidates).select(F.lit(attempt).alias("attempt"), "*")
-        outcome = verdict(draft.append("publish_reports", report))
+        report = check_book(warehouse.spark, book, Marts(book, draft, _CANDIDATE).store_all)
+        outcome = verdict(draft.append("publish_reports", report.select(F.lit(attempt).alias("attempt"), "*")))
         if outcome.first().passed:
             for name in MARTS:
                 draft.promote(_CANDIDATE + name, name)
-        live = draft.read("ultimate_loss") if "ultimate_loss" in draft.tables else candidates["ultimate_loss"].limit(0)
+        candidate = draft.read(_CANDIDATE + "ultimate_loss")
+        live = draft.read("ultimate_loss") if "ultimate_loss" in draft.tables else candidate.where("false")
         summary = outcome.select(
             F.lit(attempt).alias("attempt"),
             "n_errors",
             "n_warnings",
             F.col("passed").alias("published"),
-            candidates["ultimate_loss"].agg(F.sum("ultimate_loss")).scalar().alias("candidate_ultimate"),
+            candidate.agg(F.sum("ultimate_loss")).scalar().alias("candidate_ultimate"),
             live.agg(F.sum("ultimate_loss")).scalar().alias("live_ultimate"),
         )
         return draft.append("publish_attempts", summary)

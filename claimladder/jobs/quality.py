@@ -1,6 +1,6 @@
 """Run the declared checks on sources, views and marts."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,10 +35,17 @@ def _raw_relations(book: Book) -> dict[str, DataFrame]:
     return {name: book.source(name) for name in RAW_SCHEMAS}
 
 
-def check_book(spark: SparkSession, book: Book, marts: Relations) -> DataFrame:
-    """Run the whole suite on a book and the marts built from it."""
-    views = {**staging_relations(book), **intermediate_relations(book)}
-    return run_checks(spark, {**_raw_relations(book), **views, **marts})
+def check_book(spark: SparkSession, book: Book, marts: Callable[[], Relations]) -> DataFrame:
+    """Run the whole suite on a book and its marts. Sources and views are checked while `marts` builds those."""
+
+    def check_inputs() -> DataFrame:
+        relations = {**_raw_relations(book), **staging_relations(book), **intermediate_relations(book)}
+        return run_checks(spark, relations, {layer: checks for layer, checks in SUITE.items() if layer != "mart"})
+
+    def check_marts() -> DataFrame:
+        return run_checks(spark, marts(), {"mart": SUITE["mart"]})
+
+    return stack(run_together(spark, [check_inputs, check_marts])).coalesce(1)
 
 
 def store_report(draft: Draft, report: DataFrame) -> DataFrame:
@@ -79,6 +86,6 @@ def mart_checks(spark: SparkSession, source: str) -> DataFrame:
 def quality_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Grade all 146 checks, and store the report with a verdict that any error fails."""
     book = Book.at(spark, source)
-    report = check_book(spark, book, _trial_marts(spark, book))
+    report = check_book(spark, book, partial(_trial_marts, spark, book))
     with Warehouse.open(spark, target, "quality_report").draft() as draft:
         return store_report(draft, report)

@@ -37,7 +37,7 @@ def _build(book: Book, draft: Draft) -> None:
 
 def _test(book: Book, draft: Draft) -> None:
     marts = {name: draft.read(name) for name in MARTS}
-    quality.store_report(draft, quality.check_book(draft.spark, _loaded_book(book, draft), marts))
+    quality.store_report(draft, quality.check_book(draft.spark, _loaded_book(book, draft), lambda: marts))
 
 
 def run_stage(stage: str, book: Book, warehouse: Warehouse, extracts: str | None = None) -> None:

@@ -40,26 +40,25 @@ def ledger_by_batch(
 
     With `with_start`, that ledger itself is included under a null `batch_month`.
     """
-
-    def changes_of(feed: Feed) -> DataFrame:
-        relevant = in_months("valuation_date", reserve_months) if feed is RESERVES else F.lit(True)
-        deliveries = book.source(feed.name).where(in_months("batch_month", batches) & all_present(*feed.keys))
-        rows = stored.read(feed.table)
-        return materialized(signed_changes(rows.where(relevant), deliveries.where(relevant), feed.keys))
-
+    tables = {feed: stored.read(feed.table) for feed in (CLAIMS, PAYMENTS)}
     movers: dict[Feed, Callable[[DataFrame], DataFrame]] = {
         PAYMENTS: partial(ledger.paid_movements, calendar=book.calendar, keep=_SIGNED)
     }
     if reserve_months:
+        tables[RESERVES] = materialized(stored.read(RESERVES.table).where(in_months("valuation_date", reserve_months)))
         movers[RESERVES] = partial(ledger.reserve_movements, months=reserve_months, keep=_SIGNED)
-    claim_changes, *changes = run_together(stored.spark, [partial(changes_of, feed) for feed in (CLAIMS, *movers)])
 
-    history = stack(move(_as_stored(stored.read(feed.table))) for feed, move in movers.items())
+    def changes_of(feed: Feed) -> DataFrame:
+        deliveries = book.source(feed.name).where(in_months("batch_month", batches) & all_present(*feed.keys))
+        return materialized(signed_changes(tables[feed], deliveries, feed.keys))
+
+    changes = dict(zip(tables, run_together(stored.spark, [partial(changes_of, feed) for feed in tables])))
+    history = stack(move(_as_stored(tables[feed])) for feed, move in movers.items())
     if not with_start:
-        redelivered = claim_changes.select("claim_id").distinct()
+        redelivered = changes[CLAIMS].select("claim_id").distinct()
         history = additive_join(history, redelivered, "claim_id", ledger.AMOUNTS, "left_semi")
-    moved = stack([history, *(move(rows) for move, rows in zip(movers.values(), changes))])
-    claims = stack([_as_stored(stored.read(CLAIMS.table)), claim_changes])
+    moved = stack([history, *(move(changes[feed]) for feed, move in movers.items())])
+    claims = stack([_as_stored(tables[CLAIMS]), changes[CLAIMS]])
     entries = _signed_entries(claims, moved)
     if not with_start:
         entries = entries.where(all_present("batch_month"))

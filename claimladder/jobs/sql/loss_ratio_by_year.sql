@@ -1,5 +1,5 @@
 -- uses: ultimate_by_valuation, premium_by_year
-SELECT cells.* EXCLUDE (dev_year), round(premium, 2) AS earned_premium,
+SELECT cells.* EXCLUDE (dev_year), round(premium::DECIMAL(30, 6), 2)::DOUBLE AS earned_premium,
        CASE WHEN premium <> 0 THEN round(cells.ultimate_loss / premium, 4) END AS loss_ratio
 FROM ultimate_by_valuation cells
 LEFT JOIN premium_by_year years (earning_year, premium) ON earning_year = accident_year

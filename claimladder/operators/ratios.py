@@ -12,13 +12,15 @@ from claimladder.operators.joins import segment_join
 
 def loss_ratio_by_year(ultimates: DataFrame, premium: DataFrame) -> DataFrame:
     """How each accident year's ultimate and loss ratio move from one valuation to the next."""
+    # Twelfths often add up to exactly half a cent. Floating-point noise must not decide which way that goes.
+    shown_premium = F.round(F.round("earned_premium", 6), 2)
     return ultimates.join(F.broadcast(premium), "accident_year", "left").select(
         "accident_year",
         "valuation_year",
         "latest_incurred",
         "cumulative_ldf",
         "ultimate_loss",
-        F.round("earned_premium", 2).alias("earned_premium"),
+        shown_premium.alias("earned_premium"),
         F.round(F.try_divide("ultimate_loss", "earned_premium"), 4).alias("loss_ratio"),
     )
 

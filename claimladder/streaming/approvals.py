@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimladder.functions import or_zero, sums
+from claimladder.functions.dates import in_month_indexes, month_index
 from claimladder.functions.keys import all_present
 from claimladder.functions.money import from_cents, to_cents
 from claimladder.operators.joins import lookup_join, stack
@@ -22,6 +23,9 @@ from claimladder.streaming.runner import committing_writer, drain, read_stream,
 APPROVALS, DAILY_PAID, MATCHES = "approvals", "daily_paid", "approval_payments"
 WINDOW_DAYS = 30
 
+# The month boundaries that a window can cross.
+_WINDOW_MONTHS = WINDOW_DAYS // 28 + 1
+
 _CLAIM_DAY = ["claim_id", "day"]
 _APPROVAL = ["transaction_id", "claim_id", "approved_at"]
 
@@ -62,21 +66,35 @@ def match_approvals(approvals: DataFrame, paid: DataFrame, window_days: int = WI
     return matched.select(*_APPROVAL, "n_payments", "paid_amount", "first_payment_date")
 
 
+def _log(draft: Draft, batch: DataFrame) -> DataFrame:
+    """Append a batch to the two logs, in order of day so that scans can skip by it. Returns its claim-days."""
+    logs = {
+        APPROVALS: batch.where(all_present("approved_at")).select(*_APPROVAL, "day").distinct(),
+        DAILY_PAID: batch.where(all_present("cents")).groupBy(*_CLAIM_DAY).agg(*sums("n_payments", "cents")),
+    }
+    appends = [partial(draft.append, name, rows.sortWithinPartitions("day")) for name, rows in logs.items()]
+    return stack(logged.select(*_CLAIM_DAY) for logged in run_together(draft.spark, appends))
+
+
 def _store(draft: Draft, batch: DataFrame) -> None:
-    """Log the batch, then match again only the approvals that are new or within reach of a new payment."""
-    approved = batch.where(all_present("approved_at")).select(*_APPROVAL, "day")
-    paid = batch.where(all_present("cents")).groupBy(*_CLAIM_DAY).agg(*sums("n_payments", "cents"))
-    logs = [partial(draft.append, APPROVALS, approved.distinct()), partial(draft.append, DAILY_PAID, paid)]
-    spans = materialized(
-        stack(arrived.select(*_CLAIM_DAY) for arrived in run_together(draft.spark, logs))
-        .groupBy("claim_id")
-        .agg(F.date_sub(F.min("day"), WINDOW_DAYS).alias("since"), F.max("day").alias("until"))
-    )
-    reached = lookup_join(draft.read(APPROVALS), spans, ["claim_id"], spread_by=["transaction_id"], how="inner")
-    reached = materialized(reached.where("day BETWEEN since AND until").drop("since", "until").distinct())
-    nearby = lookup_join(draft.read(DAILY_PAID), spans, ["claim_id"], spread_by=["day"], how="inner")
-    nearby = nearby.where(f"day BETWEEN since AND date_add(until, {WINDOW_DAYS})").drop("since", "until")
-    draft.upsert(MATCHES, match_approvals(reached, nearby), ["transaction_id"])
+    """Log the batch, then match again only the approvals that are new or within reach of a new payment.
+
+    The logs are read only around the batch's months, and only the batch's claims are kept of that.
+    """
+    arrived = _log(draft, batch)
+    months = [row[0] for row in arrived.select(month_index("day")).distinct().collect()]
+    since, until = F.date_sub(F.min("day"), WINDOW_DAYS), F.max("day")
+    spans = materialized(arrived.groupBy("claim_id").agg(since.alias("since"), until.alias("until")))
+
+    def logged_near(name: str, months_after: int, days_after: int) -> DataFrame:
+        near = [month + shift for month in months for shift in range(-_WINDOW_MONTHS, months_after + 1)]
+        rows = draft.read(name).where(in_month_indexes("day", near))
+        spanned = lookup_join(rows, spans, ["claim_id"], spread_by=rows.columns, how="inner")
+        return spanned.where(f"day BETWEEN since AND date_add(until, {days_after})").drop("since", "until")
+
+    reached = materialized(logged_near(APPROVALS, months_after=0, days_after=0).distinct())
+    paid = logged_near(DAILY_PAID, months_after=_WINDOW_MONTHS, days_after=WINDOW_DAYS)
+    draft.upsert(MATCHES, match_approvals(reached, paid), ["transaction_id"])
 
 
 def stream_approval_payments(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -66,7 +66,7 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, large_spark, sample
 
 def test_the_triangle_reads_only_decembers_and_needed_columns(large_spark, skewed, sample):
     plan = plan_of(reserving.incurred_cells(Book.at(large_spark, sample)))
-    assert "GreaterThanOrEqual(valuation_date,2020-12-01),LessThanOrEqual(valuation_date,2020-12-31)" in plan
+    assert "GreaterThanOrEqual(valuation_date,2020-12-01),LessThan(valuation_date,2021-01-01)" in plan
     assert "loss_type" not in plan and "payment_id" not in plan
     assert not re.search(r"Window .*claim_id", plan)
 

@@ -4,12 +4,13 @@ from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimladder.book import Book
 from claimladder.jobs import export, ingest
 from claimladder.operators import staging
 from claimladder.sources.csv_exchange import read_written_csv
-from claimladder.sources.csv_extracts import read_csv
+from claimladder.sources.csv_extracts import lay_out_files, read_csv
 from claimladder.sources.readers import SchemaMismatch, read_source
 from claimladder.sources.schemas import BOOK_TABLES, RAW_SCHEMAS
 from claimladder.sources.warehouse import Warehouse
@@ -77,6 +78,15 @@ def test_extracts_are_read_strictly_and_a_bad_line_costs_only_itself(spark, tmp_
     assert [row[4:] for row in rows if row.reason] == [("raw_payments.csv", *line) for line in rejected.items()]
 
 
+def test_archived_lines_are_laid_out_in_order_under_the_declared_header(spark, tmp_path):
+    lines = spark.range(1200).orderBy(F.xxhash64("id")).selectExpr(
+        "'raw_payments' AS source_name", "string(id % 12) AS file_name", "int(id / 12) + 1 AS line_no"
+    )
+    lay_out_files(lines.selectExpr("*", "string(line_no) AS line_text"), str(tmp_path / "files"))
+    texts = [path.read_text().splitlines() for path in tmp_path.glob("files/*/*/part-*")]
+    assert texts == [[",".join(RAW_SCHEMAS["raw_payments"].names), *map(str, range(2, 101))]] * 12
+
+
 def test_every_line_is_loaded_rejected_or_skipped_however_often_the_load_runs(spark, awkward, target):
     for _ in range(2):
         ingest.load_csv_sources(spark, awkward, target)

@@ -194,3 +194,9 @@ def test_a_zero_premium_gives_no_ratio(spark, built):
     ultimates = chain_ladder.ultimate_by_valuation(built.read("incurred_triangle"), built.read("cumulative_ldf"))
     premium = spark.sql("SELECT 2021 AS accident_year, 0D AS earned_premium")
     assert {row.loss_ratio for row in ratios.loss_ratio_by_year(ultimates, premium).collect()} == {None}
+
+
+def test_half_a_cent_of_premium_goes_up_whatever_the_order_of_summation(spark, built):
+    ultimates = chain_ladder.ultimate_by_valuation(built.read("incurred_triangle"), built.read("cumulative_ldf"))
+    premium = spark.range(-1, 2).selectExpr("2022 + id AS accident_year", "648.605D + id * 1E-12 AS earned_premium")
+    assert {row.earned_premium for row in ratios.loss_ratio_by_year(ultimates, premium).collect()} == {648.61}
