@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimladder.book import Book
-from claimladder.functions.dates import date_literal
+from claimladder.functions.dates import date_literal, in_months
 from claimladder.jobs.feeds import CLAIMS, PAYMENTS, RESERVES, load_first, merge_month, open_months
 from claimladder.jobs.restating import ledger_by_batch
 from claimladder.operators import chain_ladder, ledger, triangles
@@ -19,6 +19,7 @@ from claimladder.sources.warehouse import Draft, Warehouse
 CLOSE_HISTORY = "close_history"
 PAID_LEDGER = "paid_ledger"
 
+_POSTED_INDEX_MARK = "paid_ledger_index"
 _CLOSE_FEEDS = (CLAIMS, PAYMENTS, RESERVES)
 _CLOSE_SCHEMA = "batch_month date, accident_year int, paid_to_date double, reserve_amount double, ultimate_loss double"
 
@@ -63,16 +64,30 @@ def _store_paid_triangle(draft: Draft, entries: DataFrame, calendar: Calendar) -
     draft.replace("paid_triangle", triangles.paid_triangle(cohorts.coalesce(1), calendar))
 
 
+def _follow_calendar(warehouse: Warehouse, calendar: Calendar) -> None:
+    """Post the payments of the months whose price index is new or revised: at the first run, of all months."""
+    posted = warehouse.version().marks.get(_POSTED_INDEX_MARK)
+    index = {month.isoformat(): factor for month, factor in calendar.inflation.items()}
+    if index == posted:
+        return
+    months = {date.fromisoformat(month) for month, _ in index.items() ^ (posted or {}).items()}
+    with warehouse.draft() as draft:
+        claims, payments = draft.read(CLAIMS.table), draft.read(PAYMENTS.table)
+        kept = ledger.opening_entries(claims) if posted is None else draft.read(PAID_LEDGER)
+        kept = kept.withColumn("paid_cents", F.when(in_months("month", months), 0).otherwise(F.col("paid_cents")))
+        paid = ledger.paid_movements(payments.where(in_months("payment_date", months)), calendar)
+        _store_paid_triangle(draft, stack([kept, ledger.posted_entries(claims, paid)]), calendar)
+        draft.marks[_POSTED_INDEX_MARK] = index
+        if posted is None:
+            draft.promote("paid_triangle", "starting_paid_triangle")
+
+
 def incremental_paid_triangle(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Bring the stored paid triangle up to date batch by batch. Returns it beside its starting amounts."""
     book, warehouse = Book.at(spark, source), Warehouse.open(spark, target, "incremental_paid_triangle")
     feeds, calendar = (CLAIMS, PAYMENTS), book.calendar
     load_first(book, warehouse, feeds)
-    if PAID_LEDGER not in warehouse.version().tables:
-        with warehouse.draft() as draft:
-            paid = ledger.paid_movements(draft.read(PAYMENTS.table), calendar)
-            _store_paid_triangle(draft, ledger.entries(draft.read(CLAIMS.table), paid), calendar)
-            draft.promote("paid_triangle", "starting_paid_triangle")
+    _follow_calendar(warehouse, calendar)
     if months := open_months(book, warehouse.version(), feeds):
         by_batch = ledger_by_batch(book, warehouse.version(), months)
         for month in months:

@@ -19,7 +19,7 @@ from claimladder.operators.joins import stack
 from claimladder.operators.upserts import latest_per_key
 from claimladder.session import run_together
 from claimladder.sources.schemas import RAW_SCHEMAS
-from claimladder.sources.warehouse import Draft, Version, Warehouse
+from claimladder.sources.warehouse import ConcurrentCommit, Draft, Version, Warehouse
 
 
 @dataclass(frozen=True)
@@ -43,11 +43,17 @@ class Feed:
         latest = latest_per_key(deliveries.where(all_present(*self.keys)), self.keys, "delivery_id")
         return latest.select(*RAW_SCHEMAS[self.raw_table].names, "batch_month")
 
+    def advance(self, draft: Draft, month: date) -> None:
+        """Note that the draft holds a month's batch, unless another run has got there first."""
+        if draft.marks.get(self.mark, "") >= month.isoformat():
+            raise ConcurrentCommit(f"{self.name} has meanwhile been merged through {draft.marks[self.mark]}")
+        draft.marks[self.mark] = month.isoformat()
+
     def merge(self, draft: Draft, deliveries: DataFrame, month: date) -> DataFrame:
         """Upsert a batch and quarantine its deliveries without a key. Returns the rows that it wrote."""
         upsert = partial(draft.upsert, self.table, self.winners(deliveries), self.keys)
         set_aside = partial(draft.append, f"{self.name}_quarantine", deliveries.where(any_null(self.keys)))
-        draft.marks[self.mark] = month.isoformat()
+        self.advance(draft, month)
         return run_together(draft.spark, [upsert, set_aside])[0]
 
 

@@ -30,7 +30,10 @@ def extracts_folder(book: Book, draft: Draft, extracts: str | None) -> str:
 
 
 def load_extracts(folder: str, draft: Draft) -> None:
-    """Replace the six raw tables and their quarantines. Each file is read and parsed once."""
+    """Replace the six raw tables and their quarantines, and the calendar too if it is among the files.
+
+    Each file is read and parsed once.
+    """
 
     def load(name: str) -> None:
         quarantine = rejected_lines_table(name)
@@ -40,7 +43,8 @@ def load_extracts(folder: str, draft: Draft) -> None:
             {name: RAW_SCHEMAS[name].names, quarantine: ["file_name", "line_text", "reason"]},
         )
 
-    run_together(draft.spark, [partial(load, name) for name in BOOK_TABLES])
+    names = RAW_SCHEMAS if source_paths(draft.spark, folder, "raw_calendar") else BOOK_TABLES
+    run_together(draft.spark, [partial(load, name) for name in names])
 
 
 def _load_figures(stored: Version, name: str) -> DataFrame:
@@ -61,5 +65,6 @@ def load_csv_sources(
     with Warehouse.open(spark, target, "load_csv_sources").draft() as draft:
         folder = extracts_folder(Book.at(spark, source), draft, extracts)
         load_extracts(folder, draft)
-    delivered = [name for name in BOOK_TABLES if source_paths(spark, folder, name)]
-    return stack(_load_figures(draft, name) for name in BOOK_TABLES).where(F.col("source_name").isin(delivered))
+    delivered = [name for name in RAW_SCHEMAS if source_paths(spark, folder, name)]
+    figures = stack(_load_figures(draft, name) for name in delivered or BOOK_TABLES)
+    return figures if delivered else figures.where("false")

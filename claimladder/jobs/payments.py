@@ -64,6 +64,7 @@ def _redelivered_ids(book: Book, stored: Version, months: list[date]) -> DataFra
 
 
 def _apply_batch(book: Book, draft: Draft, month: date, lookback_days: int, stored_ids: DataFrame | None) -> DataFrame:
+    PAYMENTS.advance(draft, month)
     noted = draft.marks.get(_HIGH_WATER_MARK)
     high_water = date.fromisoformat(noted) if noted else _latest_date(draft.read(PAYMENTS.table))
     deliveries = _with_threshold(PAYMENTS.batch(book, month), high_water, lookback_days)
@@ -73,7 +74,6 @@ def _apply_batch(book: Book, draft: Draft, month: date, lookback_days: int, stor
     written = run_together(draft.spark, steps)[0]
     if high_water := _next_high_water(draft, written, high_water):
         draft.marks[_HIGH_WATER_MARK] = high_water.isoformat()
-    draft.marks[PAYMENTS.mark] = month.isoformat()
     return written
 
 

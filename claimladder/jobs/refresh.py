@@ -7,7 +7,7 @@ from claimladder.book import Book
 from claimladder.jobs import ingest, quality
 from claimladder.jobs.marts import MARTS, Marts, publish_views
 from claimladder.operators.screening import flag_ambiguous_ids
-from claimladder.sources.schemas import BOOK_TABLES
+from claimladder.sources.schemas import RAW_SCHEMAS
 from claimladder.sources.warehouse import Draft, Version, Warehouse
 
 STAGES = ("load", "build", "test")
@@ -18,7 +18,9 @@ _PARENT_IDS = {"raw_policy": "policy_number", "raw_claims": "claim_id"}
 
 
 def _loaded_book(book: Book, stored: Version) -> Book:
-    tables = {name: f"{name}_identified" if name in _PARENT_IDS else name for name in BOOK_TABLES}
+    tables = {name: f"{name}_identified" if name in _PARENT_IDS else name for name in RAW_SCHEMAS}
+    if "raw_calendar" not in stored.tables:
+        del tables["raw_calendar"]
     return book.with_sources({name: stored.read(table) for name, table in tables.items()})
 
 

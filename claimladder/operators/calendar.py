@@ -24,11 +24,16 @@ class Calendar:
         self.staged = staged
 
     @cached_property
-    def months(self) -> list[date]:
-        months = [row.date_month for row in self.staged.select("date_month").take(MAX_MONTHS + 1)]
-        if len(set(months)) < len(months) or not all(month and month.day == 1 for month in months):
+    def inflation(self) -> dict[date, float]:
+        """The price index of each month, in order."""
+        rows = self.staged.select("date_month", "macro_inflation_factor").take(MAX_MONTHS + 1)
+        if len(dict(rows)) < len(rows) or not all(month and month.day == 1 for month, _ in rows):
             raise ValueError("The calendar must name each month once, by its first day.")
-        return sorted(months)
+        return dict(sorted(rows))
+
+    @property
+    def months(self) -> list[date]:
+        return list(self.inflation)
 
     @property
     def first_index(self) -> int:

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimladder.functions import or_zero
-from claimladder.functions.money import from_cents, to_cents
 from claimladder.operators import chain_ladder
 from claimladder.operators.chain_ladder import Axes, latest_diagonal, weighted_factors, with_factors
 from claimladder.operators.joins import stack
@@ -30,7 +29,7 @@ def segment_ultimates(triangles: DataFrame, by: Sequence[str]) -> DataFrame:
         F.col("incurred_amount").alias("latest_incurred"),
         "cumulative_ldf",
         ultimate.alias("ultimate_loss"),
-        from_cents(to_cents(ultimate) - to_cents("incurred_amount")).alias("ibnr"),
+        F.round(ultimate - F.col("incurred_amount"), 2).alias("ibnr"),
     )
 
 

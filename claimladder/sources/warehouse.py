@@ -55,10 +55,15 @@ class Version:
             changes = latest_per_key(changes, table["keys"], "_version")
         return replace_by_key(rows, changes.drop("_version"), table["keys"])
 
+    def folders(self, name: str) -> list[str]:
+        """The folders that this version of a table needs, however old they are."""
+        table = self.tables[name]
+        return [f"{self.root}/{folder}" for folder in (*table["folders"], *table.get("batches", ()))]
+
     def expose(self, name: str, namespace: str) -> None:
         """Point the lasting catalog view `namespace.name` at this version of a table that was stored whole."""
-        (folder,) = [*self.tables[name]["folders"], *self.tables[name].get("batches", ())]
-        path = files.literal(f"{self.root}/{folder}").replace("`", "``")
+        (folder,) = self.folders(name)
+        path = files.literal(folder).replace("`", "``")
         self.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS SELECT * FROM parquet.`{path}`")
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:

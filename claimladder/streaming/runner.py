@@ -53,6 +53,8 @@ def read_stream(session: SparkSession, location: str, name: str, warehouse: Ware
     if not files.is_folder(session, folder):
         folder = _split_once(location, name, warehouse)
     n_files = len(session.read.schema(SCHEMAS[name]).parquet(folder).inputFiles())
+    if n_files:
+        conform(session.read.parquet(folder), SCHEMAS[name], name)
     per_batch = min(max(n_files // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
     return reader.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_batch).parquet(folder)
 

@@ -15,7 +15,8 @@ LEDGER, TRIANGLE = "incurred_ledger", "incurred_triangle"
 def stream_incurred_triangle(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Add each micro-batch to a stored ledger of monthly totals, and restate the triangle from it.
 
-    That ledger is all the state there is, and its size depends on the time span alone.
+    That ledger is all the state there is, and its size depends on the time span alone. Claims and calendar are
+    taken to be static; `month_end_close` is the job for claims that get corrected.
     """
     book, warehouse = Book.at(spark, source), Warehouse.open(spark, target, "stream_incurred_triangle")
     session = streaming_session(spark)

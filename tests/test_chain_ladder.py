@@ -110,3 +110,8 @@ def test_later_cells_do_not_change_an_earlier_backtest(spark):
 @pytest.mark.parametrize(("amounts", "tail"), [([64, 96, 120, 135], 1.1303021), ([10, 11, 22], 1), ([10, 20], 1)])
 def test_only_a_falling_line_gives_a_tail(spark, amounts, tail):
     assert reserving.tail_ultimates(triangle_of(spark, [amounts])).first().tail_factor == pytest.approx(tail)
+
+
+def test_a_tiny_segment_with_wild_factors_does_not_overflow(spark):
+    triangle = triangle_of(spark, [[None, 0.01, 1e8], [0.01, 1e8], [100]]).selectExpr("*", "string(NULL) AS region")
+    assert max(row.ibnr for row in reserving.segment_ultimates(triangle, ["region"]).collect()) == pytest.approx(1e22)

@@ -4,9 +4,9 @@ import pytest
 
 from claimladder.book import Book
 from claimladder.jobs import closing, feeds, marts, payments, publishing, refresh
-from claimladder.sources.schemas import BOOK_TABLES
-from claimladder.sources.warehouse import Warehouse
-from tests.books import awkward_book, day, worked_example, write_book
+from claimladder.sources.schemas import BOOK_TABLES, RAW_SCHEMAS
+from claimladder.sources.warehouse import ConcurrentCommit, Warehouse
+from tests.books import awkward_book, day, months_of, worked_example, write_book
 from tests.comparing import assert_meets_definition, assert_same_rows
 
 
@@ -44,6 +44,23 @@ def test_the_paid_triangle_equals_a_fresh_one_after_every_batch(spark, tmp_path,
     assert_same_rows(Warehouse(spark, target).read("claim_feed_quarantine"), keyless)
 
 
+def test_the_paid_triangle_follows_an_extended_and_revised_calendar(spark, worked, tmp_path, target):
+    closing.incremental_paid_triangle(spark, worked, target)
+    index = {2021: 1.02, 2022: 1.5, 2023: 1.08, 2024: 1.1}
+    revised = [(month, 0, 0, 0, index[month.year], 0) for month in months_of(2021, 2024)[6:]]
+    folder = write_book(tmp_path, worked_example() | {"raw_calendar": revised})
+    current = closing.incremental_paid_triangle(spark, folder, target)
+    assert_meets_definition(current.drop("paid_before"), "paid_triangle", folder)
+
+
+def test_a_batch_that_another_run_has_merged_is_refused(spark, awkward, target):
+    book, warehouse, month = Book.at(spark, awkward), Warehouse(spark, target), day("2026-01-01")
+    with warehouse.draft() as draft:
+        feeds.merge_month(book, draft, [feeds.CLAIMS], month)
+    with pytest.raises(ConcurrentCommit), warehouse.draft() as draft:
+        feeds.merge_month(book, draft, [feeds.CLAIMS], month)
+
+
 def test_a_corrected_claim_takes_its_history_along_and_earlier_closes_stand(spark, tmp_path, target):
     tables = worked_example() | {
         "payment_feed": [(1, day("2023-11-01"), "Y9", "CL5", day("2023-11-01"), 100.0)],
@@ -102,6 +119,15 @@ def test_a_refresh_resumes_at_its_first_unfinished_stage(spark, awkward, target,
     assert refresh.unfinished_stages(stored) == refresh.STAGES
 
 
+def test_a_book_can_come_from_csv_files_alone(spark, worked, tmp_path, target):
+    for name, rows in worked_example().items():
+        lines = [",".join(map(str, row)) for row in (RAW_SCHEMAS[name].names, *rows)]
+        (tmp_path / f"{name}.csv").write_text("\n".join(lines))
+    for stage in ("load", "build"):
+        ratios = refresh.full_refresh(spark, str(tmp_path), target, stage=stage, extracts=str(tmp_path))
+    assert_meets_definition(ratios, "loss_ratio_by_year", worked)
+
+
 def test_screening_accounts_for_every_row_and_accepts_its_own_output(spark, awkward, target):
     warehouse, tables = Warehouse(spark, target), awkward_book(seed=1)
     accepted = publishing.screen_book(Book.at(spark, awkward), warehouse)

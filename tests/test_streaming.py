@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from claimladder.sources.readers import SchemaMismatch, read_source
 from claimladder.sources.warehouse import Warehouse
 from claimladder.streaming import approvals, claims, payments, triangle
 from tests.books import awkward_book, write_table
@@ -63,3 +64,16 @@ def test_a_stream_without_any_file_yet_is_empty(spark, tmp_path):
     settings = spark.conf.getAll
     assert claims.stream_claim_status(spark, str(tmp_path)).collect() == []
     assert spark.conf.getAll == settings
+
+
+def test_files_that_lack_a_declared_column_are_refused(spark, tmp_path):
+    write_table(tmp_path / "reserve_feed" / "0.parquet", "raw_reserve_snapshot", [])
+    with pytest.raises(SchemaMismatch, match="delivery_id is missing"):
+        claims.stream_latest_reserves(spark, str(tmp_path))
+
+
+def test_a_catalog_table_can_be_streamed(spark, awkward):
+    spark.sql("CREATE DATABASE deliveries")
+    read_source(spark, awkward, "reserve_feed").write.saveAsTable("deliveries.reserve_feed")
+    latest = claims.stream_latest_reserves(spark, "catalog:deliveries")
+    assert_meets_definition(latest, "stream_latest_reserves", awkward)

@@ -63,8 +63,9 @@ def test_upserts_write_only_their_batch_until_they_are_compacted(spark, warehous
             draft.upsert("rows", spark.sql(f"FROM VALUES (1, {batch}), (1 + {batch}, {batch}) t (key, batch)"), ["key"])
         expected = [row for row in expected if row[0] != 1] + [(1, batch), (1 + batch, batch)]
         assert_same_rows(warehouse.read("rows"), expected)
-        layouts.append(tuple(draft.tables["rows"]["folders"]))
-    assert layouts[0] == layouts[1] != layouts[2] == layouts[3]
+        layouts.append(draft.folders("rows"))
+    assert layouts[0][0] == layouts[1][0] != layouts[2][0] == layouts[3][0]
+    assert [len(folders) for folders in layouts] == [2, 3, 2, 3]
 
 
 def test_routing_fills_every_table_even_with_no_rows(spark, warehouse):
