@@ -8,7 +8,7 @@ from claimladder.functions.dates import development_month, development_year, in_
 from claimladder.functions.keys import all_present
 from claimladder.functions.money import from_cents, reserve_cents
 from claimladder.operators.calendar import Calendar
-from claimladder.operators.joins import lookup_join, stack
+from claimladder.operators.joins import detail_join, stack
 from claimladder.operators.ledger import dated_claims, paid_movements
 from claimladder.operators.series import running_totals
 from claimladder.sources.scratch import materialized
@@ -103,21 +103,18 @@ def claim_incurred(claims: DataFrame, payments: DataFrame, reserves: DataFrame,
         .groupBy("claim_id", "accident_month", F.floor(F.col("month_index") / 12).cast("int").alias("valuation_year"))
         .agg(*sums("paid_cents"))
     )
-    year_ends = running_totals(changes, ["claim_id"], "valuation_year", calendar.last_closed_year, _PAID_TO_DATE).where(
-        F.col("valuation_year").isin(calendar.closed_years)
-    )
+    years = running_totals(changes, ["claim_id"], "valuation_year", calendar.last_closed_year, _PAID_TO_DATE)
+    year_ends = years.where(F.col("valuation_year").isin(calendar.closed_years))
     decembers = reserves.where(all_present("claim_id") & in_months("valuation_date", calendar.decembers))
     year = F.year("valuation_date").alias("valuation_year")
-    snapshots = materialized(decembers.select("claim_id", year, reserve_cents().alias("reserve_cents")))
-    keys = ["claim_id", "valuation_year"]
-    reserved = lookup_join(snapshots, year_ends, keys, spread_by=["reserve_cents"], how="inner")
-    unreserved = year_ends.join(snapshots.select(*keys).distinct(), keys, "left_anti")
-    return stack([reserved, unreserved]).select(
+    snapshots = materialized(decembers.select("claim_id", year, "valuation_date", reserve_cents().alias("cents")))
+    valued = detail_join(year_ends, snapshots, ["claim_id", "valuation_year"], spread_by=["valuation_date", "cents"])
+    return valued.select(
         "claim_id",
         _accident_year(),
         "valuation_year",
         (F.col("valuation_year") * 12 + 11 - month_index("accident_month")).cast("long").alias("dev_month"),
         from_cents("paid_to_date_cents").alias("paid_to_date"),
-        from_cents(or_zero("reserve_cents")).alias("reserve_amount"),
-        from_cents(F.col("paid_to_date_cents") + or_zero("reserve_cents")).alias("incurred_amount"),
+        from_cents(or_zero("cents")).alias("reserve_amount"),
+        from_cents(F.col("paid_to_date_cents") + or_zero("cents")).alias("incurred_amount"),
     )

@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 A storm is booked under one claim and a fleet under one policy, so a plain shuffle on either id can send
-a third of a table to one task. Both joins here look rows up in a table with one row per key. They
+a third of a table to one task. The joins here match rows with a table that has one row per key. They
 broadcast that table only if Spark's estimate of its size is within the session's broadcast threshold.
 """
 
@@ -55,12 +55,31 @@ def lookup_join(
     keys = list(keys)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
+    salted, copies = _salted_sides(rows, lookup, keys, spread_by)
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt", "_salts")
+
+
+def detail_join(parents: DataFrame, details: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """Left join from one row per key to any number of details, salted as in `lookup_join`.
+
+    Adaptive execution cannot split the right side of a left join. A hot key is known to have details, so the
+    copies of its parent that find none are left out.
+    """
+    keys = list(keys)
+    salted, copies = _salted_sides(details.withColumn("_is_detail", F.lit(True)), parents, keys, spread_by)
+    joined = copies.join(salted, [*keys, "_salt"], "left")
+    return joined.where("_is_detail OR _salts IS NULL").drop("_salt", "_salts", "_is_detail")
+
+
+def _salted_sides(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with a `_salt`, and the lookup with a copy per `_salt` and, for a hot key, their number `_salts`."""
     hot = F.broadcast(_hot_keys(rows, keys, spread_by))
     salts = F.coalesce("_salts", F.lit(1))
     salt = F.pmod(F.xxhash64(*spread_by), F.when(any_null(keys), MAX_SALTS).otherwise(salts))
     salted = rows.join(hot, keys, "left").withColumn("_salt", salt).drop("_salts")
-    copies = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    return salted, lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
 
 
 def _hot_keys(rows: DataFrame, keys: list[str], spread_by: Sequence[str]) -> DataFrame:

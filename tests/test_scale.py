@@ -31,6 +31,11 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(skewed, how):
     assert_same_rows(joins.lookup_join(rows, lookup, ["key"], ["id"], how), rows.join(lookup, "key", how))
 
 
+def test_a_parent_is_kept_once_without_details_and_never_for_an_empty_salt(skewed):
+    rows, lookup = skewed
+    assert_same_rows(joins.detail_join(lookup, rows, ["key"], ["month"]), lookup.join(rows, "key", "left"))
+
+
 def test_hot_and_null_keys_are_spread_over_the_tasks(skewed):
     def largest_share(joined) -> float:
         sizes = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("label")).collect()
