@@ -1,5 +1,6 @@
 """Run the declared checks on sources, views and marts."""
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
@@ -22,13 +23,23 @@ Suite = Mapping[str, Mapping[str, Sequence[Check]]]
 
 
 def run_checks(spark: SparkSession, relations: Relations, suite: Suite = SUITE) -> DataFrame:
-    """Grade every check of a suite, which maps layers to relations to checks. Relations run side by side."""
-
-    def graded(layer: str, name: str) -> DataFrame:
-        return checkpointed(grade(name, suite[layer][name], relations).select(F.lit(layer).alias("layer"), "*"))
-
-    reports = run_together(spark, [partial(graded, layer, name) for layer in suite for name in suite[layer]])
-    return stack(reports).coalesce(1)
+    """Grade every check of a suite, which maps layers to relations to checks.
+
+    Relations are checked side by side. A source that staging leaves as it is gets one pass for both layers.
+    """
+    passes: dict[int, dict[str, Sequence[Check]]] = {}
+    layers = {}
+    for layer, declared in suite.items():
+        for name, own_checks in declared.items():
+            passes.setdefault(id(relations[name]), {})[name] = own_checks
+            layers[name] = layer
+
+    def graded(declared: Mapping[str, Sequence[Check]]) -> DataFrame:
+        return checkpointed(grade(declared, relations))
+
+    report = stack(run_together(spark, [partial(graded, declared) for declared in passes.values()]))
+    layer_of = F.from_json(F.lit(json.dumps(layers)), "map<string,string>")
+    return report.select(layer_of[F.col("relation")].alias("layer"), "*").coalesce(1)
 
 
 def _raw_relations(book: Book) -> dict[str, DataFrame]:

@@ -145,20 +145,26 @@ def _failure_counts(rows: DataFrame, declared: Sequence[Check], relations: Relat
     return stack([*counts, _count_together(rows, together, relations)] if together else counts)
 
 
-def grade(relation: str, declared: Sequence[Check], relations: Relations) -> DataFrame:
-    """One row per check of a relation, with `n_failures` and a `status`."""
-    labels = json.dumps([[check.name, check.column, check.severity] for check in declared])
-    label = F.from_json(F.lit(labels), "array<array<string>>")[F.col("place")]
+def grade(declared: Mapping[str, Sequence[Check]], relations: Relations) -> DataFrame:
+    """One row per relation and check, with `n_failures` and a `status`.
+
+    The relations of `declared` are names for the same rows, so a check that several declare is run once.
+    """
+    labels: dict[Check, list[list[str]]] = {}
+    for relation, own_checks in declared.items():
+        for check in own_checks:
+            labels.setdefault(check, []).append([relation, check.name, check.column, check.severity])
+    label = F.from_json(F.lit(json.dumps(list(labels.values()))), "array<array<array<string>>>")[F.col("place")]
     return (
-        _failure_counts(relations[relation], declared, relations)
-        .select(F.lit(relation).alias("relation"), label.alias("label"), "n_failures")
+        _failure_counts(relations[next(iter(declared))], list(labels), relations)
+        .select(F.explode(label).alias("label"), "n_failures")
         .selectExpr(
-            "relation",
-            "label[0] AS check_name",
-            "label[1] AS column_name",
-            "label[2] AS severity",
+            "label[0] AS relation",
+            "label[1] AS check_name",
+            "label[2] AS column_name",
+            "label[3] AS severity",
             "n_failures",
-            f"IF(n_failures = 0, '{PASS}', label[2]) AS status",
+            f"IF(n_failures = 0, '{PASS}', label[3]) AS status",
         )
     )
 

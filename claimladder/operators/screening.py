@@ -7,7 +7,7 @@ from claimladder.functions.keys import any_null
 from claimladder.operators import rules
 from claimladder.operators.checks import check_unique_combination
 from claimladder.operators.grading import ERROR
-from claimladder.operators.joins import lookup_join
+from claimladder.operators.joins import fits_broadcast, lookup_join, stack
 from claimladder.sources.scratch import materialized
 
 # The SQL for the parts of the key that each table's accepted rows must be unique in.
@@ -34,29 +34,47 @@ def _own_fault(source: str) -> Column:
     return fault
 
 
+def _count_copies(rows: DataFrame, shared_keys: DataFrame, key: list[str]) -> DataFrame:
+    """Fold identical rows into one with `n_copies`, and add the `n_sharing` of their key if it has one.
+
+    While the shared keys are few enough to broadcast, only their rows need to be shuffled for it.
+    """
+
+    def folded(frame: DataFrame) -> DataFrame:
+        return frame.groupBy(*frame.columns).agg(F.count("*").alias("n_copies"))
+
+    if not fits_broadcast(shared_keys):
+        return lookup_join(folded(rows), shared_keys, key, spread_by=rows.columns)
+    marked = rows.join(F.broadcast(shared_keys), key, "left")
+    alone = marked.where("n_sharing IS NULL").selectExpr("*", "1L AS n_copies")
+    return stack([alone, folded(marked.where("n_sharing IS NOT NULL"))])
+
+
 def screen(rows: DataFrame, source: str, accepted_parents: DataFrame | None = None) -> DataFrame:
     """A raw table's rows with a `reason`, null if they are accepted, and the `n_rows` that each stands for.
 
     The reason is the first that applies of `null_value`, `bad_value`, `date_order`, `orphan` (no accepted
-    parent), `repeat` (every copy of a row but one) and `duplicate_key` (otherwise sound rows that disagree
-    about one key; none of them can be trusted). Copies are counted once and never spread out again, so a
-    flood of them costs one row.
+    parent), `repeat` (every copy of a row but one) and `duplicate_key`. The last is for otherwise sound rows
+    that disagree about one key, which shows in the key having more rows than the row has copies.
     """
-    columns = rows.columns
-    versions = rows.groupBy(*columns).agg(F.count("*").alias("n_copies")).withColumn("reason", _own_fault(source))
+    columns, key = rows.columns, {f"_key_{place}": F.expr(part) for place, part in enumerate(UNIQUE_KEYS[source])}
+    keyed = rows.withColumns({**key, "fault": _own_fault(source)})
+    sound = keyed.where("fault IS NULL")
+    if accepted_parents is not None:
+        link, _ = rules.PARENTS[source]
+        parents = accepted_parents.selectExpr(link, "true AS has_parent")
+        if link not in UNIQUE_KEYS[source]:
+            # Only then can an orphan have the key of a row that is not one, and it must not count against that.
+            sound = lookup_join(sound, parents, [link], spread_by=columns, how="left_semi")
+    shared_keys = materialized(check_unique_combination(sound, list(key)).withColumnRenamed("n_rows", "n_sharing"))
+    versions = _count_copies(keyed, shared_keys, list(key))
     if accepted_parents is not None:
-        column, _ = rules.PARENTS[source]
-        parents = accepted_parents.select(column, F.lit(True).alias("has_parent"))
-        versions = lookup_join(versions, parents, [column], spread_by=columns)
-        versions = versions.withColumn("reason", F.coalesce("reason", F.when(F.isnull("has_parent"), "orphan")))
-    key = {f"_key_{place}": F.expr(part) for place, part in enumerate(UNIQUE_KEYS[source])}
-    versions = materialized(versions.select(*columns, "n_copies", "reason")).withColumns(key)
-    disputed = materialized(check_unique_combination(versions.where("reason IS NULL"), list(key)))
-    judged = lookup_join(versions, disputed.withColumnRenamed("n_rows", "n_versions"), list(key), spread_by=columns)
+        versions = lookup_join(versions, parents, [link], spread_by=columns)
+        versions = versions.withColumn("fault", F.expr("coalesce(fault, IF(has_parent, NULL, 'orphan'))"))
     first_and_other_copies = """stack(2,
-        coalesce(reason, IF(n_versions > 1, 'duplicate_key', NULL)), IF(reason IS NULL, 1, n_copies),
-        'repeat', IF(reason IS NULL, n_copies - 1, 0)) AS (reason, n_rows)"""
-    return judged.selectExpr(*columns, first_and_other_copies).where("n_rows > 0")
+        coalesce(fault, IF(n_sharing > n_copies, 'duplicate_key', NULL)), IF(fault IS NULL, 1, n_copies),
+        'repeat', IF(fault IS NULL, n_copies - 1, 0)) AS (reason, n_rows)"""
+    return versions.selectExpr(*columns, first_and_other_copies).where("n_rows > 0")
 
 
 def flag_ambiguous_ids(rows: DataFrame, column: str) -> DataFrame:

@@ -45,7 +45,7 @@ def test_checks_count_the_same_whether_or_not_they_share_a_pass(spark, rows):
     declared = [grading.unique("kind"), grading.relationship("kind", "parents"), grading.grain("amount", "began")]
     declared += grading.not_null("kind")
     for order in (declared, declared[::-1]):
-        graded = grading.grade("rows", order, relations).select("check_name", "n_failures")
+        graded = grading.grade({"rows": order}, relations).select("check_name", "n_failures")
         assert_same_rows(graded, [("unique", 1), ("relationship", 2), ("grain", 1), ("not_null", 2)])
 
 
@@ -53,7 +53,7 @@ def test_checks_count_the_same_whether_or_not_they_share_a_pass(spark, rows):
 def test_repeats_in_a_series_are_counted_per_date(spark, is_series):
     days = ["'2024-01-01'"] * 3 + ["'2024-02-01'", "NULL"] * 2 + ["'2024-01-02'", "'2023-01-01'", "'2024-12-01'"]
     series = spark.range(2).selectExpr("id", f"explode(array({', '.join(f'date({day})' for day in days)})) AS day")
-    graded = grading.grade("series", [grading.grain("id", "day", is_series=is_series)], {"series": series})
+    graded = grading.grade({"series": [grading.grain("id", "day", is_series=is_series)]}, {"series": series})
     assert graded.first().n_failures == 6
 
 
