@@ -3,7 +3,6 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 from claimladder.operators import joins
@@ -24,7 +23,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.driver.extraJavaOptions": _QUICK_JVM,
     }
     session = build_session("local[*]", settings)
-    SparkContext.getOrCreate().setLogLevel("OFF")
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from claimladder.book import Book
 from claimladder.operators import joins
 from claimladder.plans import handling, portfolio, reserving, stewardship, views
+from claimladder.sources.scratch import checkpointed
+from claimladder.streaming.runner import first_sightings
 from tests.comparing import assert_same_rows
 
 
@@ -64,6 +66,22 @@ def test_a_hot_key_is_summed_up_before_a_shuffled_join(skewed):
     assert tuple(hot.agg(F.count("*"), F.sum("amount")).first()) == (12, 4000)
 
 
+def test_a_flood_of_copies_is_thinned_before_the_shuffle_to_the_stream_state(spark):
+    rows = spark.range(0, 100_000, numPartitions=2).selectExpr("IF(id < 3, string(id), NULL) AS key")
+    distinct = first_sightings(rows)
+    assert "MapInArrow" in plan_of(distinct).partition("Exchange")[2]
+    assert_same_rows(distinct, [(None,), ("0",), ("1",), ("2",)])
+
+
+def test_lost_shuffle_files_are_recomputed_to_the_same_rows(large_spark, skewed):
+    rows, lookup = skewed
+    joined = joins.lookup_join(checkpointed(rows.distinct()), lookup, ["key"], ["id"])
+    before = joined.collect()
+    environment = large_spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(joined, before)
+
+
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, large_spark, sample):
     assert "hashpartitioning" not in plan_of(views.enrich_reserves(spark, sample))
     assert re.search(r"Join \[claim_id#\d+, _salt", plan_of(views.enrich_reserves(large_spark, sample)))
