@@ -62,12 +62,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
+    create_bytes(spark, path, text.encode())
+
+
+def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Make a new file appear whole or not at all. An existing file is never replaced."""
     system, final = _locate(spark, path)
     _, pending = _locate(spark, unique_path(final.getParent().toString(), "_pending-"))
     stream = system.create(pending, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if system.exists(final) or not system.rename(pending, final):
