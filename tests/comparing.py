@@ -7,8 +7,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from claimladder.definitions import definition
 from claimladder.sources.schemas import SCHEMAS
+from tests.definitions import definition
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 

@@ -10,12 +10,15 @@ from functools import cache
 from pathlib import Path
 from string import Template
 
+import claimladder
+
 _USES = "-- uses:"
 
 
 @cache
 def _texts() -> dict[str, str]:
-    return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.glob("*/sql/*.sql")}
+    paths = Path(claimladder.__file__).parent.glob("*/sql/*.sql")
+    return {path.stem: path.read_text(encoding="utf-8") for path in paths}
 
 
 def has_definition(name: str) -> bool:

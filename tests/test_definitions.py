@@ -6,8 +6,8 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from claimladder.cli import entry_points
-from claimladder.definitions import has_definition
 from tests.comparing import assert_meets_definition
+from tests.definitions import has_definition
 
 EXACT = {name: function for name, function in entry_points().items() if has_definition(name)}
 
@@ -20,6 +20,8 @@ WITH_EMPTY_CASES = [
     "incremental_payments_lookback",
     "month_end_close",
     "incremental_paid_triangle",
+    "record_history",
+    "ultimate_movement",
     "stream_claim_status",
     "stream_payment_checks",
     "renewal_chains",
