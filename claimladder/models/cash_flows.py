@@ -2,11 +2,17 @@
 
 At a year end a claim is `reserved` if it holds a positive reserve, and `unreserved` if it is open without one.
 Otherwise it is `closed` in the year of its closing event and `settled` after that; the two differ in how
-likely they are to reopen or to recover money. For each loss type, age and state, history shows where claims
-were a year later, what they paid in between and what they then held. Those amounts are in proportion to the
-reserve for reserved claims, and per claim otherwise. They are indexed for inflation, as in the triangles.
+likely they are to reopen or to recover money. A settled claim of which history holds nothing further is `finished`,
+the one state that is never left and pays nothing.
+
+For each loss type, age and state, history shows where claims were a year later, what they paid in between and what
+they then held. Those amounts are in proportion to the reserve for reserved claims, and per claim otherwise. They are
+indexed for inflation, as in the triangles.
 """
 
+import logging
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,7 +32,9 @@ from claimladder.sources.scratch import materialized
 from claimladder.sources.warehouse import Warehouse
 
 OPEN_STATES = ("reserved", "unreserved")
-STATES = (*OPEN_STATES, "closed", "settled")
+STATES = (*OPEN_STATES, "closed", "settled", "finished")
+
+# So many years are shown one by one; all later payments are in a remainder row.
 HORIZON_YEARS = 15
 
 # Claims of this development year and older behave alike.
@@ -35,11 +43,21 @@ MATURE_AGE = 6
 # Each group's behaviour is blended with that of the next wider group, as if it had this many more claims.
 PRIOR_CLAIMS = 10
 
-_PATTERN = ("loss_class", "age", "state", "years_ahead", "probability_open", "paid_per_claim", "paid_per_reserve")
+_PATTERN = (
+    *("loss_class", "age", "state", "years_ahead", "is_remainder", "runs_off"),
+    *("probability_open", "paid_per_claim", "paid_per_reserve"),
+)
+
+logger = logging.getLogger(__name__)
 
 
 def claim_years(
-    claims: DataFrame, moved: DataFrame, transactions: DataFrame, calendar: Calendar, valuation_year: int
+    claims: DataFrame,
+    moved: DataFrame,
+    transactions: DataFrame,
+    calendar: Calendar,
+    valuation_year: int,
+    mature_age: int = MATURE_AGE,
 ) -> DataFrame:
     """Each claim at every year end since it was first seen: its `state`, `reserve` and that year's `paid`."""
     monthly = moved.groupBy("claim_id", "month").agg(*sums(*ledger.AMOUNTS)).withColumn("year", F.year("month"))
@@ -47,6 +65,7 @@ def claim_years(
     so_far = Window.partitionBy("claim_id").orderBy("year").rowsBetween(Window.unboundedPreceding, 0)
     changes = (
         stack([monthly, statuses.agg(latest_step().alias("step"))])
+        .where(F.col("year") <= valuation_year)
         .repartition("claim_id")
         .join(ledger.dated_claims(claims, ["loss_type"]), "claim_id")
         .where("month IS NULL OR month >= accident_month")
@@ -54,12 +73,13 @@ def claim_years(
         .agg(F.max("step").alias("step"), F.count("step").alias("has_event"), *sums(*ledger.AMOUNTS))
         .fillna(0, list(ledger.AMOUNTS))
         .withColumn("step", F.last("step", ignorenulls=True).over(so_far))
+        .withColumn("last_year", F.max("year").over(Window.partitionBy("claim_id")))
     )
     state = (
         F.when(F.col("reserve_cents") > 0, "reserved")
         .when(F.col("step") != CLOSED_STEP, "unreserved")
         .when(F.col("has_event") > 0, "closed")
-        .when(F.col("step") == CLOSED_STEP, "settled")
+        .when(F.col("step") == CLOSED_STEP, F.expr("IF(year < last_year, 'settled', 'finished')"))
     )
     age = development_year("accident_year", "year")
     dense = running_totals(changes, ["claim_id"], "year", valuation_year, {}, balances=["has_event", *ledger.AMOUNTS])
@@ -69,7 +89,7 @@ def claim_years(
         "loss_type",
         loss_class().alias("loss_class"),
         "year",
-        F.least(age, F.lit(MATURE_AGE)).alias("age"),
+        F.least(age, F.lit(mature_age)).alias("age"),
         state.alias("state"),
         F.greatest("reserve_cents", F.lit(0)).alias("reserve_cents"),
         "paid_cents",
@@ -77,7 +97,7 @@ def claim_years(
 
 
 def transition_totals(years: DataFrame) -> DataFrame:
-    """What the claims of each loss class, age and state did in the following year: at most 120 rows."""
+    """What the claims of each loss class, age and state did in the following year: 25 rows per age at most."""
     following = F.lead(F.struct("year", "state", *ledger.AMOUNTS)).over(Window.partitionBy("claim_id").orderBy("year"))
     return (
         years.withColumn("next", following)
@@ -93,28 +113,45 @@ def transition_totals(years: DataFrame) -> DataFrame:
     )
 
 
-def _blended_means(transitions: DataFrame) -> dict[str, np.ndarray]:
+def _blended_means(transitions: DataFrame, mature_age: int) -> dict[str, np.ndarray]:
     """Each figure per claim, as an array over loss class, age and state."""
     figures = ("n_claims", "reserve", *(f"n_to_{state}" for state in STATES), "next_reserve", "next_paid")
-    totals = np.zeros((len(LOSS_CLASSES), MATURE_AGE, len(STATES), len(figures)))
+    totals = np.zeros((len(LOSS_CLASSES), mature_age, len(STATES), len(figures)))
     for row in transitions.collect():
         totals[LOSS_CLASSES.index(row.loss_class), row.age - 1, STATES.index(row.state)] = [row[f] for f in figures]
-    # Without any history, a claim pays its reserve within a year and is then settled.
+    # Without any history, a claim pays its reserve within a year and is then finished.
     means = np.zeros(totals.shape[2:])
-    means[:, [figures.index("n_claims"), figures.index("n_to_settled")]] = 1
+    means[:, [figures.index("n_claims"), figures.index("n_to_finished")]] = 1
     means[0, [figures.index("reserve"), figures.index("next_paid")]] = 1
     for group in (totals.sum(axis=(0, 1)), totals.sum(axis=0), totals):
         means = (group + PRIOR_CLAIMS * means) / (group[..., :1] + PRIOR_CLAIMS)
     return dict(zip(figures, np.moveaxis(means, -1, 0)))
 
 
-def payment_patterns(transitions: DataFrame, horizon_years: int = HORIZON_YEARS) -> DataFrame:
-    """Run the chain forward from each kind of open claim: 60 rows per year ahead.
+def _still_to_pay(steps: np.ndarray, payments: np.ndarray) -> np.ndarray | None:
+    """For each age, all that a unit of each position will ever pay; None if the chain does not run off.
+
+    From the last age on, every year is alike, and their payments are a geometric series.
+    """
+    unfinished = steps[-1].copy()
+    unfinished[STATES.index("finished")] = 0
+    if np.abs(np.linalg.eigvals(unfinished)).max() >= 1:
+        return None
+    totals = [np.linalg.solve(np.eye(len(unfinished)) - unfinished, payments[-1])]
+    for step, paid in zip(steps[-2::-1], payments[-2::-1]):
+        totals.append(paid + step @ totals[-1])
+    return np.array(totals[::-1])
+
+
+def payment_patterns(
+    transitions: DataFrame, horizon_years: int = HORIZON_YEARS, mature_age: int = MATURE_AGE
+) -> DataFrame:
+    """Run the chain forward from each kind of open claim: a row per year ahead, and one for the remainder.
 
     A claim's position is its chance of each state followed by its expected reserve. A year's step and payment
     are linear in that position, so a claim pays `paid_per_claim` plus its reserve times `paid_per_reserve`.
     """
-    means = _blended_means(transitions)
+    means = _blended_means(transitions, mature_age)
 
     def by_position(figure: str) -> np.ndarray:
         per_reserve = means[figure][..., :1] / means["reserve"][..., :1]
@@ -123,17 +160,21 @@ def payment_patterns(transitions: DataFrame, horizon_years: int = HORIZON_YEARS)
     chances = [np.pad(means[f"n_to_{state}"], [(0, 0), (0, 0), (0, 1)]) for state in STATES]
     steps, payments = np.stack([*chances, by_position("next_reserve")], axis=-1), by_position("next_paid")
     rows = []
-    for kind, age in np.ndindex(len(LOSS_CLASSES), MATURE_AGE):
-        positions = np.eye(len(STATES) + 1)
-        for ahead in range(horizon_years):
-            cell = kind, min(age + ahead, MATURE_AGE - 1)
-            paid, positions = positions @ payments[cell], positions @ steps[cell]
-            still_open = positions[:, : len(OPEN_STATES)].sum(axis=1)
-            rows += [
-                (LOSS_CLASSES[kind], age + 1, state, ahead + 1, still_open[start], paid[start], paid[-1])
-                for start, state in enumerate(OPEN_STATES)
-            ]
-    return transitions.sparkSession.createDataFrame(pa.table([list(column) for column in zip(*rows)], list(_PATTERN)))
+    for kind, name in enumerate(LOSS_CLASSES):
+        to_pay = _still_to_pay(steps[kind], payments[kind])
+        if not (runs_off := to_pay is not None):
+            logger.warning("Mature %s claims do not run off, so their payments have no finite total.", name)
+        for age, (start, state) in product(range(mature_age), enumerate(OPEN_STATES)):
+            ages = np.minimum(age + np.arange(horizon_years + 1), mature_age - 1)
+            positions = np.eye(len(STATES) + 1)[[start, -1]]
+            for ahead, then in enumerate(ages[:-1], 1):
+                paid, positions = positions @ payments[kind, then], positions @ steps[kind, then]
+                still_open = positions[0, : len(OPEN_STATES)].sum()
+                rows.append((name, age + 1, state, ahead, False, runs_off, still_open, *paid))
+            remainder = positions @ to_pay[ages[-1]] if runs_off else (np.nan, np.nan)
+            rows.append((name, age + 1, state, horizon_years + 1, True, runs_off, 0.0, *remainder))
+    columns = [pa.array(np.array(column), from_pandas=True) for column in zip(*rows)]
+    return transitions.sparkSession.createDataFrame(pa.table(columns, list(_PATTERN)))
 
 
 def project_payments(open_claims: DataFrame, patterns: DataFrame) -> DataFrame:
@@ -147,6 +188,8 @@ def project_payments(open_claims: DataFrame, patterns: DataFrame) -> DataFrame:
         F.expr("int(year + years_ahead) AS payment_year"),
         "probability_open",
         (F.col("paid_per_claim") + reserve * F.col("paid_per_reserve")).alias("expected_payment"),
+        "is_remainder",
+        "runs_off",
     )
 
 
@@ -157,15 +200,21 @@ def open_claim_cash_flows(
     *,
     valuation_year: int | None = None,
     horizon_years: int = HORIZON_YEARS,
+    mature_age: int = MATURE_AGE,
 ) -> DataFrame:
     """Expected payments by year of every claim that is open at a year end, by default the calendar's last.
 
+    A claim's last row `is_remainder`: it holds the payments of all years after `horizon_years`, so the claim's total
+    does not depend on that horizon. Claims of `mature_age` development years and older behave alike, which sets the
+    tail. If the mature reserves of a loss type do not shrink, its claims have no finite total: `runs_off` is then
+    false and the remainder null.
+
     Nothing dated after that year end is used, so an earlier `valuation_year` gives a back-test.
     """
     book, warehouse = Book.at(spark, source), Warehouse.open(spark, target, "open_claim_cash_flows")
     year = valuation_year or book.calendar.last_closed_year
     moved = ledger.movements(book.payments, book.reserves, book.calendar)
-    years = materialized(claim_years(book.claims, moved, book.transactions, book.calendar, year))
+    years = materialized(claim_years(book.claims, moved, book.transactions, book.calendar, year, mature_age))
     transitions = warehouse.write_table("claim_transitions", transition_totals(years))
     open_claims = years.where((F.col("year") == year) & F.col("state").isin(*OPEN_STATES))
-    return project_payments(open_claims, payment_patterns(transitions, horizon_years))
+    return project_payments(open_claims, payment_patterns(transitions, horizon_years, mature_age))

@@ -2,7 +2,8 @@
 
 The prediction is the first estimate times the median development of similar earlier claims: those with
 the same share still in reserve, the same accident quarter and the same loss type. Medians minimise absolute
-error, and a few very large claims cannot drag them. Where similar claims are few, a coarser likeness is used.
+error, and a few very large claims cannot drag them. Where similar claims are few, a coarser likeness is used,
+down to the whole portfolio.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,8 +24,8 @@ MIN_SIMILAR_CLAIMS = 30
 # From the most telling to the least. Level n of the model uses the first n.
 FEATURES = ("reserve_band", "accident_quarter", "loss_class")
 
-# Development ratios are tallied in thousandths up to this ratio, which bounds the tally for any book.
-_MAX_RATIO = 20
+# Development ratios are tallied in steps of a thousandth of their size, which keeps the tally small without a ceiling.
+_STEPS_PER_LOG = 1000
 
 
 def claim_outcomes(
@@ -64,29 +65,34 @@ def fit_factors(training: DataFrame) -> DataFrame:
     A claim weighs the square root of its size: large claims make most of the error, but one storm claim must
     not decide for its whole group. Weights are whole numbers, so the medians do not depend on row order.
     """
-    ratio = F.least(F.greatest(F.expr("actual_incurred / first_incurred"), F.lit(0.0)), F.lit(_MAX_RATIO))
+    steps = F.rint(F.ln(F.expr("actual_incurred / first_incurred")) * _STEPS_PER_LOG)
+    ratio = F.when(F.col("actual_incurred") > 0, F.exp(steps / _STEPS_PER_LOG)).otherwise(0.0)
     level = sum(1 - F.grouping(name) for name in FEATURES).cast("int")
     group = Window.partitionBy("level", *FEATURES)
     reaches_half = 2 * F.sum("weight").over(group.orderBy("ratio")) >= F.sum("weight").over(group)
     return (
-        training.withColumn("ratio", F.rint(ratio * 1000) / 1000)
-        .groupingSets([[*FEATURES[:n], "ratio"] for n in range(1, len(FEATURES) + 1)], *FEATURES, "ratio")
+        training.withColumn("ratio", ratio)
+        .groupingSets([[*FEATURES[:n], "ratio"] for n in range(len(FEATURES) + 1)], *FEATURES, "ratio")
         .agg(level.alias("level"), F.count("*").alias("n_claims"), F.expr("sum(ceil(sqrt(first_incurred))) AS weight"))
         .withColumn("upper_half", F.when(reaches_half, F.col("ratio")))
         .groupBy("level", *FEATURES)
         .agg(*sums("n_claims"), F.min("upper_half").alias("factor"))
-        .where(F.col("n_claims") >= MIN_SIMILAR_CLAIMS)
+        .where((F.col("n_claims") >= MIN_SIMILAR_CLAIMS) | (F.col("level") == 0))
     )
 
 
 def predict(claims: DataFrame, factors: DataFrame) -> DataFrame:
-    """Add `predicted_incurred`, by the finest group that a claim belongs to. There are at most 150 groups."""
+    """Add `predicted_incurred`, by the finest group that a claim belongs to. There are about 150 groups.
+
+    Only a model that has seen no claim at all predicts the first estimate.
+    """
     levels = range(len(FEATURES), 0, -1)
     scored = claims
     for level in levels:
         groups = factors.where(F.col("level") == level).select(*FEATURES[:level], F.col("factor").alias(f"_{level}"))
         scored = scored.join(F.broadcast(groups), list(FEATURES[:level]), "left")
-    factor = F.coalesce(*(f"_{level}" for level in levels), F.lit(1.0))
+    portfolio = factors.where("level = 0").select("factor").scalar()
+    factor = F.coalesce(*(f"_{level}" for level in levels), portfolio, F.lit(1.0))
     return scored.select(*claims.columns, (F.col("first_incurred") * factor).alias("predicted_incurred"))
 
 

@@ -145,19 +145,25 @@ def reserve_rollforward(spark: SparkSession, source: str, *, cutoff: date = EXTR
     return triangles.reserve_rollforward(entries, book.calendar, cutoff)
 
 
-def valuation_schedule(spark: SparkSession, source: str, *, cutoff: date = EXTRACT_DATE) -> DataFrame:
-    """The monthly anniversaries of each claim's accident, for up to ten years."""
-    return runoff.valuation_schedule(Book.at(spark, source).claims, cutoff)
+def valuation_schedule(
+    spark: SparkSession, source: str, *, cutoff: date = EXTRACT_DATE, max_months: int = runoff.MAX_MONTHS
+) -> DataFrame:
+    """The first `max_months` monthly anniversaries of each claim's accident, as far as the cutoff."""
+    return runoff.valuation_schedule(Book.at(spark, source).claims, cutoff, max_months)
 
 
-def paid_as_of(spark: SparkSession, source: str, *, cutoff: date = EXTRACT_DATE) -> DataFrame:
-    """Each claim's unindexed paid total on every monthly anniversary of its accident."""
+def paid_as_of(
+    spark: SparkSession, source: str, *, cutoff: date = EXTRACT_DATE, max_months: int = runoff.MAX_MONTHS
+) -> DataFrame:
+    """Each claim's unindexed paid total on every day of its valuation schedule."""
     book = Book.at(spark, source)
-    return runoff.paid_as_of(book.claims, book.payments, cutoff)
+    return runoff.paid_as_of(book.claims, book.payments, cutoff, max_months)
 
 
-def formula_reserves(spark: SparkSession, source: str, *, cutoff: date = EXTRACT_DATE) -> DataFrame:
+def formula_reserves(
+    spark: SparkSession, source: str, *, cutoff: date = EXTRACT_DATE, max_months: int = runoff.MAX_MONTHS
+) -> DataFrame:
     """Benchmark case and expense reserves for each claim and month, by a learning curve."""
     book = Book.at(spark, source)
     claims = runoff.with_expected_loss(book.claims, book.periods)
-    return runoff.formula_reserves(runoff.paid_as_of(claims, book.payments, cutoff, keep=["expected_loss"]))
+    return runoff.formula_reserves(runoff.paid_as_of(claims, book.payments, cutoff, max_months, ["expected_loss"]))

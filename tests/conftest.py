@@ -52,6 +52,14 @@ def larger_sample(data_dir) -> str:
     return str(data_dir / "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def odd(data_dir) -> str:
+    """The sample with extra nulls, repeated rows and repeated keys."""
+    if not (data_dir / "odd").is_dir():
+        pytest.skip("The data folder has no book named odd.")
+    return str(data_dir / "odd")
+
+
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory) -> str:
     return write_book(tmp_path_factory.mktemp("awkward"), awkward_book(seed=1))

@@ -8,7 +8,6 @@ import pandas as pd
 import pytest
 
 from claimladder.cli import entry_points
-from claimladder.definitions import definition, has_definition
 from claimladder.models import (
     bootstrap,
     cash_flows,
@@ -24,6 +23,7 @@ from claimladder.plans import portfolio
 from claimladder.sources.schemas import CALENDAR_FLAGS, LOSS_TYPES, REGIONS, SCHEMAS
 from tests.books import awkward_book, write_table
 from tests.comparing import assert_same_rows, database
+from tests.definitions import definition, has_definition
 
 ESTIMATED = {name: function for name, function in entry_points().items() if not has_definition(name)}
 
@@ -300,7 +300,35 @@ def test_projected_cash_flows_come_close_to_what_was_then_paid(spark, larger_sam
     expected = projected.groupby("payment_year").expected_payment.sum()
     assert expected[2023] == pytest.approx(paid[2023] - paid[2022], rel=0.15)
     assert expected.loc[:2025].sum() == pytest.approx(paid[2025] - paid[2022], rel=0.15)
-    assert expected.iloc[-1] < 0.001 * expected.sum()
+    assert expected.iloc[-2] < 0.001 * expected.sum()
+    assert projected.query("is_remainder").expected_payment.sum() == pytest.approx(expected.iloc[-1])
+
+
+def test_a_claims_projected_total_does_not_depend_on_the_horizon(spark, odd):
+    short, long = (cash_flows.open_claim_cash_flows(spark, odd, horizon_years=years).toPandas() for years in (2, 600))
+    totals = [projected.groupby("claim_id").expected_payment.sum().to_dict() for projected in (short, long)]
+    assert totals[0] == pytest.approx(totals[1], rel=1e-9)
+    assert long.runs_off.all()
+    assert long.query("is_remainder").expected_payment.sum() < 1e-4 * long.expected_payment.sum()
+
+
+def test_a_chain_that_never_runs_off_is_reported(spark, caplog):
+    moves = [f"{1000 * (state == 'reserved')} AS n_to_{state}" for state in cash_flows.STATES]
+    transitions = spark.sql("FROM VALUES ('bodily', 11D), ('glass', 2D) AS t (loss_class, growth)").selectExpr(
+        *("loss_class", "1 AS age", "'reserved' AS state", "1000 AS n_claims", *moves),
+        *("1E6 AS reserve", "growth * 1E5 AS next_reserve", "4E5 AS next_paid"),
+    )
+    remainders = cash_flows.payment_patterns(transitions, horizon_years=0, mature_age=1).where("state = 'reserved'")
+    found = {row.loss_class: (row.runs_off, row.paid_per_reserve) for row in remainders.collect()}
+    assert (found["bodily"], found["glass"]) == ((False, None), (True, pytest.approx(0.4 / 0.8, rel=0.01)))
+    assert "bodily claims do not run off" in caplog.text
+
+
+def test_large_developments_are_learned_and_rare_claims_follow_the_portfolio(spark):
+    features = ("IF(id < 100, 5, 0) AS reserve_band", "1 AS accident_quarter", "'glass' AS loss_class")
+    claims = spark.range(103).selectExpr("100D AS first_incurred", "5000D AS actual_incurred", *features)
+    predicted = claim_development.predict(claims, claim_development.fit_factors(claims)).collect()
+    assert [row.predicted_incurred for row in predicted] == pytest.approx([5000] * 103, rel=1e-3)
 
 
 def test_every_open_claim_is_projected(spark, folder):
@@ -312,7 +340,9 @@ def test_every_open_claim_is_projected(spark, folder):
                 WHERE e.claim_id = v.claim_id AND year(event_timestamp) <= valuation_year)""",
     )
     projected = cash_flows.open_claim_cash_flows(spark, folder).toPandas()
-    assert projected.claim_id.value_counts().to_dict() == dict.fromkeys(open_claims.claim_id, cash_flows.HORIZON_YEARS)
+    for is_remainder, n_rows in [(False, cash_flows.HORIZON_YEARS), (True, 1)]:
+        rows = projected[projected.is_remainder == is_remainder]
+        assert rows.claim_id.value_counts().to_dict() == dict.fromkeys(open_claims.claim_id, n_rows)
     assert projected.probability_open.between(0, 1).all()
 
 
