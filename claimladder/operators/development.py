@@ -11,7 +11,7 @@ from claimladder.operators.calendar import Calendar
 from claimladder.operators.joins import detail_join, stack
 from claimladder.operators.ledger import dated_claims, paid_movements
 from claimladder.operators.series import running_totals
-from claimladder.sources.scratch import materialized
+from claimladder.sources.scratch import materialized, stored_position
 
 _PAID_TO_DATE = {"paid_cents": "paid_to_date_cents"}
 
@@ -107,8 +107,9 @@ def claim_incurred(claims: DataFrame, payments: DataFrame, reserves: DataFrame,
     year_ends = years.where(F.col("valuation_year").isin(calendar.closed_years))
     decembers = reserves.where(all_present("claim_id") & in_months("valuation_date", calendar.decembers))
     year = F.year("valuation_date").alias("valuation_year")
-    snapshots = materialized(decembers.select("claim_id", year, "valuation_date", reserve_cents().alias("cents")))
-    valued = detail_join(year_ends, snapshots, ["claim_id", "valuation_year"], spread_by=["valuation_date", "cents"])
+    snapshots = materialized(decembers.select("claim_id", year, reserve_cents().alias("cents")))
+    placed = snapshots.withColumn("position", stored_position())
+    valued = detail_join(year_ends, placed, ["claim_id", "valuation_year"], spread_by=["position"])
     return valued.select(
         "claim_id",
         _accident_year(),

@@ -24,8 +24,9 @@ _PROBES_PER_SALT = 50
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
+    """A frame that is known to be empty fits even where broadcasts are turned off."""
     threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= max(threshold, 0)
 
 
 def additive_join(
@@ -43,7 +44,12 @@ def additive_join(
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+    counted_in: str | None = None,
 ) -> DataFrame:
     """Look up rows that must stay as they are, as a left, inner, semi or anti join.
 
@@ -51,46 +57,56 @@ def lookup_join(
     row is copied to each salt. Rows with a null key match nothing and are spread too. The salt depends on
     values alone, so a retried task sends each row where it went before. Rows that are equal in `spread_by`
     share a salt; the join keeps the shape in which adaptive execution splits such a partition.
+
+    If a column of the lookup already holds each key's number of rows, `counted_in` names it and saves a pass.
     """
     keys = list(keys)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    salted, copies = _salted_sides(rows, lookup, keys, spread_by)
+    sizes = lookup.select(*keys, F.col(counted_in).alias("_size")) if counted_in else _gauged(rows, keys, spread_by)
+    salted, copies = _salted_sides(rows, lookup, keys, spread_by, sizes)
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt", "_salts")
 
 
 def detail_join(parents: DataFrame, details: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
     """Left join from one row per key to any number of details, salted as in `lookup_join`.
 
-    Adaptive execution cannot split the right side of a left join. A hot key is known to have details, so the
-    copies of its parent that find none are left out.
+    Adaptive execution cannot split the right side of a left join, so `spread_by` must tell even equal details apart.
+    A hot key is known to have details, so the copies of its parent that find none are left out.
     """
     keys = list(keys)
-    salted, copies = _salted_sides(details.withColumn("_is_detail", F.lit(True)), parents, keys, spread_by)
+    marked = details.withColumn("_is_detail", F.lit(True))
+    salted, copies = _salted_sides(marked, parents, keys, spread_by, _gauged(details, keys, spread_by))
     joined = copies.join(salted, [*keys, "_salt"], "left")
     return joined.where("_is_detail OR _salts IS NULL").drop("_salt", "_salts", "_is_detail")
 
 
 def _salted_sides(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by: Sequence[str]
+    rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by: Sequence[str], sizes: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """The rows with a `_salt`, and the lookup with a copy per `_salt` and, for a hot key, their number `_salts`."""
-    hot = F.broadcast(_hot_keys(rows, keys, spread_by))
+    hot = F.broadcast(_hot_keys(sizes, keys))
     salts = F.coalesce("_salts", F.lit(1))
     salt = F.pmod(F.xxhash64(*spread_by), F.when(any_null(keys), MAX_SALTS).otherwise(salts))
     salted = rows.join(hot, keys, "left").withColumn("_salt", salt).drop("_salts")
     return salted, lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
 
 
-def _hot_keys(rows: DataFrame, keys: list[str], spread_by: Sequence[str]) -> DataFrame:
+def _gauged(rows: DataFrame, keys: list[str], spread_by: Sequence[str]) -> DataFrame:
+    """The rough `_size` of the larger keys, found without shuffling the table."""
+    share = _PROBES_PER_SALT / ROWS_PER_SALT
+    probes = rows.where(uniform_draw("probe", *keys, *spread_by) < share)
+    return probes.groupBy(*keys).agg((F.count("*") / share).alias("_size"))
+
+
+def _hot_keys(sizes: DataFrame, keys: list[str]) -> DataFrame:
     """The heaviest keys and their number of salts; any other key has about a thousandth of the rows at most.
 
-    Sizes are gauged without shuffling the table. They only steer where rows go: every row is joined either way.
+    Sizes only steer where rows go: every row is joined either way.
     """
     return (
-        rows.where(all_present(*keys) & (uniform_draw("probe", *keys, *spread_by) < _PROBES_PER_SALT / ROWS_PER_SALT))
-        .groupBy(*keys)
-        .agg(F.ceil(F.count("*") / _PROBES_PER_SALT).alias("_salts"))
+        sizes.where(all_present(*keys))
+        .select(*keys, F.ceil(F.col("_size") / ROWS_PER_SALT).alias("_salts"))
         .where("_salts > 1")
         .orderBy(F.desc("_salts"), *keys)
         .limit(MAX_HOT_KEYS)

@@ -5,7 +5,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimladder.sources.files import temporary_folder, unique_path
 
@@ -48,6 +49,11 @@ def materialized(frame: DataFrame, spark: SparkSession | None = None) -> DataFra
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def stored_position() -> Column:
+    """A hash of where a row of `materialized` lies. It tells equal rows apart, and is the same in a retried task."""
+    return F.xxhash64("_metadata.file_name", "_metadata.row_index")
+
+
 @contextmanager
 def shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Within the block, Spark frees a query's shuffle files as it ends, not at some later garbage collection."""
