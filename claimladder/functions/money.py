@@ -12,6 +12,9 @@ from claimladder.functions import ColumnOrName, as_column, whole_division
 
 FACTOR_SCALE = 10_000
 
+# The grid on which `exact_sum` places amounts. It holds every twelfth of a cent, and every amount of 8 decimals.
+_STEPS_PER_CENT = 12_000_000
+
 
 def to_cents(amount: ColumnOrName) -> Column:
     """The cents that an amount with at most two decimals stands for."""
@@ -39,6 +42,18 @@ def nearest_cent(amount: ColumnOrName) -> Column:
     return F.floor(as_column(amount) * 100 + 0.5) / 100
 
 
+def exact_sum(amount: ColumnOrName) -> Column:
+    """The sum of amounts with fractions of cents, the same in any order and exact where it ends in half a cent.
+
+    Cents and the steps left over are whole numbers, which doubles add without error up to 9e13 currency units.
+    """
+    hundredths = as_column(amount) * 100
+    cents, steps = F.sum(F.rint(hundredths)), F.sum(F.rint((hundredths - F.rint(hundredths)) * _STEPS_PER_CENT))
+    fraction = (steps / _STEPS_PER_CENT).try_cast("decimal(28,10)")
+    total = (cents.try_cast("decimal(18,0)") + fraction) * F.expr("0.01")
+    return F.coalesce(total.cast("double"), cents / 100)
+
+
 def reserve_cents() -> Column:
     """A snapshot's case plus expense reserve; null if either is."""
     return to_cents("case_reserve_amount") + to_cents("expense_reserve_amount")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from claimladder.functions import sums
 from claimladder.functions.dates import month_index
 from claimladder.functions.keys import all_present
+from claimladder.functions.money import exact_sum
 from claimladder.operators.calendar import Calendar
 from claimladder.operators.joins import additive_join
 
@@ -55,4 +56,4 @@ def exposure_summary(exposure: DataFrame, policies: DataFrame) -> DataFrame:
 def premium_by_year(exposure: DataFrame) -> DataFrame:
     """Earned premium per year, from booked exposure or from an `exposure_summary`."""
     year = F.col("accident_year") if "accident_year" in exposure.columns else F.year("date_month")
-    return exposure.groupBy(year.alias("accident_year")).agg(*sums("earned_premium"))
+    return exposure.groupBy(year.alias("accident_year")).agg(exact_sum("earned_premium").alias("earned_premium"))
