@@ -13,6 +13,9 @@ from claimladder.operators.calendar import Calendar
 from claimladder.operators.enrich import index_payments
 from claimladder.operators.exposure import earn_exposure
 from claimladder.operators.joins import additive_join, lookup_join, stack
+from claimladder.sources.scratch import materialized
+
+MAX_CHANCE_MATCHES = 0.01
 
 
 def payment_reconciliation(payments: DataFrame, claims: DataFrame, calendar: Calendar) -> DataFrame:
@@ -84,22 +87,35 @@ def exposure_reconciliation(
     )
 
 
-def duplicate_claims(claims: DataFrame) -> DataFrame:
-    """Claims that seem to book a loss again: an earlier one has the same policy, day, loss type and claimant age.
+def duplicate_claims(claims: DataFrame, max_chance_matches: float = MAX_CHANCE_MATCHES) -> DataFrame:
+    """Claims that book a loss again: another has the same policy, accident and report dates, loss type and age.
+
+    A fleet has so many claims that some agree by chance. `chance_matches` is the number of such agreements to expect
+    for a claim: the policy's other claims of that day, times how often its claims of other days have this loss type,
+    age and delay. A match is listed only if that is small.
 
-    Each is shown with the first claim reported for that loss, so the result grows with the claims and not with
-    their pairs. A claim that lacks one of the four values matches none.
+    Each is shown with the smallest id of its loss, so the result grows with the claims and not with their pairs. A
+    claim that lacks one of the five values matches none.
     """
-    loss = ["policy_number", "accident_date", "loss_type", "claimant_age"]
-    first_reported = F.min(F.struct(F.isnull("reported_date"), "reported_date", "claim_id"))
-    repeated = (
-        claims.where(all_present(*loss))
-        .groupBy(*loss)
-        .agg(first_reported.claim_id.alias("first_claim_id"), F.count("*").alias("n_claims"))
-        .where("n_claims > 1")
+    loss = ["policy_number", "accident_date", "reported_date", "loss_type", "claimant_age"]
+    complete = claims.where(all_present(*loss)).withColumn("delay", F.datediff("reported_date", "accident_date"))
+    first = F.min("claim_id").alias("first_claim_id")
+    losses = materialized(complete.groupBy(*loss, "delay").agg(first, F.count("*").alias("n_claims")))
+
+    def counted(name: str, *keys: str) -> DataFrame:
+        return losses.groupBy("policy_number", *keys).agg(F.sum("n_claims").alias(name))
+
+    profile = ("loss_type", "claimant_age", "delay")
+    repeated = materialized(
+        lookup_join(losses.where("n_claims > 1"), counted("n_policy"), ["policy_number"], ["first_claim_id"], "inner")
+        .join(counted("n_day", "accident_date"), ["policy_number", "accident_date"])
+        .join(counted("n_alike", *profile), ["policy_number", *profile])
+        .withColumn("chance_matches", F.expr("(n_alike - n_claims) / greatest(n_policy - n_day, 1) * (n_day - 1)"))
+        .where(F.col("chance_matches") <= max_chance_matches)
     )
     matched = lookup_join(claims, repeated, loss, spread_by=["claim_id"], how="inner")
-    return matched.where("claim_id != first_claim_id").select("claim_id", "first_claim_id", "n_claims", *loss)
+    later = matched.where("claim_id != first_claim_id")
+    return later.select("claim_id", "first_claim_id", "n_claims", *loss, "chance_matches")
 
 
 def uncovered_claims(claims: DataFrame, policies: DataFrame, payments: DataFrame) -> DataFrame:

@@ -43,9 +43,11 @@ def check_expression(spark: SparkSession, source: str) -> DataFrame:
     return faults.implausible_rows(Book.at(spark, source).source)
 
 
-def duplicate_claims(spark: SparkSession, source: str) -> DataFrame:
-    """Claims that seem to book the same loss as an earlier claim, which the triangles would count twice."""
-    return reconciliation.duplicate_claims(Book.at(spark, source).claims)
+def duplicate_claims(
+    spark: SparkSession, source: str, *, max_chance_matches: float = reconciliation.MAX_CHANCE_MATCHES
+) -> DataFrame:
+    """Claims that book the same loss as another, beyond what the policy's volume of claims explains by chance."""
+    return reconciliation.duplicate_claims(Book.at(spark, source).claims, max_chance_matches)
 
 
 def uncovered_claims(spark: SparkSession, source: str) -> DataFrame:
