@@ -29,6 +29,15 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def sql_string(path: str) -> str:
+    return "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_relation(path: str) -> str:
+    """How SQL names the Parquet table at a path."""
+    return "parquet.`" + literal(path).replace("`", "``") + "`"
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and from its root, so that it means the same to every process."""
     system, located = _locate(spark, path)
@@ -45,11 +54,10 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(located).isDirectory()
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The path that sorts last among those matching a glob."""
-    system, located = _locate(spark, pattern)
-    matches = system.globStatus(located)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    system, located = _locate(spark, path)
+    return system.getContentSummary(located).getLength()
 
 
 def read_text(spark: SparkSession, path: str) -> str:

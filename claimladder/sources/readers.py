@@ -65,6 +65,13 @@ def read_source(spark: SparkSession, location: str, name: str) -> DataFrame:
     return conform(frame, SCHEMAS[name], name)
 
 
+def source_relation(spark: SparkSession, location: str, name: str) -> str:
+    """How SQL names the source that `read_source` would read."""
+    if location.startswith(CATALOG_PREFIX):
+        return f"{location.removeprefix(CATALOG_PREFIX)}.{name}"
+    return files.sql_relation(files.qualified(spark, source_path(spark, location, name)))
+
+
 def publish_view(frame: DataFrame, name: str) -> DataFrame:
     """Make a relation available to SQL by name without storing it, and return it."""
     frame.createOrReplaceTempView(name)

@@ -76,6 +76,15 @@ RAW_SCHEMAS = {
 # The raw tables that belong to one book of business; the calendar is shared between books.
 BOOK_TABLES = tuple(name for name in RAW_SCHEMAS if name != "raw_calendar")
 
+MARTS = (
+    "paid_triangle",
+    "incurred_triangle",
+    "cumulative_ldf",
+    "ultimate_loss",
+    "loss_ratio_by_year",
+    "exposure_alignment",
+)
+
 
 def _feed_of(table: str) -> StructType:
     return StructType(_schema(delivery_id=LONG, batch_month=DATE).fields + RAW_SCHEMAS[table].fields)

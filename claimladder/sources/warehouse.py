@@ -18,13 +18,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimladder.operators.joins import fits_broadcast
 from claimladder.operators.upserts import latest_per_key, replace_by_key
 from claimladder.session import run_together
 from claimladder.sources import files
+from claimladder.sources.buckets import read_bucketed, write_bucketed
 from claimladder.sources.scratch import shared_folder
 
-# Upserted batches are folded into their table once this many are waiting.
+# A table rests on at most this many upserted batches and appended folders; then some of them are merged.
 MAX_PENDING_BATCHES = 12
+MAX_FOLDERS = 16
 
 logger = logging.getLogger(__name__)
 
@@ -46,25 +49,46 @@ class Version:
         if name not in self.tables:
             raise LookupError(f"No table {name} has been stored in {self.root}")
         table = self.tables[name]
-        schema = StructType.fromJson(table["schema"])
-        rows = self._scan(table["folders"], schema)
+        schema, keys = StructType.fromJson(table["schema"]), table.get("keys")
+        if "buckets" in table:
+            rows = read_bucketed(self.spark, f"{self.root}/{table['folders'][0]}", schema, keys, table["buckets"])
+        else:
+            rows = self._scan(table["folders"], schema)
         if not table.get("batches"):
             return rows
-        changes = self._scan(table["batches"], StructType(list(schema)).add("_version", "long"))
-        if len(table["batches"]) > 1:
-            changes = latest_per_key(changes, table["keys"], "_version")
-        return replace_by_key(rows, changes.drop("_version"), table["keys"])
+        return replace_by_key(rows, self._changes(name), keys, is_bucketed="buckets" in table)
 
     def folders(self, name: str) -> list[str]:
         """The folders that this version of a table needs, however old they are."""
         table = self.tables[name]
         return [f"{self.root}/{folder}" for folder in (*table["folders"], *table.get("batches", ()))]
 
-    def expose(self, name: str, namespace: str) -> None:
-        """Point the lasting catalog view `namespace.name` at this version of a table that was stored whole."""
-        (folder,) = self.folders(name)
-        path = files.literal(folder).replace("`", "``")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS SELECT * FROM parquet.`{path}`")
+    def sql(self, name: str) -> str:
+        """A query for the rows that `read` gives, which a catalog can keep as a view."""
+        table = self.tables[name]
+        schema = StructType.fromJson(table["schema"])
+        columns = ", ".join(f"`{field.name}`" for field in schema)
+
+        def scan(folders: Sequence[str], selected: str) -> str:
+            relations = (files.sql_relation(f"{self.root}/{folder}") for folder in folders)
+            return " UNION ALL ".join(f"SELECT {selected} FROM {relation}" for relation in relations)
+
+        nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+        rows = scan(table["folders"], columns) or f"SELECT {nulls} WHERE false"
+        if not table.get("batches"):
+            return rows
+        keys = ", ".join(f"`{key}`" for key in table["keys"])
+        return f"""WITH batches AS ({scan(table["batches"], f"{columns}, _version")})
+            SELECT {columns} FROM ({rows}) ANTI JOIN batches USING ({keys}) UNION ALL
+            SELECT latest.* FROM (SELECT max_by(struct({columns}), _version) AS latest FROM batches GROUP BY {keys})"""
+
+    def _changes(self, name: str) -> DataFrame:
+        """Each key's last row in the waiting batches."""
+        table = self.tables[name]
+        changes = self._scan(table["batches"], StructType.fromJson(table["schema"]).add("_version", "long"))
+        if len(table["batches"]) > 1:
+            changes = latest_per_key(changes, table["keys"], "_version")
+        return changes.drop("_version")
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
@@ -78,9 +102,19 @@ class Draft(Version):
     def __init__(self, base: Version):
         super().__init__(base.spark, base.root, {**copy.deepcopy(base._state), "number": base.number + 1})
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store a table in place of any earlier one, and return it as stored."""
-        self.tables[name] = {"schema": rows.schema.jsonValue(), "folders": [self._write(name, rows)]}
+    def replace(self, name: str, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """Store a table in place of any earlier one, and return it as stored.
+
+        A large table that will be upserted by `keys` is bucketed by them, so that applying batches never shuffles it.
+        That needs a root without glob characters, which Spark cannot keep in a table's location.
+        """
+        if keys and files.literal(self.root) == self.root and not fits_broadcast(rows):
+            folder, n_buckets = files.unique_path(name), int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            write_bucketed(rows, f"{self.root}/{folder}", keys, n_buckets)
+            layout = {"folders": [folder], "keys": list(keys), "buckets": n_buckets}
+        else:
+            layout = {"folders": [self._write(name, rows)]}
+        self.tables[name] = {"schema": rows.schema.jsonValue(), **layout}
         return self.read(name)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -123,7 +157,7 @@ class Draft(Version):
         if name not in self.tables:
             return self.replace(name, batch)
         if len(self.tables[name].get("batches", ())) >= MAX_PENDING_BATCHES:
-            self.compact(name)
+            self._merge_batches(name)
         table = self.tables[name]
         waiting = table.get("batches", [])
         folder = self._write(name, batch.withColumn("_version", F.lit(len(waiting)).cast("long")))
@@ -132,7 +166,7 @@ class Draft(Version):
 
     def compact(self, name: str) -> None:
         """Rewrite a table that has been appended to or upserted as a single folder."""
-        self.replace(name, self.read(name))
+        self.replace(name, self.read(name), self.tables[name].get("keys", ()))
 
     def promote(self, candidate: str, name: str) -> None:
         """Make `name` stand for the rows of another table, without copying them."""
@@ -149,8 +183,26 @@ class Draft(Version):
         rows.write.parquet(f"{self.root}/{folder}")
         return folder
 
+    def _sizes(self, folders: Sequence[str]) -> list[int]:
+        return [files.size(self.spark, f"{self.root}/{folder}") for folder in folders]
+
+    def _merge_batches(self, name: str) -> None:
+        """Make the waiting batches one. The table itself is rewritten only once they are a quarter of its size."""
+        table = self.tables[name]
+        if 4 * sum(self._sizes(table["batches"])) >= sum(self._sizes(table["folders"])):
+            self.compact(name)
+        else:
+            table["batches"] = [self._write(name, self._changes(name).selectExpr("*", "0L AS _version"))]
+
     def _add(self, name: str, schema: StructType, folders: list[str]) -> None:
-        self.tables.setdefault(name, {"schema": schema.jsonValue(), "folders": []})["folders"] += folders
+        """A folder is merged with the later ones when they have outgrown it, so that no row is rewritten often."""
+        table = self.tables.setdefault(name, {"schema": schema.jsonValue(), "folders": []})
+        table.pop("buckets", None)
+        if len(table["folders"]) >= MAX_FOLDERS:
+            sizes = self._sizes(table["folders"])
+            first = next((at for at, size in enumerate(sizes) if size < sum(sizes[at + 1 :])), len(sizes) - 2)
+            table["folders"][first:] = [self._write(name, self._scan(table["folders"][first:], schema))]
+        table["folders"] += folders
 
 
 class Warehouse:
@@ -158,6 +210,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, files.qualified(spark, str(root))
+        self._known_number = 0
 
     @classmethod
     def open(cls, spark: SparkSession, target: str | None, job: str) -> "Warehouse":
@@ -168,12 +221,21 @@ class Warehouse:
 
     def version(self, number: int | None = None) -> Version:
         """The latest version, or an earlier one by its number."""
-        if number is None:
-            path = files.last_match(self.spark, f"{files.literal(self.root)}/_versions/*.json")
-        else:
-            path = _version_path(self.root, number)
-        state = json.loads(files.read_text(self.spark, path)) if path else {"number": 0, "tables": {}, "marks": {}}
-        return Version(self.spark, self.root, state)
+        number = self._latest_number() if number is None else number
+        if not number:
+            return Version(self.spark, self.root, {"number": 0, "tables": {}, "marks": {}})
+        return Version(self.spark, self.root, json.loads(files.read_text(self.spark, _version_path(self.root, number))))
+
+    def _latest_number(self) -> int:
+        """Versions are numbered without gaps, so a few probes find the last one and no folder is listed."""
+        number, stride = self._known_number, 1
+        while stride:
+            if files.exists(self.spark, _version_path(self.root, number + stride)):
+                number, stride = number + stride, 2 * stride
+            else:
+                stride //= 2
+        self._known_number = number
+        return number
 
     def read(self, name: str) -> DataFrame:
         return self.version().read(name)

@@ -68,6 +68,31 @@ def test_upserts_write_only_their_batch_until_they_are_compacted(spark, warehous
     assert [len(folders) for folders in layouts] == [2, 3, 2, 3]
 
 
+def test_small_batches_are_merged_without_rewriting_a_large_table(large_spark, target, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_PENDING_BATCHES", 2)
+    with Warehouse(large_spark, target).draft() as draft:
+        draft.replace("rows", large_spark.range(20_000).selectExpr("id", "0 AS batch"), ["id"])
+        history = draft.folders("rows")[0]
+        for batch in range(1, 5):
+            draft.upsert("rows", large_spark.range(batch, batch + 2).selectExpr("id", f"{batch} AS batch"), ["id"])
+    assert (draft.folders("rows")[0], len(draft.folders("rows"))) == (history, 3)
+    for rows in (draft.read("rows"), large_spark.sql(draft.sql("rows"))):
+        assert rows.count() == 20_000
+        assert_same_rows(rows.where("batch > 0"), [(1, 1), (2, 2), (3, 3), (4, 4), (5, 4)])
+
+
+def test_a_table_rests_on_few_folders_however_often_it_is_appended_to(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_FOLDERS", 4)
+    warehouse.write_table("log", spark.range(100, 20_000))
+    for number in range(12):
+        with warehouse.draft() as draft:
+            draft.append("log", spark.range(number, number + 1, numPartitions=1))
+        assert len(draft.folders("log")) <= 4
+    latest = Warehouse(spark, warehouse.root).version()
+    assert (latest.number, latest.folders("log")[0]) == (13, warehouse.version(1).folders("log")[0])
+    assert_same_rows(latest.read("log").where("id < 100"), spark.range(12))
+
+
 def test_routing_fills_every_table_even_with_no_rows(spark, warehouse):
     rows = spark.range(5).selectExpr("id", "'why' AS reason")
     tables = {"low": ["id"], "high": ["id", "reason"], "none": ["id"]}
