@@ -4,10 +4,12 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from claimladder.operators.joins import stack
 from claimladder.sources import files
-from claimladder.sources.readers import CATALOG_PREFIX, conform, read_source, source_path
+from claimladder.sources.readers import CATALOG_PREFIX, conform, source_path
 from claimladder.sources.schemas import SCHEMAS
 from claimladder.sources.warehouse import Draft, Warehouse
 
@@ -15,6 +17,7 @@ from claimladder.sources.warehouse import Draft, Warehouse
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 2_000
 
+_CHECKPOINTS = "_streams"
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = {
@@ -42,31 +45,53 @@ def streaming_session(spark: SparkSession) -> SparkSession:
 def read_stream(session: SparkSession, location: str, name: str, warehouse: Warehouse) -> DataFrame:
     """Stream a source with its declared schema.
 
-    A folder is read where it is, and files that land in it later are picked up. A single file cannot be
-    read in parts, so it is first split, once, into a folder of the warehouse.
+    A folder is read where it is, and files that land in it later are picked up. A file cannot be read in parts, so a
+    first backlog of too few files is split, once, into a folder of the warehouse and streamed from there.
     """
-    # By default Spark would pass over a file that is moved in more than a week after it was written.
-    reader = session.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=MAX_FILES_PER_BATCH)
     if location.startswith(CATALOG_PREFIX):
-        return conform(reader.table(f"{location.removeprefix(CATALOG_PREFIX)}.{name}"), SCHEMAS[name], name)
-    folder = source_path(session, location, name)
-    if not files.is_folder(session, folder):
-        folder = _split_once(location, name, warehouse)
-    n_files = len(session.read.schema(SCHEMAS[name]).parquet(folder).inputFiles())
-    if n_files:
-        conform(session.read.parquet(folder), SCHEMAS[name], name)
-    per_batch = min(max(n_files // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
-    return reader.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_batch).parquet(folder)
-
-
-def _split_once(location: str, name: str, warehouse: Warehouse) -> str:
-    mark = f"{name}_backlog"
-    if mark not in warehouse.version().marks:
-        rows = read_source(warehouse.spark, location, name)
+        table = _reader(session, MAX_FILES_PER_BATCH).table(f"{location.removeprefix(CATALOG_PREFIX)}.{name}")
+        return conform(table, SCHEMAS[name], name)
+    path = source_path(session, location, name)
+    backlog, split_files = _split_once(path, name, warehouse)
+    streams = [_folder_stream(session, backlog, name)] if backlog else []
+    if files.is_folder(session, path):
+        streams.append(_folder_stream(session, path, name, passed_over=split_files))
+    return stack(streams)
+
+
+def _reader(session: SparkSession, files_per_batch: int) -> DataStreamReader:
+    # By default Spark would pass over a file that is moved in more than a week after it was written.
+    return session.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
+
+
+def _count_files(session: SparkSession, path: str, name: str) -> int:
+    return len(session.read.schema(SCHEMAS[name]).parquet(path).inputFiles())
+
+
+def _folder_stream(session: SparkSession, folder: str, name: str, passed_over: Sequence[str] = ()) -> DataFrame:
+    """Files are read in the types that they are stored in, and then cast as in a batch."""
+    n_files = _count_files(session, folder, name)
+    stored = session.read.parquet(folder).schema if n_files else SCHEMAS[name]
+    rows = _reader(session, min(max(n_files // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)).schema(stored).parquet(folder)
+    if passed_over:
+        rows = rows.where(~F.col("_metadata.file_path").isin(*passed_over))
+    return conform(rows, SCHEMAS[name], name)
+
+
+def _split_once(path: str, name: str, warehouse: Warehouse) -> tuple[str | None, list[str]]:
+    """The folder with a source's split backlog, if it has one, and the files that it stands for."""
+    spark, marks = warehouse.spark, warehouse.version().marks
+    folder_mark, files_mark = f"{name}_backlog", f"{name}_split_files"
+    is_first_start = folder_mark not in marks and not files.exists(spark, f"{warehouse.root}/{_CHECKPOINTS}")
+    if is_first_start and 0 < _count_files(spark, path, name) < MIN_BATCHES:
+        stored = spark.read.parquet(path)
+        rows = conform(stored, SCHEMAS[name], name)
+        sizes = dict(stored.select("_metadata.file_path").groupBy("file_path").count().collect())
         with warehouse.draft() as draft:
-            draft.marks[mark] = files.unique_path(f"{draft.root}/{mark}")
-            rows.write.option("maxRecordsPerFile", rows.count() // MIN_BATCHES + 1).parquet(draft.marks[mark])
-    return warehouse.version().marks[mark]
+            marks = draft.marks
+            marks.update({folder_mark: files.unique_path(f"{draft.root}/{folder_mark}"), files_mark: list(sizes)})
+            rows.write.option("maxRecordsPerFile", sum(sizes.values()) // MIN_BATCHES + 1).parquet(marks[folder_mark])
+    return marks.get(folder_mark), marks.get(files_mark, [])
 
 
 def first_sightings(rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
@@ -100,7 +125,7 @@ def committing_writer(
             store(draft, batch)
             draft.marks[mark] = number
 
-    checkpoint = f"{warehouse.root}/_streams/{name}"
+    checkpoint = f"{warehouse.root}/{_CHECKPOINTS}/{name}"
     return rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(commit)
 
 

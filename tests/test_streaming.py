@@ -59,6 +59,17 @@ def test_every_delivery_ends_in_exactly_one_output(spark, awkward, target):
     assert stored.marks[f"{payments.COUNTS}_last_batch"] >= 2
 
 
+def test_a_folder_of_one_file_in_other_types_runs_in_batches_and_stays_open(spark, awkward, tmp_path, target):
+    types = {"delivery_id": "int", "valuation_date": "string", "case_reserve_amount": "decimal(18,2)"}
+    rows = read_source(spark, awkward, "reserve_feed")
+    rows, landing = rows.withColumns({name: rows[name].cast(kind) for name, kind in types.items()}), tmp_path / "a b"
+    for half, last_batch in [(0, 2), (1, 3)]:
+        rows.where(f"delivery_id % 2 = {half}").coalesce(1).write.mode("append").parquet(str(landing / "reserve_feed"))
+        latest = claims.stream_latest_reserves(spark, str(landing), target)
+        assert Warehouse(spark, target).version().marks["latest_reserves_last_batch"] == last_batch
+    assert_meets_definition(latest, "stream_latest_reserves", awkward)
+
+
 def test_a_stream_without_any_file_yet_is_empty(spark, tmp_path):
     (tmp_path / "raw_transactions").mkdir()
     settings = spark.conf.getAll
