@@ -19,7 +19,7 @@ def rejected_lines_table(name: str) -> str:
     return f"{name}_rejected_lines"
 
 
-def extracts_folder(book: Book, draft: Draft, extracts: str | None) -> str:
+def _extracts_folder(book: Book, draft: Draft, extracts: str | None) -> str:
     """The given folder of CSV files, or a new one with the book's archived `csv_lines` laid out as files."""
     if extracts is None:
         extracts = unique_path(f"{draft.root}/extracts")
@@ -29,22 +29,24 @@ def extracts_folder(book: Book, draft: Draft, extracts: str | None) -> str:
     return extracts
 
 
-def load_extracts(folder: str, draft: Draft) -> None:
+def load_extracts(book: Book, draft: Draft, extracts: str | None) -> str:
     """Replace the six raw tables and their quarantines, and the calendar too if it is among the files.
 
-    Each file is read and parsed once.
+    Each file is parsed once. Returns the folder that the files were read from.
     """
+    folder = _extracts_folder(book, draft, extracts)
 
     def load(name: str) -> None:
         quarantine = rejected_lines_table(name)
         draft.route(
-            read_csv(draft.spark, folder, name),
+            read_csv(draft.spark, folder, name, is_laid_out=extracts is None),
             F.when(F.isnull("reason"), name).otherwise(quarantine),
             {name: RAW_SCHEMAS[name].names, quarantine: ["file_name", "line_text", "reason"]},
         )
 
     names = RAW_SCHEMAS if source_paths(draft.spark, folder, "raw_calendar") else BOOK_TABLES
     run_together(draft.spark, [partial(load, name) for name in names])
+    return folder
 
 
 def _load_figures(stored: Version, name: str) -> DataFrame:
@@ -63,8 +65,7 @@ def load_csv_sources(
 ) -> DataFrame:
     """Load the CSV files in `extracts`, or else the book's archived lines. Returns counts per column."""
     with Warehouse.open(spark, target, "load_csv_sources").draft() as draft:
-        folder = extracts_folder(Book.at(spark, source), draft, extracts)
-        load_extracts(folder, draft)
+        folder = load_extracts(Book.at(spark, source), draft, extracts)
     delivered = [name for name in RAW_SCHEMAS if source_paths(spark, folder, name)]
     figures = stack(_load_figures(draft, name) for name in delivered or BOOK_TABLES)
     return figures if delivered else figures.where("false")

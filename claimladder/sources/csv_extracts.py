@@ -5,12 +5,15 @@ An extract that feeds the books must not be repaired silently, so lines are read
 across tasks just the same, and held to RFC 4180 and to the exact form of each declared type.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from claimladder.functions import whole_division
 from claimladder.sources import files
+from claimladder.sources.readers import SchemaMismatch
 from claimladder.sources.schemas import DATE, DOUBLE, INT, LONG, RAW_SCHEMAS, TEXT, TIME
 
 LINES_PER_PART = 1_000_000
@@ -61,19 +64,43 @@ def source_paths(spark: SparkSession, folder: str, source: str) -> list[str]:
 
 
 def read_lines(spark: SparkSession, folder: str, source: str) -> DataFrame:
-    """The lines of a source's files, ended by LF or CRLF, as `file_path` and `line_text`."""
+    """The lines of a source's files, ended by LF or CRLF, as `file_path`, `split_start` and `line_text`."""
     paths = source_paths(spark, folder, source)
     if not paths:
-        return spark.range(0).selectExpr("'' AS file_path", "'' AS line_text")
+        return spark.range(0).selectExpr("'' AS file_path", "0L AS split_start", "'' AS line_text")
     return spark.read.text([*map(files.literal, paths)], lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path", "IF(endswith(value, chr(13)), left(value, length(value) - 1), value) AS line_text"
+        "_metadata.file_path",
+        "_metadata.file_block_start AS split_start",
+        "IF(endswith(value, chr(13)), left(value, length(value) - 1), value) AS line_text",
+    )
+
+
+def verified_headers(lines: DataFrame, schema: StructType) -> list[str]:
+    """The different first lines of the files, each of which must name the declared columns in order.
+
+    A name may be quoted. Any other file is refused, since its rows might load with their columns swapped.
+    """
+    is_declared = _has_fields(F.col("header"), [f'{name}|"{name}"' for name in schema.names])
+    headers = (
+        lines.where("split_start = 0")
+        .withColumn("place", F.monotonically_increasing_id())
+        .groupBy("file_path")
+        .agg(F.min_by("line_text", "place").alias("header"))
+        .groupBy(F.when(is_declared, F.col("header")).alias("spelling"))
+        .agg(F.min(F.struct("file_path", F.left("header", F.lit(500)))).alias("example"))
     )
+    examples = dict(headers.collect())
+    if None in examples:
+        path, header = examples[None]
+        raise SchemaMismatch(f"{path} is headed {header!r} instead of {header_of(schema)!r}")
+    return list(examples)
 
 
-def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+def parse_lines(lines: DataFrame, schema: StructType, headers: Sequence[str] = ()) -> DataFrame:
     """Add each line's typed fields, and a `reason` if the line must be rejected.
 
-    Empty lines and headers are skipped. Empty fields, quoted or not, are null, and nothing is trimmed.
+    Empty lines, the declared header and other `headers` are skipped. Empty fields, quoted or not, are null, and
+    nothing is trimmed.
     """
     line = F.col("line_text")
     fault = (
@@ -92,7 +119,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
             failed = "IN (double('inf'), double('-inf'))" if field.dataType == DOUBLE else "IS NULL"
             impossible.append(f"`{field.name}` {failed} AND {text} != ''")
     return (
-        lines.where(~line.isin("", header_of(schema)))
+        lines.where(~line.isin("", header_of(schema), *headers))
         .select("*", split)
         .selectExpr("*", *(f"{value} AS `{name}`" for name, value in zip(schema.names, values)))
         .selectExpr("*", f"coalesce(_fault, IF({' OR '.join(impossible) or 'false'}, 'no such value', NULL)) AS reason")
@@ -100,10 +127,14 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def read_csv(spark: SparkSession, folder: str, source: str) -> DataFrame:
-    """Parse a raw table's files with its declared schema. Rejected lines keep `file_name` and `line_text`."""
+def read_csv(spark: SparkSession, folder: str, source: str, is_laid_out: bool = False) -> DataFrame:
+    """Parse a raw table's files with its declared schema. Rejected lines keep `file_name` and `line_text`.
+
+    Every file's header is verified first, unless the files are from `lay_out_files`.
+    """
     schema, rejected = RAW_SCHEMAS[source], F.col("reason").isNotNull()
-    return parse_lines(read_lines(spark, folder, source), schema).select(
+    lines = read_lines(spark, folder, source)
+    return parse_lines(lines, schema, () if is_laid_out else verified_headers(lines, schema)).select(
         *schema.names,
         F.when(rejected, _file_name("file_path")).alias("file_name"),
         F.when(rejected, F.col("line_text")).alias("line_text"),

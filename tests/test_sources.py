@@ -78,6 +78,21 @@ def test_extracts_are_read_strictly_and_a_bad_line_costs_only_itself(spark, tmp_
     assert [row[4:] for row in rows if row.reason] == [("raw_payments.csv", *line) for line in rejected.items()]
 
 
+def test_a_quoted_header_is_a_header(spark, tmp_path):
+    (tmp_path / "raw_payments.csv").write_text('"payment_id",claim_id,"payment_date","payment_amount"\r\np,c,,1\r\n')
+    assert_same_rows(read_csv(spark, str(tmp_path), "raw_payments"), [("p", "c", None, 1.0, None, None, None)])
+
+
+@pytest.mark.parametrize("first_line", ["claim_id,payment_id,payment_date,payment_amount", "p0,c,2024-01-01,1", ""])
+def test_a_file_with_any_other_first_line_is_refused_by_name(spark, worked, tmp_path, target, first_line):
+    (tmp_path / "raw_payments").mkdir()
+    for name, header in {"good": ",".join(RAW_SCHEMAS["raw_payments"].names), "other": first_line}.items():
+        (tmp_path / "raw_payments" / f"{name}.csv").write_text(f"{header}\nc,p,2024-01-01,1\n")
+    with pytest.raises(SchemaMismatch, match="other.csv is headed"):
+        ingest.load_csv_sources(spark, worked, target, extracts=str(tmp_path))
+    assert Warehouse(spark, target).version().number == 0
+
+
 def test_archived_lines_are_laid_out_in_order_under_the_declared_header(spark, tmp_path):
     lines = spark.range(1200).orderBy(F.xxhash64("id")).selectExpr(
         "'raw_payments' AS source_name", "string(id % 12) AS file_name", "int(id / 12) + 1 AS line_no"
