@@ -12,11 +12,11 @@ from claimladder.jobs.marts import Marts
 from claimladder.operators.grading import Check, Relations, grade, verdict
 from claimladder.operators.joins import stack
 from claimladder.operators.rules import SUITE
-from claimladder.plans.views import intermediate_relations, staging_relations
+from claimladder.plans.views import countable_relations, staging_relations
 from claimladder.session import run_together
 from claimladder.sources.files import unique_path
 from claimladder.sources.schemas import RAW_SCHEMAS
-from claimladder.sources.scratch import checkpointed, scratch_folder
+from claimladder.sources.scratch import checkpointed, materialized, scratch_folder
 from claimladder.sources.warehouse import Draft, Warehouse
 
 Suite = Mapping[str, Mapping[str, Sequence[Check]]]
@@ -46,17 +46,34 @@ def _raw_relations(book: Book) -> dict[str, DataFrame]:
     return {name: book.source(name) for name in RAW_SCHEMAS}
 
 
+def _intermediate_relations(book: Book) -> dict[str, DataFrame]:
+    """`claim_base` is evaluated once, as it has checks of several kinds and is the parent of four relations."""
+    relations = countable_relations(book)
+    return relations | {"claim_base": materialized(relations["claim_base"].drop("claim_key"))}
+
+
+def check_inputs(spark: SparkSession, book: Book) -> DataFrame:
+    """Run the checks of the sources and the staging views, which any book can take."""
+    relations = {**_raw_relations(book), **staging_relations(book)}
+    return run_checks(spark, relations, {layer: SUITE[layer] for layer in ("source", "staging")})
+
+
 def check_book(spark: SparkSession, book: Book, marts: Callable[[], Relations]) -> DataFrame:
-    """Run the whole suite on a book and its marts. Sources and views are checked while `marts` builds those."""
+    """Run the whole suite on a book and its marts. Sources and views are checked while `marts` builds those.
 
-    def check_inputs() -> DataFrame:
-        relations = {**_raw_relations(book), **staging_relations(book), **intermediate_relations(book)}
-        return run_checks(spark, relations, {layer: checks for layer, checks in SUITE.items() if layer != "mart"})
+    Nothing beyond staging exists if the calendar repeats a month or lacks a date; the report then ends there, in error.
+    """
+    if not book.calendar.is_sound:
+        report = check_inputs(spark, book)
+        if not verdict(report.where("relation = 'raw_calendar'")).first().passed:
+            return report
 
-    def check_marts() -> DataFrame:
-        return run_checks(spark, marts(), {"mart": SUITE["mart"]})
+    def check_layer(layer: str, relations: Callable[[], Relations]) -> DataFrame:
+        return run_checks(spark, relations(), {layer: SUITE[layer]})
 
-    return stack(run_together(spark, [check_inputs, check_marts])).coalesce(1)
+    later = {"intermediate": partial(_intermediate_relations, book), "mart": marts}
+    steps = [partial(check_inputs, spark, book), *(partial(check_layer, *layer) for layer in later.items())]
+    return stack(run_together(spark, steps)).coalesce(1)
 
 
 def store_report(draft: Draft, report: DataFrame) -> DataFrame:
@@ -86,7 +103,7 @@ def staging_checks(spark: SparkSession, source: str) -> DataFrame:
 
 def intermediate_checks(spark: SparkSession, source: str) -> DataFrame:
     """Grade the 40 checks on the intermediate views, the claim by month spine included."""
-    return _layer_checks(spark, "intermediate", intermediate_relations(Book.at(spark, source)))
+    return _layer_checks(spark, "intermediate", _intermediate_relations(Book.at(spark, source)))
 
 
 def mart_checks(spark: SparkSession, source: str) -> DataFrame:

@@ -13,6 +13,10 @@ from claimladder.functions.dates import index_of, month_index
 MAX_MONTHS = 12 * 9999
 
 
+class UnsoundCalendar(ValueError):
+    """No claim can be valued on a calendar that repeats a month or holds anything but first days."""
+
+
 class Calendar:
     """The staged calendar, checked to hold each month at most once. It may have gaps.
 
@@ -28,9 +32,16 @@ class Calendar:
         """The price index of each month, in order."""
         rows = self.staged.select("date_month", "macro_inflation_factor").take(MAX_MONTHS + 1)
         if len(dict(rows)) < len(rows) or not all(month and month.day == 1 for month, _ in rows):
-            raise ValueError("The calendar must name each month once, by its first day.")
+            raise UnsoundCalendar("The calendar must name each month once, by its first day.")
         return dict(sorted(rows))
 
+    @property
+    def is_sound(self) -> bool:
+        try:
+            return self.inflation is not None
+        except UnsoundCalendar:
+            return False
+
     @property
     def months(self) -> list[date]:
         return list(self.inflation)

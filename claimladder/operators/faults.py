@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimladder.operators import checks, rules
-from claimladder.operators.joins import stack
+from claimladder.operators.joins import lookup_join, stack
 from claimladder.sources.schemas import BOOK_TABLES, RAW_SCHEMAS
+from claimladder.sources.scratch import materialized
 
 Sources = Callable[[str], DataFrame]
 
@@ -50,20 +51,28 @@ def missing_values(source: Sources) -> DataFrame:
     return stack(lists)
 
 
+def _keyed_versions(source: Sources, key_name: str) -> DataFrame:
+    """Each row as its `key`, a struct so that nulls match, and a 128-bit hash of all its values."""
+    name, key_date = KEYS[key_name]
+    rows = source(name)
+    key = F.expr(f"struct('{key_name}' AS key_name, {rows.columns[0]} AS key_id, {key_date} AS key_date) AS key")
+    values = [part for column in rows.columns for part in (F.isnull(column), column)]
+    return rows.select(key, F.xxhash64(*values).alias("high"), F.xxhash64(F.lit(1), *values).alias("low"))
+
+
 def repeated_keys(source: Sources) -> DataFrame:
-    """Keys that several rows hold. One version means plain copies; more mean that the rows disagree."""
-    lists = []
-    for key_name, (name, key_date) in KEYS.items():
-        rows = source(name)
-        key = (f"'{key_name}' AS key_name", f"{rows.columns[0]} AS key_id", f"{key_date} AS key_date")
-        lists.append(
-            rows.groupBy(*rows.columns)
-            .agg(F.count("*").alias("copies"))
-            .selectExpr(*key, "copies")
-            .groupBy("key_name", "key_id", "key_date")
-            .agg(F.sum("copies").alias("n_rows"), F.count("*").alias("n_versions"))
-        )
-    return stack(lists).where("n_rows > 1")
+    """Keys that several rows hold. One version means plain copies; more mean that the rows disagree.
+
+    Keys are counted first, and versions only for those that repeat. No whole row is shuffled.
+    """
+    rows = stack(_keyed_versions(source, key_name) for key_name in KEYS)
+    counted = checks.check_unique_combination(rows.select("key.*"), ["key_name", "key_id", "key_date"])
+    repeated = materialized(counted.select(F.struct("key_name", "key_id", "key_date").alias("key"), "n_rows"))
+    return (
+        lookup_join(rows, repeated, ["key"], spread_by=["high"], how="inner", counted_in="n_rows")
+        .groupBy("key.key_name", "key.key_id", "key.key_date", "n_rows")
+        .agg(F.count_distinct("high", "low").alias("n_versions"))
+    )
 
 
 def unlisted_values(source: Sources) -> DataFrame:

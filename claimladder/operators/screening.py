@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from claimladder.functions.keys import any_null
 from claimladder.operators import rules
-from claimladder.operators.checks import check_unique_combination
+from claimladder.operators.checks import check_relationship, check_unique_combination
 from claimladder.operators.grading import ERROR
-from claimladder.operators.joins import fits_broadcast, lookup_join, stack
+from claimladder.operators.joins import lookup_join
 from claimladder.sources.scratch import materialized
 
+# The provisional reason of an otherwise sound row that shares its key with another.
+CONTESTED = "contested"
+
 # The SQL for the parts of the key that each table's accepted rows must be unique in.
 UNIQUE_KEYS = {
     "raw_policy": ["policy_number"],
@@ -34,51 +37,56 @@ def _own_fault(source: str) -> Column:
     return fault
 
 
-def _count_copies(rows: DataFrame, shared_keys: DataFrame, key: list[str]) -> DataFrame:
-    """Fold identical rows into one with `n_copies`, and add the `n_sharing` of their key if it has one.
-
-    While the shared keys are few enough to broadcast, only their rows need to be shuffled for it.
-    """
+def _key_parts(source: str) -> dict[str, Column]:
+    return {f"_key_{place}": F.expr(part) for place, part in enumerate(UNIQUE_KEYS[source])}
 
-    def folded(frame: DataFrame) -> DataFrame:
-        return frame.groupBy(*frame.columns).agg(F.count("*").alias("n_copies"))
 
-    if not fits_broadcast(shared_keys):
-        return lookup_join(folded(rows), shared_keys, key, spread_by=rows.columns)
-    marked = rows.join(F.broadcast(shared_keys), key, "left")
-    alone = marked.where("n_sharing IS NULL").selectExpr("*", "1L AS n_copies")
-    return stack([alone, folded(marked.where("n_sharing IS NOT NULL"))])
+def _with_findings(rows: DataFrame, findings: DataFrame, keys: list[str]) -> DataFrame:
+    """Give rows that have no `reason` yet the `finding` about their key. Few keys have one, and each has `n_rows`."""
+    found = lookup_join(rows, materialized(findings), keys, spread_by=rows.columns, counted_in="n_rows")
+    return found.withColumn("reason", F.coalesce("reason", "finding")).select(*rows.columns)
 
 
 def screen(rows: DataFrame, source: str, accepted_parents: DataFrame | None = None) -> DataFrame:
-    """A raw table's rows with a `reason`, null if they are accepted, and the `n_rows` that each stands for.
+    """A raw table's rows with a `reason`, which is null if they are accepted.
+
+    The reason is the first that applies of `null_value`, `bad_value`, `date_order`, `orphan` (no accepted parent) and
+    `CONTESTED`; `settle` decides about the last kind. Parents and repeats are looked for among counted keys, so
+    whole rows only meet the few keys that have a finding.
+    """
+    key = _key_parts(source)
+    judged = rows.withColumns({**key, "reason": _own_fault(source)})
+    link = None if accepted_parents is None else rules.PARENTS[source][0]
+    if link and link != UNIQUE_KEYS[source][0]:
+        # Only then can an orphan have the key of a row that is not one, and it must not count against that.
+        orphans = check_relationship(rows, link, accepted_parents)
+        judged = _with_findings(judged, orphans.withColumn("finding", F.lit("orphan")), [link])
+    finding = F.when(F.count_if(F.isnull("reason")) > 1, CONTESTED)
+    keys = judged.groupBy(*key).agg(F.count("*").alias("n_rows"), finding.alias("finding"))
+    if link == UNIQUE_KEYS[source][0]:
+        keys = keys.join(accepted_parents.selectExpr(f"{link} AS _key_0", "true AS has_parent"), "_key_0", "left")
+        keys = keys.withColumn("finding", F.expr("IF(has_parent, finding, 'orphan')")).drop("has_parent")
+    return _with_findings(judged, keys.where("finding IS NOT NULL"), list(key)).drop(*key)
+
+
+def settle(contested: DataFrame, source: str) -> DataFrame:
+    """The distinct contested rows with their final `reason`, and the `n_rows` that each stands for.
 
-    The reason is the first that applies of `null_value`, `bad_value`, `date_order`, `orphan` (no accepted
-    parent), `repeat` (every copy of a row but one) and `duplicate_key`. The last is for otherwise sound rows
-    that disagree about one key, which shows in the key having more rows than the row has copies.
+    Every copy of a row but one is a `repeat`. That one is accepted, unless different rows hold its key: then each
+    is a `duplicate_key`.
     """
-    columns, key = rows.columns, {f"_key_{place}": F.expr(part) for place, part in enumerate(UNIQUE_KEYS[source])}
-    keyed = rows.withColumns({**key, "fault": _own_fault(source)})
-    sound = keyed.where("fault IS NULL")
-    if accepted_parents is not None:
-        link, _ = rules.PARENTS[source]
-        parents = accepted_parents.selectExpr(link, "true AS has_parent")
-        if link not in UNIQUE_KEYS[source]:
-            # Only then can an orphan have the key of a row that is not one, and it must not count against that.
-            sound = lookup_join(sound, parents, [link], spread_by=columns, how="left_semi")
-    shared_keys = materialized(check_unique_combination(sound, list(key)).withColumnRenamed("n_rows", "n_sharing"))
-    versions = _count_copies(keyed, shared_keys, list(key))
-    if accepted_parents is not None:
-        versions = lookup_join(versions, parents, [link], spread_by=columns)
-        versions = versions.withColumn("fault", F.expr("coalesce(fault, IF(has_parent, NULL, 'orphan'))"))
+    key = _key_parts(source)
+    versions = materialized(contested.groupBy(*contested.columns).agg(F.count("*").alias("n_copies")).withColumns(key))
+    disputed = check_unique_combination(versions, list(key))
     first_and_other_copies = """stack(2,
-        coalesce(fault, IF(n_sharing > n_copies, 'duplicate_key', NULL)), IF(fault IS NULL, 1, n_copies),
-        'repeat', IF(fault IS NULL, n_copies - 1, 0)) AS (reason, n_rows)"""
-    return versions.selectExpr(*columns, first_and_other_copies).where("n_rows > 0")
+        IF(n_rows > 1, 'duplicate_key', NULL), 1L, 'repeat', n_copies - 1) AS (reason, n_rows)"""
+    judged = lookup_join(versions, disputed, list(key), spread_by=contested.columns, counted_in="n_rows")
+    return judged.selectExpr(*contested.columns, first_and_other_copies).where("n_rows > 0")
 
 
 def flag_ambiguous_ids(rows: DataFrame, column: str) -> DataFrame:
     """Add a `reason` to the rows that their own id does not identify: it is null or occurs more than once."""
     repeated = check_unique_combination(rows, [column])
     reason = F.when(F.isnull(column), "null_id").when(F.col("n_rows") > 1, "repeated_id")
-    return lookup_join(rows, repeated, [column], spread_by=rows.columns).select(*rows.columns, reason.alias("reason"))
+    counted = lookup_join(rows, repeated, [column], spread_by=rows.columns)
+    return counted.select(*rows.columns, reason.alias("reason"))

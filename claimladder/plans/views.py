@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimladder.book import Book
-from claimladder.operators import development, enrich, exposure, staging
+from claimladder.operators import checks, development, enrich, exposure, staging
 from claimladder.sources.csv_extracts import parse_lines
 from claimladder.sources.readers import publish_view
 from claimladder.sources.schemas import RAW_SCHEMAS
@@ -33,6 +33,21 @@ def intermediate_relations(book: Book) -> dict[str, DataFrame]:
     }
 
 
+def countable_relations(book: Book) -> dict[str, DataFrame]:
+    """Stand-ins with the same rows as the intermediate relations, for counting and checking them.
+
+    While claim ids are unique, looking up a claim adds no rows, so payments and snapshots go without that join and
+    its columns. One frame serves both views of the spine, as `development_axes` only adds columns.
+    """
+    relations = intermediate_relations(book)
+    relations["cumulative_paid"] = relations["development_axes"]
+    if not checks.check_unique(book.claims, "claim_id").count():
+        no_claims, looked_up = book.claims.where("false"), ("accident_year", "accident_month")
+        relations["enrich_payments"] = enrich.enrich_payments(book.payments, no_claims, book.calendar).drop(*looked_up)
+        relations["enrich_reserves"] = enrich.enrich_reserves(book.reserves, no_claims).drop(*looked_up)
+    return relations
+
+
 def stage_policies(spark: SparkSession, source: str) -> DataFrame:
     """Policies with their types and a surrogate key."""
     return publish_view(Book.at(spark, source).policies, "stage_policies")
