@@ -1,21 +1,23 @@
 """Build the views and the stored marts, from triangles to loss ratios."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimladder.book import Book
+from claimladder.jobs import catalog
 from claimladder.operators import chain_ladder, exposure, ratios, triangles
 from claimladder.operators.joins import stack
 from claimladder.plans.reserving import incurred_cells, paid_entries
-from claimladder.plans.views import intermediate_relations, staging_relations
+from claimladder.plans.views import countable_relations, intermediate_relations, staging_relations
 from claimladder.session import run_together
 from claimladder.sources.readers import publish_view
+from claimladder.sources.schemas import MARTS
 from claimladder.sources.scratch import checkpointed
 from claimladder.sources.warehouse import Draft, Warehouse
 
-# The six marts, each with the column whose sum serves as its control total.
+# The column whose sum serves as each mart's control total.
 CONTROL_COLUMNS = {
     "paid_triangle": "paid_to_date",
     "incurred_triangle": "incurred_amount",
@@ -24,7 +26,6 @@ CONTROL_COLUMNS = {
     "loss_ratio_by_year": "loss_ratio",
     "exposure_alignment": "earned_premium",
 }
-MARTS = tuple(CONTROL_COLUMNS)
 
 
 class Marts:
@@ -34,6 +35,7 @@ class Marts:
         self.book, self.draft, self.prefix = book, draft, prefix
         self._stored: dict[str, DataFrame] = {}
         self._summary: DataFrame | None = None
+        self._premium: DataFrame | None = None
 
     def store(self, name: str) -> DataFrame:
         """Store a mart in the order of its grain, which its first two columns give, and return it as stored."""
@@ -43,10 +45,10 @@ class Marts:
         return self._stored[name]
 
     def store_all(self) -> dict[str, DataFrame]:
-        """Store the six marts. The three passes over large tables run side by side."""
+        """Store the six marts. The passes over large tables run side by side."""
         spark = self.draft.spark
         losses = [partial(self.store, name) for name in ("paid_triangle", "ultimate_loss")]
-        run_together(spark, [*losses, self._exposure_summary])
+        run_together(spark, [*losses, self._exposure_summary, self._yearly_premium])
         run_together(spark, [partial(self.store, name) for name in ("loss_ratio_by_year", "exposure_alignment")])
         return {name: self.store(name) for name in MARTS}
 
@@ -58,6 +60,14 @@ class Marts:
             self._summary = checkpointed(exposure.exposure_summary(self.book.exposure, self.book.policies))
         return self._summary
 
+    def _yearly_premium(self) -> DataFrame:
+        if self._premium is None:
+            self._premium = checkpointed(exposure.premium_by_year(self.book.exposure))
+        return self._premium
+
+    def _beside(self, mart: str, other: Callable[[], DataFrame]) -> list[DataFrame]:
+        return run_together(self.draft.spark, [partial(self.store, mart), other])
+
     def _rows_of(self, name: str) -> DataFrame:
         match name:
             case "paid_triangle":
@@ -71,30 +81,33 @@ class Marts:
             case "chain_ladder_ultimate":
                 return chain_ladder.ultimate_loss(self._triangle(), chain_ladder.mean_factors(self._triangle()))
             case "loss_ratio_by_year":
-                ultimates = chain_ladder.ultimate_by_valuation(self._triangle(), self.store("cumulative_ldf"))
-                earned = self.book.exposure if self._summary is None else self._summary
-                return ratios.loss_ratio_by_year(ultimates, exposure.premium_by_year(earned))
+                factors, premium = self._beside("cumulative_ldf", self._yearly_premium)
+                return ratios.loss_ratio_by_year(chain_ladder.ultimate_by_valuation(self._triangle(), factors), premium)
             case "exposure_alignment":
-                return ratios.exposure_alignment(self._exposure_summary(), self.store("ultimate_loss"))
+                ultimates, summary = self._beside("ultimate_loss", self._exposure_summary)
+                return ratios.exposure_alignment(summary, ultimates)
         raise LookupError(f"There is no mart named {name}")
 
 
-def publish_views(book: Book) -> dict[str, dict[str, DataFrame]]:
-    """Publish the 13 views by name, and return them by layer."""
-    layers = {"staging": staging_relations(book), "intermediate": intermediate_relations(book)}
-    for relations in layers.values():
-        for name, rows in relations.items():
-            publish_view(rows, name)
-    return layers
+def publish_views(book: Book) -> None:
+    """Publish the 13 views by name in this session."""
+    for name, rows in (staging_relations(book) | intermediate_relations(book)).items():
+        publish_view(rows, name)
+
 
+def control_figures(spark: SparkSession, layer: str, relations: Mapping[str, DataFrame]) -> DataFrame:
+    """Each relation's row count, and a mart's control total. Names that share a frame share one pass."""
+    passes: dict[int, list[str]] = {}
+    for name, rows in relations.items():
+        passes.setdefault(id(rows), []).append(name)
 
-def _control_figures(spark: SparkSession, layer: str, relations: Mapping[str, DataFrame]) -> DataFrame:
-    def figures_of(name: str) -> DataFrame:
-        total = f"sum({CONTROL_COLUMNS[name]})" if layer == "mart" else "double(NULL)"
-        labels = (f"'{name}' AS relation", f"'{layer}' AS layer", f"{layer == 'mart'} AS is_stored")
-        return checkpointed(relations[name].selectExpr(*labels, "count(*) AS n_rows", f"{total} AS control_total"))
+    def figures_of(names: list[str]) -> DataFrame:
+        total = f"sum({CONTROL_COLUMNS[names[0]]})" if layer == "mart" else "double(NULL)"
+        figures = relations[names[0]].selectExpr("count(*) AS n_rows", f"{total} AS control_total")
+        relation = f"explode(split('{','.join(names)}', ',')) AS relation"
+        return checkpointed(figures.selectExpr(relation, f"'{layer}' AS layer", f"{layer == 'mart'} AS is_stored", "*"))
 
-    return stack(run_together(spark, [partial(figures_of, name) for name in relations]))
+    return stack(run_together(spark, [partial(figures_of, names) for names in passes.values()]))
 
 
 def build_marts(
@@ -102,21 +115,30 @@ def build_marts(
 ) -> DataFrame:
     """Publish the views and replace the six marts together. Returns row counts and control totals.
 
-    With a `namespace`, the marts also get their names in the catalog, for readers in other sessions and tools.
+    With a `namespace`, all 19 also get lasting names in the catalog, for readers in other sessions and tools.
     """
-    book = Book.at(spark, source)
-    count_views = [partial(_control_figures, spark, *layer) for layer in publish_views(book).items()]
-    with Warehouse.open(spark, target, "build_marts").draft() as draft:
-        stored, *view_figures = run_together(spark, [Marts(book, draft).store_all, *count_views])
-    if namespace:
-        for name in MARTS:
-            draft.expose(name, namespace)
-    return stack([*view_figures, _control_figures(spark, "mart", stored)])
+    book, warehouse = Book.at(spark, source), Warehouse.open(spark, target, "build_marts")
+
+    def figures_of(layer: str, relations: Callable[[], Mapping[str, DataFrame]]) -> DataFrame:
+        return control_figures(spark, layer, relations())
+
+    publish_views(book)
+    with warehouse.draft() as draft:
+        layers = {
+            "staging": partial(staging_relations, book),
+            "intermediate": partial(countable_relations, book),
+            "mart": Marts(book, draft).store_all,
+        }
+        figures = run_together(spark, [partial(figures_of, *layer) for layer in layers.items()])
+    catalog.publish(warehouse, namespace, source, {})
+    return stack(figures)
 
 
 def _refresh(name: str, spark: SparkSession, source: str, target: str | None) -> DataFrame:
     with Warehouse.open(spark, target, name).draft() as draft:
-        return Marts(Book.at(spark, source), draft).store(name)
+        stored = Marts(Book.at(spark, source), draft).store(name)
+    catalog.follow(draft)
+    return stored
 
 
 def paid_triangle(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -2,20 +2,21 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimladder.book import Book
 from claimladder.functions import sums
-from claimladder.jobs.marts import MARTS, Marts
+from claimladder.jobs import catalog
+from claimladder.jobs.marts import Marts
 from claimladder.jobs.quality import check_book
 from claimladder.operators.faults import row_identity
 from claimladder.operators.grading import verdict
 from claimladder.operators.joins import stack
 from claimladder.operators.rules import PARENTS
-from claimladder.operators.screening import screen
+from claimladder.operators.screening import CONTESTED, screen, settle
 from claimladder.session import run_together
-from claimladder.sources.schemas import BOOK_TABLES, RAW_SCHEMAS
+from claimladder.sources.schemas import BOOK_TABLES, MARTS, RAW_SCHEMAS
 from claimladder.sources.warehouse import Draft, Warehouse
 
 # Parents are judged before their children; the tables of one generation do not depend on each other.
@@ -25,16 +26,20 @@ _GENERATIONS = (
     ("raw_payments", "raw_reserve_snapshot"),
 )
 _CANDIDATE = "candidate_"
+_ACCEPTED_TABLES = {name: f"{name}_accepted" for name in BOOK_TABLES}
 
 
 def _split(book: Book, draft: Draft, name: str) -> None:
-    parents = draft.read(f"{PARENTS[name][1]}_accepted") if name in PARENTS else None
-    accepted, rejected, columns = f"{name}_accepted", f"{name}_rejected", RAW_SCHEMAS[name].names
-    draft.route(
-        screen(book.source(name), name, parents),
-        F.when(F.isnull("reason"), accepted).otherwise(rejected),
-        {accepted: columns, rejected: [*columns, "reason", "n_rows"]},
-    )
+    """Route the whole table once. Only its contested rows are read again, to be compared with each other."""
+    parents = draft.read(_ACCEPTED_TABLES[PARENTS[name][1]]) if name in PARENTS else None
+    accepted, rejected, contested = _ACCEPTED_TABLES[name], f"{name}_rejected", f"{name}_contested"
+    columns = RAW_SCHEMAS[name].names
+    outputs = {accepted: columns, rejected: [*columns, "reason", "n_rows"]}
+    destination = F.when(F.isnull("reason"), accepted).when(F.col("reason") == CONTESTED, contested).otherwise(rejected)
+    screened = screen(book.source(name), name, parents).selectExpr("*", "1L AS n_rows")
+    routed = draft.route(screened, destination, outputs | {contested: columns})
+    if draft.tables.pop(contested)["folders"]:
+        draft.route(settle(routed[contested], name), destination, outputs, append=True)
 
 
 def screen_book(book: Book, warehouse: Warehouse) -> Book:
@@ -42,7 +47,7 @@ def screen_book(book: Book, warehouse: Warehouse) -> Book:
     with warehouse.draft() as draft:
         for generation in _GENERATIONS:
             run_together(warehouse.spark, [partial(_split, book, draft, name) for name in generation])
-    return book.with_sources({name: draft.read(f"{name}_accepted") for name in BOOK_TABLES})
+    return book.with_sources({name: draft.read(table) for name, table in _ACCEPTED_TABLES.items()})
 
 
 def quarantine_bad_rows(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -54,6 +59,12 @@ def quarantine_bad_rows(spark: SparkSession, source: str, target: str | None = N
     return stack(rejected).groupBy("source_name", "row_key", "reason").agg(*sums("n_rows"))
 
 
+def _total_ultimate(draft: Draft, mart: str) -> Column:
+    if mart not in draft.tables:
+        return F.lit(None).cast("double")
+    return draft.read(mart).agg(F.sum("ultimate_loss")).scalar()
+
+
 def publish_if_sound(book: Book, warehouse: Warehouse) -> DataFrame:
     """Build candidate marts and make all six live together, unless a check ends in error.
 
@@ -62,25 +73,35 @@ def publish_if_sound(book: Book, warehouse: Warehouse) -> DataFrame:
     """
     with warehouse.draft() as draft:
         attempt = draft.marks["publish_attempt"] = draft.marks.get("publish_attempt", 0) + 1
+        for name in MARTS:
+            draft.tables.pop(_CANDIDATE + name, None)
         report = check_book(warehouse.spark, book, Marts(book, draft, _CANDIDATE).store_all)
         outcome = verdict(draft.append("publish_reports", report.select(F.lit(attempt).alias("attempt"), "*")))
         if outcome.first().passed:
             for name in MARTS:
                 draft.promote(_CANDIDATE + name, name)
-        candidate = draft.read(_CANDIDATE + "ultimate_loss")
-        live = draft.read("ultimate_loss") if "ultimate_loss" in draft.tables else candidate.where("false")
         summary = outcome.select(
             F.lit(attempt).alias("attempt"),
             "n_errors",
             "n_warnings",
             F.col("passed").alias("published"),
-            candidate.agg(F.sum("ultimate_loss")).scalar().alias("candidate_ultimate"),
-            live.agg(F.sum("ultimate_loss")).scalar().alias("live_ultimate"),
+            _total_ultimate(draft, _CANDIDATE + "ultimate_loss").alias("candidate_ultimate"),
+            _total_ultimate(draft, "ultimate_loss").alias("live_ultimate"),
         )
         return draft.append("publish_attempts", summary)
 
 
-def gated_publish(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Publish marts of the accepted rows, then try to supersede them with marts of the whole book."""
+def gated_publish(
+    spark: SparkSession, source: str, target: str | None = None, *, namespace: str | None = None
+) -> DataFrame:
+    """Publish marts of the accepted rows, then try to supersede them with marts of the whole book.
+
+    With a `namespace`, its views and marts follow each attempt that passes, and a blocked one leaves them alone.
+    """
     book, warehouse = Book.at(spark, source), Warehouse.open(spark, target, "gated_publish")
-    return stack([publish_if_sound(candidate, warehouse) for candidate in (screen_book(book, warehouse), book)])
+    attempts = []
+    for candidate, tables in [(screen_book(book, warehouse), _ACCEPTED_TABLES), (book, {})]:
+        attempts.append(publish_if_sound(candidate, warehouse))
+        if attempts[-1].first().published:
+            catalog.publish(warehouse, namespace, source, tables)
+    return stack(attempts)

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimladder.book import Book
-from claimladder.jobs import ingest, quality
-from claimladder.jobs.marts import MARTS, Marts, publish_views
+from claimladder.jobs import catalog, ingest, quality
+from claimladder.jobs.marts import Marts, publish_views
+from claimladder.operators.calendar import UnsoundCalendar
 from claimladder.operators.screening import flag_ambiguous_ids
-from claimladder.sources.schemas import RAW_SCHEMAS
+from claimladder.sources.schemas import MARTS, RAW_SCHEMAS
 from claimladder.sources.warehouse import Draft, Version, Warehouse
 
 STAGES = ("load", "build", "test")
@@ -17,11 +18,15 @@ FINISHED_STAGE_MARK = "refresh_finished_stage"
 _PARENT_IDS = {"raw_policy": "policy_number", "raw_claims": "claim_id"}
 
 
-def _loaded_book(book: Book, stored: Version) -> Book:
+def _loaded_tables(stored: Version) -> dict[str, str]:
     tables = {name: f"{name}_identified" if name in _PARENT_IDS else name for name in RAW_SCHEMAS}
     if "raw_calendar" not in stored.tables:
         del tables["raw_calendar"]
-    return book.with_sources({name: stored.read(table) for name, table in tables.items()})
+    return tables
+
+
+def _loaded_book(book: Book, stored: Version) -> Book:
+    return book.with_sources({name: stored.read(table) for name, table in _loaded_tables(stored).items()})
 
 
 def _build(book: Book, draft: Draft) -> None:
@@ -32,9 +37,7 @@ def _build(book: Book, draft: Draft) -> None:
             F.when(F.isnull("reason"), identified).otherwise(set_aside),
             {identified: rows.columns, set_aside: [*rows.columns, "reason"]},
         )
-    loaded = _loaded_book(book, draft)
-    publish_views(loaded)
-    Marts(loaded, draft).store_all()
+    Marts(_loaded_book(book, draft), draft).store_all()
 
 
 def _test(book: Book, draft: Draft) -> None:
@@ -42,11 +45,19 @@ def _test(book: Book, draft: Draft) -> None:
     quality.store_report(draft, quality.check_book(draft.spark, _loaded_book(book, draft), lambda: marts))
 
 
+def _end_with_report(book: Book, warehouse: Warehouse) -> None:
+    """Record why nothing could be built. The refresh is then over, so the next one loads the corrected files."""
+    with warehouse.draft() as draft:
+        loaded = book.with_sources({name: draft.read(name) for name in RAW_SCHEMAS if name in draft.tables})
+        quality.store_report(draft, quality.check_inputs(draft.spark, loaded))
+        draft.marks[FINISHED_STAGE_MARK] = STAGES[-1]
+
+
 def run_stage(stage: str, book: Book, warehouse: Warehouse, extracts: str | None = None) -> None:
     """Run one stage. Its tables and the note that it has finished are committed together."""
     with warehouse.draft() as draft:
         if stage == "load":
-            ingest.load_extracts(ingest.extracts_folder(book, draft, extracts), draft)
+            ingest.load_extracts(book, draft, extracts)
         elif stage == "build":
             _build(book, draft)
         elif stage == "test":
@@ -69,14 +80,23 @@ def full_refresh(
     *,
     stage: str | None = None,
     extracts: str | None = None,
+    namespace: str | None = None,
 ) -> DataFrame | None:
     """Go from CSV extracts to stored marts and a quality report, or run a single `stage`.
 
     Policies and claims whose id is null or repeated are set aside before the build. Failed checks are recorded
-    and do not undo the marts. Returns the stored loss ratios, or None if none have been built yet.
+    and do not undo the marts. An unsound calendar is recorded too, and then raised. With a `namespace`, views and
+    marts get lasting names in the catalog. Returns the stored loss ratios, or None if none have been built yet.
     """
     book, warehouse = Book.at(spark, source), Warehouse.open(spark, target, "full_refresh")
-    for name in [stage] if stage else unfinished_stages(warehouse.version()):
-        run_stage(name, book, warehouse, extracts)
+    try:
+        for name in [stage] if stage else unfinished_stages(warehouse.version()):
+            run_stage(name, book, warehouse, extracts)
+    except UnsoundCalendar:
+        _end_with_report(book, warehouse)
+        raise
     stored = warehouse.version()
+    if stage != "load":
+        publish_views(_loaded_book(book, stored))
+        catalog.publish(warehouse, namespace, source, _loaded_tables(stored))
     return stored.read("loss_ratio_by_year") if "loss_ratio_by_year" in stored.tables else None
