@@ -5,6 +5,7 @@ from datetime import date
 from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimladder.operators import staging
 from claimladder.operators.calendar import Calendar
@@ -19,6 +20,7 @@ class Book:
 
     def __init__(self, read: Callable[[str], DataFrame]):
         self.source = cache(read)
+        self.batches = cache(self._batches)
 
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> "Book":
@@ -29,6 +31,11 @@ class Book:
         """This book with some of its sources exchanged."""
         return Book(lambda name: sources[name] if name in sources else self.source(name))
 
+    def _batches(self, feed: str) -> dict[date, list[int]]:
+        """A feed's months, each with the number of its deliveries and a checksum of their ids."""
+        tallies = self.source(feed).groupBy("batch_month").agg(F.count("*"), F.bit_xor(F.xxhash64("delivery_id")))
+        return {month: tally for month, *tally in tallies.collect()}
+
     @cached_property
     def policies(self) -> DataFrame:
         return staging.stage_policies(self.source("raw_policy"))

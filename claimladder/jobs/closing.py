@@ -1,5 +1,6 @@
 """Month-end work on the merged tables: the close, and a paid triangle that is kept current by difference."""
 
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -8,22 +9,65 @@ from pyspark.sql import functions as F
 
 from claimladder.book import Book
 from claimladder.functions.dates import date_literal, in_months
-from claimladder.jobs.feeds import CLAIMS, PAYMENTS, RESERVES, load_first, merge_month, open_months
+from claimladder.jobs import catalog
+from claimladder.jobs.feeds import (
+    CLAIMS,
+    FEEDS,
+    MERGED_TABLES,
+    PAYMENTS,
+    load_first,
+    merge_month,
+    merged_book,
+    open_months,
+)
+from claimladder.jobs.marts import Marts
 from claimladder.jobs.restating import ledger_by_batch
 from claimladder.operators import chain_ladder, ledger, triangles
 from claimladder.operators.calendar import Calendar
 from claimladder.operators.joins import stack
 from claimladder.session import run_together
-from claimladder.sources.warehouse import Draft, Warehouse
+from claimladder.sources.scratch import checkpointed
+from claimladder.sources.warehouse import Draft, Version, Warehouse
 
 CLOSE_HISTORY = "close_history"
+CLOSE_LEDGER = "close_ledger"
 PAID_LEDGER = "paid_ledger"
 
 _POSTED_INDEX_MARK = "paid_ledger_index"
-_CLOSE_FEEDS = (CLAIMS, PAYMENTS, RESERVES)
+_CLOSE_LEDGER_MARK = "close_ledger_basis"
+_MARTS_MARK = "marts_closed_through"
 _CLOSE_SCHEMA = "batch_month date, accident_year int, paid_to_date double, reserve_amount double, ultimate_loss double"
 
 
+def _price_index(calendar: Calendar) -> dict[str, float]:
+    return {month.isoformat(): factor for month, factor in calendar.inflation.items()}
+
+
+def _repriced(entries: DataFrame, book: Book, posted: Mapping[str, float]) -> DataFrame:
+    """A ledger with the payments of those months posted again whose price index is not the `posted` one."""
+    months = {date.fromisoformat(month) for month, _ in _price_index(book.calendar).items() ^ posted.items()}
+    kept = entries.withColumn("paid_cents", F.when(in_months("month", months), 0).otherwise(F.col("paid_cents")))
+    paid = ledger.paid_movements(book.payments.where(in_months("payment_date", months)), book.calendar)
+    return stack([kept, ledger.posted_entries(book.claims, paid)])
+
+
+def _close_entries(book: Book, stored: Version, batches: Sequence[date], valued: Sequence[date]) -> DataFrame:
+    """Cohort totals of the stored tables, under a null `batch_month`, and of what each open batch changes.
+
+    The first close posts the whole history. Later ones take over the stored ledger, and post only the months that
+    are newly priced or newly valued.
+    """
+    merged, basis = merged_book(book, stored), stored.marks.get(_CLOSE_LEDGER_MARK)
+    if not basis or basis["closed"] != stored.marks.get(CLAIMS.mark):
+        return ledger_by_batch(merged, batches, valued, with_start=True)
+    held = set(valued) & set(map(date.fromisoformat, basis["valued"]))
+    balance = F.when(in_months("month", held), F.col("reserve_cents")).otherwise(0)
+    taken_over = _repriced(stored.read(CLOSE_LEDGER).withColumn("reserve_cents", balance), merged, basis["index"])
+    newly_valued = ledger.posted_entries(merged.claims, ledger.reserve_movements(merged.reserves, set(valued) - held))
+    start = partial(checkpointed, ledger.cohort_totals(stack([taken_over, newly_valued])))
+    return stack(run_together(stored.spark, [start, partial(ledger_by_batch, merged, batches, valued)]))
+
+
 def _restate(draft: Draft, cohorts: DataFrame, calendar: Calendar, month: date) -> None:
     triangle = chain_ladder.gathered(draft.replace("incurred_triangle", triangles.incurred_triangle(cohorts, calendar)))
     factors = chain_ladder.mean_factors(triangle)
@@ -33,28 +77,47 @@ def _restate(draft: Draft, cohorts: DataFrame, calendar: Calendar, month: date)
         .join(F.broadcast(ultimates.select("accident_year", "ultimate_loss")), "accident_year", "left")
         .select(date_literal(month).alias("batch_month"), "*")
     )
-    marts = {"cumulative_ldf_to_ultimate": factors, "chain_ladder_ultimate": ultimates}
-    run_together(draft.spark, [partial(draft.replace_all, marts), partial(draft.append, CLOSE_HISTORY, close)])
+    tables = {"cumulative_ldf_to_ultimate": factors, "chain_ladder_ultimate": ultimates, CLOSE_LEDGER: cohorts}
+    run_together(draft.spark, [partial(draft.replace_all, tables), partial(draft.append, CLOSE_HISTORY, close)])
+
+
+def _bring_marts_up_to_date(book: Book, warehouse: Warehouse) -> None:
+    marks = warehouse.version().marks
+    if marks.get(_MARTS_MARK) != marks.get(CLAIMS.mark, ""):
+        with warehouse.draft() as draft:
+            Marts(merged_book(book, draft), draft).store_all()
+            draft.marks[_MARTS_MARK] = draft.marks.get(CLAIMS.mark, "")
 
 
 def month_end_close(
-    spark: SparkSession, source: str, target: str | None = None, *, max_months: int | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    max_months: int | None = None,
+    namespace: str | None = None,
 ) -> DataFrame:
     """Close the open months in order, or only the next `max_months`, and return the history of closes.
 
     A close merges the month's three feeds and restates the triangle, factors and ultimates, all in one
-    commit. Later deliveries never change an earlier close.
+    commit. Later deliveries never change an earlier close, and one that names a closed month is refused. With a
+    `namespace`, the six marts are then rebuilt, and published with views over the merged tables.
     """
     book, warehouse = Book.at(spark, source), Warehouse.open(spark, target, "month_end_close")
-    load_first(book, warehouse, _CLOSE_FEEDS)
-    if months := open_months(book, warehouse.version(), _CLOSE_FEEDS)[:max_months]:
-        valued_months = [*book.calendar.decembers, *months]
-        by_batch = ledger_by_batch(book, warehouse.version(), months, valued_months, with_start=True).coalesce(1)
+    load_first(book, warehouse, FEEDS)
+    if months := open_months(book, warehouse.version(), FEEDS)[:max_months]:
+        valued = [*book.calendar.decembers, *months]
+        basis = {"index": _price_index(book.calendar), "valued": [month.isoformat() for month in valued]}
+        by_batch = _close_entries(book, warehouse.version(), months, valued).coalesce(1)
         for month in months:
             known = by_batch.where(F.isnull("batch_month") | (F.col("batch_month") <= date_literal(month)))
             with warehouse.draft() as draft:
                 restate = partial(_restate, draft, ledger.cohort_totals(known), book.calendar, month)
-                run_together(spark, [partial(merge_month, book, draft, _CLOSE_FEEDS, month), restate])
+                run_together(spark, [partial(merge_month, book, draft, FEEDS, month), restate])
+                draft.marks[_CLOSE_LEDGER_MARK] = basis | {"closed": month.isoformat()}
+    if catalog.namespace_of(warehouse.version(), namespace):
+        _bring_marts_up_to_date(book, warehouse)
+        catalog.publish(warehouse, namespace, source, MERGED_TABLES)
     stored = warehouse.version()
     return stored.read(CLOSE_HISTORY) if CLOSE_HISTORY in stored.tables else spark.createDataFrame([], _CLOSE_SCHEMA)
 
@@ -64,20 +127,16 @@ def _store_paid_triangle(draft: Draft, entries: DataFrame, calendar: Calendar) -
     draft.replace("paid_triangle", triangles.paid_triangle(cohorts.coalesce(1), calendar))
 
 
-def _follow_calendar(warehouse: Warehouse, calendar: Calendar) -> None:
+def _follow_calendar(book: Book, warehouse: Warehouse) -> None:
     """Post the payments of the months whose price index is new or revised: at the first run, of all months."""
     posted = warehouse.version().marks.get(_POSTED_INDEX_MARK)
-    index = {month.isoformat(): factor for month, factor in calendar.inflation.items()}
-    if index == posted:
+    if _price_index(book.calendar) == posted:
         return
-    months = {date.fromisoformat(month) for month, _ in index.items() ^ (posted or {}).items()}
     with warehouse.draft() as draft:
-        claims, payments = draft.read(CLAIMS.table), draft.read(PAYMENTS.table)
-        kept = ledger.opening_entries(claims) if posted is None else draft.read(PAID_LEDGER)
-        kept = kept.withColumn("paid_cents", F.when(in_months("month", months), 0).otherwise(F.col("paid_cents")))
-        paid = ledger.paid_movements(payments.where(in_months("payment_date", months)), calendar)
-        _store_paid_triangle(draft, stack([kept, ledger.posted_entries(claims, paid)]), calendar)
-        draft.marks[_POSTED_INDEX_MARK] = index
+        merged = merged_book(book, draft)
+        entries = ledger.opening_entries(merged.claims) if posted is None else draft.read(PAID_LEDGER)
+        _store_paid_triangle(draft, _repriced(entries, merged, posted or {}), book.calendar)
+        draft.marks[_POSTED_INDEX_MARK] = _price_index(book.calendar)
         if posted is None:
             draft.promote("paid_triangle", "starting_paid_triangle")
 
@@ -87,9 +146,9 @@ def incremental_paid_triangle(spark: SparkSession, source: str, target: str | No
     book, warehouse = Book.at(spark, source), Warehouse.open(spark, target, "incremental_paid_triangle")
     feeds, calendar = (CLAIMS, PAYMENTS), book.calendar
     load_first(book, warehouse, feeds)
-    _follow_calendar(warehouse, calendar)
+    _follow_calendar(book, warehouse)
     if months := open_months(book, warehouse.version(), feeds):
-        by_batch = ledger_by_batch(book, warehouse.version(), months)
+        by_batch = ledger_by_batch(merged_book(book, warehouse.version()), months)
         for month in months:
             with warehouse.draft() as draft:
                 entries = stack([draft.read(PAID_LEDGER), by_batch.where(F.col("batch_month") == date_literal(month))])

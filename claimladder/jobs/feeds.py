@@ -1,7 +1,7 @@
 """Merge month-end deliveries into stored tables, one batch per commit.
 
 A batch and the mark that it has been applied are committed together, so a restarted job neither skips a
-batch nor applies one twice.
+batch nor applies one twice. The mark says what the batch held, which exposes deliveries that join it afterwards.
 """
 
 from collections.abc import Sequence
@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 from claimladder.book import Book
 from claimladder.functions.dates import date_literal
 from claimladder.functions.keys import all_present, any_null
-from claimladder.operators.joins import stack
 from claimladder.operators.upserts import latest_per_key
 from claimladder.session import run_together
 from claimladder.sources.schemas import RAW_SCHEMAS
 from claimladder.sources.warehouse import ConcurrentCommit, Draft, Version, Warehouse
 
 
+class LateDeliveries(RuntimeError):
+    """A batch has changed since it was merged."""
+
+
 @dataclass(frozen=True)
 class Feed:
     """A source of deliveries, the raw table that it continues and the stored table that holds both."""
@@ -35,6 +38,10 @@ class Feed:
     def mark(self) -> str:
         return f"{self.table}_merged_through"
 
+    @property
+    def contents_mark(self) -> str:
+        return f"{self.table}_merged_batches"
+
     def batch(self, book: Book, month: date) -> DataFrame:
         return book.source(self.name).where(F.col("batch_month") == date_literal(month))
 
@@ -43,52 +50,89 @@ class Feed:
         latest = latest_per_key(deliveries.where(all_present(*self.keys)), self.keys, "delivery_id")
         return latest.select(*RAW_SCHEMAS[self.raw_table].names, "batch_month")
 
-    def advance(self, draft: Draft, month: date) -> None:
+    def advance(self, book: Book, draft: Draft, month: date) -> None:
         """Note that the draft holds a month's batch, unless another run has got there first."""
         if draft.marks.get(self.mark, "") >= month.isoformat():
             raise ConcurrentCommit(f"{self.name} has meanwhile been merged through {draft.marks[self.mark]}")
+        held = {batch.isoformat(): tally for batch, tally in book.batches(self.name).items() if batch <= month}
+        draft.marks[self.contents_mark] = held | draft.marks.get(self.contents_mark, {})
         draft.marks[self.mark] = month.isoformat()
 
-    def merge(self, draft: Draft, deliveries: DataFrame, month: date) -> DataFrame:
-        """Upsert a batch and quarantine its deliveries without a key. Returns the rows that it wrote."""
+    def refuse_late_deliveries(self, book: Book, stored: Version) -> None:
+        """A merged batch may leave the feed, but what is left of the past must be as it was merged."""
+        if self.contents_mark not in stored.marks:
+            return
+        for month, tally in book.batches(self.name).items():
+            merged = stored.marks[self.contents_mark].get(month.isoformat(), [0])
+            if month.isoformat() <= stored.marks[self.mark] and tally != merged:
+                raise LateDeliveries(
+                    f"{month:%Y-%m} was merged with {merged[0]} deliveries of {self.name}, which now holds {tally[0]}"
+                    " that are not all the same. Deliver late ones under the batch_month of an open month."
+                )
+
+    def set_aside(self, draft: Draft, deliveries: DataFrame) -> None:
+        draft.append(f"{self.name}_quarantine", deliveries.where(any_null(self.keys)))
+
+    def merge(self, book: Book, draft: Draft, month: date) -> None:
+        """Upsert a month's batch and quarantine its deliveries without a key."""
+        self.advance(book, draft, month)
+        deliveries = self.batch(book, month)
         upsert = partial(draft.upsert, self.table, self.winners(deliveries), self.keys)
-        set_aside = partial(draft.append, f"{self.name}_quarantine", deliveries.where(any_null(self.keys)))
-        self.advance(draft, month)
-        return run_together(draft.spark, [upsert, set_aside])[0]
+        run_together(draft.spark, [upsert, partial(self.set_aside, draft, deliveries)])
 
 
 CLAIMS = Feed("claim_feed", "raw_claims", "claims", ("claim_id",))
 PAYMENTS = Feed("payment_feed", "raw_payments", "payments", ("payment_id",))
 RESERVES = Feed("reserve_feed", "raw_reserve_snapshot", "reserves", ("claim_id", "valuation_date"))
+FEEDS = (CLAIMS, PAYMENTS, RESERVES)
+MERGED_TABLES = {feed.raw_table: feed.table for feed in FEEDS}
+
+
+def start_over(book: Book, draft: Draft, feeds: Sequence[Feed]) -> None:
+    """Copy the raw tables whole into the stored ones, which leaves every batch open."""
+
+    def load(feed: Feed) -> None:
+        draft.replace(feed.table, book.source(feed.raw_table).selectExpr("*", "date(NULL) AS batch_month"), feed.keys)
+        for mark in (feed.mark, feed.contents_mark):
+            draft.marks.pop(mark, None)
+
+    run_together(draft.spark, [partial(load, feed) for feed in feeds])
 
 
 def load_first(book: Book, warehouse: Warehouse, feeds: Sequence[Feed]) -> None:
-    """Copy the raw tables whole into those stored tables that do not exist yet."""
+    """Create those stored tables that do not exist yet."""
     stored = warehouse.version()
-    missing = {
-        feed.table: book.source(feed.raw_table).selectExpr("*", "date(NULL) AS batch_month")
-        for feed in feeds
-        if feed.table not in stored.tables
-    }
-    if missing:
+    if missing := [feed for feed in feeds if feed.table not in stored.tables]:
         with warehouse.draft() as draft:
-            draft.replace_all(missing)
+            start_over(book, draft, missing)
+
+
+def merged_book(book: Book, stored: Version) -> Book:
+    """The book with the stored tables in place of the raw ones that they continue."""
+    tables = {name: table for name, table in MERGED_TABLES.items() if table in stored.tables}
+    return book.with_sources({name: stored.read(table).drop("batch_month") for name, table in tables.items()})
+
+
+def batch_months(book: Book, feeds: Sequence[Feed]) -> list[date]:
+    return sorted({month for feed in feeds for month in book.batches(feed.name)})
 
 
 def open_months(book: Book, stored: Version, feeds: Sequence[Feed]) -> list[date]:
-    """The months in which any of the feeds has a batch that is not merged yet, in order."""
-    progress = {stored.marks.get(feed.mark) for feed in feeds}
+    """The months in which any of the feeds has a batch that is not merged yet, in order.
+
+    Raises `LateDeliveries` if a merged month has gained deliveries, which would otherwise never be applied.
+    """
+    progress = {stored.marks.get(feed.mark, "") for feed in feeds}
     if len(progress) > 1:
         raise ValueError(f"The tables in {stored.root} have been merged through different months by other jobs.")
-    months = stack(book.source(feed.name).select("batch_month") for feed in feeds)
-    if merged_through := progress.pop():
-        months = months.where(F.col("batch_month") > date_literal(date.fromisoformat(merged_through)))
-    return sorted(row.batch_month for row in months.distinct().collect())
+    for feed in feeds:
+        feed.refuse_late_deliveries(book, stored)
+    return [month for month in batch_months(book, feeds) if month.isoformat() > max(progress)]
 
 
 def merge_month(book: Book, draft: Draft, feeds: Sequence[Feed], month: date) -> None:
     """Merge one month of several feeds side by side."""
-    run_together(draft.spark, [partial(feed.merge, draft, feed.batch(book, month), month) for feed in feeds])
+    run_together(draft.spark, [partial(feed.merge, book, draft, month) for feed in feeds])
 
 
 def catch_up(book: Book, warehouse: Warehouse, feed: Feed) -> DataFrame:
@@ -96,7 +140,7 @@ def catch_up(book: Book, warehouse: Warehouse, feed: Feed) -> DataFrame:
     load_first(book, warehouse, [feed])
     for month in open_months(book, warehouse.version(), [feed]):
         with warehouse.draft() as draft:
-            feed.merge(draft, feed.batch(book, month), month)
+            feed.merge(book, draft, month)
     return warehouse.read(feed.table)
 
 

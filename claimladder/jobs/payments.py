@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from claimladder.book import Book
 from claimladder.functions.dates import date_literal, in_months
 from claimladder.jobs.feeds import PAYMENTS, load_first, open_months
-from claimladder.operators.joins import lookup_join
 from claimladder.session import run_together
 from claimladder.sources.scratch import materialized
 from claimladder.sources.warehouse import Draft, Version, Warehouse
@@ -59,12 +58,12 @@ def _outcomes(deliveries: DataFrame, stored_ids: DataFrame) -> DataFrame:
 def _redelivered_ids(book: Book, stored: Version, months: list[date]) -> DataFrame:
     """The stored ids that the open batches deliver again. One pass over the table serves them all."""
     delivered = book.source(PAYMENTS.name).where(in_months("batch_month", months)).select("payment_id").distinct()
-    found = lookup_join(stored.read(PAYMENTS.table), delivered, ["payment_id"], ["payment_amount"], "left_semi")
+    found = stored.read(PAYMENTS.table).join(delivered, "payment_id", "left_semi")
     return materialized(found.select("payment_id").distinct())
 
 
 def _apply_batch(book: Book, draft: Draft, month: date, lookback_days: int, stored_ids: DataFrame | None) -> DataFrame:
-    PAYMENTS.advance(draft, month)
+    PAYMENTS.advance(book, draft, month)
     noted = draft.marks.get(_HIGH_WATER_MARK)
     high_water = date.fromisoformat(noted) if noted else _latest_date(draft.read(PAYMENTS.table))
     deliveries = _with_threshold(PAYMENTS.batch(book, month), high_water, lookback_days)

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimladder.book import Book
@@ -23,54 +23,65 @@ from claimladder.operators.joins import additive_join, stack
 from claimladder.operators.upserts import signed_changes
 from claimladder.session import run_together
 from claimladder.sources.scratch import checkpointed, materialized
-from claimladder.sources.warehouse import Version
+
+# What an entry is put down to. Within a batch, corrections come first, then movements, and new claims last.
+CORRECTED, MOVED, NEW = "corrected", "moved", "new"
 
 _SIGNED = ("batch_month", "sign")
 
 
 def _as_stored(rows: DataFrame) -> DataFrame:
     """Rows that count from before the first open batch."""
-    return rows.drop("batch_month").selectExpr("*", "date(NULL) AS batch_month", "1 AS sign")
+    return rows.selectExpr("*", "date(NULL) AS batch_month", "1 AS sign")
 
 
 def ledger_by_batch(
-    book: Book, stored: Version, batches: Sequence[date], reserve_months: Sequence[date] = (), with_start: bool = False
+    book: Book,
+    batches: Sequence[date],
+    reserve_months: Sequence[date] = (),
+    with_start: bool = False,
+    by_cause: bool = False,
 ) -> DataFrame:
-    """Cohort totals per `batch_month` to be added to the ledger of the stored tables as the batches are merged.
+    """Cohort totals per `batch_month` to be added to the book's ledger as its batches are merged into its tables.
 
-    With `with_start`, that ledger itself is included under a null `batch_month`.
+    With `with_start`, that ledger itself is included under a null `batch_month`. `by_cause` splits them by `cause`.
     """
-    tables = {feed: stored.read(feed.table) for feed in (CLAIMS, PAYMENTS)}
+    tables = {feed: book.source(feed.raw_table) for feed in (CLAIMS, PAYMENTS)}
     movers: dict[Feed, Callable[[DataFrame], DataFrame]] = {
         PAYMENTS: partial(ledger.paid_movements, calendar=book.calendar, keep=_SIGNED)
     }
     if reserve_months:
-        tables[RESERVES] = materialized(stored.read(RESERVES.table).where(in_months("valuation_date", reserve_months)))
+        tables[RESERVES] = materialized(book.reserves.where(in_months("valuation_date", reserve_months)))
         movers[RESERVES] = partial(ledger.reserve_movements, months=reserve_months, keep=_SIGNED)
 
     def changes_of(feed: Feed) -> DataFrame:
         deliveries = book.source(feed.name).where(in_months("batch_month", batches) & all_present(*feed.keys))
         return materialized(signed_changes(tables[feed], deliveries, feed.keys))
 
-    changes = dict(zip(tables, run_together(stored.spark, [partial(changes_of, feed) for feed in tables])))
+    spark = tables[CLAIMS].sparkSession
+    changes = dict(zip(tables, run_together(spark, [partial(changes_of, feed) for feed in tables])))
     history = stack(move(_as_stored(tables[feed])) for feed, move in movers.items())
     if not with_start:
         redelivered = changes[CLAIMS].select("claim_id").distinct()
         history = additive_join(history, redelivered, "claim_id", ledger.AMOUNTS, "left_semi")
     moved = stack([history, *(move(changes[feed]) for feed, move in movers.items())])
-    claims = stack([_as_stored(tables[CLAIMS]), changes[CLAIMS]])
-    entries = _signed_entries(claims, moved)
+    # A new claim takes no earlier version away.
+    is_new = F.sum("sign").over(Window.partitionBy("claim_id", "batch_month")) > 0
+    entries = _signed_entries(stack([_as_stored(tables[CLAIMS]), changes[CLAIMS].withColumn("is_new", is_new)]), moved)
     if not with_start:
         entries = entries.where(all_present("batch_month"))
-    return checkpointed(ledger.cohort_totals(entries, by=["batch_month"]))
+    return checkpointed(ledger.cohort_totals(entries, ["batch_month", "cause"] if by_cause else ["batch_month"]))
 
 
 def _signed_entries(claims: DataFrame, moved: DataFrame) -> DataFrame:
     net_amounts = (F.sum(F.col(amount) * F.col("sign")).alias(amount) for amount in ledger.AMOUNTS)
     netted = moved.groupBy("claim_id", "month", F.col("batch_month").alias("moved_in")).agg(*net_amounts)
-    posted = netted.join(ledger.dated_claims(claims, _SIGNED), "claim_id").where("month >= accident_month")
-    return stack([ledger.opening_entries(claims, _SIGNED), posted]).selectExpr(
+    kept = (*_SIGNED, "is_new")
+    posted = netted.join(ledger.dated_claims(claims, kept), "claim_id").where("month >= accident_month")
+    return stack([ledger.opening_entries(claims, kept), posted]).selectExpr(
         "greatest(batch_month, moved_in) AS batch_month",
+        f"""CASE WHEN batch_month IS NULL OR moved_in > batch_month THEN '{MOVED}' WHEN is_new THEN '{NEW}'
+                 WHEN moved_in = batch_month THEN '{MOVED}' ELSE '{CORRECTED}' END AS cause""",
         "accident_month",
         "month",
         *(f"sign * nvl({measure}, 0) AS {measure}" for measure in ledger.MEASURES),

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimladder.book import Book
-from claimladder.operators import joins
+from claimladder.jobs import feeds
+from claimladder.operators import development, joins, reconciliation, screening
 from claimladder.plans import handling, portfolio, reserving, stewardship, views
 from claimladder.sources.scratch import checkpointed
 from claimladder.streaming.runner import first_sightings
@@ -60,6 +61,59 @@ def test_a_flood_of_identical_rows_is_split_by_adaptive_execution(spark):
     assert "skew=true" in plan_of(total)
 
 
+def test_a_flood_of_identical_snapshots_is_spread_over_the_tasks(large_spark, skewed, worked):
+    book = Book.at(large_spark, worked)
+    zeros = ("0D AS case_reserve_amount", "0D AS expense_reserve_amount")
+    flood = large_spark.range(12_000).selectExpr("'CL4' AS claim_id", "DATE '2023-12-02' AS valuation_date", *zeros)
+    valued = development.claim_incurred(book.claims, book.payments, flood, book.calendar)
+    rows = valued.withColumn("task", F.spark_partition_id()).where("claim_id = 'CL4'").toPandas()
+    assert rows.drop(columns="task").value_counts().to_dict() == {("CL4", 2023, 2023, 1, 0, 0, 0): 12_000}
+    assert rows.task.value_counts().max() < 12_000 / 4
+
+
+def test_checks_and_counts_join_no_snapshot_and_build_one_spine(large_spark, skewed, worked):
+    book = Book.at(large_spark, worked)
+    relations = views.countable_relations(book)
+    assert relations["cumulative_paid"] is relations["development_axes"]
+    assert not re.search("Join|Exchange", plan_of(relations["enrich_reserves"]))
+    assert "raw_claims" not in plan_of(relations["enrich_payments"])
+    doubled = book.with_sources({"raw_claims": book.source("raw_claims").union(book.source("raw_claims"))})
+    assert views.countable_relations(doubled)["enrich_reserves"].count() == 2 * book.reserves.count()
+
+
+def test_screening_shuffles_whole_snapshots_once_and_looks_for_no_hot_keys_in_them(large_spark, skewed, awkward):
+    book = Book.at(large_spark, awkward)
+    plan = plan_of(screening.screen(book.reserves, "raw_reserve_snapshot", book.claims))
+    assert plan.count("raw_reserve_snapshot") == 1 and plan.count("Exchange hashpartitioning") == 2
+
+
+def test_repeated_keys_are_compared_without_shuffling_comments(large_spark, skewed, awkward):
+    plan = plan_of(stewardship.check_unique_keys(large_spark, awkward))
+    assert not re.search("(Exchange|Aggregate).*comment", plan)
+
+
+def test_reading_merged_reserves_does_not_shuffle_the_history(large_spark, skewed, awkward):
+    above_history, bucketed, _ = plan_of(feeds.merge_reserves(large_spark, awkward)).partition("Bucketed: true")
+    assert bucketed and "Exchange" not in above_history
+
+
+def test_chance_matches_in_a_large_fleet_are_not_taken_for_duplicates(spark):
+    def claims(count: int, prefix: str, policy: str):
+        return spark.range(count).selectExpr(
+            f"concat('{prefix}', id) AS claim_id",
+            f"{policy} AS policy_number",
+            "DATE '2020-01-01' + int(pmod(xxhash64(1, id), 365)) AS accident_date",
+            "accident_date + int(pmod(xxhash64(2, id), 3)) AS reported_date",
+            "string(pmod(xxhash64(3, id), 4)) AS loss_type",
+            "pmod(xxhash64(4, id), 60) AS claimant_age",
+        )
+
+    book = joins.stack([claims(90_000, "F", "'fleet'"), claims(900, "A", "string(id)"), claims(50, "B", "string(id)")])
+    found = reconciliation.duplicate_claims(book).select("claim_id", "first_claim_id")
+    assert_same_rows(found, [(f"B{number}", f"A{number}") for number in range(50)])
+    assert reconciliation.duplicate_claims(book, max_chance_matches=9).count() > 9000
+
+
 def test_a_hot_key_is_summed_up_before_a_shuffled_join(skewed):
     rows, lookup = skewed
     hot = joins.additive_join(rows.drop("id"), lookup, "key", ["amount"]).where("key = 0")
