@@ -9,7 +9,20 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from claimladder.jobs import closing, export, feeds, ingest, marts, payments, publishing, quality, refresh
+from claimladder.jobs import (
+    catalog_cycle,
+    closing,
+    export,
+    feeds,
+    history,
+    ingest,
+    marts,
+    movement,
+    payments,
+    publishing,
+    quality,
+    refresh,
+)
 from claimladder.models import (
     bootstrap,
     cash_flows,
@@ -21,14 +34,14 @@ from claimladder.models import (
     reserve_risk,
     severity,
 )
-from claimladder.operators.grading import verdict
+from claimladder.operators.grading import PASS, verdict
 from claimladder.plans import handling, portfolio, reserving, stewardship, views
 from claimladder.session import build_session
 from claimladder.streaming import approvals, claims, triangle
 from claimladder.streaming import payments as payment_streams
 
 _MODULES = (
-    *(ingest, marts, quality, refresh, publishing, export, feeds, payments, closing),
+    *(ingest, marts, quality, refresh, publishing, export, feeds, payments, closing, history, movement, catalog_cycle),
     *(views, reserving, portfolio, handling, stewardship),
     *(payment_streams, triangle, claims, approvals),
     *(frequency, severity, credibility, learning_curve, claim_development, reopening),
@@ -73,8 +86,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     result = entry_points()[name](build_session(), **options)
     if result is None:
         return 0
+    is_report = "n_failures" in result.columns
     if output:
         result.write.parquet(output)
+    elif is_report:
+        result.orderBy(result.status == PASS, "status", "relation").show(result.count(), truncate=False)
     else:
         result.show(50, truncate=False)
-    return int("n_failures" in result.columns and not verdict(result).first().passed)
+    return int(is_report and not verdict(result).first().passed)

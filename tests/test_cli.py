@@ -27,3 +27,10 @@ def test_options_are_parsed_by_their_types(spark, worked, tmp_path):
 
 def test_the_exit_status_tells_a_scheduler_whether_the_checks_passed(spark, worked, awkward):
     assert [cli.main(["source_checks", book]) for book in (worked, awkward)] == [0, 1]
+
+
+def test_a_report_is_printed_whole_with_its_failures_first(spark, awkward, capsys):
+    cli.main(["staging_checks", awkward])
+    statuses = [line.split("|")[-2].strip() for line in capsys.readouterr().out.splitlines() if "|stage_" in line]
+    assert len(statuses) == 63
+    assert statuses == sorted(statuses, key=["error", "warn", "pass"].index)

@@ -3,11 +3,13 @@
 import pytest
 
 from claimladder.book import Book
-from claimladder.jobs import closing, feeds, marts, payments, publishing, refresh
+from claimladder.jobs import closing, feeds, history, marts, payments, publishing, quality, refresh
+from claimladder.operators.calendar import UnsoundCalendar
 from claimladder.sources.schemas import BOOK_TABLES, RAW_SCHEMAS
 from claimladder.sources.warehouse import ConcurrentCommit, Warehouse
 from tests.books import awkward_book, day, months_of, worked_example, write_book
-from tests.comparing import assert_meets_definition, assert_same_rows
+from tests.comparing import assert_meets_definition, assert_same_rows, database
+from tests.definitions import definition
 
 
 @pytest.mark.parametrize(
@@ -18,6 +20,7 @@ from tests.comparing import assert_meets_definition, assert_same_rows
         (payments.incremental_payments, 2, False),
         (payments.incremental_payments_lookback, 2, True),
         (closing.month_end_close, 3, False),
+        (history.record_history, 3, False),
     ],
 )
 def test_a_stopped_merge_resumes_and_a_finished_one_does_nothing(
@@ -77,6 +80,70 @@ def test_a_corrected_claim_takes_its_history_along_and_earlier_closes_stand(spar
     assert len(history) == 5
 
 
+def test_a_delivery_for_a_month_that_is_closed_is_refused_until_it_is_redated(spark, tmp_path, target):
+    november, payment = day("2023-11-01"), ("Y9", "CL4", day("2023-11-20"), 100.0)
+    tables = worked_example() | {"claim_feed": [(1, november, *worked_example()["raw_claims"][0])]}
+    closing.month_end_close(spark, write_book(tmp_path / "claims", tables), target)
+    late = write_book(tmp_path / "late", tables | {"payment_feed": [(1, november, *payment)]})
+    with pytest.raises(feeds.LateDeliveries, match="2023-11 was merged with 0 deliveries of payment_feed"):
+        closing.month_end_close(spark, late, target)
+    redated = write_book(tmp_path / "redated", worked_example() | {"payment_feed": [(1, day("2023-12-01"), *payment)]})
+    closes = closing.month_end_close(spark, redated, target).where("accident_year = 2023")
+    assert sorted(row.paid_to_date for row in closes.collect()) == [0, 108]
+
+
+def test_a_later_close_starts_from_the_stored_ledger_even_if_the_calendar_changed(spark, tmp_path, target, monkeypatch):
+    tables, first = awkward_book(seed=4), day("2025-12-01")
+    earlier_calendar = [(*row[:4], 1.25, row[5]) for row in tables["raw_calendar"][:30]] + tables["raw_calendar"][50:]
+    earlier = write_book(tmp_path / "earlier", tables | {"raw_calendar": earlier_calendar})
+    closing.month_end_close(spark, earlier, target, max_months=1)
+    by_batch = closing.ledger_by_batch
+    monkeypatch.setattr(closing, "ledger_by_batch", lambda book, batches, valued: by_batch(book, batches, valued))
+    folder = write_book(tmp_path / "later", tables)
+    later = [row for row in closing.month_end_close(spark, folder, target).collect() if row.batch_month > first]
+    with database(folder) as connection:
+        expected = connection.sql(definition("month_end_close")).fetchall()
+    assert_same_rows(later, [row for row in expected if row[0] > first])
+
+
+def test_the_history_gives_the_tables_of_any_close_and_ignores_mere_repeats(spark, tmp_path, target):
+    tables, (june, july, august) = worked_example(), months_of(2024, 2024)[5:8]
+    first, second, *others = tables["raw_payments"]
+    corrected = (*first[:3], None)
+    feed = [(1, june, *second), (2, june, *corrected), (3, july, *corrected)]
+    feed += [(5, august, *first), (4, august, *corrected)]
+    keyless = [(1, july, "CL1", None, 1.0, 1.0)]
+    folder = write_book(tmp_path, tables | {"payment_feed": feed, "reserve_feed": keyless})
+    versions = history.record_history(spark, folder, target).where("payment_id <= 'Y2'")
+    assert_same_rows(
+        versions.select("payment_id", "valid_from", "valid_to", "payment_amount"),
+        [("Y1", None, june, 100.0), ("Y1", june, august, None), ("Y1", august, None, 100.0), ("Y2", None, None, 200.0)],
+    )
+    stored = Warehouse(spark, target).version()
+    for close, payment in [(day("2024-05-01"), first), (june, corrected), (august, first)]:
+        assert_same_rows(history.tables_as_of(stored, close)["raw_payments"], [payment, second, *others])
+    assert_same_rows(stored.read("reserve_feed_quarantine"), keyless)
+
+
+def test_a_repeated_calendar_month_is_a_reported_error(spark, tmp_path, target):
+    tables = worked_example()
+    tables["raw_calendar"] += tables["raw_calendar"][:1]
+    folder, warehouse = write_book(tmp_path, tables), Warehouse(spark, target)
+    failed = quality.quality_report(spark, folder, target).where("status = 'error'").select("relation", "check_name")
+    assert_same_rows(failed, [("raw_calendar", "unique"), ("stage_calendar", "unique")])
+    assert not warehouse.read("quality_verdict").first().passed
+    assert tuple(publishing.publish_if_sound(Book.at(spark, folder), warehouse).first()) == (1, 2, 0, False, None, None)
+
+    lines = [",".join(map(str, row)) for row in (RAW_SCHEMAS["raw_calendar"].names, *tables["raw_calendar"])]
+    (tmp_path / "raw_calendar.csv").write_text("\n".join(lines))
+    (tmp_path / "raw_claims.csv").write_text(",".join(RAW_SCHEMAS["raw_claims"].names))
+    with pytest.raises(UnsoundCalendar):
+        refresh.full_refresh(spark, folder, f"{target}/refresh", extracts=folder)
+    stored = Warehouse(spark, f"{target}/refresh").version()
+    assert stored.read("quality_verdict").first().n_errors == 2
+    assert refresh.unfinished_stages(stored) == refresh.STAGES
+
+
 def test_the_high_water_mark_falls_when_the_latest_payment_is_brought_forward(spark, tmp_path):
     first, second = day("2024-06-01"), day("2024-07-01")
     tables = {

@@ -1,11 +1,14 @@
 """Results for a book of four claims, worked out by hand, and what single changes to it do."""
 
+from datetime import datetime
+
 import pytest
+from pyspark.sql import functions as F
 
 from claimladder.book import Book
-from claimladder.jobs import marts
+from claimladder.jobs import marts, movement
 from claimladder.operators import chain_ladder, development, enrich, exposure, ratios, triangles
-from claimladder.plans import reserving
+from claimladder.plans import handling, portfolio, reserving, stewardship
 from claimladder.sources.warehouse import Warehouse
 from tests.books import day, worked_example, write_book
 from tests.comparing import assert_same_rows
@@ -39,6 +42,17 @@ def changed(spark, tmp_path):
     return book
 
 
+@pytest.fixture
+def extended(tmp_path):
+    """A folder with the example and some more rows."""
+
+    def folder(**added) -> str:
+        tables = worked_example()
+        return write_book(tmp_path, tables | {name: [*tables.get(name, []), *rows] for name, rows in added.items()})
+
+    return folder
+
+
 def test_views_are_published_by_name(spark, built):
     inflated = spark.sql("SELECT payment_amount_inflated FROM enrich_payments ORDER BY payment_id").collect()
     assert [row[0] for row in inflated] == [102, 210, 420, 108, 315, -105, 540, None]
@@ -196,7 +210,125 @@ def test_a_zero_premium_gives_no_ratio(spark, built):
     assert {row.loss_ratio for row in ratios.loss_ratio_by_year(ultimates, premium).collect()} == {None}
 
 
-def test_half_a_cent_of_premium_goes_up_whatever_the_order_of_summation(spark, built):
+@pytest.mark.parametrize("seed", range(3))
+def test_premium_is_rounded_once_whatever_the_order_of_summation(spark, built, seed):
+    premiums = {
+        2021: [100.0, 0.0049996, 3e11, -3e11],
+        2022: [1297.21 / 12] * 6,
+        2023: [0.01 / 12] * 6006 + [7e10],
+    }
+    rows = [(year, amount) for year, amounts in premiums.items() for amount in amounts]
+    booked = spark.createDataFrame(rows, "accident_year int, earned_premium double").orderBy(F.rand(seed))
     ultimates = chain_ladder.ultimate_by_valuation(built.read("incurred_triangle"), built.read("cumulative_ldf"))
-    premium = spark.range(-1, 2).selectExpr("2022 + id AS accident_year", "648.605D + id * 1E-12 AS earned_premium")
-    assert {row.earned_premium for row in ratios.loss_ratio_by_year(ultimates, premium).collect()} == {648.61}
+    shown = ratios.loss_ratio_by_year(ultimates, exposure.premium_by_year(booked)).collect()
+    assert {row.earned_premium for row in shown} == {100.0, 648.61, 70_000_000_005.01}
+
+
+def test_a_payment_on_an_anniversary_counts_that_day(spark, worked):
+    paid = reserving.paid_as_of(spark, worked, cutoff=day("2022-02-10")).orderBy("claim_id", "dev_month").collect()
+    assert [row.paid_amount for row in paid] == [0] * 3 + [100] * 8 + [300] + [0] * 3
+    assert (paid[11].valuation_date, paid[14].valuation_date) == (day("2022-02-10"), day("2022-01-20"))
+
+
+def test_the_schedule_ends_after_ten_years_unless_told_otherwise(spark, worked):
+    for options, n_days in [({}, 120), ({"max_months": 1000}, 12 * 12 + 1)]:
+        schedule = reserving.valuation_schedule(spark, worked, cutoff=day("2033-03-10"), **options)
+        assert schedule.where("claim_id = 'CL1'").count() == n_days
+
+
+def test_a_formula_reserve_is_the_learned_share_of_the_mean_loss_less_payments(spark, extended):
+    # Glass costs exp(7.5 + 0.4² / 2) = 1958.63; 60% is seen at once and 62.16% a month later.
+    folder = extended(raw_payments=[("Z1", "CL4", day("2023-12-01"), 1200.0), ("Z2", "CL4", day("2024-01-01"), 900.0)])
+    reserves = reserving.formula_reserves(spark, folder, cutoff=day("2024-01-31")).where("claim_id = 'CL4'")
+    assert_same_rows(
+        reserves.select("dev_month", "case_reserve_amount", "expense_reserve_amount"),
+        [(0, 1175.18, 117.52), (1, 17.52, 1.75), (2, 0.0, 0.0)],
+    )
+
+
+def test_the_earlier_of_two_macro_periods_wins_and_an_open_one_never_ends(spark, extended):
+    periods = [
+        ("covid_frequency", day("2021-01-01"), day("2021-03-01"), 0.7),
+        ("covid_frequency", day("2021-03-01"), day("2021-11-01"), 0.5),
+        ("travel", day("2022-06-01"), None, 1.1),
+    ]
+    assert_same_rows(
+        portfolio.macro_factors(spark, extended(macro_periods=periods)).drop("accident_month"),
+        [("CL1", 0.7, 1.0, 1.0), ("CL2", 0.5, 1.0, 1.0), ("CL3", 1.0, 1.0, 1.1), ("CL4", 1.0, 1.0, 1.1)],
+    )
+
+
+def test_a_payment_sees_that_days_status_but_only_an_earlier_reserve(spark, extended):
+    events = [("opened", "2022-06-05"), ("closed", "2022-08-25 23:00"), ("approved", "2022-08-25 23:00")]
+    events += [("reopened", "2023-01-06")]
+    log = [(kind, "CL3", kind, datetime.fromisoformat(time), None, None, None) for kind, time in events]
+    statuses = handling.payment_claim_status(spark, extended(raw_transactions=log)).where("payment_id >= 'Y4'")
+    assert_same_rows(
+        statuses.select("payment_id", "claim_status", "reserve_date", "case_reserve"),
+        [
+            ("Y4", None, day("2022-12-20"), 240.0),
+            ("Y5", "opened", None, None),
+            ("Y6", "closed", None, None),
+            ("Y7", "closed", day("2022-12-05"), 170.0),
+            ("Y8", "reopened", day("2023-12-05"), 410.0),
+        ],
+    )
+
+
+def test_gaps_between_snapshots_and_the_year_ends_in_them(spark, extended):
+    assert_same_rows(
+        stewardship.snapshot_gaps(spark, extended(raw_reserve_snapshot=[("CL1", day("2023-02-10"), 1.0, 0.0)])),
+        [
+            ("CL1", day("2022-01-01"), day("2022-10-01"), 10, 0, 198.0),
+            ("CL1", day("2022-12-01"), day("2023-01-01"), 2, 1, 1089.0),
+            ("CL2", day("2022-01-01"), day("2022-11-01"), 11, 0, 200.0),
+            ("CL2", day("2023-01-01"), day("2023-11-01"), 11, 0, 268.0),
+            ("CL3", day("2023-01-01"), day("2023-11-01"), 11, 0, 190.0),
+        ],
+    )
+
+
+def test_bornhuetter_ferguson_adds_the_undeveloped_share_of_expected_losses(spark, worked):
+    # Incurred 2600 over a used premium of 2400 + 4500 / 1.1 + 1600 / 2.75.
+    ratio = 143 / 389
+    assert_same_rows(
+        reserving.bornhuetter_ferguson(spark, worked).select("accident_year", "expected_loss_ratio", "ultimate_loss"),
+        [(2021, ratio, 1100.0), (2022, ratio, 1200 + 58_500 / 389), (2023, ratio, 300 + 145_600 / 389)],
+    )
+
+
+def test_both_end_days_of_a_policy_are_covered(spark, extended):
+    accidents = {"first": "2021-01-15", "last": "2022-01-15", "early": "2021-01-14", "late": "2022-01-16"}
+    claims = [(claim_id, "P1", day(when), None, None, None) for claim_id, when in accidents.items()]
+    folder = extended(
+        raw_claims=[*claims, ("stray", "p1", day("2021-06-01"), None, None, None)],
+        raw_payments=[("Z1", "late", None, 70.0), ("Z2", "late", None, -20.0)],
+    )
+    assert_same_rows(
+        stewardship.uncovered_claims(spark, folder).select("claim_id", "finding", "paid_amount"),
+        [("early", "before_inception", 0.0), ("late", "after_expiration", 50.0), ("stray", "unknown_policy", 0.0)],
+    )
+
+
+def test_a_duplicate_claim_also_shares_the_report_date(spark, extended):
+    first, second = worked_example()["raw_claims"][:2]
+    folder = extended(raw_claims=[("CL8", *first[1:]), ("CL9", *second[1:3], day("2021-12-02"), *second[4:])])
+    assert_same_rows(stewardship.duplicate_claims(spark, folder), [("CL8", "CL1", 2, *first[1:], 0.0)])
+
+
+def test_a_close_moves_the_ultimates_by_its_deliveries_and_by_the_refitted_factors(spark, extended):
+    close = day("2023-12-01")
+    folder = extended(
+        claim_feed=[(1, close, "CL5", "P4", day("2023-10-01"), close, "glass", 30)],
+        payment_feed=[(1, close, "Z1", "CL3", close, 100.0), (2, close, "Z2", "CL5", close, 50.0)],
+        reserve_feed=[(1, close, "CL4", day("2023-12-02"), 370.0, 30.0)],
+    )
+    # The first factor rises from 2.5 to (2 + 1308 / 400) / 2, and the youngest year's incurred from 300 to 454.
+    assert_same_rows(
+        movement.ultimate_movement(spark, folder).drop("batch_month"),
+        [
+            (2021, 1100.0, 0.0, 0.0, 0.0, 0.0, 0.0, 1100.0),
+            (2022, 1320.0, 0.0, 0.0, 118.8, 0.0, 0.0, 1438.8),
+            (2023, 825.0, 148.5, 0.0, 0.0, 275.0, 67.42, 1315.92),
+        ],
+    )
