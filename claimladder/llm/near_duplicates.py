@@ -7,8 +7,8 @@
 4. Each bucket joins the group of its best-connected node, its pivot. Groups are verified by exact weighted Jaccard
    similarity, in tiles of bounded size. Nodes that are linked already are not compared, so n near copies take about
    n comparisons and yield n links.
-5. In a group of several tiles, nodes that stayed apart from the pivot are also held against the other tiles, so that
-   no candidate is passed over. The classes are the connected components of all links.
+5. In a group of several tiles, a node that stayed apart from the pivot is also held against every member of the other
+   tiles that an exact filter cannot rule out. The classes are the connected components of all links.
 """
 
 from collections.abc import Iterator
@@ -31,7 +31,14 @@ from claimladder.sources.scratch import materialized, shuffles_released
 
 # A similarity that equals the threshold must reach it in whichever order its weights are added.
 _TOLERANCE = 1e-9
-_NODES = "digest binary, total double, shingles binary, weights binary, bands array<long>"
+_NODES = (
+    "digest binary, total double, shingles array<long>, weights array<double>, frequencies array<long>,"
+    " bands array<long>"
+)
+
+# Within a large group, a shingle is rare if the group is this many times larger than its document frequency.
+_RARITY = 16
+_NO_SHINGLE = 0
 
 
 @dataclass(frozen=True)
@@ -50,7 +57,7 @@ class Settings:
     block_bytes: int = BLOCK_BYTES
 
     def __post_init__(self):
-        if not _TOLERANCE < self.threshold <= 1:
+        if not 2 * _TOLERANCE < self.threshold <= 1:
             raise ValueError("The threshold must be above 0 and at most 1.")
 
 
@@ -104,8 +111,9 @@ def _sketch(n_documents: int, settings: Settings, batches: Iterator[pa.RecordBat
                     {
                         "digest": texts["digest"][row].as_py(),
                         "total": weights.sum(),
-                        "shingles": hashes[is_shared].tobytes(),
-                        "weights": weights[is_shared].tobytes(),
+                        "shingles": hashes[is_shared].view(np.int64),
+                        "weights": weights[is_shared],
+                        "frequencies": frequencies[own][is_shared],
                         "bands": band_keys(samples, settings.n_bands),
                     }
                 )
@@ -115,7 +123,7 @@ def _sketch(n_documents: int, settings: Settings, batches: Iterator[pa.RecordBat
 
 def _nodes(annotated: DataFrame, n_documents: int, settings: Settings) -> DataFrame:
     """A numbered vector for each distinct text that may have a near duplicate; `load` is its share of a tile."""
-    load = F.greatest(2 * F.length("shingles") / settings.tile_bytes, F.lit(1 / settings.tile_nodes))
+    load = F.greatest(16.0 * F.size("shingles") / settings.tile_bytes, F.lit(1 / settings.tile_nodes))
     return (
         annotated.where("text IS NOT NULL")
         .groupBy("digest")
@@ -153,7 +161,7 @@ def _verify(tiles: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
         roots, total = tile["root"].to_numpy().copy(), tile["total"].to_numpy()
         bands = tile["bands"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
         vectors = [
-            Vector(weight, np.frombuffer(shingles, np.uint64), np.frombuffer(weights))
+            Vector(weight, shingles.view(np.uint64), weights)
             for weight, shingles, weights in zip(total, tile["shingles"].to_numpy(), tile["weights"].to_numpy())
         ]
         shared = np.array([vector.weights.sum() for vector in vectors])
@@ -167,42 +175,87 @@ def _verify(tiles: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
                 if roots[other] != roots[one] and vectors[one].similarity(vectors[other]) >= threshold - _TOLERANCE:
                     winner, loser = (other, one) if roots[other] == pivot else (one, other)
                     roots[roots == roots[loser]] = roots[winner]
-        return tile.select(["pivot", "n_tiles", "tile", "node", "load"]).append_column("root", [roots])
+        return tile.select(["pivot", "n_tiles", "node"]).append_column("root", [roots])
 
+    vectors = nodes.select("node", "total", "shingles", "weights", "bands")
     return (
-        lookup_join(tiles.drop("load"), nodes.drop("digest"), ["node"], ["pivot", "tile", "visit"], "inner")
+        lookup_join(tiles, vectors, ["node"], ["pivot", "tile"], "inner")
         .withColumn("is_apart", F.col("root") != F.col("pivot"))
-        .groupBy("pivot", "tile", "visit")
-        .applyInArrow(verify_tile, "pivot long, n_tiles long, tile long, node long, load double, root long")
+        .groupBy("pivot", "tile")
+        .applyInArrow(verify_tile, "pivot long, n_tiles long, node long, root long")
     )
 
 
-def _each_below(count: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+def _circles(members: DataFrame, settings: Settings) -> DataFrame:
+    """Small circles within each group, such that any link of a node that is apart runs from a guest to a host in one.
+
+    Two similar nodes may share a rare shingle; its holders join the circle of the first of them that is apart. If
+    they share none, their overlap is at most the guest's weight in common shingles, which is enough only for a host
+    within a certain total weight, the guest's `reach`. Those pairs make up one more circle.
+    """
+    shingles = F.arrays_zip("shingles", "weights", "frequencies")
+    limit = F.col("n_tiles") * settings.tile_nodes / _RARITY
+    rare = F.filter(shingles, lambda shingle: shingle["frequencies"] <= limit)["shingles"]
+    common = F.filter(shingles, lambda shingle: shingle["frequencies"] > limit)["weights"]
+    overlap = F.aggregate(common, F.lit(0.0), lambda so_far, weight: so_far + weight)
+    reach = overlap * (1 + 1 / (settings.threshold - 2 * _TOLERANCE)) - F.col("total")
+    holdings = (
+        materialized(members.select("pivot", "node", "root", "load", "total", reach.alias("reach"), rare.alias("rare")))
+        .withColumn("rare", F.explode(F.array_append("rare", _NO_SHINGLE)))
+        .withColumn("reach", F.when(F.col("rare") == _NO_SHINGLE, F.col("reach")).otherwise(np.inf))
+    )
+    is_apart = F.col("root") != F.col("pivot")
+    first_apart = F.min(F.when(is_apart, F.col("node")))
+    unsettled = (
+        holdings.groupBy("pivot", "rare")
+        .agg(
+            F.when(F.col("rare") == _NO_SHINGLE, F.col("pivot")).otherwise(first_apart).alias("circle"),
+            F.max(F.when(is_apart, F.col("reach"))).alias("longest_reach"),
+            F.min("total").alias("lightest"),
+            (F.min("root") < F.max("root")).alias("is_mixed"),
+        )
+        .where("is_mixed AND lightest <= longest_reach")
+    )
+    roles = ("total <= longest_reach AS is_host", "root <> pivot AND reach >= lightest AS is_guest")
+    return (
+        lookup_join(holdings, unsettled, ["pivot", "rare"], ["node"], "inner")
+        .selectExpr("pivot", "circle", "node", "root", "load", *roles)
+        .where("is_host OR is_guest")
+        .distinct()
+    )
 
 
-def _links(nodes: DataFrame, threshold: float) -> DataFrame:
+def _meetings(circles: DataFrame) -> DataFrame:
+    """Tiles in which each guest of a circle meets each host once: both are cut into slices that fit a tile."""
+
+    def n_slices(role: str) -> Column:
+        return F.ceil(F.sum(F.when(F.col(role), F.col("load"))))
+
+    def own(count: str) -> Column:
+        return F.pmod(F.xxhash64("node"), count)
+
+    def each(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    keys = ["pivot", "circle"]
+    sizes = circles.groupBy(*keys).agg(n_slices("is_host").alias("n_tiles"), n_slices("is_guest").alias("n_visits"))
+    sized = lookup_join(circles, sizes, keys, ["node"], "inner")
+    hosts = sized.where("is_host").withColumn("visit", each("n_visits")).withColumn("home", own("n_tiles"))
+    guests = sized.where("is_guest").withColumn("visit", own("n_visits")).withColumn("home", each("n_tiles"))
+    both = hosts.withColumn("is_open", F.lit(False)).unionByName(guests.withColumn("is_open", F.lit(True)))
+    return both.selectExpr("pivot", "n_tiles", "xxhash64(circle, home, visit) AS tile", "node", "root", "is_open")
+
+
+def _links(nodes: DataFrame, settings: Settings) -> DataFrame:
     """Links that connect whatever the verified pairs of all buckets would connect."""
     members = _groups(nodes).select("pivot", "n_tiles", "tile", F.explode(F.array("pivot", "node")).alias("node"))
-    tiles = members.distinct().withColumns({"visit": F.lit(0), "root": F.col("node"), "is_open": F.lit(True)})
-    within = materialized(_verify(tiles, nodes, threshold))
-
-    divided = within.where("n_tiles > 1 AND node <> pivot")
-    apart = divided.where("root <> pivot")
-    if not apart.count():
-        return within.select("node", "root")
-    visits = apart.groupBy("pivot").agg(F.ceil(F.sum("load")).alias("n_visits"))
-    divided = materialized(lookup_join(divided, visits, ["pivot"], ["node"], "inner"))
-    hosts = divided.withColumn("visit", _each_below("n_visits")).withColumn("is_open", F.lit(False))
-    guests = (
-        divided.where("root <> pivot")
-        .withColumns({"visit": F.pmod(F.xxhash64(F.lit(1), "node"), "n_visits"), "is_open": F.lit(True)})
-        .withColumnRenamed("tile", "home")
-        .withColumn("tile", _each_below("n_tiles"))
-        .where("tile <> home")
-        .drop("home")
-    )
-    return within.unionByName(_verify(hosts.unionByName(guests), nodes, threshold)).select("node", "root")
+    tiles = members.distinct().withColumns({"root": F.col("node"), "is_open": F.lit(True)})
+    links = materialized(_verify(tiles, nodes, settings.threshold))
+    divided = links.where("n_tiles > 1 AND node <> pivot")
+    if divided.where("root <> pivot").count():
+        circles = materialized(_circles(divided.join(nodes, "node"), settings))
+        links = links.unionByName(_verify(_meetings(circles), nodes, settings.threshold))
+    return links.select("node", "root")
 
 
 def _classify(docs: DataFrame, settings: Settings) -> DataFrame:
@@ -211,7 +264,7 @@ def _classify(docs: DataFrame, settings: Settings) -> DataFrame:
     with shuffles_released(docs.sparkSession):
         annotated = materialized(_with_frequencies(docs, n_documents, settings))
         nodes = materialized(_nodes(annotated, n_documents, settings))
-        components = connected_components(_links(nodes, settings.threshold))
+        components = connected_components(_links(nodes, settings))
     rank = F.struct(F.col("row.doc_id").isNull().alias("has_no_id"), "row")
     copies = annotated.groupBy("digest").agg(F.min(rank).alias("first"))
     linked = (

@@ -55,6 +55,7 @@ def test_no_link_is_lost_when_a_large_group_is_divided_into_tiles(large_spark):
     close = [edited(centre, seed, 1 + seed % 3) for seed in range(70)]
     far = [edited(centre, 100 + seed, 5 + seed % 4) for seed in range(25)]
     texts = [centre] * 100 + close + far + [edited(text, 200 + seed, 1) for seed, text in enumerate(far)]
+    texts += [centre[: len(centre) * percent // 100] for percent in range(64, 84, 4)]
     texts += [prose(seed, 40) for seed in range(2, 150)]
     docs = list(zip(random.Random(2).sample(range(1000), len(texts)), texts))
     settings = Settings(tile_nodes=8, block_bytes=30_000)
