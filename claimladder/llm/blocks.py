@@ -22,7 +22,7 @@ from claimladder.llm.tasks import binary_array, joined_bytes, ship_library
 from claimladder.operators.joins import stack
 
 # A task needs about twenty times this much memory. Larger blocks pack more keys into each shuffled row.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 _ROW_BYTES = 64
 
 
@@ -33,8 +33,8 @@ class Blocks:
         ship_library(rows.sparkSession)
         cores = rows.sparkSession.sparkContext.defaultParallelism
         size = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
-        self.count = max(math.ceil(size / block_bytes), cores)
-        self._tasks = min(self.count, max(shuffle_partitions(rows), cores))
+        self._tasks = max(min(math.ceil(size / block_bytes), shuffle_partitions(rows)), cores)
+        self.count = self._tasks * max(math.ceil(size / block_bytes / self._tasks), 1)
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)).cast("int")
         self._rows = rows.withColumn("block", block).repartitionById(self._tasks, "block")
 

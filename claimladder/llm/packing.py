@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from claimladder.llm.bin_packing import best_fit_decreasing, lower_bound
 from claimladder.llm.documents import shuffle_partitions, spare_name, text_or_empty
-from claimladder.llm.tasks import binary_array, in_slices, ship_library
+from claimladder.llm.tasks import SLICE_BYTES, binary_array, in_slices, ship_library
 from claimladder.llm.tokens import Encoder
 from claimladder.llm.words import bounds_of, owners
 from claimladder.operators.joins import stack
@@ -31,7 +31,6 @@ END_ID = 2
 TOKENIZER = "byte_bpe_50k.json"
 PARTITION_PIECES = 50_000
 
-_ENCODING_BYTES = 10 << 20
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _PLACEMENTS = (
     "item long, length long, sequence_id long, offset long, is_open boolean,"
@@ -51,7 +50,7 @@ def _cut(
 ) -> Iterator[pa.RecordBatch]:
     encoder = Encoder(definition.value)
     for batch in batches:
-        for rows in in_slices(batch["text"], _ENCODING_BYTES):
+        for rows in in_slices(batch["text"], SLICE_BYTES):
             ids, bounds = encoder.encode(batch["text"][rows])
             ids, n_ids = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False), np.diff(bounds) + 1
             piece_bounds = bounds_of(-(-n_ids // capacity))

@@ -58,11 +58,12 @@ class Vector(NamedTuple):
 @cache
 def _variates(n_samples: int) -> np.ndarray:
     """Four tables of exponential and one of uniform variates; separate bits of a shingle choose its row in each."""
-    shape = (5, 1 << _TABLE_BITS, n_samples)
-    bits = mix(np.arange(1, np.prod(shape) + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    tables = (((bits >> 12) + 0.5) * 2.0**-52).reshape(shape)
-    tables[:4] = -np.log(tables[:4])
-    return tables.astype(np.float32)
+    tables = np.empty((5, 1 << _TABLE_BITS, n_samples), np.float32)
+    for number, table in enumerate(tables):
+        counter = np.arange(number * table.size, (number + 1) * table.size, dtype=np.uint64) + 1
+        uniform = ((mix(counter * np.uint64(0x9E3779B97F4A7C15)) >> 12) + 0.5).reshape(table.shape) * 2.0**-52
+        table[:] = uniform if number == 4 else -np.log(uniform)
+    return tables
 
 
 def consistent_samples(shingles: np.ndarray, weights: np.ndarray, n_samples: int) -> np.ndarray:
