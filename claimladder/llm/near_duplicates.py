@@ -226,7 +226,7 @@ def _circles(members: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _meetings(circles: DataFrame) -> DataFrame:
-    """Tiles in which each guest of a circle meets each host once: both are cut into slices that fit a tile."""
+    """Tiles in which each guest of a circle meets each host: both are cut into slices that fit a tile."""
 
     def n_slices(role: str) -> Column:
         return F.ceil(F.sum(F.when(F.col(role), F.col("load"))))
@@ -242,6 +242,7 @@ def _meetings(circles: DataFrame) -> DataFrame:
     sized = lookup_join(circles, sizes, keys, ["node"], "inner")
     hosts = sized.where("is_host").withColumn("visit", each("n_visits")).withColumn("home", own("n_tiles"))
     guests = sized.where("is_guest").withColumn("visit", own("n_visits")).withColumn("home", each("n_tiles"))
+    hosts = hosts.where(~F.col("is_guest") | (F.col("visit") != own("n_visits")))
     both = hosts.withColumn("is_open", F.lit(False)).unionByName(guests.withColumn("is_open", F.lit(True)))
     return both.selectExpr("pivot", "n_tiles", "xxhash64(circle, home, visit) AS tile", "node", "root", "is_open")
 
