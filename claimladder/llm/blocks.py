@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from claimladder.llm.documents import shuffle_partitions
-from claimladder.llm.tasks import binary_array, joined_bytes, ship_library
+from claimladder.llm.tasks import binary_array, joined_bytes, prepare_session
 from claimladder.operators.joins import stack
 
 # A task needs about twenty times this much memory. Larger blocks pack more keys into each shuffled row.
@@ -30,7 +30,7 @@ class Blocks:
     """Rows with a `doc_id` and a `text`, grouped by a hash of both, so that a retried task sees the same block."""
 
     def __init__(self, rows: DataFrame, block_bytes: int = BLOCK_BYTES):
-        ship_library(rows.sparkSession)
+        prepare_session(rows.sparkSession)
         cores = rows.sparkSession.sparkContext.defaultParallelism
         size = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
         self._tasks = max(min(math.ceil(size / block_bytes), shuffle_partitions(rows)), cores)

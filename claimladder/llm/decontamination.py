@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from claimladder.llm.documents import row_key, spare_name, text_or_empty, with_fields
 from claimladder.llm.suffix_array import Search, SuffixArray
-from claimladder.llm.tasks import in_slices, list_array, per_text, ship_library, struct_array
+from claimladder.llm.tasks import in_slices, list_array, per_text, prepare_session, struct_array
 from claimladder.llm.words import Words, bounds_of, covered, owners, ranges
 from claimladder.operators.joins import stack
 
@@ -173,7 +173,7 @@ def longest_matches(docs: DataFrame, benchmark: DataFrame, portion_bytes: int =
     The result has one row per item id that shares a word with the corpus. Ties go to the smallest `item_start`,
     then `doc_id` (null first), then `doc_start`. Odd rows are read as in `flag_contamination`.
     """
-    ship_library(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     portions = _portions(benchmark, portion_bytes)
     found = stack(texts.mapInArrow(partial(_longest_in_shards, portion), _LONGEST) for portion in portions)

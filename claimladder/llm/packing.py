@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from claimladder.llm.bin_packing import best_fit_decreasing, lower_bound
 from claimladder.llm.documents import shuffle_partitions, spare_name, text_or_empty
-from claimladder.llm.tasks import SLICE_BYTES, binary_array, in_slices, ship_library
+from claimladder.llm.tasks import SLICE_BYTES, binary_array, in_slices, prepare_session
 from claimladder.llm.tokens import Encoder
 from claimladder.llm.words import bounds_of, owners
 from claimladder.operators.joins import stack
@@ -81,7 +81,7 @@ def cut_pieces(
     may be null or repeated. An empty table gives an empty result. Other columns are left out.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_session(spark)
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], TOKENIZER))
     definition = spark.sparkContext.broadcast(path.read_text(encoding="utf-8"))
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from claimladder.functions import whole_division
 from claimladder.llm.documents import shuffle_partitions, spare_name
-from claimladder.llm.tasks import ship_library
+from claimladder.llm.tasks import prepare_session
 
 
 def hypergeometric(random: np.random.Generator, sizes: np.ndarray, count: int) -> np.ndarray:
@@ -55,7 +55,7 @@ def _pinned(frame: DataFrame) -> DataFrame:
 
 
 def _segment_of_row(docs: DataFrame, sources: np.ndarray, targets: np.ndarray, seed: int) -> Column:
-    ship_library(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     margins = docs.sparkSession.sparkContext.broadcast((sources, targets))
 
     @F.arrow_udf("int")

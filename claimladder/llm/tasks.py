@@ -19,10 +19,17 @@ from claimladder.sources.scratch import scratch_folder
 
 SLICE_BYTES = 4 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 @cache
-def ship_library(spark: SparkSession) -> None:
-    """Let executors import this library even where it is not installed."""
+def prepare_session(spark: SparkSession) -> None:
+    """Let executors import this library even where it is not installed, and send them batches of under one slice.
+
+    Larger batches only hold memory outside the executors' heaps. A size that the user has chosen is left alone.
+    """
+    if _BATCH_BYTES not in spark.conf.getAll:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES * 15 // 16)
     package = Path(__file__).parents[1]
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
@@ -45,7 +52,7 @@ def per_text(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], schema: str, size: int = SLICE_BYTES
 ) -> Column:
     """Apply a function from many texts to as many results; a null text arrives as an empty one."""
-    ship_library(spark)
+    prepare_session(spark)
 
     @F.arrow_udf(schema)
     def apply(texts: pa.Array) -> pa.Array:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from claimladder.llm.tasks import ship_library
+from claimladder.llm.tasks import prepare_session
 from claimladder.llm.warc_format import (
     MAX_RECORD_BYTES,
     Record,
@@ -113,7 +113,7 @@ def write_warc(
     Other columns are ignored.
     """
     spark = pages.sparkSession
-    ship_library(spark)
+    prepare_session(spark)
     folder = files.qualified(spark, folder)
     if files.exists(spark, folder):
         raise FileExistsError(folder)
@@ -185,7 +185,7 @@ def read_warc(
     Damage never fails the job and is never passed over: a member that is cut off, corrupt, wrongly framed, larger than
     `max_record_bytes` or at odds with a digest gives a row with an `error` and no payload. No files give no rows.
     """
-    ship_library(spark)
+    prepare_session(spark)
     reader = spark.read.format("binaryFile").options(pathGlobFilter="*.warc.gz", recursiveFileLookup="true")
     listed = reader.load(files.literal(folder)).withColumnRenamed("path", "file")
     small = listed.where(F.col("length") <= whole_file_bytes).select("file", "content")
