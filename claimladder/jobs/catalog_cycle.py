@@ -1,6 +1,7 @@
 """One cycle of a published book, from its first build through the feeds to a gated rebuild, as its readers see it."""
 
 import hashlib
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,11 +51,11 @@ def published_figures(spark: SparkSession, namespace: str) -> DataFrame:
     """Row counts and control totals of the 19 relations, read by name in a session that defines nothing itself."""
     reader = spark.newSession()
 
-    def figures_of(layer: str) -> DataFrame:
-        return control_figures(reader, layer, {name: reader.table(f"{namespace}.{name}") for name in _LAYERS[layer]})
+    def figures_of(layer: str, name: str) -> DataFrame:
+        return control_figures(reader, layer, {name: reader.table(f"{namespace}.{name}")})
 
-    layers = run_together(reader, [lambda layer=layer: figures_of(layer) for layer in _LAYERS])
-    return materialized(stack(layers).coalesce(1), spark)
+    figures = run_together(reader, [partial(figures_of, layer, name) for layer in _LAYERS for name in _LAYERS[layer]])
+    return materialized(stack(figures).coalesce(1), spark)
 
 
 def publish_catalog(

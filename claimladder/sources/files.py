@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -33,9 +34,10 @@ def sql_string(path: str) -> str:
     return "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def sql_relation(path: str) -> str:
-    """How SQL names the Parquet table at a path."""
-    return "parquet.`" + literal(path).replace("`", "``") + "`"
+def sql_relation(path: str, folders: Sequence[str] = ()) -> str:
+    """How SQL names the Parquet table at a path, or the one that some folders under it make up."""
+    pattern = literal(path) + ("/{" + ",".join(map(literal, folders)) + "}" if folders else "")
+    return "parquet.`" + pattern.replace("`", "``") + "`"
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -68,18 +68,13 @@ class Version:
         table = self.tables[name]
         schema = StructType.fromJson(table["schema"])
         columns = ", ".join(f"`{field.name}`" for field in schema)
-
-        def scan(folders: Sequence[str], selected: str) -> str:
-            relations = (files.sql_relation(f"{self.root}/{folder}") for folder in folders)
-            return " UNION ALL ".join(f"SELECT {selected} FROM {relation}" for relation in relations)
-
         nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
-        rows = scan(table["folders"], columns) or f"SELECT {nulls} WHERE false"
+        rows = files.sql_relation(self.root, table["folders"]) if table["folders"] else f"(SELECT {nulls} WHERE false)"
         if not table.get("batches"):
-            return rows
+            return f"SELECT {columns} FROM {rows}"
         keys = ", ".join(f"`{key}`" for key in table["keys"])
-        return f"""WITH batches AS ({scan(table["batches"], f"{columns}, _version")})
-            SELECT {columns} FROM ({rows}) ANTI JOIN batches USING ({keys}) UNION ALL
+        return f"""WITH batches AS (SELECT * FROM {files.sql_relation(self.root, table["batches"])})
+            SELECT {columns} FROM {rows} AS stored ANTI JOIN batches USING ({keys}) UNION ALL
             SELECT latest.* FROM (SELECT max_by(struct({columns}), _version) AS latest FROM batches GROUP BY {keys})"""
 
     def _changes(self, name: str) -> DataFrame:
