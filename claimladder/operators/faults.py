@@ -52,12 +52,12 @@ def missing_values(source: Sources) -> DataFrame:
 
 
 def _keyed_versions(source: Sources, key_name: str) -> DataFrame:
-    """Each row as its `key`, a struct so that nulls match, and a 128-bit hash of all its values."""
+    """Each row as its `key`, a struct so that nulls match, and its `version`, a hash of all its values."""
     name, key_date = KEYS[key_name]
     rows = source(name)
     key = F.expr(f"struct('{key_name}' AS key_name, {rows.columns[0]} AS key_id, {key_date} AS key_date) AS key")
     values = [part for column in rows.columns for part in (F.isnull(column), column)]
-    return rows.select(key, F.xxhash64(*values).alias("high"), F.xxhash64(F.lit(1), *values).alias("low"))
+    return rows.select(key, F.xxhash64(*values).alias("version"))
 
 
 def repeated_keys(source: Sources) -> DataFrame:
@@ -69,9 +69,9 @@ def repeated_keys(source: Sources) -> DataFrame:
     counted = checks.check_unique_combination(rows.select("key.*"), ["key_name", "key_id", "key_date"])
     repeated = materialized(counted.select(F.struct("key_name", "key_id", "key_date").alias("key"), "n_rows"))
     return (
-        lookup_join(rows, repeated, ["key"], spread_by=["high"], how="inner", counted_in="n_rows")
+        lookup_join(rows, repeated, ["key"], spread_by=["version"], how="inner", counted_in="n_rows")
         .groupBy("key.key_name", "key.key_id", "key.key_date", "n_rows")
-        .agg(F.count_distinct("high", "low").alias("n_versions"))
+        .agg(F.count_distinct("version").alias("n_versions"))
     )
 
 
