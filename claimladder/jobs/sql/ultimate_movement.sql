@@ -29,7 +29,8 @@ WITH steps AS (
     SELECT claims.*, date_month AS valued
     FROM claims JOIN raw_calendar ON month(date_month) = 12 AND date_month >= accident_month
 ), cells AS (
-    SELECT closed, step, accident_year, valued, year(valued) - accident_year AS age, coalesce(sum(amount), 0) AS incurred
+    SELECT closed, step, accident_year, valued, year(valued) - accident_year AS age,
+           coalesce(sum(amount), 0) AS incurred
     FROM (
         SELECT * FROM valued_claims LEFT JOIN reserves USING (closed, step, claim_id, valued)
         UNION ALL BY NAME
