@@ -1,14 +1,16 @@
 """Find and remove training documents that quote a benchmark.
 
 Each task builds suffix arrays over its own documents, one shard at a time, and binary-searches every suffix of
-every benchmark item in them. The corpus is never shuffled and words are compared exactly. The benchmark is
-broadcast in portions of bounded size, with one pass over the corpus for each.
+every benchmark item in them. Each affected document is reported with its longest verbatim match and where that lies
+on both sides. The corpus is never shuffled and words are compared exactly. The benchmark is broadcast in portions of
+bounded size, with one pass over the corpus for each.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +28,22 @@ WINDOW = 10
 SHARD_BYTES = 4 << 20
 PORTION_BYTES = 8 << 20
 
-_HITS = "n_words long, hit_words array<int>, item_ids array<string>"
+_MATCH = pa.struct({"length": pa.int64(), "doc_start": pa.int64(), "item_id": pa.string(), "item_start": pa.int64()})
+_HITS = (
+    "n_words long, hit_words array<int>, item_ids array<string>,"
+    " matches array<struct<length: long, doc_start: long, item_id: string, item_start: long>>"
+)
 _LONGEST = "item_id string, length long, item_start long, doc_id long, doc_start long"
 
 
+class _Occurrences(NamedTuple):
+    """Where a shard holds windows of the benchmark: in which text, from which word on, and how many words."""
+
+    rows: np.ndarray
+    starts: np.ndarray
+    widths: np.ndarray
+
+
 def _portions(benchmark: DataFrame, portion_bytes: int) -> Iterator[Broadcast]:
     """The benchmark as tables of at most `portion_bytes`, or of one larger item; always at least one table."""
     context = benchmark.sparkSession.sparkContext
@@ -70,13 +84,40 @@ def _find_hits(portion: Broadcast, window: int, texts: pa.Array) -> pa.StructArr
         own = row_windows[window_bounds[row] : window_bounds[row + 1]]
         row_items[row] = np.unique(window_items[ranges(item_bounds[own], item_bounds[own + 1] - item_bounds[own])])
     item_ids = portion.value["item_id"].combine_chunks().take(np.concatenate(row_items))
+    quoted = portion.value.take(np.unique(window_items))
+    occurrences = _Occurrences(holders, places - index.bounds[holders], length[window_in_place])
     return struct_array(
         n_words=np.diff(index.bounds) - 1,
         hit_words=list_array(hit_bounds, (hit - index.bounds[owners(hit_bounds)]).astype(np.int32)),
         item_ids=list_array(bounds_of([len(own) for own in row_items]), item_ids),
+        matches=pa.array(_longest_by_text(texts, occurrences, quoted, window), pa.list_(_MATCH)),
     )
 
 
+def _longest_by_text(texts: pa.Array, occurrences: _Occurrences, quoted: pa.Table, window: int) -> list[list[tuple]]:
+    """For each text, a list of its longest match if it has any.
+
+    An occurrence is extended by one search among all quoted items, however many of them share its window.
+    """
+    matches = [[] for _ in range(len(texts))]
+    if not len(quoted):
+        return matches
+    rows, starts, widths = occurrences
+    holders, holder_at = np.unique(rows, return_inverse=True)
+    index, words = SuffixArray(Words.normalised(quoted["text"])), Words.normalised(texts.take(holders))
+    search, at = Search(index, words), words.bounds[holder_at] + starts
+    found = search.longest(at, np.where(widths < window, widths, search.remaining[at]))
+    item_ids, needed = quoted["item_id"].to_numpy(), np.minimum(np.diff(index.bounds) - 1, window)
+    ranked = np.lexsort((starts, -found.length, rows))
+    for best in ranked[np.searchsorted(rows[ranked], holders)]:
+        places = index.order[found.low[best] : found.high[best]]
+        items = np.searchsorted(index.bounds, places, "right") - 1
+        is_enough = needed[items] <= found.length[best]
+        source = min(zip(item_ids[items[is_enough]], (places - index.bounds[items])[is_enough]))
+        matches[rows[best]].append((found.length[best], starts[best], *source))
+    return matches
+
+
 def _grouped(groups: np.ndarray, values: np.ndarray, n_groups: int) -> tuple[np.ndarray, np.ndarray]:
     """The bounds of each group, and the distinct values of one group after another."""
     pairs = np.unique(groups.astype(np.int64) << 32 | values)
@@ -94,7 +135,7 @@ def _with_hits(docs: DataFrame, name: str, benchmark: DataFrame, window: int, po
     searched = docs.withColumn(name, last)
     if not earlier:
         return searched
-    row, more, lists = spare_name(searched, "row"), spare_name(searched, "more"), ["hit_words", "item_ids"]
+    row, more, lists = spare_name(searched, "row"), spare_name(searched, "more"), ["hit_words", "item_ids", "matches"]
     others = (
         stack(docs.select(row_key().alias(row), hits.alias("found")) for hits in earlier)
         .where(F.size("found.hit_words") > 0)
@@ -110,11 +151,14 @@ def _with_hits(docs: DataFrame, name: str, benchmark: DataFrame, window: int, po
 def flag_contamination(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, portion_bytes: int = PORTION_BYTES
 ) -> DataFrame:
-    """Add `n_words`, the positions `hit_words` (from 0), the quoted `item_ids` and `contaminated`.
+    """Add `n_words`, the positions `hit_words` (from 0), the quoted `item_ids`, `contaminated` and `longest_match`.
 
     `benchmark` has `item_id` and `text`. A word is hit if it lies in `window` consecutive words of an item, or in
     the whole of a shorter item. Item ids are returned as strings, distinct and sorted.
 
+    `longest_match` is null for a clean document. Otherwise it has the `length` in words of the longest quotation,
+    its `doc_start`, `item_id` and `item_start`; ties go to the smallest of these three, in that order.
+
     Null and empty texts, on either side, have no words and match nothing; texts of any length are read whole. Each
     row is judged alone, so its id may be null or repeated. Items that share an id count once, and a null item id
     reads as the empty string. No documents give an empty result, and no items flag nothing. Other columns pass
@@ -125,11 +169,15 @@ def flag_contamination(
     def tidied(field: str) -> Column:
         return F.sort_array(F.array_distinct(F.col(name)[field])).alias(field)
 
+    def ranked(match: Column) -> Column:
+        return F.struct((-match["length"]).alias("shortness"), match.alias("match"))
+
     result = F.struct(
         F.col(name)["n_words"].alias("n_words"),
         tidied("hit_words"),
         tidied("item_ids"),
         (F.size(F.col(name)["hit_words"]) > 0).alias("contaminated"),
+        F.array_min(F.transform(F.col(name)["matches"], ranked))["match"].alias("longest_match"),
     )
     return with_fields(_with_hits(docs, name, benchmark, window, portion_bytes), result).drop(name)
 

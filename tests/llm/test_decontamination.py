@@ -1,5 +1,6 @@
 import random
 from collections import Counter, defaultdict
+from itertools import product
 from os.path import commonprefix
 
 import numpy as np
@@ -91,6 +92,26 @@ def test_dense_chance_matches_with_the_benchmark_whole_or_in_portions(spark, por
     assert found(result.collect()) == expected(docs * 2, items)
 
 
+@pytest.mark.parametrize("portion_bytes", [PORTION_BYTES, 150])
+def test_each_document_gets_its_longest_quotation(spark, portion_bytes):
+    items = [*chance_texts(5, 12, range(6, 30)), (3, "a a a a a a a a a a a a a a")]
+    docs = chance_texts(6, 80, range(40)) + [(100 + item_id, f"c {text} c {text}") for item_id, text in items[:12]]
+    best = dict.fromkeys(doc_id for doc_id, _ in docs)
+    for doc_id, text in docs:
+        words, quotations = normalised_words(text), []
+        for item_id, item in items:
+            item_words = normalised_words(item)
+            for start, at in product(range(len(item_words)), range(len(words))):
+                length = len(commonprefix([item_words[start:], words[at:]]))
+                if length >= min(len(item_words), 10):
+                    quotations.append((length, at, str(item_id), start))
+        best[doc_id] = min(quotations, key=lambda match: (-match[0], match), default=None)
+    table = frame(spark, docs).repartition(5)
+    result = flag_contamination(table, frame(spark, items, ITEM), portion_bytes=portion_bytes).collect()
+    assert {row.doc_id: row.longest_match for row in result} == best
+    assert None in best.values()
+
+
 def test_longest_matches_across_shards(spark):
     docs, items = chance_texts(3, 40, range(30)), chance_texts(4, 6, range(1, 25)) + [(6, "absent"), (7, None)]
     best = {}
