@@ -20,22 +20,48 @@ from pyspark.sql.types import StructType
 from claimladder.llm.documents import shuffle_partitions
 from claimladder.llm.tasks import binary_array, joined_bytes, prepare_session
 from claimladder.operators.joins import stack
+from claimladder.sources.scratch import materialized, stored_position
 
-# A task needs about twenty times this much memory. Larger blocks pack more keys into each shuffled row.
-BLOCK_BYTES = 4 << 20
+# A task needs about twenty times its block's size in memory.
+MIN_BLOCK_BYTES = 4 << 20
+MAX_BLOCK_BYTES = 64 << 20
+
+# The text whose keys should travel in one shuffled row, so that the row's own overhead counts for little.
+_PACKED_BYTES = 200
 _ROW_BYTES = 64
 
 
+def block_size(corpus_bytes: int) -> int:
+    """Every block sends a row to every index partition, so full rows take blocks that grow with the corpus's root."""
+    return min(max(math.isqrt(corpus_bytes * _PACKED_BYTES), MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
+
+
+def _sizes(rows: DataFrame) -> tuple[int, int]:
+    """The bytes of all rows, and the most that the repetitions of any one row add."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES
+    equals = rows.groupBy(F.xxhash64("doc_id", "text")).agg(F.sum(size).alias("total"), F.max(size).alias("one"))
+    total, repeated = equals.selectExpr("sum(total)", "max(total - one)").first()
+    return total or 0, repeated or 0
+
+
 class Blocks:
-    """Rows with a `doc_id` and a `text`, grouped by a hash of both, so that a retried task sees the same block."""
+    """Rows with a `doc_id` and a `text`, grouped by a hash of both, so that a retried task sees the same block.
+
+    If one row is repeated often enough to overfill a block, the rows are stored and grouped by their stored
+    position instead. Without `block_bytes`, the size of a block follows from that of the corpus.
+    """
 
-    def __init__(self, rows: DataFrame, block_bytes: int = BLOCK_BYTES):
+    def __init__(self, rows: DataFrame, block_bytes: int | None = None):
         prepare_session(rows.sparkSession)
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        size = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
+        size, repeated = _sizes(rows)
+        block_bytes = block_bytes or block_size(size)
         self._tasks = max(min(math.ceil(size / block_bytes), shuffle_partitions(rows)), cores)
         self.count = self._tasks * max(math.ceil(size / block_bytes / self._tasks), 1)
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)).cast("int")
+        spread = F.xxhash64("doc_id", "text")
+        if repeated > block_bytes:
+            rows, spread = materialized(rows), stored_position()
+        block = F.pmod(spread, F.lit(self.count)).cast("int")
         self._rows = rows.withColumn("block", block).repartitionById(self._tasks, "block")
 
     def map(

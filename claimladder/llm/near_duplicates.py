@@ -20,14 +20,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimladder.llm.blocks import BLOCK_BYTES, Blocks
+from claimladder.llm.blocks import Blocks
 from claimladder.llm.components import connected_components
 from claimladder.llm.documents import row_key, spare_name, text_or_empty
 from claimladder.llm.tasks import SLICE_BYTES, in_slices, list_array
 from claimladder.llm.weighted_minhash import Shingles, Vector, band_keys, consistent_samples, tf_idf
 from claimladder.llm.words import bounds_of, owners
 from claimladder.operators.joins import lookup_join
-from claimladder.sources.scratch import materialized, shuffles_released
+from claimladder.sources.scratch import materialized, shuffles_released, stored_position
 
 # A similarity that equals the threshold must reach it in whichever order its weights are added.
 _TOLERANCE = 1e-9
@@ -54,7 +54,7 @@ class Settings:
     band_samples: int = 5
     tile_nodes: int = 256
     tile_bytes: int = 8 << 20
-    block_bytes: int = BLOCK_BYTES
+    block_bytes: int | None = None
 
     def __post_init__(self):
         if not 2 * _TOLERANCE < self.threshold <= 1:
@@ -278,7 +278,8 @@ def _classify(docs: DataFrame, settings: Settings) -> DataFrame:
     classes = linked.groupBy("root").agg(F.min("first").alias("class_first"))
     linked = lookup_join(linked.drop("first"), classes, ["root"], ["digest"], "inner")
     firsts = copies.join(linked, "digest", "left").select("digest", F.coalesce("class_first", "first").alias("first"))
-    members = lookup_join(annotated.select("row", "digest"), firsts, ["digest"], ["row"], "inner")
+    rows = annotated.select("row", "digest", stored_position().alias("position"))
+    members = lookup_join(rows, firsts, ["digest"], ["position"], "inner")
     return members.select("row", F.col("first.row").alias("first"))
 
 

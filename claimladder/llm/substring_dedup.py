@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimladder.llm.blocks import BLOCK_BYTES, Blocks
+from claimladder.llm.blocks import Blocks
 from claimladder.llm.documents import spare_name, with_current_length, with_fields
 from claimladder.llm.tasks import binary_array, list_array, struct_array
 from claimladder.llm.words import Words, bounds_of, covered, mix, owners, totals, window_hashes, window_starts
@@ -117,7 +117,7 @@ def _cut(window: int, block: pa.Table, hits: pa.Buffer, first_holders: pa.Buffer
     return pa.table({"others": block["others"], "result": result})
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = WINDOW, block_bytes: int | None = None) -> DataFrame:
     """Rewrite `text` without its repeats, and add `n_words` (before), `n_removed` and the spans in `repeats`.
 
     Words are what stands between ASCII white space. A word goes, with the space after it, if it lies in `window`

@@ -63,6 +63,12 @@ def test_no_link_is_lost_when_a_large_group_is_divided_into_tiles(large_spark):
     assert bag(result, "doc_id", "class_id", "kept") == expected(docs)
 
 
+def test_a_flood_of_one_row_over_many_blocks(spark):
+    docs = [(7, prose(7, 200))] * 100 + [(3, prose(7, 200) + " more"), *((n, prose(n, 50)) for n in range(10, 200))]
+    result = near_duplicate_classes(frame(spark, docs), Settings(block_bytes=20_000)).collect()
+    assert bag(result, "doc_id", "class_id", "kept") == expected(docs)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     docs = odd_documents() + [(21, edited(prose(7, 60_000), 1, 100)), (22, "one!"), (23, "!?")]
     table = with_clashing_columns(frame(spark, docs))

@@ -55,6 +55,13 @@ def test_a_passage_in_a_third_of_the_documents(spark):
     assert found(remove_repeats(frame(spark, docs), block_bytes=10_000).collect()) == expected(docs)
 
 
+def test_a_flood_of_one_row_over_many_blocks(spark):
+    docs = [(1, prose(1, 30))] * 200 + [(None, prose(2, 30))] * 200 + [(2, prose(1, 30)), (3, prose(2, 30))]
+    result = remove_repeats(with_clashing_columns(frame(spark, docs)), block_bytes=5_000).collect()
+    assert found(result) == expected(docs)
+    assert_columns_kept(result)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     docs = odd_documents() + [(21, "ha " * 14)]
     result = remove_repeats(with_clashing_columns(frame(spark, docs)).withColumn("n_words", F.lit("old"))).collect()
