@@ -46,7 +46,8 @@ def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document lie in ten-word quotations of the benchmark, and from which items."""
+    """How many words of each document quote the benchmark, from which items, and where the longest quotation is."""
+    longest = F.col("longest_match")
     return flag_contamination(_documents(spark, folder), read_table(spark, folder, "benchmark")).select(
         "doc_id",
         "n_words",
@@ -54,6 +55,7 @@ def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
         _count("item_ids").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
+        *(longest[field].alias(f"match_{field}") for field in ("length", "doc_start", "item_id", "item_start")),
     )
 
 

@@ -7,9 +7,11 @@ _LINE_KEY = _LOWER.format(r"regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x
 
 BENCHMARK_DECONTAMINATION = f"""
 WITH texts AS (SELECT doc_id, {_NORMALISED_WORDS} AS words FROM documents),
-items AS (SELECT item_id::VARCHAR AS item_id, {_NORMALISED_WORDS} AS words FROM benchmark),
+items AS (
+    SELECT row_number() OVER () AS item, item_id::VARCHAR AS item_id, {_NORMALISED_WORDS} AS words FROM benchmark
+),
 item_windows AS (
-    SELECT item_id, least(len(words), 10) AS width,
+    SELECT item, item_id, least(len(words), 10) AS width, unnest(range(1, greatest(len(words) - 8, 2))) AS item_word,
         unnest([array_to_string(words[i:i + 9], ' ') FOR i IN range(1, greatest(len(words) - 8, 2))]) AS wording
     FROM items WHERE len(words) > 0
 ),
@@ -18,17 +20,26 @@ windows AS (
         unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS wording
     FROM texts JOIN (SELECT DISTINCT width FROM item_windows) ON width <= len(words)
 ),
-hit_words AS (
-    SELECT doc_id, item_id, unnest(range(first_word, first_word + width)) AS word
+occurrences AS (
+    SELECT *, first_word - item_word AS shift,
+        first_word - row_number() OVER (PARTITION BY doc_id, item, first_word - item_word ORDER BY first_word) AS run
     FROM windows JOIN item_windows USING (wording)
 ),
+quotations AS (
+    SELECT doc_id, count(*) + width - 1 AS length, min(first_word) - 1 AS doc_start, item_id,
+        min(item_word) - 1 AS item_start
+    FROM occurrences GROUP BY doc_id, item, item_id, width, shift, run
+),
+longest AS (SELECT DISTINCT ON (doc_id) * FROM quotations ORDER BY length DESC, doc_start, item_id, item_start),
+hit_words AS (SELECT doc_id, item_id, unnest(range(first_word, first_word + width)) AS word FROM occurrences),
 hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item_id)) AS item_ids
     FROM hit_words GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(item_ids), 0) AS n_items,
-    sha256(coalesce(array_to_string(item_ids, ','), '')) AS items_sha256, item_ids IS NOT NULL AS contaminated
-FROM texts LEFT JOIN hits USING (doc_id)
+    sha256(coalesce(array_to_string(item_ids, ','), '')) AS items_sha256, item_ids IS NOT NULL AS contaminated,
+    length AS match_length, doc_start AS match_doc_start, item_id AS match_item_id, item_start AS match_item_start
+FROM texts LEFT JOIN hits USING (doc_id) LEFT JOIN longest USING (doc_id)
 """
 
 WARC_ARCHIVE = """
