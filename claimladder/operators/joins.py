@@ -29,6 +29,18 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= max(threshold, 0)
 
 
+def narrowed(lookup: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """A lookup table that serves a batch as well as the whole one does.
+
+    If the batch's keys can be broadcast, the scan keeps only their rows, so the join after it shuffles no more of
+    a large table than the batch needs. The batch is read once more for that.
+    """
+    keys = batch.select(key)
+    if fits_broadcast(lookup) or not fits_broadcast(keys):
+        return lookup
+    return lookup.join(F.broadcast(keys), key, "left_semi")
+
+
 def additive_join(
     rows: DataFrame, lookup: DataFrame, key: str, measures: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from claimladder.functions.keys import any_null
 from claimladder.functions.money import from_cents, to_cents
 from claimladder.operators.enrich import enrich_payments
 from claimladder.operators.grading import ERROR, PASS, WARN
-from claimladder.operators.joins import lookup_join, stack
+from claimladder.operators.joins import lookup_join, narrowed, stack
 from claimladder.sources.scratch import materialized
 from claimladder.sources.warehouse import Draft, Warehouse
 from claimladder.streaming.runner import (
@@ -32,7 +32,8 @@ def stream_enrich_payments(spark: SparkSession, source: str, target: str | None
 
     def store(draft: Draft, batch: DataFrame) -> None:
         # The join may read its input twice, and the state behind a batch must be advanced only once.
-        draft.append(ENRICHED, enrich_payments(materialized(batch, spark), book.claims, book.calendar))
+        fresh = materialized(batch, spark)
+        draft.append(ENRICHED, enrich_payments(fresh, narrowed(book.claims, fresh, "claim_id"), book.calendar))
 
     drain(committing_writer(first_sightings(payments), warehouse, ENRICHED, store))
     nothing = spark.createDataFrame([], payments.schema)
@@ -41,7 +42,7 @@ def stream_enrich_payments(spark: SparkSession, source: str, target: str | None
 
 def judge_payments(deliveries: DataFrame, claims: DataFrame) -> DataFrame:
     """Add each delivery's `verdict` and its `severity`. A negative amount may be a recovery, and only warns."""
-    known = claims.selectExpr("claim_id", "true AS is_known")
+    known = narrowed(claims.selectExpr("claim_id", "true AS is_known"), deliveries, "claim_id")
     verdict = (
         F.when(any_null(["claim_id", "payment_date", "payment_amount"]), "null_value")
         .when(F.isnull("is_known"), "unknown_claim")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimladder.book import Book
 from claimladder.operators import ledger
-from claimladder.operators.joins import stack
+from claimladder.operators.joins import narrowed, stack
 from claimladder.operators.triangles import incurred_triangle
 from claimladder.sources.warehouse import Draft, Warehouse
 from claimladder.streaming.runner import committing_writer, drain, read_stream, streaming_session
@@ -28,7 +28,8 @@ def stream_incurred_triangle(spark: SparkSession, source: str, target: str | Non
         draft.replace(TRIANGLE, incurred_triangle(cohorts.coalesce(1), book.calendar))
 
     def store(draft: Draft, moved: DataFrame) -> None:
-        restate(draft, stack([draft.read(LEDGER), ledger.posted_entries(book.claims, moved)]))
+        posted = ledger.posted_entries(narrowed(book.claims, moved, "claim_id"), moved)
+        restate(draft, stack([draft.read(LEDGER), posted]))
 
     if LEDGER not in warehouse.version().tables:
         with warehouse.draft() as first:

@@ -10,7 +10,7 @@ from claimladder.jobs import feeds
 from claimladder.operators import development, joins, reconciliation, screening
 from claimladder.plans import handling, portfolio, reserving, stewardship, views
 from claimladder.sources.scratch import checkpointed
-from claimladder.streaming.runner import first_sightings
+from claimladder.streaming.runner import drain, first_sightings
 from tests.comparing import assert_same_rows
 
 
@@ -39,6 +39,19 @@ def test_a_parent_is_kept_once_without_details_and_never_for_an_empty_salt(skewe
     assert_same_rows(joins.detail_join(lookup, rows, ["key"], ["month"]), lookup.join(rows, "key", "left"))
 
 
+def test_a_micro_batch_takes_only_its_own_rows_of_a_large_lookup_into_a_join(spark, tmp_path):
+    lookup, sizes = spark.range(3_000_000).selectExpr("id AS key", "-id AS label"), []
+    spark.range(60).selectExpr("nullif(pmod(id, 12) - 2, -2) AS key").write.parquet(str(tmp_path / "feed"))
+
+    def measure(batch, number: int) -> None:
+        sizes.append(joins.narrowed(lookup, batch, "key").count())
+
+    feed = spark.readStream.schema("key long").parquet(str(tmp_path / "feed"))
+    drain(feed.writeStream.option("checkpointLocation", str(tmp_path / "progress")).foreachBatch(measure))
+    assert sizes == [10]
+    assert joins.narrowed(lookup, lookup, "key") is lookup
+
+
 def test_hot_and_null_keys_are_spread_over_the_tasks(skewed):
     def largest_share(joined) -> float:
         sizes = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("label")).collect()

@@ -1,6 +1,7 @@
 """Streams give the batch result whatever the order of arrival, and wherever they are stopped."""
 
 import os
+import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from claimladder.sources.readers import SchemaMismatch, read_source
 from claimladder.sources.warehouse import Warehouse
 from claimladder.streaming import approvals, claims, payments, triangle
-from tests.books import awkward_book, write_table
+from tests.books import awkward_book, write_book, write_table
 from tests.comparing import assert_meets_definition
 
 SECONDS_PER_YEAR = 365 * 24 * 3600
@@ -88,3 +89,15 @@ def test_a_catalog_table_can_be_streamed(spark, awkward):
     read_source(spark, awkward, "reserve_feed").write.saveAsTable("deliveries.reserve_feed")
     latest = claims.stream_latest_reserves(spark, "catalog:deliveries")
     assert_meets_definition(latest, "stream_latest_reserves", awkward)
+
+
+@pytest.mark.parametrize(
+    "job", [payments.stream_enrich_payments, payments.stream_payment_checks, triangle.stream_incurred_triangle]
+)
+def test_small_batches_against_claims_that_are_too_large_to_broadcast(spark, tmp_path, target, job):
+    tables, chance = awkward_book(seed=3), random.Random(1)
+    idle = [(chance.randbytes(200).hex(), *tables["raw_claims"][0][1:]) for _ in range(2_000)]
+    book = write_book(tmp_path / "book", {**tables, "raw_claims": [*tables["raw_claims"], *idle]})
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "60k")
+    assert_meets_definition(job(session, book, target), job.__name__, book)
