@@ -13,6 +13,12 @@ MIN_DOCUMENTS = 3
 MIN_CHARS = 20
 
 
+def _ascii_lower(line: Column) -> Column:
+    """Only A-Z in lower case. Where every character is one byte, `lower` does the same and is much faster."""
+    is_ascii = F.length(line) == F.octet_length(line)
+    return F.when(is_ascii, F.lower(line)).otherwise(F.translate(line, ascii_uppercase, ascii_lowercase))
+
+
 def line_hashes(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """One row per line that is long enough to count: its `row`, its `position` and a 128-bit hash of its key."""
     lines = docs.select(row_key().alias("row"), F.split(text_or_empty(), "\n").alias("lines"))
@@ -20,7 +26,7 @@ def line_hashes(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
         lines.select("row", F.posexplode_outer("lines").alias("position", "line"))
         .withColumn("line", F.btrim("line", F.lit(" \t\n\v\f\r")))
         .where(F.length("line") >= min_chars)
-        .withColumn("line", F.translate("line", ascii_uppercase, ascii_lowercase))
+        .withColumn("line", _ascii_lower(F.col("line")))
         .select("row", "position", F.xxhash64("line").alias("high"), F.xxhash64(F.lit(1), "line").alias("low"))
     )
 
