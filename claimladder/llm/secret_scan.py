@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from claimladder.llm.documents import text_or_empty
 from claimladder.llm.secret_rules import RULES, Rule
-from claimladder.operators.joins import fits_broadcast, lookup_join
+from claimladder.operators.joins import fits_broadcast, lookup_join, narrowed
 from claimladder.sources import files
-from claimladder.sources.scratch import materialized, scratch_folder
+from claimladder.sources.scratch import materialized, scratch_folder, stored_position
 
 _LEDGER = "blob binary, rules array<long>, findings array<struct<rule: long, start: long, end: long>>"
 
@@ -98,7 +98,8 @@ def scan_secrets(versions: DataFrame, ledger: str | None = None, rules: Sequence
 
     A row is one version of one path, named by whichever columns it has. A finding has a `kind`, a `start` and an
     exclusive `end` in code points. Findings of different rules may overlap; they are ordered by start, and then as
-    the rules are listed. Without a `ledger` folder, one is used for this scan alone.
+    the rules are listed. Without a `ledger` folder, one is used for this scan alone. If the rows' addresses can be
+    broadcast, only their own part of the ledger is shuffled.
 
     A null text is the empty one and has no findings; texts of any length are read whole. Repeated rows stay, each
     with its findings. An empty table gives an empty result. Other columns pass through, null or not, except that
@@ -110,17 +111,19 @@ def scan_secrets(versions: DataFrame, ledger: str | None = None, rules: Sequence
     ledger = ledger or files.unique_path(scratch_folder(spark), "ledger-")
     versions = versions.drop("blob", "findings")
     paths = materialized(versions.select(F.struct("*").withField("text", F.lit(False)).alias("path"), _blob()))
-    unseen = materialized(_unseen(paths.select("blob"), read_ledger(spark, ledger), rules))
 
+    def entries() -> DataFrame:
+        return narrowed(read_ledger(spark, ledger), paths, "blob")
+
+    unseen = materialized(_unseen(paths.select("blob"), entries(), rules))
     texts = versions.select(_blob(), text_or_empty().alias("text"))
     if fits_broadcast(unseen):
         texts = texts.join(F.broadcast(unseen), "blob", "left_semi")
     _scan_blobs(texts.dropDuplicates(["blob"]).join(unseen, "blob"), rules).write.mode("append").parquet(ledger)
 
-    findings = _current_findings(read_ledger(spark, ledger), rules)
-    spread = paths.withColumn("spread", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+    spread = paths.withColumn("spread", stored_position())
     return (
-        lookup_join(spread, findings, ["blob"], ["spread"])
+        lookup_join(spread, _current_findings(entries(), rules), ["blob"], ["spread"])
         .select("path.*", F.lower(F.hex("blob")).alias("blob"), F.coalesce("findings", F.array()).alias("findings"))
         .drop("text")
     )
