@@ -1,10 +1,12 @@
 """Each operator applied with its production settings to a folder of tables, and reported in a form that is easy to
 audit: counts and digests stand in for the texts, token ids and files that the operators return.
 
-The folder holds `documents` (doc_id, text), `benchmark` (item_id, text), `labels` (doc_id, quality) and `pages`
-(page_id, url, html).
+The folder holds `documents` (doc_id, text), `benchmark` (item_id, text), `pages` (page_id, url, html) and, if any
+documents have been judged, `labels` (doc_id, quality).
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ from claimladder.sources.scratch import scratch_folder
 
 N_SHARDS = 24
 
+_log = logging.getLogger(__name__)
+
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
@@ -35,8 +39,13 @@ def _count(values: Column | str) -> Column:
 
 
 def trained_labeller(spark: SparkSession, folder: str) -> ChainModel:
-    """The line labeller, fitted on a bounded sample of the folder's labelled documents."""
-    return quality.fit_labeller(quality.line_examples(_documents(spark, folder), read_table(spark, folder, "labels")))
+    """The line labeller, fitted on a bounded sample of the folder's labelled documents; without labels, the prior."""
+    try:
+        labels = read_table(spark, folder, "labels")
+    except FileNotFoundError:
+        _log.warning("%s holds no labels, so lines are labelled by the prior weights.", folder)
+        return quality.PRIOR
+    return quality.fit_labeller(quality.line_examples(_documents(spark, folder), labels))
 
 
 def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from claimladder.llm.crf import ChainModel
 from claimladder.llm.documents import read_table
 from claimladder.llm.quality import PRIOR, assess, fit_labeller, keep_content, line_examples
+from claimladder.llm.queries import quality_rules
 from tests.llm.brute_force import spaced_words, windows
 from tests.llm.corpora import (
     assert_columns_kept,
@@ -83,6 +84,15 @@ def test_held_out_documents_are_judged_as_labelled(spark, larger_sample):
     assert kept[1] > 0.995 and kept[0] < 0.03
 
 
+def test_a_corpus_without_labels_is_judged_by_the_prior(spark, larger_sample, tmp_path, caplog):
+    (tmp_path / "documents.parquet").symlink_to(f"{larger_sample}/documents.parquet")
+    judged = quality_rules(spark, str(tmp_path)).where("NOT base_failed")
+    labelled = judged.join(read_table(spark, larger_sample, "labels"), "doc_id")
+    kept = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
+    assert "holds no labels" in caplog.text
+    assert kept[1] > 0.99 and kept[0] < kept[1]
+
+
 def test_measures_of_odd_rows_with_clashing_columns(spark, sample):
     docs = odd_documents() + sample_documents(sample) + [(1, "a " * 8), (2, "a " * 9), (3, "x\n\n \n\nx\nx\r\n #é")]
     table = with_clashing_columns(frame(spark, docs)).withColumn("kept", F.lit("old"))
