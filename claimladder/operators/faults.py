@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimladder.operators import checks, rules
-from claimladder.operators.joins import lookup_join, stack
+from claimladder.operators.joins import lookup_join, sifted, stack
 from claimladder.sources.schemas import BOOK_TABLES, RAW_SCHEMAS
 from claimladder.sources.scratch import materialized
 
@@ -68,8 +68,9 @@ def repeated_keys(source: Sources) -> DataFrame:
     rows = stack(_keyed_versions(source, key_name) for key_name in KEYS)
     counted = checks.check_unique_combination(rows.select("key.*"), ["key_name", "key_id", "key_date"])
     repeated = materialized(counted.select(F.struct("key_name", "key_id", "key_date").alias("key"), "n_rows"))
+    suspects = sifted(rows, repeated, "key")
     return (
-        lookup_join(rows, repeated, ["key"], spread_by=["version"], how="inner", counted_in="n_rows")
+        lookup_join(suspects, repeated, ["key"], spread_by=["version"], how="inner", counted_in="n_rows")
         .groupBy("key.key_name", "key.key_id", "key.key_date", "n_rows")
         .agg(F.count_distinct("version").alias("n_versions"))
     )

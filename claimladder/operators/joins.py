@@ -18,6 +18,7 @@ from claimladder.functions.statistics import uniform_draw
 ROWS_PER_SALT = 50_000
 MAX_SALTS = 20_000
 MAX_HOT_KEYS = 1_000
+SIEVE_WORDS = 1 << 21
 
 # A key's size is gauged by about this many of its rows per salt.
 _PROBES_PER_SALT = 50
@@ -41,6 +42,22 @@ def narrowed(lookup: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return lookup.join(F.broadcast(keys), key, "left_semi")
 
 
+def sifted(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """All rows that have a match, and few others, so that an inner join after it shuffles little more than its result.
+
+    Each key of the lookup sets three bits in one of `SIEVE_WORDS` words. This blocked Bloom filter is broadcast, and
+    never has more rows than that. It stops nine in ten other rows at 20 million keys, and fewer as it fills up. The
+    key must have the same type on both sides.
+    """
+    if fits_broadcast(lookup):
+        return rows
+    word = F.pmod(F.xxhash64(key), F.lit(SIEVE_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64(`{key}`), {at}) & 63))" for at in (46, 52, 58)))
+    sieve = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_match = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(sieve), may_match, "left_semi")
+
+
 def additive_join(
     rows: DataFrame, lookup: DataFrame, key: str, measures: Sequence[str], how: str = "inner"
 ) -> DataFrame:

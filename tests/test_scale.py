@@ -39,6 +39,17 @@ def test_a_parent_is_kept_once_without_details_and_never_for_an_empty_salt(skewe
     assert_same_rows(joins.detail_join(lookup, rows, ["key"], ["month"]), lookup.join(rows, "key", "left"))
 
 
+def test_a_sieve_stops_most_rows_without_a_match_and_no_other_even_when_full(skewed, monkeypatch):
+    rows, lookup = skewed
+    lookup = lookup.where("label = 0")
+    matches = rows.join(lookup, "key", "left_semi").select("id")
+    for n_words, most_others in [(joins.SIEVE_WORDS, 1), (210, 720), (1, 7200)]:
+        monkeypatch.setattr(joins, "SIEVE_WORDS", n_words)
+        passed = joins.sifted(rows, lookup, "key").select("id")
+        assert matches.subtract(passed).isEmpty()
+        assert 0 <= passed.count() - matches.count() <= most_others
+
+
 def test_a_micro_batch_takes_only_its_own_rows_of_a_large_lookup_into_a_join(spark, tmp_path):
     lookup, sizes = spark.range(3_000_000).selectExpr("id AS key", "-id AS label"), []
     spark.range(60).selectExpr("nullif(pmod(id, 12) - 2, -2) AS key").write.parquet(str(tmp_path / "feed"))
