@@ -1,8 +1,8 @@
 """Each operator applied with its production settings to a folder of tables, and reported in a form that is easy to
 audit: counts and digests stand in for the texts, token ids and files that the operators return.
 
-The folder holds `documents` (doc_id, text), `benchmark` (item_id, text), `pages` (page_id, url, html) and, if any
-documents have been judged, `labels` (doc_id, quality).
+The folder holds `documents` (doc_id, text, lang), `benchmark` (item_id, text), `pages` (page_id, url, html) and, if any
+documents have been judged, `labels` (doc_id, quality, toxic).
 """
 
 import logging
@@ -10,16 +10,18 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimladder.llm import packing, quality
+from claimladder.llm import byte_pairs, packing, quality
 from claimladder.llm.crf import ChainModel
 from claimladder.llm.decontamination import flag_contamination
 from claimladder.llm.documents import read_table, text_or_empty
+from claimladder.llm.filter_audit import audit_filters
 from claimladder.llm.license_scan import labels_of, scan_licenses
 from claimladder.llm.line_dedup import drop_repeated_lines
 from claimladder.llm.near_duplicates import near_duplicate_classes
 from claimladder.llm.secret_rules import BASE_RULES
 from claimladder.llm.secret_scan import scan_secrets
 from claimladder.llm.sharding import shuffle_into_shards
+from claimladder.llm.spelling import group_variants, letter_runs
 from claimladder.llm.substring_dedup import remove_repeats
 from claimladder.llm.warc import index_captures, read_warc, write_warc
 from claimladder.sources.files import unique_path
@@ -144,3 +146,28 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """How many frequent lines each document loses, with a digest of the text left."""
     cut = drop_repeated_lines(_documents(spark, folder))
     return cut.select("doc_id", "n_lines", "n_dropped", F.sha2(text_or_empty(), 256).alias("kept_sha256"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Each frequent word of six letters or more, with the far more frequent one that it may be a misspelling of."""
+    return group_variants(letter_runs(_documents(spark, folder)))
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
+    return byte_pairs.decode(byte_pairs.encode(_documents(spark, folder))).select(
+        "doc_id",
+        _count("ids").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def filter_interaction_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each language in each of their 120 orders."""
+    try:
+        labels = read_table(spark, folder, "labels")
+    except FileNotFoundError:
+        _log.warning("%s holds no labels, so no document counts as good or toxic.", folder)
+        labels = None
+    return audit_filters(read_table(spark, folder, "documents"), labels)

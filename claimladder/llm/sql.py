@@ -87,3 +87,81 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (keeper <> doc_id) AS n_drop
 FROM keyed LEFT JOIN frequent USING (wording)
 GROUP BY doc_id
 """
+
+LETTER_RUNS = f"""
+SELECT doc_id, unnest(regexp_extract_all({_LOWER.format(_TEXT)}, '[A-Za-z\u00c0-\u00ff]+')) AS word FROM documents
+"""
+
+# Over a table `occurrences`. Two words are one edit apart if they agree but for one place, or one is the other less it.
+WORD_FORMS = """
+WITH RECURSIVE words AS MATERIALIZED (
+    SELECT word, count(*) AS n FROM occurrences WHERE length(word) >= 6 GROUP BY word HAVING n >= 5
+),
+shortened AS MATERIALIZED (
+    SELECT word, place, word[:place] || word[place + 2:] AS rest
+    FROM (SELECT word, unnest(range(length(word))) AS place FROM words)
+),
+near AS (
+    SELECT a.word, b.word AS other FROM shortened a JOIN shortened b USING (place, rest) WHERE a.word <> b.word
+    UNION SELECT word, rest FROM shortened
+    UNION SELECT rest, word FROM shortened
+),
+best AS (
+    SELECT near.word, count(*) AS n_near, first(other ORDER BY n DESC, other) AS other, max(n) AS other_n
+    FROM near JOIN words ON words.word = other GROUP BY near.word
+),
+judged AS MATERIALIZED (
+    SELECT word, if(other_n >= 5 * n, other, NULL) AS form, n, coalesce(n_near, 0) AS n_near,
+        if(other_n >= 5 * n, other_n, NULL) AS form_n
+    FROM words LEFT JOIN best USING (word)
+),
+chains AS (
+    SELECT word, word AS root, form AS next FROM judged
+    UNION ALL SELECT chains.word, judged.word, judged.form FROM chains JOIN judged ON judged.word = chains.next
+)
+SELECT word, form, root, n, n_near, form_n FROM judged JOIN chains USING (word) WHERE next IS NULL
+"""
+
+SPELLING_VARIANTS = f"WITH occurrences AS ({LETTER_RUNS}) FROM ({WORD_FORMS})"
+
+FILTER_INTERACTION_AUDIT = rf"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, {_TEXT} AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+judged AS (
+    SELECT part, concat(
+            if(len(words) < 200, 'A', ''),
+            if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+            if(100 * len(regexp_extract_all(body, '[A-Z]')) > 3 * length(body), 'C', ''),
+            if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+            if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')
+        ) AS failed,
+        doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS is_good,
+        doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS is_toxic
+    FROM texts
+),
+orders (filter_order) AS (
+    SELECT ''
+    UNION ALL
+    SELECT filter_order || letter FROM orders JOIN (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter)
+    ON NOT contains(filter_order, letter)
+),
+steps AS (SELECT filter_order, unnest([1, 2, 3, 4, 5]) AS step FROM orders WHERE length(filter_order) = 5),
+fates AS (
+    SELECT *, filter_order[step] AS letter, contains(failed, letter) AS fails,
+        translate(failed, filter_order[:step - 1], '') <> failed AS is_gone
+    FROM judged, steps
+),
+counts AS (
+    SELECT part, filter_order, step, letter,
+        count(*) FILTER (NOT fails AND NOT is_gone) AS kept,
+        count(*) FILTER (fails AND NOT is_gone) AS removed,
+        count(*) FILTER (fails AND is_gone) AS redundant,
+        count(*) FILTER (failed = letter) AS unique_fails,
+        count(*) FILTER (fails AND NOT is_gone AND is_good) AS good_lost,
+        count(*) FILTER (fails AND NOT is_gone AND is_toxic) AS toxic_lost
+    FROM fates GROUP BY ALL
+)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley FROM counts
+"""

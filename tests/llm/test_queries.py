@@ -14,12 +14,14 @@ from tests.comparing import assert_same_rows
         (queries.warc_archive, sql.WARC_ARCHIVE),
         (queries.substring_dedup, sql.SUBSTRING_DEDUP),
         (queries.line_dedup, sql.LINE_DEDUP),
+        (queries.spelling_variants, sql.SPELLING_VARIANTS),
+        (queries.filter_interaction_audit, sql.FILTER_INTERACTION_AUDIT),
     ],
-    ids=["benchmark_decontamination", "warc_archive", "substring_dedup", "line_dedup"],
+    ids=lambda value: getattr(value, "__name__", "sql"),
 )
 def test_a_query_equals_its_sql(spark, sample, query, definition):
     with duckdb.connect() as database:
-        for table in ("documents", "benchmark", "pages"):
+        for table in ("documents", "benchmark", "pages", "labels"):
             database.execute(f"CREATE VIEW {table} AS FROM '{sample}/{table}.parquet'")
         expected, result = database.sql(definition), query(spark, sample)
         types = [str(kind).lower().replace("varchar", "string") for kind in expected.types]
