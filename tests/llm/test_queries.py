@@ -24,7 +24,7 @@ def test_a_query_equals_its_sql(spark, sample, query, definition):
         for table in ("documents", "benchmark", "pages", "labels"):
             database.execute(f"CREATE VIEW {table} AS FROM '{sample}/{table}.parquet'")
         expected, result = database.sql(definition), query(spark, sample)
-        types = [str(kind).lower().replace("varchar", "string") for kind in expected.types]
+        types = [str(kind).lower().replace("varchar", "string").replace("integer", "int") for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types))
         assert_same_rows(result, expected.fetchall())
 
