@@ -1,12 +1,14 @@
 """Work lists for data stewards: the faulty rows and values of a book's raw tables, one list per kind."""
 
 from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimladder.operators import checks, rules
 from claimladder.operators.joins import lookup_join, sifted, stack
+from claimladder.operators.similarity import within_one_edit
 from claimladder.sources.schemas import BOOK_TABLES, RAW_SCHEMAS
 from claimladder.sources.scratch import materialized
 
@@ -93,6 +95,29 @@ def missing_parents(source: Sources) -> DataFrame:
     )
 
 
+def repair_candidates(source: Sources) -> DataFrame:
+    """Each missing parent with every existing id within one edit of it, or with nulls if there is none.
+
+    Ids are compared without outer spaces and with a-z in upper case, so `distance` 0 means that nothing else differs.
+    `is_sole_nearest` marks a candidate that is nearer than all others, the only kind that is safe to apply unseen.
+    """
+
+    def plain(written: str) -> Column:
+        return F.translate(F.trim(written), ascii_lowercase, ascii_uppercase)
+
+    orphans = materialized(missing_parents(source).withColumn("sought", plain("missing_key")))
+    parents = stack(
+        source(name).selectExpr(f"'{column}' AS column_name", f"{column} AS parent_key")
+        for column, name in sorted(set(rules.PARENTS.values()))
+    )
+    sought, offered = ["column_name", "sought"], parents.withColumn("offered", plain("parent_key"))
+    pairs = within_one_edit(orphans.select(*sought).distinct(), "sought", offered, "offered", by=["column_name"])
+    as_near = F.count("*").over(Window.partitionBy(*sought).orderBy("distance"))
+    return orphans.join(pairs.withColumn("as_near", as_near), sought, "left").selectExpr(
+        "source_name", "missing_key", "n_rows", "parent_key", "distance", "as_near <=> 1 AS is_sole_nearest"
+    )
+
+
 def negative_amounts(source: Sources) -> DataFrame:
     """One row per negative amount, with its severity."""
     lists = []

@@ -28,6 +28,11 @@ def check_relationship(spark: SparkSession, source: str) -> DataFrame:
     return faults.missing_parents(Book.at(spark, source).source)
 
 
+def orphan_candidates(spark: SparkSession, source: str) -> DataFrame:
+    """For each missing policy number or claim id, the existing ones within one typing error."""
+    return faults.repair_candidates(Book.at(spark, source).source)
+
+
 def check_non_negative(spark: SparkSession, source: str) -> DataFrame:
     """Negative amounts with the severity that each carries."""
     return faults.negative_amounts(Book.at(spark, source).source)
