@@ -35,6 +35,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def default_to(spark: SparkSession, setting: str, value: bool | int) -> None:
+    """Give a setting a value for the rest of the session, unless its user has chosen one."""
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, value)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run actions that do not depend on each other at once, so that one's tail does not idle the cluster.
 

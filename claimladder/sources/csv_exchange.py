@@ -10,9 +10,12 @@ from pyspark.sql.types import StructType
 
 from claimladder.sources import files
 
-# Files whose records may span lines cannot be split between tasks, so they are kept moderate in size.
+# Most readers cannot split a file whose records may span lines, so files are kept moderate in size.
 RECORDS_PER_FILE = 2_000_000
 
+# An empty file by which the strict loader knows a folder in this dialect.
+EXPORT_MARKER = "_EXPORT"
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -27,6 +30,7 @@ _DIALECT = {
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write rows to a new folder."""
     rows.write.options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(folder)
+    files.create_text(rows.sparkSession, f"{folder}/{EXPORT_MARKER}", "")
 
 
 def read_written_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -1,11 +1,13 @@
-"""Read CSV extracts strictly, one record per line, keeping the lines that cannot be read.
+"""Read CSV extracts strictly, keeping the records that cannot be read.
 
 Spark's CSV reader is forgiving: it repairs stray quotes, accepts `NaN` and `1e3`, and drops blank lines.
 An extract that feeds the books must not be repaired silently, so lines are read as text, which splits
 across tasks just the same, and held to RFC 4180 and to the exact form of each declared type.
+In the dialects that allow line breaks inside quotes, the lines of each record are first put together.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,8 @@ from pyspark.sql.types import DataType, StructType
 
 from claimladder.functions import whole_division
 from claimladder.sources import files
+from claimladder.sources.csv_exchange import EXPORT_MARKER
+from claimladder.sources.csv_records import join_quoted_lines
 from claimladder.sources.readers import SchemaMismatch
 from claimladder.sources.schemas import DATE, DOUBLE, INT, LONG, RAW_SCHEMAS, TEXT, TIME
 
@@ -28,6 +32,22 @@ _FORMS = {
     LONG: "-?[0-9]++",
     DOUBLE: r"-?[0-9]++(?:\.[0-9]++)?",
 }
+_EXPORT_FORMS = {TIME: _FORMS[TIME] + r"(?:\.[0-9]{1,6})?", DOUBLE: _FORMS[DOUBLE] + "(?:E-?[0-9]++)?"}
+
+
+class Dialect(NamedTuple):
+    """The written form of each type, whether quotes may hold line breaks, and whether `""` is text and not null."""
+
+    forms: Mapping[DataType, str]
+    spans_lines: bool = False
+    keeps_empty_text: bool = False
+
+
+DIALECTS = {
+    "lines": Dialect(_FORMS),
+    "multiline": Dialect(_FORMS, spans_lines=True),
+    "export": Dialect(_FORMS | _EXPORT_FORMS, spans_lines=True, keeps_empty_text=True),
+}
 
 
 def header_of(schema: StructType) -> str:
@@ -64,17 +84,24 @@ def source_paths(spark: SparkSession, folder: str, source: str) -> list[str]:
 
 
 def read_lines(spark: SparkSession, folder: str, source: str) -> DataFrame:
-    """The lines of a source's files, ended by LF or CRLF, as `file_path`, `split_start` and `line_text`."""
+    """The `line_text` before each LF in a source's files, with its `file_path`, `split_start` and `split_length`."""
     paths = source_paths(spark, folder, source)
     if not paths:
-        return spark.range(0).selectExpr("'' AS file_path", "0L AS split_start", "'' AS line_text")
+        return spark.sql("SELECT '' AS file_path, 0L AS split_start, 0L AS split_length, '' AS line_text WHERE false")
     return spark.read.text([*map(files.literal, paths)], lineSep="\n", recursiveFileLookup=True).selectExpr(
         "_metadata.file_path",
         "_metadata.file_block_start AS split_start",
-        "IF(endswith(value, chr(13)), left(value, length(value) - 1), value) AS line_text",
+        "_metadata.file_block_length AS split_length",
+        "value AS line_text",
     )
 
 
+def _without_final_returns(records: DataFrame) -> DataFrame:
+    """A record may end in CRLF as well as LF."""
+    cut = "IF(endswith(line_text, chr(13)), left(line_text, length(line_text) - 1), line_text)"
+    return records.withColumn("line_text", F.expr(cut))
+
+
 def verified_headers(lines: DataFrame, schema: StructType) -> list[str]:
     """The different first lines of the files, each of which must name the declared columns in order.
 
@@ -96,15 +123,17 @@ def verified_headers(lines: DataFrame, schema: StructType) -> list[str]:
     return list(examples)
 
 
-def parse_lines(lines: DataFrame, schema: StructType, headers: Sequence[str] = ()) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, schema: StructType, headers: Sequence[str] = (), dialect: Dialect = DIALECTS["lines"]
+) -> DataFrame:
     """Add each line's typed fields, and a `reason` if the line must be rejected.
 
-    Empty lines, the declared header and other `headers` are skipped. Empty fields, quoted or not, are null, and
-    nothing is trimmed.
+    Empty lines, the declared header and other `headers` are skipped. Empty fields are null, also in quotes unless
+    the dialect keeps empty text, and nothing is trimmed.
     """
     line = F.col("line_text")
     fault = (
-        F.when(_has_fields(line, [_field_form(field.dataType) for field in schema]), None)
+        F.when(_has_fields(line, [_field_form(field.dataType, dialect) for field in schema]), None)
         .when(_has_fields(line, [_ANY_FIELD] * len(schema)), "field of the wrong form")
         .when(line.rlike(rf"\A(?:(?:{_ANY_FIELD}),)*+(?:{_ANY_FIELD})\z"), "wrong field count")
         .otherwise("malformed quoting")
@@ -114,7 +143,10 @@ def parse_lines(lines: DataFrame, schema: StructType, headers: Sequence[str] = (
     values, impossible = [], []
     for place, field in enumerate(schema):
         text = f"get(_fields, {place})"
-        values.append(f"try_cast(IF(_fault IS NULL, nullif({text}, ''), NULL) AS {field.dataType.simpleString()})")
+        value = f"nullif({text}, '')"
+        if dialect.keeps_empty_text and field.dataType == TEXT:
+            value = f"""IF(contains(line_text, '"'), {text}, {value})"""
+        values.append(f"try_cast(IF(_fault IS NULL, {value}, NULL) AS {field.dataType.simpleString()})")
         if field.dataType != TEXT:
             failed = "IN (double('inf'), double('-inf'))" if field.dataType == DOUBLE else "IS NULL"
             impossible.append(f"`{field.name}` {failed} AND {text} != ''")
@@ -127,14 +159,22 @@ def parse_lines(lines: DataFrame, schema: StructType, headers: Sequence[str] = (
     )
 
 
-def read_csv(spark: SparkSession, folder: str, source: str, is_laid_out: bool = False) -> DataFrame:
-    """Parse a raw table's files with its declared schema. Rejected lines keep `file_name` and `line_text`.
+def read_csv(
+    spark: SparkSession, folder: str, source: str, is_laid_out: bool = False, dialect: str | None = None
+) -> DataFrame:
+    """Parse a raw table's files with its declared schema. Rejected records keep `file_name` and `line_text`.
 
-    Every file's header is verified first, unless the files are from `lay_out_files`.
+    Every file's header is verified first, unless the files are from `lay_out_files`. The `dialect` is one of
+    `DIALECTS`: by default `export` for a folder that `write_csv` wrote, and `lines` for any other.
     """
+    dialect = dialect or ("export" if files.exists(spark, f"{folder}/{source}/{EXPORT_MARKER}") else "lines")
+    if dialect not in DIALECTS:
+        raise ValueError(f"The dialects are {', '.join(DIALECTS)}, not {dialect}.")
     schema, rejected = RAW_SCHEMAS[source], F.col("reason").isNotNull()
     lines = read_lines(spark, folder, source)
-    return parse_lines(lines, schema, () if is_laid_out else verified_headers(lines, schema)).select(
+    headers = () if is_laid_out else verified_headers(_without_final_returns(lines), schema)
+    records = _without_final_returns(join_quoted_lines(lines) if DIALECTS[dialect].spans_lines else lines)
+    return parse_lines(records, schema, headers, DIALECTS[dialect]).select(
         *schema.names,
         F.when(rejected, _file_name("file_path")).alias("file_name"),
         F.when(rejected, F.col("line_text")).alias("line_text"),
@@ -142,8 +182,8 @@ def read_csv(spark: SparkSession, folder: str, source: str, is_laid_out: bool =
     )
 
 
-def _field_form(kind: DataType) -> str:
-    return _ANY_FIELD if kind == TEXT else f'{_FORMS[kind]}|"(?:{_FORMS[kind]})?"|'
+def _field_form(kind: DataType, dialect: Dialect) -> str:
+    return _ANY_FIELD if kind == TEXT else f'{dialect.forms[kind]}|"(?:{dialect.forms[kind]})?"|'
 
 
 def _has_fields(line: Column, forms: list[str]) -> Column:
@@ -151,11 +191,14 @@ def _has_fields(line: Column, forms: list[str]) -> Column:
 
 
 def _fields(line: Column) -> Column:
-    """The fields of a line, unquoted. Most lines hold no quote and are simply cut at their commas."""
+    """The fields of a line, unquoted. Most lines hold no quote and are simply cut at their commas.
+
+    In a line with quotes, an empty field without any is null, which tells it from `""`.
+    """
 
     def unquoted(field: Column) -> Column:
         inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
+        return F.when(field.startswith('"'), inner).when(field != "", field)
 
     written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_ANY_FIELD}),"), 1)
     return F.when(line.contains('"'), F.transform(written, unquoted)).otherwise(F.split(line, ","))
