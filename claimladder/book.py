@@ -1,12 +1,13 @@
 """A book of business: the sources that the jobs work on, looked up by name and staged on demand."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
 from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimladder.functions.dates import in_months
 from claimladder.operators import staging
 from claimladder.operators.calendar import Calendar
 from claimladder.sources.readers import read_source
@@ -31,6 +32,14 @@ class Book:
         """This book with some of its sources exchanged."""
         return Book(lambda name: sources[name] if name in sources else self.source(name))
 
+    def reserves_in(self, months: Collection[date]) -> DataFrame:
+        """The snapshots that are dated in some months."""
+        return self.reserves.where(in_months("valuation_date", months))
+
+    def holding(self, name: str, keys: DataFrame) -> DataFrame:
+        """A part of a source that has all its rows with these keys: all of it, unless it is stored by them."""
+        return self.source(name)
+
     def _batches(self, feed: str) -> dict[date, list[int]]:
         """A feed's months, each with the number of its deliveries and a checksum of their ids."""
         tallies = self.source(feed).groupBy("batch_month").agg(F.count("*"), F.bit_xor(F.xxhash64("delivery_id")))

@@ -1,74 +1,88 @@
-"""Give a warehouse's views and marts lasting names in a catalog namespace, for other sessions and tools.
+"""Give a warehouse's views and marts lasting, described names in a catalog namespace, for other sessions and tools.
 
-The 19 public names never change. They rest on one view per source and one over all six marts, which name the current
-folders. Altering a view is a single step, so readers always find whole relations, and marts of one build. A warehouse
-remembers its namespace, and every later job on it keeps the names current. They last as long as the catalog does:
-across applications, that takes a metastore.
+The 19 public names never change. They rest on one view per source and one over all six marts, which the warehouse
+repoints after each of its commits, whichever job makes it. So readers always find whole relations, current sources
+and marts that switch together. The names last as long as the catalog does: across applications, that takes a metastore.
 """
 
-import re
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import SparkSession
-
-from claimladder.plans.view_sql import INTERMEDIATE_SQL, STAGING_SQL
+from claimladder.jobs.feeds import MERGED_TABLES
+from claimladder.operators.joins import hot_keys
+from claimladder.plans.descriptions import DESCRIPTIONS
+from claimladder.plans.view_sql import INTERMEDIATE_SQL, SALTED_SOURCES, STAGING_SQL
 from claimladder.session import run_together
-from claimladder.sources import files
-from claimladder.sources.readers import source_relation
+from claimladder.sources import names
+from claimladder.sources.names import View, namespace_of
+from claimladder.sources.readers import read_source, source_relation
 from claimladder.sources.schemas import MARTS, RAW_SCHEMAS
-from claimladder.sources.warehouse import Version, Warehouse
+from claimladder.sources.warehouse import Draft, Warehouse
 
-_NAMESPACE_MARK, _SOURCES_MARK = "catalog_namespace", "catalog_sources"
+LAYERS = {"staging": tuple(STAGING_SQL), "intermediate": tuple(INTERMEDIATE_SQL), "mart": MARTS}
 
 
-def namespace_of(stored: Version, wanted: str | None) -> str | None:
-    if wanted and not re.fullmatch(r"\w+(\.\w+)*", wanted, re.ASCII):
-        raise ValueError(f"{wanted!r} is not a plain namespace name.")
-    return wanted or stored.marks.get(_NAMESPACE_MARK)
+def namespace_for(warehouse: Warehouse, wanted: str | None) -> str:
+    """The wanted namespace, else the remembered one, else one that is named after the warehouse."""
+    return namespace_of(warehouse.version(), wanted) or f"reserving_{names.owner_of(warehouse.root)}"
 
 
-def publish(warehouse: Warehouse, namespace: str | None, location: str, tables: Mapping[str, str]) -> None:
-    """Publish the stored marts, and views over the book at `location` with stored `tables` in place of some sources.
+def declare(draft: Draft, namespace: str | None, location: str, tables: Mapping[str, str]) -> None:
+    """Publish a draft's marts as it commits, and views over the book at `location` with `tables` for some sources.
 
-    Nothing happens unless a namespace is given or remembered.
+    A source that a feed is later merged into is shown as merged. Nothing happens unless a namespace is given or
+    remembered, and `ForeignName` is raised if somebody else holds one of the names.
     """
-    stored = warehouse.version()
-    if not (namespace := namespace_of(stored, namespace)):
-        return
-    sources = {}
-    for name, schema in RAW_SCHEMAS.items():
-        rows = f"({stored.sql(tables[name])})" if name in tables else source_relation(stored.spark, str(location), name)
-        typed = ", ".join(f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
-        sources[name] = f"SELECT {typed} FROM {rows}"
-    marks = {_NAMESPACE_MARK: namespace, _SOURCES_MARK: sources}
-    if stored.marks | marks != stored.marks:
-        with warehouse.draft() as stored:
-            stored.marks.update(marks)
-    follow(stored)
-
-
-def follow(stored: Version) -> None:
-    """Point the names at what a version has published, if anything. This may be repeated, so a stop does no harm."""
-    spark, namespace = stored.spark, stored.marks.get(_NAMESPACE_MARK)
-    if not namespace:
+    if not (home := namespace_of(draft, namespace)):
         return
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {files.sql_string(f'{stored.root}/_namespace')}")
-    pointers = {f"source_{name}": query for name, query in stored.marks[_SOURCES_MARK].items()}
-    pointers["live_marts"] = " UNION ALL ".join(_as_live_rows(stored, mart) for mart in MARTS)
-    run_together(spark, [partial(_define, spark, f"{namespace}.{name}", query) for name, query in pointers.items()])
+    views = {f"source_{name}": _source_view(draft, str(location), name, tables.get(name)) for name in RAW_SCHEMAS}
+    views |= {"live_marts": _live_marts(), "hot_keys": _hot_keys_view(draft, str(location), tables)}
     marts = {mart: f"SELECT {mart}.* FROM {{0}}.live_marts WHERE mart = '{mart}'" for mart in MARTS}
     for name, query in (STAGING_SQL | INTERMEDIATE_SQL | marts).items():
-        if not spark.catalog.tableExists(f"{namespace}.{name}"):
-            spark.sql(f"CREATE VIEW {namespace}.{name} AS {query.format(namespace)}")
+        comment, columns = DESCRIPTIONS[name]
+        level = 1 + max(view.level for other, view in views.items() if f"{{0}}.{other}" in query)
+        query = f"SELECT {', '.join(columns)} FROM ({query.format(home)})"
+        views[name] = View(query, comment, level, columns, counts=name if name in MARTS else None)
+    names.claim(draft, namespace, views)
 
 
-def _as_live_rows(stored: Version, mart: str) -> str:
-    """A mart's rows as a struct in its own column. A reader's filter on `mart` prunes the other five."""
-    columns = ", ".join(f"{'struct(*)' if name == mart else 'NULL'} AS {name}" for name in MARTS)
-    return f"SELECT '{mart}' AS mart, {columns} FROM ({stored.sql(mart)})"
-
-
-def _define(spark: SparkSession, name: str, query: str) -> None:
-    """`CREATE OR REPLACE` would drop the view first, and leave a moment without it."""
-    spark.sql(f"{'ALTER' if spark.catalog.tableExists(name) else 'CREATE'} VIEW {name} AS {query}")
+def publish(warehouse: Warehouse, namespace: str | None, location: str, tables: Mapping[str, str]) -> None:
+    """As `declare`, for what is stored already. It takes a commit only if the names are to mean something new."""
+    stored = warehouse.version()
+    declare(draft := Draft(stored), namespace, location, tables)
+    if draft.marks != stored.marks:
+        draft.commit()
+    warehouse.repoint_names()
+
+
+def _source_view(draft: Draft, location: str, name: str, table: str | None) -> View:
+    fields = RAW_SCHEMAS[name]
+    typed = ", ".join(f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in fields)
+    raw = None if table else source_relation(draft.spark, location, name)
+    if not table and MERGED_TABLES.get(name) not in draft.tables:
+        table = MERGED_TABLES.get(name)
+    comment = f"One row of {name} as it now stands."
+    return View(f"SELECT {typed} FROM {table or raw}", comment, reads={table: raw} if table else {})
+
+
+def _live_marts() -> View:
+    """Each mart's rows as a struct in its own column. A reader's filter on `mart` prunes the other five."""
+    parts = []
+    for mart in MARTS:
+        columns = ", ".join(f"{'struct(*)' if name == mart else 'NULL'} AS {name}" for name in MARTS)
+        parts.append(f"SELECT '{mart}' AS mart, {columns} FROM {mart} AS stored")
+    return View(" UNION ALL ".join(parts), "One row of any of the six marts.", reads=dict.fromkeys(MARTS))
+
+
+def _hot_keys_view(draft: Draft, location: str, tables: Mapping[str, str]) -> View:
+    """The keys that the views salt, gauged here so that no reader has to. A stale list costs balance, never a row."""
+
+    def listed(name: str) -> list[str]:
+        rows = draft.read(tables[name]) if name in tables else read_source(draft.spark, location, name)
+        key, spread_by = SALTED_SOURCES[name]
+        found = hot_keys(rows, [key], spread_by).collect()
+        return [f"('{name}', string(X'{value.encode().hex()}'), {n_salts})" for value, n_salts in found]
+
+    rows = sum(run_together(draft.spark, [partial(listed, name) for name in SALTED_SOURCES]), ["('', '', 1)"])
+    query = f"SELECT * FROM VALUES {', '.join(rows)} AS hot (source_name, hot_key, n_salts) WHERE n_salts > 1"
+    return View(query, "One policy or claim with so many rows that the views spread them over several tasks.")

@@ -1,6 +1,5 @@
 """One cycle of a published book, from its first build through the feeds to a gated rebuild, as its readers see it."""
 
-import hashlib
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,25 +10,27 @@ from claimladder.jobs import catalog, feeds
 from claimladder.jobs.marts import Marts, control_figures
 from claimladder.jobs.publishing import publish_if_sound
 from claimladder.operators.joins import stack
-from claimladder.plans.view_sql import INTERMEDIATE_SQL, STAGING_SQL
 from claimladder.session import run_together
-from claimladder.sources.schemas import MARTS, RAW_SCHEMAS
+from claimladder.sources.schemas import RAW_SCHEMAS
 from claimladder.sources.scratch import materialized
 from claimladder.sources.warehouse import Version, Warehouse
 
-_LAYERS = {"staging": STAGING_SQL, "intermediate": INTERMEDIATE_SQL, "mart": MARTS}
 _SOURCE_TABLES = {name: name for name in RAW_SCHEMAS} | feeds.MERGED_TABLES
 
 
 def _stored_book(stored: Version) -> Book:
-    return Book(lambda name: stored.read(_SOURCE_TABLES[name]).drop("batch_month"))
+    return feeds.MergedBook(Book(stored.read), stored)
 
 
-def _build(book: Book, warehouse: Warehouse) -> None:
+def store_and_publish(warehouse: Warehouse, source: str, namespace: str | None) -> str:
+    """Store a book's sources and marts, and publish them in the same commit. Returns the namespace."""
+    book, namespace = Book.at(warehouse.spark, source), catalog.namespace_for(warehouse, namespace)
     with warehouse.draft() as draft:
         feeds.start_over(book, draft, feeds.FEEDS)
         draft.replace_all({name: book.source(name) for name in RAW_SCHEMAS if name not in feeds.MERGED_TABLES})
         Marts(_stored_book(draft), draft).store_all()
+        catalog.declare(draft, namespace, source, _SOURCE_TABLES)
+    return namespace
 
 
 def _merge_feeds(book: Book, warehouse: Warehouse) -> None:
@@ -54,7 +55,8 @@ def published_figures(spark: SparkSession, namespace: str) -> DataFrame:
     def figures_of(layer: str, name: str) -> DataFrame:
         return control_figures(reader, layer, {name: reader.table(f"{namespace}.{name}")})
 
-    figures = run_together(reader, [partial(figures_of, layer, name) for layer in _LAYERS for name in _LAYERS[layer]])
+    relations = [(layer, name) for layer, names in catalog.LAYERS.items() for name in names]
+    figures = run_together(reader, [partial(figures_of, *relation) for relation in relations])
     return materialized(stack(figures).coalesce(1), spark)
 
 
@@ -68,10 +70,9 @@ def publish_catalog(
     published build. Every run starts again from the raw tables. By default, the namespace is named after the target.
     """
     book, warehouse = Book.at(spark, source), Warehouse.open(spark, target, "publish_catalog")
-    own_name = f"reserving_{hashlib.sha256(warehouse.root.encode()).hexdigest()[:12]}"
-    namespace, figures = catalog.namespace_of(warehouse.version(), namespace) or own_name, []
-    for number, stage in enumerate([_build, _merge_feeds, _refresh_triangle, _rebuild_if_sound], 1):
+    namespace = store_and_publish(warehouse, source, namespace)
+    figures = [published_figures(spark, namespace)]
+    for stage in (_merge_feeds, _refresh_triangle, _rebuild_if_sound):
         stage(book, warehouse)
-        catalog.publish(warehouse, namespace, source, _SOURCE_TABLES)
-        figures.append(published_figures(spark, namespace).select(F.lit(number).alias("stage"), "*"))
-    return stack(figures)
+        figures.append(published_figures(spark, namespace))
+    return stack(rows.select(F.lit(number).alias("stage"), "*") for number, rows in enumerate(figures, 1))

@@ -15,9 +15,9 @@ from claimladder.jobs.feeds import (
     FEEDS,
     MERGED_TABLES,
     PAYMENTS,
+    MergedBook,
     load_first,
     merge_month,
-    merged_book,
     open_months,
 )
 from claimladder.jobs.marts import Marts
@@ -26,6 +26,7 @@ from claimladder.operators import chain_ladder, ledger, triangles
 from claimladder.operators.calendar import Calendar
 from claimladder.operators.joins import stack
 from claimladder.session import run_together
+from claimladder.sources.names import namespace_of
 from claimladder.sources.scratch import checkpointed
 from claimladder.sources.warehouse import Draft, Version, Warehouse
 
@@ -57,13 +58,14 @@ def _close_entries(book: Book, stored: Version, batches: Sequence[date], valued:
     The first close posts the whole history. Later ones take over the stored ledger, and post only the months that
     are newly priced or newly valued.
     """
-    merged, basis = merged_book(book, stored), stored.marks.get(_CLOSE_LEDGER_MARK)
+    merged, basis = MergedBook(book, stored), stored.marks.get(_CLOSE_LEDGER_MARK)
     if not basis or basis["closed"] != stored.marks.get(CLAIMS.mark):
         return ledger_by_batch(merged, batches, valued, with_start=True)
     held = set(valued) & set(map(date.fromisoformat, basis["valued"]))
     balance = F.when(in_months("month", held), F.col("reserve_cents")).otherwise(0)
     taken_over = _repriced(stored.read(CLOSE_LEDGER).withColumn("reserve_cents", balance), merged, basis["index"])
-    newly_valued = ledger.posted_entries(merged.claims, ledger.reserve_movements(merged.reserves, set(valued) - held))
+    fresh = set(valued) - held
+    newly_valued = ledger.posted_entries(merged.claims, ledger.reserve_movements(merged.reserves_in(fresh), fresh))
     start = partial(checkpointed, ledger.cohort_totals(stack([taken_over, newly_valued])))
     return stack(run_together(stored.spark, [start, partial(ledger_by_batch, merged, batches, valued)]))
 
@@ -85,7 +87,7 @@ def _bring_marts_up_to_date(book: Book, warehouse: Warehouse) -> None:
     marks = warehouse.version().marks
     if marks.get(_MARTS_MARK) != marks.get(CLAIMS.mark, ""):
         with warehouse.draft() as draft:
-            Marts(merged_book(book, draft), draft).store_all()
+            Marts(MergedBook(book, draft), draft).store_all()
             draft.marks[_MARTS_MARK] = draft.marks.get(CLAIMS.mark, "")
 
 
@@ -115,7 +117,7 @@ def month_end_close(
                 restate = partial(_restate, draft, ledger.cohort_totals(known), book.calendar, month)
                 run_together(spark, [partial(merge_month, book, draft, FEEDS, month), restate])
                 draft.marks[_CLOSE_LEDGER_MARK] = basis | {"closed": month.isoformat()}
-    if catalog.namespace_of(warehouse.version(), namespace):
+    if namespace_of(warehouse.version(), namespace):
         _bring_marts_up_to_date(book, warehouse)
         catalog.publish(warehouse, namespace, source, MERGED_TABLES)
     stored = warehouse.version()
@@ -133,7 +135,7 @@ def _follow_calendar(book: Book, warehouse: Warehouse) -> None:
     if _price_index(book.calendar) == posted:
         return
     with warehouse.draft() as draft:
-        merged = merged_book(book, draft)
+        merged = MergedBook(book, draft)
         entries = ledger.opening_entries(merged.claims) if posted is None else draft.read(PAID_LEDGER)
         _store_paid_triangle(draft, _repriced(entries, merged, posted or {}), book.calendar)
         draft.marks[_POSTED_INDEX_MARK] = _price_index(book.calendar)
@@ -148,7 +150,7 @@ def incremental_paid_triangle(spark: SparkSession, source: str, target: str | No
     load_first(book, warehouse, feeds)
     _follow_calendar(book, warehouse)
     if months := open_months(book, warehouse.version(), feeds):
-        by_batch = ledger_by_batch(merged_book(book, warehouse.version()), months)
+        by_batch = ledger_by_batch(MergedBook(book, warehouse.version()), months)
         for month in months:
             with warehouse.draft() as draft:
                 entries = stack([draft.read(PAID_LEDGER), by_batch.where(F.col("batch_month") == date_literal(month))])

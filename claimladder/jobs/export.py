@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimladder.book import Book
+from claimladder.jobs.ingest import load_csv_sources
 from claimladder.operators.joins import stack
 from claimladder.operators.profiling import column_profile, fingerprint
 from claimladder.session import run_together
@@ -43,3 +44,22 @@ def export_sources_csv(spark: SparkSession, source: str, target: str | None = No
         exports = [partial(export_table, book.source(name), f"{folder}/{name}") for name in RAW_SCHEMAS]
         profiles = zip(RAW_SCHEMAS, run_together(spark, exports))
     return stack(profile.select(F.lit(name).alias("source_name"), "*") for name, profile in profiles)
+
+
+def reload_exported_csv(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Rehearse a restore: export the raw tables, load the files as extracts, and verify every row.
+
+    The strict loader splits each file between tasks, line breaks in comments included. Returns the load's counts.
+    """
+    book, warehouse = Book.at(spark, source), Warehouse.open(spark, target, "reload_exported_csv")
+    folder = unique_path(f"{warehouse.root}/exports")
+    run_together(spark, [partial(write_csv, book.source(name), f"{folder}/{name}") for name in RAW_SCHEMAS])
+    figures = load_csv_sources(spark, source, warehouse.root, extracts=folder)
+
+    def verify(name: str) -> None:
+        before, after = (rows.agg(fingerprint(rows)).first() for rows in (book.source(name), warehouse.read(name)))
+        if before != after:
+            raise LossyExport(f"{folder}/{name} does not load as the rows that were written")
+
+    run_together(spark, [partial(verify, name) for name in RAW_SCHEMAS])
+    return figures

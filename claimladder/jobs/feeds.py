@@ -4,7 +4,7 @@ A batch and the mark that it has been applied are committed together, so a resta
 batch nor applies one twice. The mark says what the batch held, which exposes deliveries that join it afterwards.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimladder.book import Book
-from claimladder.functions.dates import date_literal
+from claimladder.functions.dates import date_literal, in_months
 from claimladder.functions.keys import all_present, any_null
 from claimladder.operators.upserts import latest_per_key
 from claimladder.session import run_together
@@ -27,12 +27,16 @@ class LateDeliveries(RuntimeError):
 
 @dataclass(frozen=True)
 class Feed:
-    """A source of deliveries, the raw table that it continues and the stored table that holds both."""
+    """A source of deliveries, the raw table that it continues and the stored table that holds both.
+
+    If one of the keys is a date, `month_of` names it, and a large table is stored by its month.
+    """
 
     name: str
     raw_table: str
     table: str
     keys: tuple[str, ...]
+    month_of: str | None = None
 
     @property
     def mark(self) -> str:
@@ -73,17 +77,17 @@ class Feed:
     def set_aside(self, draft: Draft, deliveries: DataFrame) -> None:
         draft.append(f"{self.name}_quarantine", deliveries.where(any_null(self.keys)))
 
-    def merge(self, book: Book, draft: Draft, month: date) -> None:
-        """Upsert a month's batch and quarantine its deliveries without a key."""
+    def merge(self, book: Book, draft: Draft, month: date) -> DataFrame:
+        """Upsert a month's batch and quarantine its deliveries without a key. Returns the rows that were upserted."""
         self.advance(book, draft, month)
         deliveries = self.batch(book, month)
         upsert = partial(draft.upsert, self.table, self.winners(deliveries), self.keys)
-        run_together(draft.spark, [upsert, partial(self.set_aside, draft, deliveries)])
+        return run_together(draft.spark, [upsert, partial(self.set_aside, draft, deliveries)])[0]
 
 
 CLAIMS = Feed("claim_feed", "raw_claims", "claims", ("claim_id",))
 PAYMENTS = Feed("payment_feed", "raw_payments", "payments", ("payment_id",))
-RESERVES = Feed("reserve_feed", "raw_reserve_snapshot", "reserves", ("claim_id", "valuation_date"))
+RESERVES = Feed("reserve_feed", "raw_reserve_snapshot", "reserves", ("claim_id", "valuation_date"), "valuation_date")
 FEEDS = (CLAIMS, PAYMENTS, RESERVES)
 MERGED_TABLES = {feed.raw_table: feed.table for feed in FEEDS}
 
@@ -92,7 +96,8 @@ def start_over(book: Book, draft: Draft, feeds: Sequence[Feed]) -> None:
     """Copy the raw tables whole into the stored ones, which leaves every batch open."""
 
     def load(feed: Feed) -> None:
-        draft.replace(feed.table, book.source(feed.raw_table).selectExpr("*", "date(NULL) AS batch_month"), feed.keys)
+        rows = book.source(feed.raw_table).selectExpr("*", "date(NULL) AS batch_month")
+        draft.replace(feed.table, rows, feed.keys, feed.month_of)
         for mark in (feed.mark, feed.contents_mark):
             draft.marks.pop(mark, None)
 
@@ -107,10 +112,24 @@ def load_first(book: Book, warehouse: Warehouse, feeds: Sequence[Feed]) -> None:
             start_over(book, draft, missing)
 
 
-def merged_book(book: Book, stored: Version) -> Book:
-    """The book with the stored tables in place of the raw ones that they continue."""
-    tables = {name: table for name, table in MERGED_TABLES.items() if table in stored.tables}
-    return book.with_sources({name: stored.read(table).drop("batch_month") for name, table in tables.items()})
+class MergedBook(Book):
+    """A book with the stored tables in place of the raw ones that they continue, read as their layout allows."""
+
+    def __init__(self, book: Book, stored: Version):
+        self._stored = stored
+        self._tables = {name: table for name, table in MERGED_TABLES.items() if table in stored.tables}
+        super().__init__(lambda name: self._read(name) if name in self._tables else book.source(name))
+
+    def reserves_in(self, months: Collection[date]) -> DataFrame:
+        if RESERVES.raw_table not in self._tables:
+            return super().reserves_in(months)
+        return self._read(RESERVES.raw_table, months=months).where(in_months(RESERVES.month_of, months))
+
+    def holding(self, name: str, keys: DataFrame) -> DataFrame:
+        return self._read(name, keys=keys) if name in self._tables else self.source(name)
+
+    def _read(self, name: str, keys: DataFrame | None = None, months: Collection[date] | None = None) -> DataFrame:
+        return self._stored.read(self._tables[name], keys=keys, months=months).drop("batch_month")
 
 
 def batch_months(book: Book, feeds: Sequence[Feed]) -> list[date]:
@@ -130,9 +149,9 @@ def open_months(book: Book, stored: Version, feeds: Sequence[Feed]) -> list[date
     return [month for month in batch_months(book, feeds) if month.isoformat() > max(progress)]
 
 
-def merge_month(book: Book, draft: Draft, feeds: Sequence[Feed], month: date) -> None:
-    """Merge one month of several feeds side by side."""
-    run_together(draft.spark, [partial(feed.merge, book, draft, month) for feed in feeds])
+def merge_month(book: Book, draft: Draft, feeds: Sequence[Feed], month: date) -> dict[Feed, DataFrame]:
+    """Merge one month of several feeds side by side, and return the rows that each has upserted."""
+    return dict(zip(feeds, run_together(draft.spark, [partial(feed.merge, book, draft, month) for feed in feeds])))
 
 
 def catch_up(book: Book, warehouse: Warehouse, feed: Feed) -> DataFrame:

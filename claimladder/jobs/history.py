@@ -29,7 +29,7 @@ def _record_batch(book: Book, draft: Draft, feed: Feed, month: date) -> None:
     feed.advance(book, draft, month)
     keys, record = list(feed.keys), F.struct(*RAW_SCHEMAS[feed.raw_table].names)
     deliveries = feed.batch(book, month)
-    held = materialized(draft.read(feed.table).join(deliveries.select(*keys).distinct(), keys, "left_semi"))
+    held = materialized(draft.read(feed.table, keys=deliveries.select(*keys)))
     sole = held.groupBy(*keys).agg(F.when(F.count("*") == 1, F.first(record)).alias("sole"))
     changes = feed.winners(deliveries).join(sole, keys, "left").where(~record.eqNullSafe(F.col("sole")))
     started = draft.upsert(feed.table, changes.drop("sole"), keys)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from claimladder.book import Book
 from claimladder.operators.joins import stack
 from claimladder.operators.profiling import column_profile
+from claimladder.operators.rules import row_conditions
 from claimladder.session import run_together
 from claimladder.sources.csv_extracts import lay_out_files, read_csv, source_paths
 from claimladder.sources.files import unique_path
@@ -29,19 +30,23 @@ def _extracts_folder(book: Book, draft: Draft, extracts: str | None) -> str:
     return extracts
 
 
-def load_extracts(book: Book, draft: Draft, extracts: str | None) -> str:
+def load_extracts(
+    book: Book, draft: Draft, extracts: str | None, dialect: str | None = None, is_watched: bool = False
+) -> str:
     """Replace the six raw tables and their quarantines, and the calendar too if it is among the files.
 
-    Each file is parsed once. Returns the folder that the files were read from.
+    Each file is parsed once; if `is_watched`, that pass also counts the failures of the row checks. Returns the folder
+    that the files were read from.
     """
     folder = _extracts_folder(book, draft, extracts)
 
     def load(name: str) -> None:
         quarantine = rejected_lines_table(name)
         draft.route(
-            read_csv(draft.spark, folder, name, is_laid_out=extracts is None),
+            read_csv(draft.spark, folder, name, is_laid_out=extracts is None, dialect=dialect),
             F.when(F.isnull("reason"), name).otherwise(quarantine),
             {name: RAW_SCHEMAS[name].names, quarantine: ["file_name", "line_text", "reason"]},
+            watched=row_conditions(name) if is_watched else (),
         )
 
     names = RAW_SCHEMAS if source_paths(draft.spark, folder, "raw_calendar") else BOOK_TABLES
@@ -61,11 +66,20 @@ def _load_figures(stored: Version, name: str) -> DataFrame:
 
 
 def load_csv_sources(
-    spark: SparkSession, source: str, target: str | None = None, *, extracts: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    extracts: str | None = None,
+    dialect: str | None = None,
 ) -> DataFrame:
-    """Load the CSV files in `extracts`, or else the book's archived lines. Returns counts per column."""
+    """Load the CSV files in `extracts`, or else the book's archived lines. Returns counts per column.
+
+    The `dialect` is `lines`, with one record per line; `multiline`, with line breaks inside quotes; or `export`.
+    By default it is `export` for folders that `export_sources_csv` wrote, and `lines` for all others.
+    """
     with Warehouse.open(spark, target, "load_csv_sources").draft() as draft:
-        folder = load_extracts(Book.at(spark, source), draft, extracts)
+        folder = load_extracts(Book.at(spark, source), draft, extracts, dialect)
     delivered = [name for name in RAW_SCHEMAS if source_paths(spark, folder, name)]
     figures = stack(_load_figures(draft, name) for name in delivered or BOOK_TABLES)
     return figures if delivered else figures.where("false")

@@ -9,6 +9,7 @@ from claimladder.book import Book
 from claimladder.jobs import catalog
 from claimladder.operators import chain_ladder, exposure, ratios, triangles
 from claimladder.operators.joins import stack
+from claimladder.operators.rules import row_conditions
 from claimladder.plans.reserving import incurred_cells, paid_entries
 from claimladder.plans.views import countable_relations, intermediate_relations, staging_relations
 from claimladder.session import run_together
@@ -29,10 +30,13 @@ CONTROL_COLUMNS = {
 
 
 class Marts:
-    """Stores a book's marts in a draft. Each is built once, from the stored marts that it rests on."""
+    """Stores a book's marts in a draft. Each is built once, from the stored marts that it rests on.
 
-    def __init__(self, book: Book, draft: Draft, prefix: str = ""):
-        self.book, self.draft, self.prefix = book, draft, prefix
+    If `is_watched`, the pass that writes a mart also counts the failures of its row checks.
+    """
+
+    def __init__(self, book: Book, draft: Draft, prefix: str = "", is_watched: bool = False):
+        self.book, self.draft, self.prefix, self.is_watched = book, draft, prefix, is_watched
         self._stored: dict[str, DataFrame] = {}
         self._summary: DataFrame | None = None
         self._premium: DataFrame | None = None
@@ -40,8 +44,9 @@ class Marts:
     def store(self, name: str) -> DataFrame:
         """Store a mart in the order of its grain, which its first two columns give, and return it as stored."""
         if name not in self._stored:
-            rows = self._rows_of(name)
-            self._stored[name] = self.draft.replace(self.prefix + name, rows.orderBy(*rows.columns[:2]))
+            rows, watched = self._rows_of(name), row_conditions(name) if self.is_watched else ()
+            in_order = rows.orderBy(*rows.columns[:2])
+            self._stored[name] = self.draft.replace(self.prefix + name, in_order, watched=watched)
         return self._stored[name]
 
     def store_all(self) -> dict[str, DataFrame]:
@@ -130,15 +135,13 @@ def build_marts(
             "mart": Marts(book, draft).store_all,
         }
         figures = run_together(spark, [partial(figures_of, *layer) for layer in layers.items()])
-    catalog.publish(warehouse, namespace, source, {})
+        catalog.declare(draft, namespace, source, {})
     return stack(figures)
 
 
 def _refresh(name: str, spark: SparkSession, source: str, target: str | None) -> DataFrame:
     with Warehouse.open(spark, target, name).draft() as draft:
-        stored = Marts(Book.at(spark, source), draft).store(name)
-    catalog.follow(draft)
-    return stored
+        return Marts(Book.at(spark, source), draft).store(name)
 
 
 def paid_triangle(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

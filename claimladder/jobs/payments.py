@@ -14,7 +14,9 @@ from claimladder.sources.scratch import materialized
 from claimladder.sources.warehouse import Draft, Version, Warehouse
 
 OUTCOMES = "payment_outcomes"
-_HIGH_WATER_MARK = "payments_latest_date"
+
+# The table's latest date, under the last folder that it held then: a change by any other job outdates the mark.
+_HIGH_WATER_MARK = "payments_latest_dates"
 
 
 def _latest_date(payments: DataFrame) -> date | None:
@@ -57,14 +59,13 @@ def _outcomes(deliveries: DataFrame, stored_ids: DataFrame) -> DataFrame:
 
 def _redelivered_ids(book: Book, stored: Version, months: list[date]) -> DataFrame:
     """The stored ids that the open batches deliver again. One pass over the table serves them all."""
-    delivered = book.source(PAYMENTS.name).where(in_months("batch_month", months)).select("payment_id").distinct()
-    found = stored.read(PAYMENTS.table).join(delivered, "payment_id", "left_semi")
-    return materialized(found.select("payment_id").distinct())
+    delivered = book.source(PAYMENTS.name).where(in_months("batch_month", months)).select("payment_id")
+    return materialized(stored.read(PAYMENTS.table, keys=delivered).select("payment_id").distinct())
 
 
 def _apply_batch(book: Book, draft: Draft, month: date, lookback_days: int, stored_ids: DataFrame | None) -> DataFrame:
     PAYMENTS.advance(book, draft, month)
-    noted = draft.marks.get(_HIGH_WATER_MARK)
+    noted = draft.marks.get(_HIGH_WATER_MARK, {}).get(draft.folders(PAYMENTS.table)[-1])
     high_water = date.fromisoformat(noted) if noted else _latest_date(draft.read(PAYMENTS.table))
     deliveries = _with_threshold(PAYMENTS.batch(book, month), high_water, lookback_days)
     steps = [partial(draft.upsert, PAYMENTS.table, PAYMENTS.winners(deliveries.where("qualifies")), PAYMENTS.keys)]
@@ -72,7 +73,7 @@ def _apply_batch(book: Book, draft: Draft, month: date, lookback_days: int, stor
         steps.append(partial(draft.append, OUTCOMES, _outcomes(deliveries, stored_ids)))
     written = run_together(draft.spark, steps)[0]
     if high_water := _next_high_water(draft, written, high_water):
-        draft.marks[_HIGH_WATER_MARK] = high_water.isoformat()
+        draft.marks[_HIGH_WATER_MARK] = {draft.folders(PAYMENTS.table)[-1]: high_water.isoformat()}
     return written
 
 

@@ -1,5 +1,6 @@
 """Keep faulty data away from readers: quarantine bad rows, and publish marts only if the checks allow it."""
 
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,11 +10,11 @@ from claimladder.book import Book
 from claimladder.functions import sums
 from claimladder.jobs import catalog
 from claimladder.jobs.marts import Marts
-from claimladder.jobs.quality import check_book
+from claimladder.jobs.quality import check_book, observed_in
 from claimladder.operators.faults import row_identity
 from claimladder.operators.grading import verdict
 from claimladder.operators.joins import stack
-from claimladder.operators.rules import PARENTS
+from claimladder.operators.rules import PARENTS, row_conditions
 from claimladder.operators.screening import CONTESTED, screen, settle
 from claimladder.session import run_together
 from claimladder.sources.schemas import BOOK_TABLES, MARTS, RAW_SCHEMAS
@@ -25,7 +26,7 @@ _GENERATIONS = (
     ("raw_exposure", "raw_claims"),
     ("raw_payments", "raw_reserve_snapshot"),
 )
-_CANDIDATE = "candidate_"
+_CANDIDATE, _LIVE = "candidate_", "live_"
 _ACCEPTED_TABLES = {name: f"{name}_accepted" for name in BOOK_TABLES}
 
 
@@ -37,9 +38,9 @@ def _split(book: Book, draft: Draft, name: str) -> None:
     outputs = {accepted: columns, rejected: [*columns, "reason", "n_rows"]}
     destination = F.when(F.isnull("reason"), accepted).when(F.col("reason") == CONTESTED, contested).otherwise(rejected)
     screened = screen(book.source(name), name, parents).selectExpr("*", "1L AS n_rows")
-    routed = draft.route(screened, destination, outputs | {contested: columns})
+    routed = draft.route(screened, destination, outputs | {contested: columns}, watched=row_conditions(name))
     if draft.tables.pop(contested)["folders"]:
-        draft.route(settle(routed[contested], name), destination, outputs, append=True)
+        draft.route(settle(routed[contested], name), destination, outputs, append=True, watched=row_conditions(name))
 
 
 def screen_book(book: Book, warehouse: Warehouse) -> Book:
@@ -65,21 +66,30 @@ def _total_ultimate(draft: Draft, mart: str) -> Column:
     return draft.read(mart).agg(F.sum("ultimate_loss")).scalar()
 
 
-def publish_if_sound(book: Book, warehouse: Warehouse) -> DataFrame:
+def publish_if_sound(
+    book: Book,
+    warehouse: Warehouse,
+    tables: Mapping[str, str] | None = None,
+    if_passed: Callable[[Draft], None] | None = None,
+) -> DataFrame:
     """Build candidate marts and make all six live together, unless a check ends in error.
 
-    The candidates and the attempt's report are kept either way, so a blocked attempt can be looked into.
-    Returns the attempt's row of `publish_attempts`.
+    The candidates and the attempt's report are kept either way, so a blocked attempt can be looked into. `tables`
+    names the book's sources that are stored in the warehouse, and `if_passed` adds to the commit that makes the marts
+    live. Returns the attempt's row of `publish_attempts`.
     """
     with warehouse.draft() as draft:
         attempt = draft.marks["publish_attempt"] = draft.marks.get("publish_attempt", 0) + 1
         for name in MARTS:
             draft.tables.pop(_CANDIDATE + name, None)
-        report = check_book(warehouse.spark, book, Marts(book, draft, _CANDIDATE).store_all)
+        candidates = Marts(book, draft, _CANDIDATE, is_watched=True)
+        report = check_book(warehouse.spark, book, candidates.store_all, observed_in(draft, tables or {}, _CANDIDATE))
         outcome = verdict(draft.append("publish_reports", report.select(F.lit(attempt).alias("attempt"), "*")))
         if outcome.first().passed:
             for name in MARTS:
                 draft.promote(_CANDIDATE + name, name)
+            if if_passed:
+                if_passed(draft)
         summary = outcome.select(
             F.lit(attempt).alias("attempt"),
             "n_errors",
@@ -99,9 +109,12 @@ def gated_publish(
     With a `namespace`, its views and marts follow each attempt that passes, and a blocked one leaves them alone.
     """
     book, warehouse = Book.at(spark, source), Warehouse.open(spark, target, "gated_publish")
-    attempts = []
-    for candidate, tables in [(screen_book(book, warehouse), _ACCEPTED_TABLES), (book, {})]:
-        attempts.append(publish_if_sound(candidate, warehouse))
-        if attempts[-1].first().published:
-            catalog.publish(warehouse, namespace, source, tables)
-    return stack(attempts)
+
+    def go_live(tables: Mapping[str, str], draft: Draft) -> None:
+        """The views read the accepted rows under names of their own, which the next screening leaves alone."""
+        for table in tables.values():
+            draft.promote(table, _LIVE + table)
+        catalog.declare(draft, namespace, source, {name: _LIVE + table for name, table in tables.items()})
+
+    attempts = [(screen_book(book, warehouse), _ACCEPTED_TABLES), (book, {})]
+    return stack([publish_if_sound(rows, warehouse, tables, partial(go_live, tables)) for rows, tables in attempts])

@@ -1,4 +1,7 @@
-"""Run the declared checks on sources, views and marts."""
+"""Run the declared checks on sources, views and marts.
+
+The row checks of a stored relation are counted by the pass that writes it. Only its keys and categories are read again.
+"""
 
 import json
 from collections.abc import Callable, Mapping, Sequence
@@ -9,20 +12,37 @@ from pyspark.sql import functions as F
 
 from claimladder.book import Book
 from claimladder.jobs.marts import Marts
-from claimladder.operators.grading import Check, Relations, grade, verdict
+from claimladder.operators.grading import Check, Relations, RowCheck, grade, verdict
 from claimladder.operators.joins import stack
 from claimladder.operators.rules import SUITE
 from claimladder.plans.views import countable_relations, staging_relations
 from claimladder.session import run_together
 from claimladder.sources.files import unique_path
-from claimladder.sources.schemas import RAW_SCHEMAS
+from claimladder.sources.observing import RowWatch
+from claimladder.sources.schemas import MARTS, RAW_SCHEMAS, STAGED_AS
 from claimladder.sources.scratch import checkpointed, materialized, scratch_folder
-from claimladder.sources.warehouse import Draft, Warehouse
+from claimladder.sources.warehouse import Draft, Version, Warehouse
 
 Suite = Mapping[str, Mapping[str, Sequence[Check]]]
 
+# For a relation's name, the failures that were counted while it was written, by condition.
+Observed = Callable[[str], Mapping[str, int]]
+
+
+def _unobserved(_: str) -> Mapping[str, int]:
+    return {}
+
+
+def observed_in(stored: Version, tables: Mapping[str, str], mart_prefix: str = "") -> Observed:
+    """What is known of the marts, of the sources that are stored as `tables`, and so of their staging views."""
+    stored_as = {**tables, **{STAGED_AS[name]: table for name, table in tables.items()}}
+    stored_as |= {name: mart_prefix + name for name in MARTS}
+    return lambda relation: stored.failures(stored_as[relation]) if relation in stored_as else {}
 
-def run_checks(spark: SparkSession, relations: Relations, suite: Suite = SUITE) -> DataFrame:
+
+def run_checks(
+    spark: SparkSession, relations: Relations, suite: Suite = SUITE, observed: Observed = _unobserved
+) -> DataFrame:
     """Grade every check of a suite, which maps layers to relations to checks.
 
     Relations are checked side by side. A source that staging leaves as it is gets one pass for both layers.
@@ -35,7 +55,7 @@ def run_checks(spark: SparkSession, relations: Relations, suite: Suite = SUITE)
             layers[name] = layer
 
     def graded(declared: Mapping[str, Sequence[Check]]) -> DataFrame:
-        return checkpointed(grade(declared, relations))
+        return checkpointed(grade(declared, relations, observed(next(iter(declared)))))
 
     report = stack(run_together(spark, [partial(graded, declared) for declared in passes.values()]))
     layer_of = F.from_json(F.lit(json.dumps(layers)), "map<string,string>")
@@ -46,33 +66,42 @@ def _raw_relations(book: Book) -> dict[str, DataFrame]:
     return {name: book.source(name) for name in RAW_SCHEMAS}
 
 
-def _intermediate_relations(book: Book) -> dict[str, DataFrame]:
-    """`claim_base` is evaluated once, as it has checks of several kinds and is the parent of four relations."""
-    relations = countable_relations(book)
-    return relations | {"claim_base": materialized(relations["claim_base"].drop("claim_key"))}
+def _check_intermediate(spark: SparkSession, book: Book) -> DataFrame:
+    """`claim_base` is stored for the run, as it has checks of several kinds and is the parent of four relations."""
+    relations, declared = countable_relations(book), SUITE["intermediate"]
+    conditions = [check.condition for check in declared["claim_base"] if isinstance(check, RowCheck)]
+    watch = RowWatch(relations["claim_base"].drop("claim_key"), conditions)
+    relations["claim_base"] = materialized(watch.rows)
+    failures = {"claim_base": watch.failures()}
+    return run_checks(spark, relations, {"intermediate": declared}, lambda name: failures.get(name, {}))
+
+
+def _check_marts(spark: SparkSession, marts: Callable[[], Relations], observed: Observed) -> DataFrame:
+    return run_checks(spark, marts(), {"mart": SUITE["mart"]}, observed)
 
 
-def check_inputs(spark: SparkSession, book: Book) -> DataFrame:
+def check_inputs(spark: SparkSession, book: Book, observed: Observed = _unobserved) -> DataFrame:
     """Run the checks of the sources and the staging views, which any book can take."""
     relations = {**_raw_relations(book), **staging_relations(book)}
-    return run_checks(spark, relations, {layer: SUITE[layer] for layer in ("source", "staging")})
+    return run_checks(spark, relations, {layer: SUITE[layer] for layer in ("source", "staging")}, observed)
 
 
-def check_book(spark: SparkSession, book: Book, marts: Callable[[], Relations]) -> DataFrame:
+def check_book(
+    spark: SparkSession, book: Book, marts: Callable[[], Relations], observed: Observed = _unobserved
+) -> DataFrame:
     """Run the whole suite on a book and its marts. Sources and views are checked while `marts` builds those.
 
     Nothing beyond staging exists if the calendar repeats a month or lacks a date; the report then ends there, in error.
     """
     if not book.calendar.is_sound:
-        report = check_inputs(spark, book)
+        report = check_inputs(spark, book, observed)
         if not verdict(report.where("relation = 'raw_calendar'")).first().passed:
             return report
-
-    def check_layer(layer: str, relations: Callable[[], Relations]) -> DataFrame:
-        return run_checks(spark, relations(), {layer: SUITE[layer]})
-
-    later = {"intermediate": partial(_intermediate_relations, book), "mart": marts}
-    steps = [partial(check_inputs, spark, book), *(partial(check_layer, *layer) for layer in later.items())]
+    steps = [
+        partial(check_inputs, spark, book, observed),
+        partial(_check_intermediate, spark, book),
+        partial(_check_marts, spark, marts, observed),
+    ]
     return stack(run_together(spark, steps)).coalesce(1)
 
 
@@ -81,10 +110,10 @@ def store_report(draft: Draft, report: DataFrame) -> DataFrame:
     return stored["quality_report"]
 
 
-def _trial_marts(spark: SparkSession, book: Book) -> dict[str, DataFrame]:
-    """Marts that are built only to be checked, away from any published ones."""
-    with Warehouse(spark, unique_path(scratch_folder(spark))).draft() as draft:
-        return Marts(book, draft).store_all()
+def _trial_marts(spark: SparkSession, book: Book) -> tuple[Callable[[], Relations], Observed]:
+    """How to build marts only to check them, away from any published ones, and what building them observes."""
+    draft = Draft(Warehouse(spark, unique_path(scratch_folder(spark))).version())
+    return Marts(book, draft, is_watched=True).store_all, observed_in(draft, {})
 
 
 def _layer_checks(spark: SparkSession, layer: str, relations: Relations) -> DataFrame:
@@ -103,17 +132,17 @@ def staging_checks(spark: SparkSession, source: str) -> DataFrame:
 
 def intermediate_checks(spark: SparkSession, source: str) -> DataFrame:
     """Grade the 40 checks on the intermediate views, the claim by month spine included."""
-    return _layer_checks(spark, "intermediate", _intermediate_relations(Book.at(spark, source)))
+    return _check_intermediate(spark, Book.at(spark, source)).drop("layer")
 
 
 def mart_checks(spark: SparkSession, source: str) -> DataFrame:
     """Grade the 24 checks on the marts that the book would give."""
-    return _layer_checks(spark, "mart", _trial_marts(spark, Book.at(spark, source)))
+    return _check_marts(spark, *_trial_marts(spark, Book.at(spark, source))).drop("layer")
 
 
 def quality_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Grade all 146 checks, and store the report with a verdict that any error fails."""
     book = Book.at(spark, source)
-    report = check_book(spark, book, partial(_trial_marts, spark, book))
+    report = check_book(spark, book, *_trial_marts(spark, book))
     with Warehouse.open(spark, target, "quality_report").draft() as draft:
         return store_report(draft, report)

@@ -7,6 +7,7 @@ from claimladder.book import Book
 from claimladder.jobs import catalog, ingest, quality
 from claimladder.jobs.marts import Marts, publish_views
 from claimladder.operators.calendar import UnsoundCalendar
+from claimladder.operators.rules import row_conditions
 from claimladder.operators.screening import flag_ambiguous_ids
 from claimladder.sources.schemas import MARTS, RAW_SCHEMAS
 from claimladder.sources.warehouse import Draft, Version, Warehouse
@@ -36,13 +37,14 @@ def _build(book: Book, draft: Draft) -> None:
             flag_ambiguous_ids(rows, column),
             F.when(F.isnull("reason"), identified).otherwise(set_aside),
             {identified: rows.columns, set_aside: [*rows.columns, "reason"]},
+            watched=row_conditions(name),
         )
-    Marts(_loaded_book(book, draft), draft).store_all()
+    Marts(_loaded_book(book, draft), draft, is_watched=True).store_all()
 
 
 def _test(book: Book, draft: Draft) -> None:
-    marts = {name: draft.read(name) for name in MARTS}
-    quality.store_report(draft, quality.check_book(draft.spark, _loaded_book(book, draft), lambda: marts))
+    marts, observed = {name: draft.read(name) for name in MARTS}, quality.observed_in(draft, _loaded_tables(draft))
+    quality.store_report(draft, quality.check_book(draft.spark, _loaded_book(book, draft), lambda: marts, observed))
 
 
 def _end_with_report(book: Book, warehouse: Warehouse) -> None:
@@ -53,11 +55,13 @@ def _end_with_report(book: Book, warehouse: Warehouse) -> None:
         draft.marks[FINISHED_STAGE_MARK] = STAGES[-1]
 
 
-def run_stage(stage: str, book: Book, warehouse: Warehouse, extracts: str | None = None) -> None:
+def run_stage(
+    stage: str, book: Book, warehouse: Warehouse, extracts: str | None = None, dialect: str | None = None
+) -> None:
     """Run one stage. Its tables and the note that it has finished are committed together."""
     with warehouse.draft() as draft:
         if stage == "load":
-            ingest.load_extracts(book, draft, extracts)
+            ingest.load_extracts(book, draft, extracts, dialect, is_watched=True)
         elif stage == "build":
             _build(book, draft)
         elif stage == "test":
@@ -80,6 +84,7 @@ def full_refresh(
     *,
     stage: str | None = None,
     extracts: str | None = None,
+    dialect: str | None = None,
     namespace: str | None = None,
 ) -> DataFrame | None:
     """Go from CSV extracts to stored marts and a quality report, or run a single `stage`.
@@ -91,7 +96,7 @@ def full_refresh(
     book, warehouse = Book.at(spark, source), Warehouse.open(spark, target, "full_refresh")
     try:
         for name in [stage] if stage else unfinished_stages(warehouse.version()):
-            run_stage(name, book, warehouse, extracts)
+            run_stage(name, book, warehouse, extracts, dialect)
     except UnsoundCalendar:
         _end_with_report(book, warehouse)
         raise

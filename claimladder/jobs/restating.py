@@ -51,12 +51,13 @@ def ledger_by_batch(
         PAYMENTS: partial(ledger.paid_movements, calendar=book.calendar, keep=_SIGNED)
     }
     if reserve_months:
-        tables[RESERVES] = materialized(book.reserves.where(in_months("valuation_date", reserve_months)))
+        tables[RESERVES] = materialized(book.reserves_in(reserve_months))
         movers[RESERVES] = partial(ledger.reserve_movements, months=reserve_months, keep=_SIGNED)
 
     def changes_of(feed: Feed) -> DataFrame:
         deliveries = book.source(feed.name).where(in_months("batch_month", batches) & all_present(*feed.keys))
-        return materialized(signed_changes(tables[feed], deliveries, feed.keys))
+        replaceable = tables[feed] if feed is RESERVES else book.holding(feed.raw_table, deliveries.select(*feed.keys))
+        return materialized(signed_changes(replaceable, deliveries, feed.keys))
 
     spark = tables[CLAIMS].sparkSession
     changes = dict(zip(tables, run_together(spark, [partial(changes_of, feed) for feed in tables])))

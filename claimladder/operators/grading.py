@@ -129,12 +129,19 @@ def _count_together(rows: DataFrame, together: Mapping[int, Check], relations: R
     return level.agg(F.expr(f"map({totals}) AS totals")).selectExpr("explode(totals) AS (place, n_failures)")
 
 
-def _failure_counts(rows: DataFrame, declared: Sequence[Check], relations: Relations) -> DataFrame:
+def _failure_counts(
+    rows: DataFrame, declared: Sequence[Check], relations: Relations, observed: Mapping[str, int]
+) -> DataFrame:
     """Each check's `place` in the list and its `n_failures`.
 
     A relation may be a costly view, so as many checks as can share one evaluation of it do.
     """
-    places = dict(enumerate(declared))
+    places, known = {}, []
+    for place, check in enumerate(declared):
+        if isinstance(check, RowCheck) and check.condition in observed:
+            known.append(f"{place}, {observed[check.condition]}L")
+        else:
+            places[place] = check
     together = {place: check for place, check in places.items() if isinstance(check, RowCheck)}
     keys = [place for place, check in places.items() if isinstance(check, KeyCheck)]
     if keys:
@@ -142,13 +149,18 @@ def _failure_counts(rows: DataFrame, declared: Sequence[Check], relations: Relat
         parents = [place for place, check in places.items() if isinstance(check, ParentCheck) and check.column in key]
         together |= {place: places[place] for place in keys[:1] + parents[:1]}
     counts = [_count_alone(rows, place, check, relations) for place, check in places.items() if place not in together]
+    if known:
+        counts.append(rows.sparkSession.sql(f"SELECT explode(map({', '.join(known)})) AS (place, n_failures)"))
     return stack([*counts, _count_together(rows, together, relations)] if together else counts)
 
 
-def grade(declared: Mapping[str, Sequence[Check]], relations: Relations) -> DataFrame:
+def grade(
+    declared: Mapping[str, Sequence[Check]], relations: Relations, observed: Mapping[str, int] | None = None
+) -> DataFrame:
     """One row per relation and check, with `n_failures` and a `status`.
 
-    The relations of `declared` are names for the same rows, so a check that several declare is run once.
+    The relations of `declared` are names for the same rows, so a check that several declare is run once. A row check
+    whose condition has its failures in `observed` is not run at all.
     """
     labels: dict[Check, list[list[str]]] = {}
     for relation, own_checks in declared.items():
@@ -156,7 +168,7 @@ def grade(declared: Mapping[str, Sequence[Check]], relations: Relations) -> Data
             labels.setdefault(check, []).append([relation, check.name, check.column, check.severity])
     label = F.from_json(F.lit(json.dumps(list(labels.values()))), "array<array<array<string>>>")[F.col("place")]
     return (
-        _failure_counts(relations[next(iter(declared))], list(labels), relations)
+        _failure_counts(relations[next(iter(declared))], list(labels), relations, observed or {})
         .select(F.explode(label).alias("label"), "n_failures")
         .selectExpr(
             "label[0] AS relation",

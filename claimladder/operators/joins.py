@@ -110,6 +110,11 @@ def detail_join(parents: DataFrame, details: DataFrame, keys: Sequence[str], spr
     return joined.where("_is_detail OR _salts IS NULL").drop("_salt", "_salts", "_is_detail")
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """The keys that `lookup_join` would salt, at most `MAX_HOT_KEYS`, each with its number of salts."""
+    return _hot_keys(_gauged(rows, list(keys), spread_by), list(keys))
+
+
 def _salted_sides(
     rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by: Sequence[str], sizes: DataFrame
 ) -> tuple[DataFrame, DataFrame]:

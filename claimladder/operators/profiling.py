@@ -2,21 +2,24 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DoubleType, StringType
 
 
-def column_profile(rows: DataFrame, *totals: Column) -> DataFrame:
+def column_profile(rows: DataFrame, *totals: Column, counts_doubles: bool = True) -> DataFrame:
     """One row per column with `n_rows`, `n_null`, exact `n_distinct` and, for text, `n_chars`.
 
-    Further aggregates of the whole table are taken in the same pass and repeated on every row.
+    Further aggregates of the whole table are taken in the same pass and repeated on every row. Without
+    `counts_doubles`, a double has no `n_distinct`, and its values are not shuffled.
     """
     figures = []
     for field in rows.schema:
         column = f"`{field.name}`"
         n_chars = f"nvl(sum(length({column})), 0)" if isinstance(field.dataType, StringType) else "bigint(NULL)"
+        is_counted = counts_doubles or not isinstance(field.dataType, DoubleType)
+        n_distinct = f"count(DISTINCT {column})" if is_counted else "bigint(NULL)"
         figures.append(
             f"named_struct('column_name', '{field.name}', 'n_rows', count(*), 'n_null', count(*) - count({column}),"
-            f" 'n_distinct', count(DISTINCT {column}), 'n_chars', {n_chars})"
+            f" 'n_distinct', {n_distinct}, 'n_chars', {n_chars})"
         )
     summary = rows.agg(F.expr(f"array({', '.join(figures)}) AS figures"), *totals)
     return summary.selectExpr("inline(figures)", "*").drop("figures")

@@ -17,7 +17,15 @@ from claimladder.operators.grading import (
     relationship,
     unique,
 )
-from claimladder.sources.schemas import CALENDAR_FLAGS, EVENT_TYPES, HANDLING_MODES, LOSS_TYPES, RAW_SCHEMAS, REGIONS
+from claimladder.sources.schemas import (
+    CALENDAR_FLAGS,
+    EVENT_TYPES,
+    HANDLING_MODES,
+    LOSS_TYPES,
+    RAW_SCHEMAS,
+    REGIONS,
+    STAGED_AS,
+)
 
 
 class DateOrder(NamedTuple):
@@ -193,3 +201,13 @@ MART_CHECKS = {
 }
 
 SUITE = {"source": SOURCE_CHECKS, "staging": STAGING_CHECKS, "intermediate": INTERMEDIATE_CHECKS, "mart": MART_CHECKS}
+
+
+def row_conditions(relation: str) -> list[str]:
+    """What to watch while a mart or raw table is written: its row checks, and those of its columns in staging."""
+    if relation in MART_CHECKS:
+        declared = MART_CHECKS[relation]
+    else:
+        both = SOURCE_CHECKS[relation] + STAGING_CHECKS[STAGED_AS[relation]]
+        declared = [check for check in both if check.column in RAW_SCHEMAS[relation].names]
+    return list(dict.fromkeys(check.condition for check in declared if isinstance(check, RowCheck)))

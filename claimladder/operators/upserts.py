@@ -16,19 +16,6 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFram
     return latest.select(*(name if name in keys else f"_latest.{name}" for name in rows.columns))
 
 
-def replace_by_key(target: DataFrame, changes: DataFrame, keys: Sequence[str], is_bucketed: bool = False) -> DataFrame:
-    """Each change, one per key, replaces every target row with its key or is added.
-
-    A target that is bucketed by the keys stays where it is; a salt would only force it through a shuffle.
-    """
-    if is_bucketed:
-        kept = target.join(changes.select(*keys), list(keys), "left_anti")
-    else:
-        others = [name for name in target.columns if name not in keys]
-        kept = lookup_join(target, changes.select(*keys), keys, spread_by=others, how="left_anti")
-    return kept.select(*target.columns).unionByName(changes)
-
-
 def signed_changes(target: DataFrame, deliveries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that upserting batch after batch adds (`sign` 1) and takes away (-1), each with that `batch_month`."""
     in_order = Window.partitionBy(*keys).orderBy("batch_month")

@@ -11,6 +11,7 @@ from claimladder.operators import (
     development,
     enrich,
     exposure,
+    hindsight,
     ledger,
     ratios,
     reserving,
@@ -25,7 +26,8 @@ SEGMENTS = ("region", "loss_type")
 def loss_entries(book: Book, by: Sequence[str] = ()) -> DataFrame:
     """A book's ledger of payments and year-end reserves; `by` may name any claim columns, and `region`."""
     claims = enrich.with_region(book.claims, book.policies) if "region" in by else book.claims
-    return ledger.entries(claims, ledger.movements(book.payments, book.reserves, book.calendar), by)
+    moved = ledger.movements(book.payments, book.reserves_in(book.calendar.decembers), book.calendar)
+    return ledger.entries(claims, moved, by)
 
 
 def paid_entries(book: Book) -> DataFrame:
@@ -121,6 +123,12 @@ def reserve_backtest(spark: SparkSession, source: str) -> DataFrame:
     return reserving.backtest(settled_triangle(Book.at(spark, source)))
 
 
+def reserve_runoff_test(spark: SparkSession, source: str) -> DataFrame:
+    """The reserve held at each past year end against what was paid and still reserved at every later one."""
+    book = Book.at(spark, source)
+    return hindsight.reserve_runoff(loss_entries(book), book.calendar)
+
+
 def mack_standard_error(spark: SparkSession, source: str) -> DataFrame:
     """Each accident year's ultimate with Mack's standard error and a 95% interval."""
     return reserving.mack_standard_error(settled_triangle(Book.at(spark, source)))

@@ -1,14 +1,37 @@
 """The 13 views as Spark SQL, in order of dependence, since a catalog can keep a view only as text.
 
-`{0}` stands for the namespace, in which `source_<name>` is each typed source. The tests hold these views to the
-same definitions as the DataFrames of `views.py`.
+`{0}` stands for the namespace, in which `source_<name>` is each typed source and `hot_keys` lists the keys that
+joins salt. The tests hold these views to the same definitions as the DataFrames of `views.py`.
 """
 
 from claimladder.functions.keys import NULL_MARK
-from claimladder.sources.schemas import CALENDAR_FLAGS
+from claimladder.operators.joins import MAX_SALTS
+from claimladder.sources.schemas import CALENDAR_FLAGS, STAGED_AS
+
+# The sources whose rows look up a parent, with the key and the columns that spread a hot key's rows.
+SALTED_SOURCES = {
+    "raw_claims": ("policy_number", ["claim_id"]),
+    "raw_payments": ("claim_id", ["payment_id"]),
+    "raw_reserve_snapshot": ("claim_id", ["valuation_date", "case_reserve_amount"]),
+}
 
 _INFLATED = "round(CAST(payment_amount AS DECIMAL(20, 2)) * CAST(macro_inflation_factor AS DECIMAL(12, 4)), 2)"
 
+
+def _with_parents(source: str, parents: str) -> str:
+    """A source's staged rows, left-joined to their parents with the salts of `lookup_join`."""
+    key, spread_by = SALTED_SOURCES[source]
+    hot = f"LEFT JOIN {{0}}.hot_keys AS hot ON source_name = '{source}' AND hot_key = {key}"
+    return f"""(
+            SELECT /*+ BROADCAST(hot) */ child.*,
+                pmod(xxhash64({", ".join(spread_by)}), IF({key} IS NULL, {MAX_SALTS}, nvl(n_salts, 1))) AS salt
+            FROM {{0}}.{STAGED_AS[source]} AS child {hot}
+        ) AS children LEFT JOIN (
+            SELECT /*+ BROADCAST(hot) */ parent.*, explode(sequence(0L, nvl(n_salts, 1) - 1L)) AS salt
+            FROM {{0}}.{parents} AS parent {hot}
+        ) AS parents USING ({key}, salt)"""
+
+
 STAGING_SQL = {
     "stage_policies": f"""
         SELECT policy_number, policy_holder_id, inception_date, expiration_date, region, premium_amount,
@@ -26,27 +49,24 @@ STAGING_SQL = {
 }
 
 INTERMEDIATE_SQL = {
-    "claim_base": """
+    "claim_base": f"""
         SELECT claim_id, claim_key, policy_number, accident_date, reported_date, year(accident_date) AS accident_year,
             trunc(accident_date, 'month') AS accident_month, loss_type, claimant_age, region,
             is_covid_wave AS covid_wave_flag, is_covid_lockdown AS covid_lockdown_flag,
             is_weather_event AS weather_event_flag, travel_boom AS travel_boom_flag
-        FROM {0}.stage_claims
-        LEFT JOIN {0}.stage_policies USING (policy_number)
-        LEFT JOIN {0}.stage_calendar ON date_month = trunc(accident_date, 'month')""",
+        FROM {_with_parents("raw_claims", "stage_policies")}
+        LEFT JOIN {{0}}.stage_calendar ON date_month = trunc(accident_date, 'month')""",
     "enrich_payments": f"""
         SELECT payment_id, claim_id, payment_date, trunc(payment_date, 'month') AS payment_month,
             year(payment_date) AS payment_year, payment_amount, macro_inflation_factor AS inflation_factor,
             double({_INFLATED}) AS payment_amount_inflated, year(accident_date) AS accident_year
-        FROM {{0}}.stage_payments
-        LEFT JOIN {{0}}.stage_claims USING (claim_id)
+        FROM {_with_parents("raw_payments", "stage_claims")}
         LEFT JOIN {{0}}.stage_calendar ON date_month = trunc(payment_date, 'month')""",
-    "enrich_reserves": """
+    "enrich_reserves": f"""
         SELECT claim_id, year(accident_date) AS accident_year, trunc(accident_date, 'month') AS accident_month,
             valuation_date, trunc(valuation_date, 'month') AS valuation_month,
             case_reserve_amount, expense_reserve_amount
-        FROM {0}.stage_reserves
-        LEFT JOIN {0}.stage_claims USING (claim_id)""",
+        FROM {_with_parents("raw_reserve_snapshot", "stage_claims")}""",
     "exposure_summary": """
         WITH yearly AS (
             SELECT policy_number, year(date_month) AS accident_year,

@@ -1,38 +1,157 @@
-"""Parquet folders in Spark's bucketed layout, which joins on the bucket keys read without a shuffle.
+"""A large table in Spark's own layouts: sorted buckets by key and, if the key holds a date, partitions by month.
 
-Spark keeps that layout in a catalog entry, so each call makes one for a moment. The entry is an external table:
-dropping it touches no file.
+A join on the key reads such a table where it lies, with neither a shuffle nor a sort. Spark keeps the layout in a
+catalog entry, so one is made for a moment. The entry is an external table: dropping it touches no file.
 """
 
+import math
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
+from datetime import date
+from functools import lru_cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimladder.operators.joins import fits_broadcast
+from claimladder.session import default_to
 from claimladder.sources import files
 
+ROWS_PER_FILE = 2_000_000
+MAX_BUCKETS = 100_000
+MAX_KEYS_APART = 10_000
+
+# The keys that one task may hold in a hash table, which cannot spill.
+MAX_HASHED_KEYS = 2_000_000
+
+MONTH = "stored_month"
+
+_SORTED, _HOT = "sorted", "hot"
+_PROBES_PER_HOT_KEY = 100
+
+# Keys, and the join that keeps the rows with them (`left_semi`) or the others (`left_anti`).
+KeyFilter = tuple[DataFrame, str]
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """How a folder is laid out. `months` are written like 202512, with 0 for no date, and `parts` hold its rows."""
+
+    keys: list[str]
+    count: int
+    month_of: str | None
+    months: list[int]
+    parts: list[str]
+
+    @classmethod
+    def write(cls, rows: DataFrame, folder: str, keys: Sequence[str], month_of: str | None = None) -> "Buckets":
+        """Write one sorted file per bucket and month, with as many buckets as the number of rows calls for.
+
+        A bucket cannot be salted, so keys that would swell theirs by half a file are stored apart, unshuffled.
+        """
+        spark, month = rows.sparkSession, _month_number(month_of or "date(NULL)")
+        sizes = dict(rows.groupBy(month).count().collect())
+        n_files = min(math.ceil(sum(sizes.values()) / ROWS_PER_FILE), MAX_BUCKETS) or 1
+        per_month = math.ceil(max(sizes.values(), default=0) / ROWS_PER_FILE)
+        count = min(max(per_month, spark.sparkContext.defaultParallelism), n_files)
+        parts = [_SORTED]
+        if n_files > 1 and (hot := _hot_hashes(rows, keys)):
+            is_hot = F.xxhash64(*keys).isin(hot)
+            rows.where(is_hot).write.parquet(f"{folder}/{_HOT}")
+            rows, parts = rows.where(~is_hot), [_SORTED, _HOT]
+        if month_of:
+            dealt = rows.select("*", month).repartition(n_files, MONTH, F.pmod(F.hash(*keys), F.lit(count)))
+            writer = dealt.write.partitionBy(MONTH)
+        else:
+            writer = rows.repartition(count, *keys).write
+        with _passing_name(spark) as name:
+            writer.bucketBy(count, *keys).sortBy(*keys).saveAsTable(name, format="parquet", path=f"{folder}/{_SORTED}")
+        filled = [part for part in parts if files.size(spark, f"{folder}/{part}")]
+        return cls(list(keys), count, month_of, sorted(sizes), filled)
+
+    def read(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        months: Iterable[date] | None = None,
+        filters: Sequence[KeyFilter] = (),
+    ) -> DataFrame:
+        """The rows that pass the filters. Months that are not asked for, or hold no wanted key, are not opened."""
+        default_to(spark, "spark.sql.legacy.bucketedTableScan.outputOrdering", True)
+        rows, wanted = _bucketed_table(spark, self._definition(folder, schema)), self._wanted_months(months, filters)
+        if wanted != self.months:
+            rows = rows.where(F.col(MONTH).isin(wanted))
+        for keys, how in filters:
+            rows = rows.join(self._dealt_to_buckets(keys, wanted), self.keys, how)
+        rows = rows.select(*schema.names)
+        if _HOT not in self.parts:
+            return rows
+        hot = spark.read.schema(schema).parquet(f"{folder}/{_HOT}")
+        few_keys = hot.select(*self.keys).distinct()
+        for keys, how in filters:
+            hot = hot.join(F.broadcast(few_keys.join(keys, self.keys, "left_semi")), self.keys, how)
+        return rows.unionByName(hot)
+
+    def _definition(self, folder: str, schema: StructType) -> str:
+        keys = ", ".join(f"`{key}`" for key in self.keys)
+        partitions = f"PARTITIONED BY ({MONTH} int)" if self.month_of else ""
+        buckets = f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.count} BUCKETS"
+        location = files.sql_string(f"{folder}/{_SORTED}")
+        return f"({schema.toNullable().toDDL()}) USING parquet {partitions} {buckets} LOCATION {location}"
+
+    def _wanted_months(self, months: Iterable[date] | None, filters: Sequence[KeyFilter]) -> list[int]:
+        wanted = set(self.months)
+        if self.month_of and months is not None:
+            wanted &= {month.year * 100 + month.month for month in months}
+        for keys, how in filters:
+            if self.month_of and how == "left_semi":
+                wanted &= {row[MONTH] for row in keys.select(_month_number(self.month_of)).distinct().collect()}
+        return sorted(wanted)
+
+    def _dealt_to_buckets(self, keys: DataFrame, months: list[int]) -> DataFrame:
+        """A bucket of one file is merged with its keys. One of many months is in no order, so its keys are hashed.
+
+        Only corrections reach into the stored months. If even those are too many to hash, the bucket is sorted.
+        """
+        if fits_broadcast(keys):
+            return F.broadcast(keys)
+        if not self.month_of:
+            return keys.repartition(self.count, *self.keys)
+        keys = keys.where(_month_number(self.month_of).isin(months))
+        strategy = "shuffle_hash" if keys.count() <= self.count * MAX_HASHED_KEYS else "merge"
+        return keys.repartition(self.count, *self.keys).hint(strategy)
+
+
+def _month_number(day: str) -> Column:
+    return F.expr(f"nvl(year({day}) * 100 + month({day}), 0)").alias(MONTH)
+
+
+def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The heaviest keys by a sample, which only steers where rows are stored."""
+    share = min(2 * _PROBES_PER_HOT_KEY / ROWS_PER_FILE, 1.0)
+    probes = rows.sample(share, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
+    heavy = probes.where(F.col("count") > share * ROWS_PER_FILE / 2)
+    return [row["hash"] for row in heavy.orderBy(F.desc("count"), "hash").take(MAX_KEYS_APART)]
+
 
 @contextmanager
 def _passing_name(spark: SparkSession) -> Iterator[str]:
-    name = f"claimladder_{uuid.uuid4().hex}"
+    name = f"{spark.catalog.currentDatabase()}.claimladder_{uuid.uuid4().hex}"
     try:
         yield name
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def write_bucketed(rows: DataFrame, folder: str, keys: Sequence[str], n_buckets: int) -> None:
-    with _passing_name(rows.sparkSession) as name:
-        writer = rows.repartition(n_buckets, *keys).write.bucketBy(n_buckets, *keys)
-        writer.saveAsTable(name, format="parquet", path=folder)
-
-
-def read_bucketed(
-    spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str], n_buckets: int
-) -> DataFrame:
-    layout = f"CLUSTERED BY ({', '.join(f'`{key}`' for key in keys)}) INTO {n_buckets} BUCKETS"
+@lru_cache(maxsize=16)
+def _bucketed_table(spark: SparkSession, definition: str) -> DataFrame:
+    """A written folder never changes, so its files are listed once. Its months are found there, not in the catalog."""
+    definer = spark.newSession()
+    definer.conf.set("spark.sql.hive.manageFilesourcePartitions", False)
     with _passing_name(spark) as name:
-        spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {layout} LOCATION {files.sql_string(folder)}")
+        definer.sql(f"CREATE TABLE {name} {definition}")
         return spark.table(name)

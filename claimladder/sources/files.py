@@ -62,6 +62,19 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(located).getLength()
 
 
+def sizes_by_name(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The bytes of each file directly in a folder."""
+    system, located = _locate(spark, folder)
+    return {status.getPath().getName(): status.getLen() for status in system.listStatus(located) if status.isFile()}
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file its final name. An existing file is never replaced."""
+    system, final = _locate(spark, new_path)
+    if system.exists(final) or not system.rename(_locate(spark, path)[1], final):
+        raise FileExistsError(new_path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, located = _locate(spark, path)
     stream = system.open(located)
@@ -84,5 +97,4 @@ def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
     finally:
         stream.close()
-    if system.exists(final) or not system.rename(pending, final):
-        raise FileExistsError(path)
+    rename(spark, pending.toString(), path)

@@ -76,6 +76,17 @@ RAW_SCHEMAS = {
 # The raw tables that belong to one book of business; the calendar is shared between books.
 BOOK_TABLES = tuple(name for name in RAW_SCHEMAS if name != "raw_calendar")
 
+# The staging view of each raw table, which has the same rows.
+STAGED_AS = {
+    "raw_policy": "stage_policies",
+    "raw_exposure": "stage_exposure",
+    "raw_claims": "stage_claims",
+    "raw_payments": "stage_payments",
+    "raw_reserve_snapshot": "stage_reserves",
+    "raw_transactions": "stage_transactions",
+    "raw_calendar": "stage_calendar",
+}
+
 MARTS = (
     "paid_triangle",
     "incurred_triangle",

@@ -3,14 +3,16 @@
 Every write goes to a new folder. A numbered JSON file under `_versions` names the folders that make up
 each table, along with marks that record how far a job has come. Creating that file is the only step
 that readers can observe, so a job that stops earlier has changed nothing and can simply be run again.
-Nothing is overwritten or removed, and earlier versions stay readable.
+Nothing is overwritten or removed, and earlier versions stay readable. Catalog names follow each commit.
 """
 
 import copy
 import json
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict
+from datetime import date
 from functools import partial
 from typing import Any
 
@@ -18,11 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimladder.operators.joins import fits_broadcast
-from claimladder.operators.upserts import latest_per_key, replace_by_key
+from claimladder.operators.joins import fits_broadcast, lookup_join, stack
+from claimladder.operators.upserts import latest_per_key
 from claimladder.session import run_together
-from claimladder.sources import files
-from claimladder.sources.buckets import read_bucketed, write_bucketed
+from claimladder.sources import files, names
+from claimladder.sources.buckets import Buckets
+from claimladder.sources.observing import RowWatch
 from claimladder.sources.scratch import shared_folder
 
 # A table rests on at most this many upserted batches and appended folders; then some of them are merged.
@@ -45,23 +48,39 @@ class Version:
         self.tables: dict[str, dict[str, Any]] = state["tables"]
         self.marks: dict[str, Any] = state["marks"]
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, *, keys: DataFrame | None = None, months: Iterable[date] | None = None) -> DataFrame:
+        """A table's rows, or only those with one of some `keys`, a frame of the columns by which it is upserted.
+
+        A caller that goes on to keep only some `months` may say so; if the table lies by month, no other is opened.
+        """
         if name not in self.tables:
             raise LookupError(f"No table {name} has been stored in {self.root}")
         table = self.tables[name]
-        schema, keys = StructType.fromJson(table["schema"]), table.get("keys")
-        if "buckets" in table:
-            rows = read_bucketed(self.spark, f"{self.root}/{table['folders'][0]}", schema, keys, table["buckets"])
-        else:
+        schema, parts = StructType.fromJson(table["schema"]), []
+        filters = [] if keys is None else [(keys.distinct(), "left_semi")]
+        if table.get("batches"):
+            filters.append((self._batches(name).select(*table["keys"]), "left_anti"))
+        if "history" in table:
+            folder = f"{self.root}/{table['history']}"
+            parts.append(Buckets(**table["layout"]).read(self.spark, folder, schema, months, filters))
+        if table["folders"] or not parts:
             rows = self._scan(table["folders"], schema)
-        if not table.get("batches"):
-            return rows
-        return replace_by_key(rows, self._changes(name), keys, is_bucketed="buckets" in table)
+            for listed, how in filters:
+                rows = lookup_join(rows, listed, listed.columns, schema.names, how).select(*schema.names)
+            parts.append(rows)
+        if table.get("batches"):
+            parts.append(self._changes(name, keys))
+        return stack(parts)
 
     def folders(self, name: str) -> list[str]:
-        """The folders that this version of a table needs, however old they are."""
+        """The folders that this version of a table needs, however old they are, the oldest first."""
         table = self.tables[name]
-        return [f"{self.root}/{folder}" for folder in (*table["folders"], *table.get("batches", ()))]
+        folders = (table.get("history"), *table["folders"], *table.get("batches", ()))
+        return [f"{self.root}/{folder}" for folder in folders if folder]
+
+    def failures(self, name: str) -> dict[str, int]:
+        """How many of a table's rows break each condition that was watched while all of them were written."""
+        return self.tables.get(name, {}).get("failures", {})
 
     def sql(self, name: str) -> str:
         """A query for the rows that `read` gives, which a catalog can keep as a view."""
@@ -69,18 +88,25 @@ class Version:
         schema = StructType.fromJson(table["schema"])
         columns = ", ".join(f"`{field.name}`" for field in schema)
         nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
-        rows = files.sql_relation(self.root, table["folders"]) if table["folders"] else f"(SELECT {nulls} WHERE false)"
+        history = [[f"{table['history']}/{part}"] for part in table.get("layout", {}).get("parts", ())]
+        scans = [files.sql_relation(self.root, folders) for folders in (*history, table["folders"]) if folders]
+        rows = " UNION ALL ".join(f"SELECT {columns} FROM {scan}" for scan in scans) or f"SELECT {nulls} WHERE false"
         if not table.get("batches"):
-            return f"SELECT {columns} FROM {rows}"
+            return rows
         keys = ", ".join(f"`{key}`" for key in table["keys"])
         return f"""WITH batches AS (SELECT * FROM {files.sql_relation(self.root, table["batches"])})
-            SELECT {columns} FROM {rows} AS stored ANTI JOIN batches USING ({keys}) UNION ALL
+            SELECT {columns} FROM ({rows}) AS stored ANTI JOIN batches USING ({keys}) UNION ALL
             SELECT latest.* FROM (SELECT max_by(struct({columns}), _version) AS latest FROM batches GROUP BY {keys})"""
 
-    def _changes(self, name: str) -> DataFrame:
-        """Each key's last row in the waiting batches."""
+    def _batches(self, name: str) -> DataFrame:
         table = self.tables[name]
-        changes = self._scan(table["batches"], StructType.fromJson(table["schema"]).add("_version", "long"))
+        return self._scan(table["batches"], StructType.fromJson(table["schema"]).add("_version", "long"))
+
+    def _changes(self, name: str, keys: DataFrame | None = None) -> DataFrame:
+        """Each key's last row in the waiting batches."""
+        table, changes = self.tables[name], self._batches(name)
+        if keys is not None:
+            changes = changes.join(keys.distinct(), keys.columns, "left_semi")
         if len(table["batches"]) > 1:
             changes = latest_per_key(changes, table["keys"], "_version")
         return changes.drop("_version")
@@ -97,21 +123,34 @@ class Draft(Version):
     def __init__(self, base: Version):
         super().__init__(base.spark, base.root, {**copy.deepcopy(base._state), "number": base.number + 1})
 
-    def replace(self, name: str, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        keys: Sequence[str] = (),
+        month_of: str | None = None,
+        watched: Sequence[str] = (),
+    ) -> DataFrame:
         """Store a table in place of any earlier one, and return it as stored.
 
-        A large table that will be upserted by `keys` is bucketed by them, so that applying batches never shuffles it.
-        That needs a root without glob characters, which Spark cannot keep in a table's location.
+        A large table that will be upserted by `keys` is laid out in sorted buckets, and by the month of `month_of`, a
+        date within the keys. That needs a root without glob characters, which Spark cannot keep in a table's
+        location. Any other table is written in one pass, which counts the `failures` of the `watched` conditions.
         """
+        table = {"schema": rows.schema.jsonValue(), "keys": list(keys), "month_of": month_of}
         if keys and files.literal(self.root) == self.root and not fits_broadcast(rows):
-            folder, n_buckets = files.unique_path(name), int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            write_bucketed(rows, f"{self.root}/{folder}", keys, n_buckets)
-            layout = {"folders": [folder], "keys": list(keys), "buckets": n_buckets}
+            folder = files.unique_path(name)
+            layout = Buckets.write(rows, f"{self.root}/{folder}", keys, month_of)
+            self.tables[name] = table | {"folders": [], "history": folder, "layout": asdict(layout)}
         else:
-            layout = {"folders": [self._write(name, rows)]}
-        self.tables[name] = {"schema": rows.schema.jsonValue(), **layout}
+            watch = RowWatch(rows, watched)
+            self.tables[name] = table | {"folders": [self._write(name, watch.rows)], "failures": watch.failures()}
         return self.read(name)
 
+    def create(self, name: str, columns: str) -> None:
+        """Start a table without rows, in place of any earlier one."""
+        self.tables[name] = {"schema": StructType.fromDDL(columns).jsonValue(), "folders": []}
+
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Store tables that do not depend on each other, side by side."""
         stored = run_together(self.spark, [partial(self.replace, *table) for table in tables.items()])
@@ -120,18 +159,25 @@ class Draft(Version):
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, and return just those rows as stored."""
         folder = self._write(name, rows)
-        self._add(name, rows.schema, [folder])
+        self._add(name, rows.schema, [folder], {})
         return self._scan([folder], rows.schema)
 
     def route(
-        self, rows: DataFrame, destination: Column, tables: Mapping[str, Sequence[str]], append: bool = False
+        self,
+        rows: DataFrame,
+        destination: Column,
+        tables: Mapping[str, Sequence[str]],
+        append: bool = False,
+        watched: Sequence[str] = (),
     ) -> dict[str, DataFrame]:
         """Split rows between tables in one pass, and return each table's share as stored.
 
-        `destination` gives each row's table name, and `tables` the columns that each table keeps.
+        `destination` gives each row's table name, and `tables` the columns that each table keeps. The pass also counts
+        the first table's `failures` of the `watched` conditions.
         """
-        folder = files.unique_path(next(iter(tables)))
-        rows.withColumn("destination", destination).write.partitionBy("destination").parquet(f"{self.root}/{folder}")
+        folder = files.unique_path(first := next(iter(tables)))
+        watch = RowWatch(rows.withColumn("destination", destination), watched, among=f"destination = '{first}'")
+        watch.rows.write.partitionBy("destination").parquet(f"{self.root}/{folder}")
         shares = {}
         for name, columns in tables.items():
             schema = StructType([rows.schema[column] for column in columns])
@@ -139,7 +185,7 @@ class Draft(Version):
             folders = [share] if files.exists(self.spark, f"{self.root}/{share}") else []
             if not append:
                 self.tables.pop(name, None)
-            self._add(name, schema, folders)
+            self._add(name, schema, folders, watch.failures() if name == first else {})
             shares[name] = self._scan(folders, schema)
         return shares
 
@@ -156,12 +202,12 @@ class Draft(Version):
         table = self.tables[name]
         waiting = table.get("batches", [])
         folder = self._write(name, batch.withColumn("_version", F.lit(len(waiting)).cast("long")))
-        table.update(keys=list(keys), batches=[*waiting, folder])
+        table.update(keys=list(keys), batches=[*waiting, folder], failures={})
         return self._scan([folder], batch.schema)
 
     def compact(self, name: str) -> None:
         """Rewrite a table that has been appended to or upserted as a single folder."""
-        self.replace(name, self.read(name), self.tables[name].get("keys", ()))
+        self.replace(name, self.read(name), self.tables[name].get("keys", ()), self.tables[name].get("month_of"))
 
     def promote(self, candidate: str, name: str) -> None:
         """Make `name` stand for the rows of another table, without copying them."""
@@ -184,15 +230,17 @@ class Draft(Version):
     def _merge_batches(self, name: str) -> None:
         """Make the waiting batches one. The table itself is rewritten only once they are a quarter of its size."""
         table = self.tables[name]
-        if 4 * sum(self._sizes(table["batches"])) >= sum(self._sizes(table["folders"])):
+        waiting = sum(self._sizes(table["batches"]))
+        if 4 * waiting >= sum(files.size(self.spark, folder) for folder in self.folders(name)) - waiting:
             self.compact(name)
         else:
             table["batches"] = [self._write(name, self._changes(name).selectExpr("*", "0L AS _version"))]
 
-    def _add(self, name: str, schema: StructType, folders: list[str]) -> None:
+    def _add(self, name: str, schema: StructType, folders: list[str], failures: Mapping[str, int]) -> None:
         """A folder is merged with the later ones when they have outgrown it, so that no row is rewritten often."""
+        before = self.failures(name) if name in self.tables else dict.fromkeys(failures, 0)
         table = self.tables.setdefault(name, {"schema": schema.jsonValue(), "folders": []})
-        table.pop("buckets", None)
+        table["failures"] = {sql: before[sql] + n_rows for sql, n_rows in failures.items() if sql in before}
         if len(table["folders"]) >= MAX_FOLDERS:
             sizes = self._sizes(table["folders"])
             first = next((at for at, size in enumerate(sizes) if size < sum(sizes[at + 1 :])), len(sizes) - 2)
@@ -206,13 +254,19 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, files.qualified(spark, str(root))
         self._known_number = 0
+        self._settled_names: dict[str, dict[str, str]] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, target: str | None, job: str) -> "Warehouse":
-        """The warehouse at `target`, or without one a new warehouse in the cluster's shared folder."""
+        """The warehouse at `target`, or without one a new warehouse in the cluster's shared folder.
+
+        If an earlier job stopped between a commit and the repointing of its names, they catch up now.
+        """
         root = target or files.unique_path(f"{shared_folder(spark)}/claimladder", f"{job}-")
         logger.info("%s stores its tables in %s", job, root)
-        return cls(spark, root)
+        warehouse = cls(spark, root)
+        warehouse.repoint_names()
+        return warehouse
 
     def version(self, number: int | None = None) -> Version:
         """The latest version, or an earlier one by its number."""
@@ -241,6 +295,12 @@ class Warehouse:
         draft = Draft(self.version())
         yield draft
         draft.commit()
+        names.follow(draft, self._settled_names)
+
+    def repoint_names(self) -> None:
+        """Let the catalog names of this warehouse, if it has any, show its latest version."""
+        self._settled_names.clear()
+        names.follow(self.version(), self._settled_names)
 
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Store one table in place of any earlier one, and return it as stored."""

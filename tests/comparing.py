@@ -23,6 +23,14 @@ def database(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def spark_types(relation: duckdb.DuckDBPyRelation) -> list[str]:
+    return [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in relation.types]
+
+
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def _order(row: tuple) -> tuple:
     exact = [(value is None, value) for value in row if not isinstance(value, float) and value is not None]
     return [value is None for value in row], exact, [round(value, 5) for value in row if isinstance(value, float)]
@@ -47,6 +55,6 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
 def assert_meets_definition(result: DataFrame, name: str, folder: str | Path) -> None:
     with database(folder) as connection:
         expected = connection.sql(definition(name))
-        types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
+        types = spark_types(expected)
         assert result.dtypes == list(zip(expected.columns, types)), f"{result.dtypes} != {expected.columns} {types}"
         assert_same_rows(result, expected.fetchall())

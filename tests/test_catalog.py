@@ -1,16 +1,21 @@
 """Lasting names: what another session reads after each kind of job."""
 
+import re
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
-from claimladder.jobs import catalog, closing, marts, publishing, refresh
+from claimladder.book import Book
+from claimladder.jobs import catalog, catalog_cycle, closing, dictionary, feeds, marts, publishing, refresh
 from claimladder.plans.view_sql import INTERMEDIATE_SQL, STAGING_SQL
 from claimladder.session import run_together
+from claimladder.sources import names
 from claimladder.sources.schemas import MARTS, RAW_SCHEMAS
 from claimladder.sources.warehouse import Warehouse
 from tests.books import day, worked_example, write_book
-from tests.comparing import assert_meets_definition
+from tests.comparing import assert_meets_definition, assert_same_rows, database, plan_of, spark_types
+from tests.definitions import definition
 
 
 def assert_all_published(spark, namespace: str, folder: str) -> None:
@@ -30,6 +35,8 @@ def test_all_names_meet_their_definitions_and_follow_a_single_refresh(spark, awk
     marts.incurred_triangle(spark, worked, target)
     assert_meets_definition(reader.table("built.incurred_triangle"), "incurred_triangle", worked)
     assert_meets_definition(reader.table("built.ultimate_loss"), "ultimate_loss", awkward)
+    assert names.own_properties(reader, "built.incurred_triangle")[names.ROW_COUNT] == "6"
+    assert all(column.description for column in reader.catalog.listColumns("built.incurred_triangle"))
 
 
 def test_a_refresh_that_resumes_at_its_last_stage_publishes_everything(spark, worked, tmp_path, target):
@@ -49,6 +56,7 @@ def test_a_blocked_attempt_leaves_views_and_marts_on_the_accepted_rows(spark, wo
     repeated = write_book(tmp_path, tables | {"raw_payments": tables["raw_payments"] * 2})
     attempts = publishing.gated_publish(spark, repeated, target, namespace="gated").collect()
     assert sorted((row.attempt, row.published) for row in attempts) == [(1, True), (2, False)]
+    publishing.screen_book(Book.at(spark, write_book(tmp_path / "next", {})), Warehouse(spark, target))
     assert_all_published(spark, "gated", worked)
 
 
@@ -65,7 +73,99 @@ def test_each_close_shows_under_the_names_even_after_a_stop(spark, tmp_path, tar
     merged = tables | {"raw_payments": [corrected, *tables["raw_payments"][1:]]}
     assert_all_published(spark, "closed", write_book(tmp_path / "merged", merged))
 
+    snapshot = ("CL4", day("2024-01-02"), 1.0, 2.0)
+    january = write_book(tmp_path / "january", {"reserve_feed": [(1, day("2024-01-01"), *snapshot)]})
+    feeds.merge_reserves(spark, january, target)
+    assert_same_rows(spark.newSession().table("closed.stage_reserves"), [*tables["raw_reserve_snapshot"], snapshot])
+
 
 def test_a_namespace_must_be_a_plain_name(spark, worked, target):
     with pytest.raises(ValueError, match="plain namespace"):
         catalog.publish(Warehouse(spark, target), "reports; SELECT 1", worked, {})
+
+
+def publish_numbers(warehouse: Warehouse, namespace: str | None, size: int) -> None:
+    with warehouse.draft() as draft:
+        draft.replace("numbers", warehouse.spark.range(size))
+        names.claim(draft, namespace, {"numbers": names.View("FROM numbers", "One number.", reads={"numbers": None})})
+
+
+def test_a_foreign_name_is_refused_before_anything_is_committed(spark, worked, target):
+    spark.sql("CREATE DATABASE shared")
+    spark.sql("CREATE VIEW shared.ultimate_loss AS SELECT 'theirs' AS owner")
+    with pytest.raises(names.ForeignName, match="shared.ultimate_loss"):
+        marts.build_marts(spark, worked, target, namespace="shared")
+    assert Warehouse(spark, target).version().number == 0
+    assert_same_rows(spark.sql("SHOW TABLES IN shared").where("NOT isTemporary"), [("shared", "ultimate_loss", False)])
+    assert spark.table("shared.ultimate_loss").first().owner == "theirs"
+
+
+def test_names_follow_any_commit_and_catch_up_after_a_stop(spark, target, stop_at_commit):
+    publish_numbers(Warehouse(spark, target), "counted", 1)
+    Warehouse(spark, target).write_table("numbers", spark.range(2))
+    stop_at_commit(1, after=True)
+    with pytest.raises(InterruptedError):
+        Warehouse(spark, target).write_table("numbers", spark.range(3))
+    assert spark.table("counted.numbers").count() == 2
+    Warehouse.open(spark, target, "any job")
+    assert spark.table("counted.numbers").count() == 3
+
+
+def test_a_namespace_belongs_to_its_last_claim_and_a_replaced_name_is_left_alone(spark, tmp_path):
+    first, second = Warehouse(spark, tmp_path / "first"), Warehouse(spark, tmp_path / "second")
+    sizes = []
+    for size, (warehouse, wanted) in enumerate([(first, "rival"), (second, "rival"), (first, None), (first, "rival")]):
+        publish_numbers(warehouse, wanted, size)
+        sizes.append(spark.table("rival.numbers").count())
+    assert sizes == [0, 1, 1, 3]
+    spark.sql("CREATE OR REPLACE VIEW rival.numbers AS SELECT 'theirs' AS owner")
+    first.write_table("numbers", spark.range(9))
+    assert spark.table("rival.numbers").first().owner == "theirs"
+
+
+def test_published_views_spread_the_storm_claim_for_any_reader(large_spark, awkward, target):
+    catalog_cycle.store_and_publish(Warehouse(large_spark, target), awkward, "salted")
+    reader = large_spark.newSession()
+    reader.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    reader.conf.set("spark.sql.adaptive.enabled", "false")
+    for name in ("claim_base", "enrich_payments", "enrich_reserves"):
+        assert re.search(r"SortMergeJoin \[\w+#\d+, salt", plan_of(reader.table(f"salted.{name}")))
+        assert_meets_definition(reader.table(f"salted.{name}"), name, awkward)
+    rows = reader.table("salted.enrich_reserves").withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in rows if row.claim_id == "CL0"}) > 2
+
+
+def test_the_four_stages_of_a_published_book_by_hand(spark, tmp_path):
+    close = day("2023-12-01")
+    folder = write_book(tmp_path, worked_example() | {"payment_feed": [(1, close, "Z1", "CL3", close, 100.0)]})
+    seen = {(row.stage, row.relation): row for row in catalog_cycle.publish_catalog(spark, folder).collect()}
+
+    def stages(relation: str, figure: str) -> list:
+        return [seen[stage, relation][figure] for stage in (1, 2, 3, 4)]
+
+    # The payment is indexed to 108, which raises the first factor from 2.5 to 2.635.
+    assert len(seen) == 76
+    assert stages("stage_payments", "n_rows") == stages("enrich_payments", "n_rows") == [8, 9, 9, 9]
+    assert stages("incurred_triangle", "control_total") == [4500, 4500, 4608, 4608]
+    assert stages("ultimate_loss", "control_total") == pytest.approx([5150, 5150, 5150, 1100 + 3791.24 + 790.5])
+
+
+def test_the_dictionary_describes_merged_views_and_first_marts(spark, awkward):
+    entries = dictionary.data_dictionary(spark, awkward)
+    merges = {"raw_claims": "merge_claims", "raw_payments": "incremental_payments"}
+    merged = ", ".join(
+        f"{name} AS (SELECT {', '.join(RAW_SCHEMAS[name].names)} FROM ({definition(job)}))"
+        for name, job in (merges | {"raw_reserve_snapshot": "merge_reserves"}).items()
+    )
+    expected = []
+    with database(awkward) as connection:
+        for layer, name in [(layer, name) for layer, relations in catalog.LAYERS.items() for name in relations]:
+            rows = connection.sql(definition(name) if layer == "mart" else f"WITH {merged} FROM ({definition(name)})")
+            for column, kind, values in zip(rows.columns, spark_types(rows), zip(*rows.fetchall())):
+                n_distinct = None if kind == "double" else len(set(values) - {None})
+                expected.append((name, column, layer, kind, len(values), values.count(None), n_distinct))
+    assert_same_rows(entries.drop("relation_comment", "column_comment"), expected)
+    rows = entries.collect()
+    assert all(row.relation_comment.strip() and row.column_comment.strip() for row in rows)
+    assert len({row.relation_comment for row in rows}) == 19
+    assert len({(row.relation, row.column_comment) for row in rows}) == len(rows)

@@ -332,3 +332,41 @@ def test_a_close_moves_the_ultimates_by_its_deliveries_and_by_the_refitted_facto
             (2023, 825.0, 148.5, 0.0, 0.0, 275.0, 67.42, 1315.92),
         ],
     )
+
+
+def test_a_second_close_opens_where_the_first_ended_and_moves_a_corrected_claim_to_its_new_year(spark, extended):
+    first, second = day("2023-11-01"), day("2023-12-01")
+    folder = extended(
+        payment_feed=[(1, first, "Z1", "CL2", first, 100.0)],
+        claim_feed=[(1, second, "CL4", "P4", day("2022-11-02"), day("2023-11-09"), "glass", 24)],
+    )
+    # The last factor rises from 1.1 to 1.208. Then 300 of incurred leave 2023, at 2.5 times that, and join 2022.
+    assert_same_rows(
+        movement.ultimate_movement(spark, folder),
+        [
+            (first, 2021, 1100.0, 0.0, 0.0, 108.0, 0.0, 0.0, 1208.0),
+            (first, 2022, 1320.0, 0.0, 0.0, 0.0, 0.0, 129.6, 1449.6),
+            (first, 2023, 825.0, 0.0, 0.0, 0.0, 0.0, 81.0, 906.0),
+            (second, 2021, 1208.0, 0.0, 0.0, 0.0, 0.0, 0.0, 1208.0),
+            (second, 2022, 1449.6, 0.0, 362.4, 0.0, 0.0, 0.0, 1812.0),
+            (second, 2023, 906.0, 0.0, -906.0, 0.0, 0.0, 0.0, 0.0),
+        ],
+    )
+
+
+def test_reserves_run_off_against_later_cost_of_which_some_was_never_reserved(spark, extended):
+    # CL5 is first reserved a year after its accident, and CL1 is paid again after a December without a snapshot.
+    folder = extended(
+        raw_claims=[("CL5", "P2", day("2021-12-30"), day("2022-02-01"), "glass", 40)],
+        raw_reserve_snapshot=[("CL5", day("2022-12-30"), 50.0, 5.0)],
+        raw_payments=[("Y9", "CL1", day("2023-03-01"), 100.0)],
+    )
+    assert_same_rows(
+        reserving.reserve_runoff_test(spark, folder),
+        [
+            (2021, 2021, 2022, 398.0, 630.0, 323.0, -555.0, -555 / 398, 55.0),
+            (2021, 2021, 2023, 398.0, 846.0, 260.0, -708.0, -708 / 398, 0.0),
+            (2021, 2022, 2023, 323.0, 216.0, 260.0, -153.0, -153 / 323, 108.0),
+            (2022, 2022, 2023, 190.0, 540.0, 450.0, -800.0, -800 / 190, 0.0),
+        ],
+    )
