@@ -10,18 +10,22 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from claimladder.jobs import (
+    analyzing,
     catalog_cycle,
     closing,
+    dictionary,
     export,
     feeds,
     history,
     ingest,
+    key_index,
     marts,
     movement,
     payments,
     publishing,
     quality,
     refresh,
+    violations,
 )
 from claimladder.models import (
     bootstrap,
@@ -42,6 +46,7 @@ from claimladder.streaming import payments as payment_streams
 
 _MODULES = (
     *(ingest, marts, quality, refresh, publishing, export, feeds, payments, closing, history, movement, catalog_cycle),
+    *(dictionary, analyzing, key_index, violations),
     *(views, reserving, portfolio, handling, stewardship),
     *(payment_streams, triangle, claims, approvals),
     *(frequency, severity, credibility, learning_curve, claim_development, reopening),

@@ -14,6 +14,7 @@ from pyspark.sql.types import (
 
 from claimladder.sources import files
 from claimladder.sources.schemas import DATE, DOUBLE, INT, LONG, SCHEMAS, TEXT, TIME
+from claimladder.sources.statistics import plan_by_row_count
 
 CATALOG_PREFIX = "catalog:"
 
@@ -57,9 +58,10 @@ def source_path(spark: SparkSession, folder: str, name: str) -> str:
 
 
 def read_source(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Read a source from a folder of Parquet tables, or from `catalog:<namespace>`."""
+    """Read a source from a folder of Parquet tables, or from `catalog:<namespace>` with its stored row count."""
     if location.startswith(CATALOG_PREFIX):
-        frame = spark.table(f"{location.removeprefix(CATALOG_PREFIX)}.{name}")
+        plan_by_row_count(spark, table := source_relation(spark, location, name))
+        frame = spark.table(table)
     else:
         frame = spark.read.parquet(files.literal(source_path(spark, location, name)))
     return conform(frame, SCHEMAS[name], name)

@@ -25,6 +25,11 @@ WITH_EMPTY_CASES = [
     "stream_claim_status",
     "stream_payment_checks",
     "renewal_chains",
+    "violation_history",
+    "repeated_deliveries",
+    "orphan_candidates",
+    "reload_exported_csv",
+    "analyze_sources",
 ]
 
 
