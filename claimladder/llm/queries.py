@@ -103,8 +103,11 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """The spans of the secrets in each document as `kind:start:end`, with counts and a digest of the base kinds."""
+def secret_scan(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    """The spans of the secrets in each document as `kind:start:end`, with counts and a digest of the base kinds.
+
+    With a `ledger` folder, only texts that no earlier run has seen are scanned.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
@@ -114,7 +117,7 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(spans, ",")
 
     base = [rule.kind for rule in BASE_RULES]
-    return scan_secrets(_documents(spark, folder)).select(
+    return scan_secrets(_documents(spark, folder), ledger).select(
         "doc_id",
         *(_count(of_kinds(kind)).alias(f"n_{kind}") for kind in base),
         F.sha2(spelt(of_kinds(*base)), 256).alias("base_sha256"),
@@ -128,11 +131,11 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warc_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive all pages, and list what reading and verifying the archive finds for each."""
+    """Archive all pages, and list what reading and verifying the archive finds for each, with any `error`."""
     archive = unique_path(scratch_folder(spark), "archive-")
     write_warc(read_table(spark, folder, "pages"), archive)
-    captures = index_captures(read_warc(spark, archive))
-    return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    captures = index_captures(read_warc(spark, archive, keeps_payloads=False))
+    return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "error")
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,44 +1,36 @@
 """Archive web pages as WARC files, and read WARC files as a table.
 
-Each task writes or reads whole files as streams, so parallelism comes from the number of files.
+Each task writes or reads whole files as streams, so parallelism comes from the number of files. Files and records may
+be of any size, and lie in any store that Spark can open.
 """
 
 import hashlib
 import re
-import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
-from itertools import chain
 from typing import Any
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark import TaskContext
+from pyspark import Accumulator, AccumulatorParam, Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from claimladder.llm import byte_streams
 from claimladder.llm.tasks import prepare_session
-from claimladder.llm.warc_format import (
-    MAX_RECORD_BYTES,
-    Record,
-    encode_record,
-    labelled_digest,
-    parse_digest,
-    read_records,
-)
+from claimladder.llm.warc_format import Record, encode_record, labelled_digest, parse_digest, read_records
 from claimladder.operators.joins import lookup_join
+from claimladder.session import run_together
 from claimladder.sources import files
 from claimladder.sources.scratch import materialized
 
 MIN_REVISIT_BYTES = 1000
 COMPRESSION_LEVEL = 3
 
-# Spark fetches files up to this size from any store it knows. Larger ones are streamed by PyArrow.
-WHOLE_FILE_BYTES = 32 << 20
-
+_SUFFIX, _MANIFEST = ".warc.gz", "_manifest/files"
+_LISTED = pa.schema({"file": pa.string(), "n_records": pa.int64()})
 _BATCH_BYTES = 8 << 20
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -49,15 +41,23 @@ _RECORDS = pa.schema(
         "offset": pa.int64(),
         "length": pa.int64(),
         "headers": pa.map_(pa.string(), pa.string()),
-        "payload": pa.binary(),
         "error": pa.string(),
+        "payload": pa.binary(),
+        "payload_bytes": pa.int64(),
         "payload_digest": pa.string(),
     }
 )
 
 
-def _locate(path: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub("^s3a:", "s3:", quote(path, safe="/:@")))
+class _CountPerTask(AccumulatorParam):
+    """A task that is tried again replaces its count instead of adding to it."""
+
+    def zero(self, value: dict[int, int]) -> dict[int, int]:
+        return {}
+
+    def addInPlace(self, value1: dict[int, int], value2: dict[int, int]) -> dict[int, int]:
+        value1.update(value2)
+        return value1
 
 
 def _encode_page(page: dict[str, Any], date: str, level: int) -> bytes:
@@ -76,21 +76,18 @@ def _encode_page(page: dict[str, Any], date: str, level: int) -> bytes:
     return encode_record(headers, _HTTP_HEAD % len(page["payload"]) + (b"" if is_revisit else page["payload"]), level)
 
 
-def _write_file(folder: str, date: str, level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write a partition under a hidden name and rename it, so that a retried task replaces its file whole."""
-    first = next(batches, None)
-    if first is None:
-        return
-    system, root = _locate(folder)
-    name, pending = f"part-{TaskContext.get().partitionId():06d}.warc.gz", f"{root}/_pending-{uuid.uuid4().hex}"
-    n_records = 0
-    with system.open_output_stream(pending, compression=None, buffer_size=1 << 20) as stream:
-        for batch in chain([first], batches):
-            n_records += len(batch)
-            for page in batch.to_pylist():
-                stream.write(_encode_page(page, date, level))
-    system.move(pending, f"{root}/{name}")
-    yield pa.record_batch({"file": [name], "n_records": [n_records]})
+def _file_content(date: str, level: int, counts: Accumulator, batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
+    """A stream must end in a zero byte, as every member of under 16 MB does. A larger last one gets a short note."""
+    n_records, members, task = 0, b"\0", TaskContext.get().partitionId()
+    for batch in batches:
+        n_records += len(batch)
+        yield (members := b"".join(_encode_page(page, date, level) for page in batch.to_pylist()))
+    if not members.endswith(b"\0"):
+        n_records += 1
+        record_id = f"<urn:sha1:{hashlib.sha1(members).hexdigest()}:{task}>"
+        headers = {"WARC-Type": "metadata", "WARC-Record-ID": record_id, "WARC-Date": date}
+        yield encode_record(headers | {"Content-Type": "text/plain"}, b"End of file.", level)
+    counts.add({task: n_records})
 
 
 def write_warc(
@@ -104,8 +101,8 @@ def write_warc(
 
     Of pages with equal payloads of at least `min_revisit_bytes`, the one with the largest id is a response, and the
     others are revisits that refer to it. The page's id goes into the header `WARC-Page-ID`, and `date` (by default
-    now) into `WARC-Date`. The list of files is stored last, under `_manifest`, and marks the archive as complete.
-    The folder must be on a file system that PyArrow can reach from the executors.
+    now) into `WARC-Date`. The list of files and their `n_records` is stored under `_manifest` before any file gets its
+    name, so a reader finds nothing of an unfinished archive, or is told what it lacks.
 
     A null html is an empty payload, a null url is `about:blank`, and white space in a url is percent-encoded; pages of
     any length are written whole. Null ids come first and get no header. Repeated rows each get a record, with the same
@@ -136,16 +133,22 @@ def write_warc(
         "page_id", "url", "payload", "record_id", F.nullif("original", "record_id").alias("refers_to")
     )
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    manifest = records.mapInArrow(partial(_write_file, folder, stamp, level), "file string, n_records long")
-    manifest.write.parquet(f"{folder}/_manifest/files")
-    return spark.read.schema(manifest.schema).parquet(files.literal(f"{folder}/_manifest/files"))
+    counts = spark.sparkContext.accumulator({}, _CountPerTask())
+    paths = byte_streams.write(records, partial(_file_content, stamp, level, counts), folder)
+    names = {task: f"part-{task:06d}{_SUFFIX}" for task, n_records in counts.value.items() if n_records}
+    listed = pa.table([list(names.values()), [counts.value[task] for task in names]], _LISTED)
+    spark.createDataFrame(listed).coalesce(1).write.parquet(f"{folder}/{_MANIFEST}")
+    run_together(spark, [partial(files.rename, spark, paths[task], f"{folder}/{name}") for task, name in names.items()])
+    return _manifest(spark, folder)
+
+
+def _manifest(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(from_arrow_schema(_LISTED)).parquet(files.literal(f"{folder}/{_MANIFEST}"))
 
 
 def _payload_digest(record: Record) -> str | None:
-    if record.error:
-        return None
-    if record.headers.get("warc-type") != "revisit":
-        return hashlib.sha1(record.payload).hexdigest()
+    if record.error or record.headers.get("warc-type") != "revisit":
+        return record.payload_digest
     try:
         algorithm, digest = parse_digest(record.headers.get("warc-payload-digest", ""))
     except ValueError:
@@ -153,46 +156,44 @@ def _payload_digest(record: Record) -> str | None:
     return digest.hex() if algorithm == "sha1" else None
 
 
-def _read_files(max_record_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_files(listed: Broadcast, keeps_payloads: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
-    for batch in batches:
-        for path, content in zip(batch["file"].to_pylist(), batch["content"]):
-            if content.is_valid:
-                stream = pa.BufferReader(content.as_buffer())
-            else:
-                system, located = _locate(path)
-                stream = system.open_input_file(located)
-            with stream:
-                for record in read_records(stream, max_record_bytes):
-                    rows.append({"file": path, **record._asdict(), "payload_digest": _payload_digest(record)})
-                    size += 1024 + len(record.payload or b"")
-                    if size >= _BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, _RECORDS)
-                        rows, size = [], 0
+    for path, chunks in byte_streams.by_file(batches):
+        n_read = 0
+        for n_read, record in enumerate(read_records(chunks, keeps_payloads), 1):
+            rows.append({"file": path, **record._asdict(), "payload_digest": _payload_digest(record)})
+            size += 1024 + len(record.payload or b"")
+            if size >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, _RECORDS)
+                rows, size = [], 0
+        if (n_listed := listed.value.get(path.rpartition("/")[2], n_read)) != n_read:
+            rows.append({"file": path, "error": f"the manifest lists {n_listed} records, but {n_read} were read"})
     if rows:
         yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
 
-def read_warc(
-    spark: SparkSession, folder: str, max_record_bytes: int = MAX_RECORD_BYTES, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
+def read_warc(spark: SparkSession, folder: str, keeps_payloads: bool = True) -> DataFrame:
     """One row per record of the `*.warc.gz` files under a folder, with its declared digests verified.
 
     `file`, `offset` and `length` locate the gzip member. `headers` has all WARC headers under lower-case names, and
-    `record_type`, `record_id` and `url` repeat three of them. `payload` is the block without any HTTP headers, and
-    `payload_digest` its SHA-1 in hex; a revisit has the digest of the payload that it stands for.
+    `record_type`, `record_id` and `url` repeat three of them. `payload` is the block without any HTTP headers,
+    `payload_bytes` its size and `payload_digest` its SHA-1 in hex; a revisit has the digest of the payload that it
+    stands for. Without `keeps_payloads`, `payload` is null and no record is ever held whole.
 
-    Damage never fails the job and is never passed over: a member that is cut off, corrupt, wrongly framed, larger than
-    `max_record_bytes` or at odds with a digest gives a row with an `error` and no payload. No files give no rows.
+    Damage never fails the job and is never passed over: a member that is cut off, corrupt, wrongly framed or at odds
+    with a digest gives a row with an `error` and no payload. So does each file that the folder's manifest, if it has
+    one, lists in vain or with another number of records. No files give no rows.
     """
     prepare_session(spark)
-    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.warc.gz", recursiveFileLookup="true")
-    listed = reader.load(files.literal(folder)).withColumnRenamed("path", "file")
-    small = listed.where(F.col("length") <= whole_file_bytes).select("file", "content")
-    large = listed.where(F.col("length") > whole_file_bytes).select("file")
-    records = small.unionByName(large, allowMissingColumns=True).mapInArrow(
-        partial(_read_files, max_record_bytes), from_arrow_schema(_RECORDS)
+    has_manifest = files.exists(spark, f"{folder}/{_MANIFEST}")
+    listed = spark.sparkContext.broadcast(dict(_manifest(spark, folder).collect()) if has_manifest else {})
+    records = byte_streams.read(spark, folder, _SUFFIX).mapInArrow(
+        partial(_read_files, listed, keeps_payloads), from_arrow_schema(_RECORDS)
     )
+    sizes = files.sizes_by_name(spark, folder) if has_manifest else {}
+    if lost := [name for name in listed.value if not sizes.get(name)]:
+        rows = [{"file": f"{folder}/{name}", "error": "listed in the manifest, but missing or empty"} for name in lost]
+        records = records.union(spark.createDataFrame(pa.Table.from_pylist(rows, _RECORDS)))
     named = {"record_type": "warc-type", "record_id": "warc-record-id", "url": "warc-target-uri"}
     return records.withColumns({column: F.col("headers")[header] for column, header in named.items()})
 
@@ -202,14 +203,15 @@ def index_captures(records: DataFrame) -> DataFrame:
 
     `payload_bytes` and `payload_digest` describe the full payload, and `refers_to` is the page id of a revisit's
     response. Damaged records stay, with their `error`; a revisit whose response is missing or has another digest
-    gets one. Records of other types are left out.
+    gets one. Records of other types are left out. A record without a page id has a null one, repeated records each
+    keep their row, and no records give no rows.
     """
     captures = materialized(
         records.where("error IS NOT NULL OR record_type IN ('response', 'revisit')").select(
             F.col("headers")["warc-page-id"].try_cast("long").alias("page_id"),
             F.when(F.col("record_type") == "revisit", F.col("headers")["warc-refers-to"]).alias("target"),
-            F.length("payload").cast("long").alias("payload_bytes"),
-            *("payload_digest", "record_type", "record_id", "url", "file", "offset", "length", "error"),
+            *("payload_bytes", "payload_digest", "record_type", "record_id", "url"),
+            *("file", "offset", "length", "error"),
         )
     )
     responses = (

@@ -3,10 +3,10 @@
 import base64
 import hashlib
 import zlib
-from collections.abc import Iterator, Mapping
-from typing import BinaryIO, NamedTuple
-
-MAX_RECORD_BYTES = 256 << 20
+from collections import deque
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import chain
+from typing import Any, NamedTuple
 
 _GZIP = 16 + zlib.MAX_WBITS
 _GZIP_MAGIC = b"\x1f\x8b\x08"
@@ -14,15 +14,20 @@ _BLANK_LINE = b"\r\n\r\n"
 _READ_BYTES = 16 << 10
 _INFLATE_BYTES = 1 << 20
 
+# Damage may show only after it has swallowed the members behind it. They are looked for in so many of the last reads.
+_READS_SEARCHED = 4096
+
 
 class Record(NamedTuple):
-    """A member of `length` bytes at `offset` in its file. Header names are in lower case."""
+    """A member of `length` bytes at `offset` in its file. Header names are in lower case, and the digest is SHA-1."""
 
     offset: int
     length: int
     headers: dict[str, str]
-    payload: bytes | None
     error: str | None
+    payload: bytes | None = None
+    payload_bytes: int | None = None
+    payload_digest: str | None = None
 
 
 def labelled_digest(digest: bytes) -> str:
@@ -46,79 +51,129 @@ def encode_record(headers: Mapping[str, object], block: bytes, level: int) -> by
     return zlib.compress(b"".join([head.encode(), _BLANK_LINE, block, _BLANK_LINE]), level, _GZIP)
 
 
-def read_records(stream: BinaryIO, max_record_bytes: int = MAX_RECORD_BYTES) -> Iterator[Record]:
-    """Read a file from start to end, with one record in memory at a time.
+class _Input:
+    """The bytes of a file in short reads, of which the last can be given back."""
+
+    def __init__(self, chunks: Iterable[bytes]):
+        self._reads = (chunk[at : at + _READ_BYTES] for chunk in chunks for at in range(0, len(chunk), _READ_BYTES))
+        self._given_back: list[bytes] = []
+        self.offset = 0
+
+    def read(self) -> bytes:
+        data = self._given_back.pop() if self._given_back else next(self._reads, b"")
+        self.offset += len(data)
+        return data
+
+    def give_back(self, *reads: bytes) -> None:
+        self._given_back += filter(None, reversed(reads))
+        self.offset -= sum(map(len, reads))
+
+
+def read_records(chunks: Iterable[bytes], keeps_payloads: bool = True) -> Iterator[Record]:
+    """Read a file from start to end, in chunks of any size. A record is counted and hashed as it is inflated, so
+    without `keeps_payloads` its size does not matter.
 
     A member that cannot be inflated, framed or verified gives a record with an `error` and no payload. Reading goes
     on at the next member, so the records account for every byte of the file.
     """
-    offset, ahead = 0, b""
-    while ahead := ahead or stream.read(_READ_BYTES):
-        headers, payload, error = {}, None, None
+    source = _Input(chunks)
+    while first := source.read():
+        source.give_back(first)
+        offset, taken, headers, error, measured = source.offset, deque(maxlen=_READS_SEARCHED), {}, None, ()
+        parts = _inflated(source, taken)
         try:
-            content, ahead = _inflate_member(stream, ahead, max_record_bytes)
-        except (zlib.error, EOFError) as fault:
-            ahead, error = _seek_member(stream, offset + 1), f"damaged gzip member: {fault}"
-        else:
             try:
-                if content is None:
-                    raise ValueError(f"record of more than {max_record_bytes} bytes")
-                headers, rest = _parse_head(content)
-                payload = _verified_payload(headers, rest)
+                headers, rest = _read_head(parts)
+                measured = _verified_payload(headers, chain([rest], parts), keeps_payloads)
             except ValueError as fault:
                 error = str(fault)
-        end = stream.tell() - len(ahead)
-        yield Record(offset, end - offset, headers, payload, error)
-        offset = end
+                deque(parts, maxlen=0)
+        except (zlib.error, EOFError) as fault:
+            headers, error = {}, f"damaged gzip member: {fault}"
+            source.give_back(*taken)
+            _skip_to_next_member(source)
+        yield Record(offset, source.offset - offset, headers, error, *measured)
 
 
-def _inflate_member(stream: BinaryIO, ahead: bytes, max_bytes: int) -> tuple[bytes | None, bytes]:
-    """The next member's content, unless it is too large to hold, and the bytes already read beyond it."""
-    inflater, parts, size = zlib.decompressobj(_GZIP), [], 0
+def _inflated(source: _Input, taken: deque[bytes]) -> Iterator[bytes]:
+    """The next member's content in parts of bounded size. What is read for it is noted in `taken`."""
+    inflater = zlib.decompressobj(_GZIP)
     while not inflater.eof:
-        ahead = ahead or stream.read(_READ_BYTES)
+        if not (ahead := inflater.unconsumed_tail):
+            taken.append(ahead := source.read())
         part = inflater.decompress(ahead, _INFLATE_BYTES)
         if not (ahead or part or inflater.eof):
             raise EOFError("the file ends inside it")
-        ahead, size = inflater.unconsumed_tail, size + len(part)
-        if size <= max_bytes:
-            parts.append(part)
-    return b"".join(parts) if size <= max_bytes else None, inflater.unused_data
+        yield part
+    source.give_back(inflater.unused_data)
 
 
-def _seek_member(stream: BinaryIO, offset: int) -> bytes:
-    """Skip to the first gzip signature from `offset` on, and return the bytes read from there."""
-    stream.seek(offset)
-    seen = b""
-    while more := stream.read(_READ_BYTES):
+def _skip_to_next_member(source: _Input) -> None:
+    seen = source.read()[1:]
+    while _GZIP_MAGIC not in seen:
+        if not (more := source.read()):
+            return
         seen = seen[1 - len(_GZIP_MAGIC) :] + more
-        if _GZIP_MAGIC in seen:
-            return seen[seen.index(_GZIP_MAGIC) :]
-    return b""
+    source.give_back(seen[seen.index(_GZIP_MAGIC) :])
 
 
-def _parse_head(content: bytes) -> tuple[dict[str, str], bytes]:
-    head, is_whole, rest = content.partition(_BLANK_LINE)
-    if not (is_whole and head.startswith(b"WARC/")):
-        raise ValueError("not a WARC record")
-    lines = head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n")
-    fields = (line.partition(":") for line in lines[1:])
-    return {name.strip().lower(): value.strip() for name, _, value in fields}, rest
+def _read_head(parts: Iterator[bytes]) -> tuple[dict[str, str], bytes]:
+    """The WARC headers, and what has been inflated beyond them."""
+    head = bytearray()
+    for part in parts:
+        head += part
+        if not b"WARC/".startswith(head[:5]):
+            break
+        if (end := head.find(_BLANK_LINE, -len(part) - len(_BLANK_LINE))) >= 0:
+            lines = head[:end].decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n")
+            fields = (line.partition(":") for line in lines[1:])
+            return {name.strip().lower(): value.strip() for name, _, value in fields}, head[end + len(_BLANK_LINE) :]
+    raise ValueError("not a WARC record")
 
 
-def _verified_payload(headers: dict[str, str], rest: bytes) -> bytes:
-    """Frame the block by its declared length, check the digests, and strip any HTTP headers."""
-    length = headers.get("content-length", "")
-    if not length.isdecimal() or rest[int(length) :] != _BLANK_LINE:
-        raise ValueError("Content-Length does not frame the record")
-    block = rest[: int(length)]
-    is_http = headers.get("content-type", "").lower().startswith("application/http")
-    payload = block.partition(_BLANK_LINE)[2] if is_http else block
+def _verified_payload(headers: dict[str, str], rest: Iterator[bytes], is_kept: bool) -> tuple[bytes | None, int, str]:
+    """Frame the block, strip any HTTP headers and check the digests. Returns the payload, its size and its SHA-1."""
     # A revisit's payload digest is that of the record it refers to, and a cut payload's is that of the whole.
     is_elsewhere = headers.get("warc-type") == "revisit" or headers.keys() & {"warc-truncated", "warc-segment-number"}
-    for name, data in {"block": block, "payload": None if is_elsewhere else payload}.items():
-        if data is not None and f"warc-{name}-digest" in headers:
-            algorithm, digest = parse_digest(headers[f"warc-{name}-digest"])
-            if not digest or hashlib.new(algorithm, data).digest() != digest:
-                raise ValueError(f"{name} digest does not match")
-    return payload
+    verifiable = ["block"] if is_elsewhere else ["block", "payload"]
+    digests = {name: headers.get(f"warc-{name}-digest") for name in verifiable}
+    declared = {name: parse_digest(value) for name, value in digests.items() if value is not None}
+    hashes = {"block": {}, "payload": {"sha1": hashlib.sha1()}}
+    for name, (algorithm, _) in declared.items():
+        hashes[name].setdefault(algorithm, hashlib.new(algorithm))
+    block = _hashed(_framed(rest, headers.get("content-length", "")), hashes["block"])
+    is_http = headers.get("content-type", "").lower().startswith("application/http")
+    kept, size = [], 0
+    for part in _hashed(_after_blank_line(block) if is_http else block, hashes["payload"]):
+        size += len(part)
+        if is_kept:
+            kept.append(part)
+    for name, (algorithm, digest) in declared.items():
+        if not (digest and hashes[name][algorithm].digest_size) or hashes[name][algorithm].digest() != digest:
+            raise ValueError(f"{name} digest does not match")
+    return b"".join(kept) if is_kept else None, size, hashes["payload"]["sha1"].hexdigest()
+
+
+def _framed(parts: Iterator[bytes], length: str) -> Iterator[bytes]:
+    """A block of the declared length, after which the member must end with a blank line."""
+    left, trailer = int(length) if length.isdecimal() else 0, b""
+    for part in parts:
+        yield part[:left]
+        left, trailer = max(left - len(part), 0), (trailer + part[left:])[: len(_BLANK_LINE) + 1]
+    if not length.isdecimal() or trailer != _BLANK_LINE:
+        raise ValueError("Content-Length does not frame the record")
+
+
+def _hashed(parts: Iterator[bytes], hashes: Mapping[str, Any]) -> Iterator[bytes]:
+    for part in parts:
+        for running in hashes.values():
+            running.update(part)
+        yield part
+
+
+def _after_blank_line(parts: Iterator[bytes]) -> Iterator[bytes]:
+    seen = b""
+    for part in parts:
+        seen, is_found, rest = (seen[1 - len(_BLANK_LINE) :] + part).partition(_BLANK_LINE)
+        if is_found:
+            yield from chain([rest], parts)

@@ -1,12 +1,17 @@
 """The pages and archives here are made up for the tests, and some are corrupted on purpose."""
 
+import base64
 import gzip
 import hashlib
 import io
 import random
+import shutil
+import tracemalloc
 from collections import Counter
 from datetime import UTC, datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from claimladder.llm.warc import index_captures, read_warc, write_warc
@@ -56,13 +61,13 @@ def test_a_record_written_elsewhere_is_read():
         (resource(b"payload")[:40], "damaged gzip member"),
         (b"stray bytes", "damaged gzip member"),
         (gzip.compress(b"plain text"), "not a WARC record"),
-        (resource(bytes(2000)), "more than 1000 bytes"),
     ],
-    ids=["digest", "short", "no length", "checksum", "cut", "stray", "no record", "large"],
+    ids=["digest", "short", "no length", "checksum", "cut", "stray", "no record"],
 )
 def test_damage_is_reported_and_reading_goes_on(damaged, error):
     archive = resource(b"before") + damaged + resource(b"after") + damaged
-    records = list(read_records(io.BytesIO(archive), max_record_bytes=1000))
+    records = list(read_records([archive]))
+    assert records == list(read_records(bytes([byte]) for byte in archive))
     assert [record.payload for record in records] == [b"before", None, b"after", None]
     assert error in records[1].error and error in records[3].error
     assert sum(record.length for record in records) == len(archive)
@@ -88,7 +93,7 @@ def test_large_equal_payloads_become_revisits_of_the_last_page(large_spark, tmp_
     assert bag(orphans, "error") == {("revisit without a matching response",): 199}
 
 
-def test_odd_pages_come_back_whether_files_are_fetched_or_streamed(spark, tmp_path):
+def test_odd_pages_come_back(spark, tmp_path):
     pages = [(n, "http://example.com/a b\r\nX: é" if n else None, html) for n, html in odd_documents()]
     folder = str(tmp_path / "odd [1] 100%")
     write_warc(with_clashing_columns(frame(spark, pages, PAGE)), folder)
@@ -96,8 +101,45 @@ def test_odd_pages_come_back_whether_files_are_fetched_or_streamed(spark, tmp_pa
         ("http://example.com/a%20b%0D%0AX:%20é" if url else "about:blank", (html or "").encode(), None)
         for _, url, html in pages
     )
-    for records in (read_warc(spark, folder), read_warc(spark, folder, whole_file_bytes=0)):
-        assert bag(records.collect(), "url", "payload", "error") == expected
+    assert bag(read_warc(spark, folder).collect(), "url", "payload", "error") == expected
+
+
+def test_a_record_of_any_size_is_measured_in_little_memory():
+    payload = bytes(257 << 20)
+    archive = encode_record({"WARC-Page-ID": 7}, payload, 1) + resource(b"next")
+    tracemalloc.start()
+    large, small = read_records([archive], keeps_payloads=False)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert large[3:] == (None, None, len(payload), hashlib.sha1(payload).hexdigest())
+    assert (large.headers["warc-page-id"], small.payload_bytes) == ("7", 4) and peak < 16 << 20
+
+
+def test_a_large_file_makes_the_round_trip_through_a_store_that_only_spark_opens(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.archives.link./store", tmp_path.as_uri())
+    folder, html = "viewfs://archives/store/archive", base64.b64encode(random.Random(1).randbytes(33 << 20)).decode()
+    pq.write_table(pa.table({"page_id": [1, 2], "url": ["a", "b"], "html": ["small", html]}), tmp_path / "pages")
+    (listed,) = write_warc(spark.read.parquet(str(tmp_path / "pages")), folder, level=1).collect()
+    rows = index_captures(read_warc(spark, folder, keeps_payloads=False)).collect()
+    expected = [(n, len(text), hashlib.sha1(text.encode()).hexdigest(), None) for n, text in [(1, "small"), (2, html)]]
+    assert bag(rows, "page_id", "payload_bytes", "payload_digest", "error") == Counter(expected)
+    written = (tmp_path / "archive" / listed.file).read_bytes()
+    assert len(written) > 32 << 20 and gzip.decompress(written).count(b"WARC/1.1\r\n") == listed.n_records == 3
+
+
+def test_files_that_the_manifest_lists_in_vain_or_with_more_records_are_reported(spark, tmp_path):
+    pages = spark.range(0, 30, numPartitions=3).selectExpr("id AS page_id", "'' AS url", "string(id) AS html")
+    whole, cut, lost = sorted(row.file for row in write_warc(pages, str(tmp_path / "archive")).collect())
+    shutil.copytree(tmp_path / "archive", tmp_path / "copy", ignore=shutil.ignore_patterns(lost, "*.crc"))
+    content = (tmp_path / "copy" / cut).read_bytes()
+    (tmp_path / "copy" / cut).write_bytes(content[: list(read_records([content]))[-1].offset])
+    rows = index_captures(read_warc(spark, str(tmp_path / "copy"))).collect()
+    assert Counter((row.file.rpartition("/")[2], row.error) for row in rows) == {
+        (whole, None): 10,
+        (cut, None): 9,
+        (cut, "the manifest lists 10 records, but 9 were read"): 1,
+        (lost, "listed in the manifest, but missing or empty"): 1,
+    }
 
 
 def test_ties_and_null_ids_among_equal_payloads(spark, tmp_path):
