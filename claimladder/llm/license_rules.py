@@ -1,8 +1,8 @@
 """Signatures of licenses, in order of priority.
 
 A pattern is matched against whole words of the normalised text: lower case, with one space for every run of
-punctuation or white space, so that "GPL-2.0+" reads "gpl 2 0". Each entry is a label, its keywords and its pattern.
-A pattern is tried only on texts in which some word begins with one of its keywords, which are separated by `|`.
+punctuation or white space, and "GPL-2.0+" reads "gpl 2 0 or later". Each entry is a label, its keywords and its
+pattern. A pattern is tried only on texts in which some word begins with one of its keywords, separated by `|`.
 Labels are lower-case SPDX identifiers where the text names one exactly, and the family's name where it does not.
 """
 
@@ -240,7 +240,7 @@ _CONTENT_NAMES = [
     ("cc-by-nc", "namensnennung", "(creative commons )?namensnennung (nicht ?kommerziell|keine kommerzielle nutzung)"),
     ("cc-by-nd", "namensnennung", "(creative commons )?namensnennung keine ?bearbeitung(en)?"),
     ("cc-by-sa", "partage dans", "(creative commons )?(attribution|paternité) partage dans les mêmes conditions"),
-    ("cc-by-nc", "commerciale", "(creative commons )?(attribution|paternité) pas d[ ’]utilisation commerciale"),
+    ("cc-by-nc", "commerciale", "(creative commons )?(attribution|paternité) pas d utilisation commerciale"),
     ("cc-by-nd", "pas de modification", "(creative commons )?(attribution|paternité) pas de modification"),
     ("cc-by-sa", "compartir", "(creative commons )?(atribución|reconocimiento) compartir ?igual"),
     ("cc-by-nc", "atribución|reconocimiento", "(creative commons )?(atribución|reconocimiento) no ?comercial"),
@@ -255,10 +255,10 @@ _CONTENT_NAMES = [
     ("cdla-sharing", "community data|cdla", f"(community data {_L} agreement|cdla) sharing"),
     ("ogl-uk", "open government", f"open government {_L}"),
     ("ogl-uk-3.0", "open government", f"open government {_L} {_V}3( 0)?"),
-    ("ogl-canada", "open government", f"open government {_L} (– )?canada"),
+    ("ogl-canada", "open government", f"open government {_L} canada"),
     ("etalab", "licence ouverte", "licence ouverte"),
-    ("dl-de-by", "datenlizenz", "datenlizenz deutschland (– )?namensnennung"),
-    ("dl-de-zero", "datenlizenz", "datenlizenz deutschland (– )?zero"),
+    ("dl-de-by", "datenlizenz", "datenlizenz deutschland namensnennung"),
+    ("dl-de-zero", "datenlizenz", "datenlizenz deutschland zero"),
     ("nlod", "norwegian", f"norwegian {_L} for open government data"),
     ("lal", "art libre|free art", f"licence art libre|free art {_L}"),
     ("opubl-1.0", "open publication", f"open publication {_L}"),

@@ -6,7 +6,7 @@ shuffled.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cache, partial
 from itertools import groupby
 
@@ -38,15 +38,23 @@ _FOUND = (
     " quote: string, is_suppressed: boolean>>"
 )
 
-# A rule's number, and the words that it matched.
+# Marks outside ASCII that part words, in UTF-8: those of Latin-1 but for the copyright sign and its letters, general
+# and CJK punctuation, the trade mark and minus signs, and the byte-order mark. No text has the byte FF.
+_MARKS = re.compile(
+    rb"\xc2[^\xa9\xaa\xb5\xba]|\xe2\x80.|\xe2\x81[\x80-\xaf]|\xe3\x80.|\xe2\x84\xa2|\xe2\x88\x92|\xef\xbb\xbf|\xff"
+)
+_VERSION_PLUS, _OR_LATER = re.compile(rb"\+(?<=[0-9]\+)(?![+0-9A-Za-z\x80-\xff])"), b"\xff"
+
+# A rule's number, and the words or bytes that it matched.
 _Match = tuple[int, int, int]
 
 
 @cache
-def _compiled(rules: tuple[Rule, ...]) -> tuple[ahocorasick.Automaton, list[re.Pattern]]:
+def _compiled(rules: tuple[Rule, ...], is_base: bool) -> tuple[ahocorasick.Automaton, list[re.Pattern]]:
+    """The gate to the base rules or to all others, and the patterns of both."""
     gate = ahocorasick.Automaton()
     for number, rule in enumerate(rules):
-        for keyword in rule.keywords:
+        for keyword in rule.keywords if (rule.kind == "base") == is_base else ():
             gate.add_word(f" {keyword}", (*gate.get(f" {keyword}", ()), number))
     gate.make_automaton()
     return gate, [re.compile(f" (?:{rule.pattern})(?= )") for rule in rules]
@@ -63,10 +71,10 @@ def _matches(gate: ahocorasick.Automaton, patterns: list[re.Pattern], spaced: st
     return matches
 
 
-def _survivors(matches: list[_Match], rules: Sequence[Rule], n_words: int) -> set[_Match]:
+def _survivors(matches: list[_Match], rules: Sequence[Rule], n_bytes: int) -> set[_Match]:
     """A match gives way to one of higher priority that it overlaps, and to one of its own that contains it."""
     ordered = sorted(matches, key=lambda match: (-rules[match[0]].priority, match[1], -match[2], match[0]))
-    is_taken, survivors = np.zeros(n_words, bool), set()
+    is_taken, survivors = np.zeros(n_bytes, bool), set()
     for _, peers in groupby(ordered, key=lambda match: rules[match[0]].priority):
         is_outranked, reach = is_taken.copy(), 0
         for number, start, end in peers:
@@ -76,22 +84,46 @@ def _survivors(matches: list[_Match], rules: Sequence[Rule], n_words: int) -> se
     return survivors
 
 
-def _detect(rules: tuple[Rule, ...], texts: pa.Array) -> pa.StructArray:
-    gate, patterns = _compiled(rules)
-    words = Words.normalised(texts)
+def _plainly_set(texts: pa.Array) -> pa.Array:
+    """Texts with typographic marks blanked and the plus after a version marked, and every byte in its place."""
+    plain = [
+        _VERSION_PLUS.sub(_OR_LATER, _MARKS.sub(lambda mark: b" " * len(mark[0]), text))
+        for text in texts.cast(pa.binary()).to_pylist()
+    ]
+    return pa.array(plain, pa.binary())
+
+
+def _located(rules: tuple[Rule, ...], is_base: bool, words: Words) -> Iterator[list[_Match]]:
+    """For each text, the matches of the base rules or of all others, by their bytes."""
+    gate, patterns = _compiled(rules, is_base)
     joined = pc.binary_join(list_array(words.bounds, words.array()), pa.scalar(b" "))
-    detections = [[] for _ in texts]
     for row, spaced in enumerate(joined.to_numpy(zero_copy_only=False)):
-        matches = _matches(gate, patterns, f" {spaced.decode(errors='replace')} ")
-        if not matches:
+        spelt = spaced if is_base else spaced.replace(_OR_LATER, b" or later")
+        matches = _matches(gate, patterns, f" {spelt.decode(errors='replace')} ") if len(gate) else []
+        if matches:
+            own = np.arange(*words.bounds[row : row + 2])
+            has_plus = np.frombuffer(words.data, np.uint8)[words.ends[own] - 1] == _OR_LATER[0]
+            own = own if is_base else np.repeat(own, 1 + 2 * has_plus)
+            starts, ends = words.starts[own] - words.text_bounds[row], words.ends[own] - words.text_bounds[row]
+            ends[:-2] -= own[:-2] == own[2:]  # The version itself ends before its plus.
+            matches = [(number, starts[start], ends[end - 1]) for number, start, end in matches]
+        yield matches
+
+
+def _detect(rules: tuple[Rule, ...], texts: pa.Array) -> pa.StructArray:
+    words, detections = Words.normalised(texts), [[] for _ in texts]
+    both = zip(_located(rules, True, words), _located(rules, False, Words.normalised(_plainly_set(texts))))
+    for row, (base, others) in enumerate(both):
+        if not (matches := base + others):
             continue
-        own, original = slice(*words.bounds[row : row + 2]), texts[row].as_buffer().to_pybytes()
-        starts, ends = words.starts[own] - words.text_bounds[row], words.ends[own] - words.text_bounds[row]
-        survivors = _survivors(matches, rules, len(starts))
+        original = texts[row].as_buffer().to_pybytes()
+        starts = words.starts[slice(*words.bounds[row : row + 2])] - words.text_bounds[row]
+        survivors = _survivors(matches, rules, len(original))
         for number, start, end in sorted(matches, key=lambda match: (match[1], match[0])):
-            rule, quote = rules[number], original[starts[start] : ends[end - 1]].decode(errors="replace")
+            rule, quote = rules[number], original[start:end].decode(errors="replace")
+            span = np.searchsorted(starts, start, "right") - 1, np.searchsorted(starts, end)
             is_suppressed = (number, start, end) not in survivors
-            detections[row].append((rule.label, rule.kind, rule.confidence, start, end, quote, is_suppressed))
+            detections[row].append((rule.label, rule.kind, rule.confidence, *span, quote, is_suppressed))
     return struct_array(n_words=np.diff(words.bounds), detections=pa.array(detections, pa.list_(_DETECTION)))
 
 
@@ -107,6 +139,9 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     `is_suppressed` if it overlaps a standing one of higher priority, or lies within one of equal priority; on equal
     words, the earlier rule stands. So "Lesser General Public License" is not also taken for the GPL.
 
+    Only the rules of the kind `base` see the words as they are. For all others, curly quotes, dashes and no-break
+    spaces part words too, and a plus after a version reads "or later".
+
     A null or empty text has no words, no detections and a score of 0; texts of any length are read whole. Each row is
     judged alone, so its id may be null or repeated. An empty table gives an empty result. Other columns pass through,
     null or not, unless a result column has their name.

@@ -29,6 +29,11 @@ NOTICES = {
     "https://creativecommons.org/licenses/by-nc-sa/4.0/": ["cc-by-nc-sa-4.0"],
     "Creative Commons Attribution-ShareAlike 3.0 Unported": ["cc-by-sa-3.0"],
     "Copyright (c) 2019 Example Ltd. All rights reserved.": ["copyright", "reserved"],
+    "SPDX-License-Identifier: AGPL-3.0+": ["agpl-3.0-or-later"],
+    "C++ code, 3+4 files, under GPLv2+.": ["gpl-2.0-or-later"],
+    "CC BY – NC – ND 4.0": ["cc-by-nc-nd-4.0"],
+    "See the “MIT License”": ["mit"],
+    "CC\xa0BY‑NC\xa04.0": ["cc-by-nc-4.0"],
     "Tous droits réservés": ["reserved"],
     "This is not licensed under the GNU General Public License": [],
     "Add me in CC by e-mail": [],
@@ -72,6 +77,18 @@ def test_no_keyword_gate_can_hide_a_match():
         assert not re.fullmatch(rule.pattern, "")
 
 
+def test_a_scan_equals_one_that_runs_every_rule_on_every_text(spark, sample):
+    docs = frame(spark, [*enumerate(NOTICES), *sample_documents(sample)])
+    ungated = [rule._replace(keywords=("",)) for rule in RULES]
+    assert scan_licenses(docs).collect() == scan_licenses(docs, ungated).collect()
+
+
+def test_typography_changes_neither_word_positions_nor_quotes(spark):
+    (row,) = scan_licenses(frame(spark, [(1, "Ages 3+ — “AGPL-3.0+” or «MIT\xa0License»")])).collect()
+    standing = [(found.start, found.end, found.quote) for found in row.detections if not found.is_suppressed]
+    assert (row.n_words, standing) == (9, [(3, 6, "AGPL-3.0+"), (8, 9, "MIT\xa0License")])
+
+
 def test_priority_then_containment_then_order_decide(spark):
     def rule(label: str, pattern: str, priority: int) -> Rule:
         return Rule(label, (pattern[0],), pattern, "name", priority, priority / 10)
