@@ -98,8 +98,8 @@ def scan_secrets(versions: DataFrame, ledger: str | None = None, rules: Sequence
 
     A row is one version of one path, named by whichever columns it has. A finding has a `kind`, a `start` and an
     exclusive `end` in code points. Findings of different rules may overlap; they are ordered by start, and then as
-    the rules are listed. Without a `ledger` folder, one is used for this scan alone. If the rows' addresses can be
-    broadcast, only their own part of the ledger is shuffled.
+    the rules are first listed; a repeated rule runs once. Without a `ledger` folder, one is used for this scan alone.
+    If the rows' addresses can be broadcast, only their own part of the ledger is shuffled.
 
     A null text is the empty one and has no findings; texts of any length are read whole. Repeated rows stay, each
     with its findings. An empty table gives an empty result. Other columns pass through, null or not, except that
@@ -107,7 +107,7 @@ def scan_secrets(versions: DataFrame, ledger: str | None = None, rules: Sequence
     """
     if not rules:
         raise ValueError("A scan needs at least one rule.")
-    spark = versions.sparkSession
+    spark, rules = versions.sparkSession, list(dict.fromkeys(rules))
     ledger = ledger or files.unique_path(scratch_folder(spark), "ledger-")
     versions = versions.drop("blob", "findings")
     paths = materialized(versions.select(F.struct("*").withField("text", F.lit(False)).alias("path"), _blob()))
