@@ -2,7 +2,8 @@
 
 A linear-chain conditional random field labels each line of a document as content or boilerplate, from the line's
 shape and its neighbours' labels. The features use no word list, so one model serves every language that puts
-spaces between words. Labelling shuffles nothing.
+spaces between words. In a text that is wrapped at a fixed width, lines that run on count as the one line that they
+were, so mail, README files and text from PDFs are judged like the same prose unwrapped. Labelling shuffles nothing.
 """
 
 from functools import partial
@@ -23,6 +24,9 @@ MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
 MIN_CONTENT_SHARE = 0.5
 
+# The widths, in characters, at which texts are commonly wrapped.
+MIN_WRAP_WIDTH, MAX_WRAP_WIDTH = 40, 132
+
 # The labelled sample that a model is fitted on: so many documents at most, none longer than this.
 MAX_EXAMPLES = 2_000
 MAX_EXAMPLE_CHARS = 10_000
@@ -46,6 +50,7 @@ PRIOR_WEIGHTS = {
 PRIOR = ChainModel(np.array(list(PRIOR_WEIGHTS.values())), np.array([[0.5, 0.0], [0.0, 0.5]]))
 
 _SYMBOLS = b"#*$%&|<>"
+_CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 _PUNCTUATION = b"!\"'()+,-./:;=?@[\\]^_`{}~"
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 _MEASURES = (
@@ -55,7 +60,11 @@ _MEASURES = (
 
 
 class _Lines:
-    """Counts for each line that has a word. Text i has the lines `bounds[i]:bounds[i + 1]`."""
+    """Counts for each line that has a word. Text i has the lines `bounds[i]:bounds[i + 1]`.
+
+    The model labels steps: step k is the lines `steps[k]:steps[k + 1]`, of which all but the last run on, and text i
+    has the steps `chains[i]:chains[i + 1]`.
+    """
 
     def __init__(self, texts: pa.Array):
         split = pc.split_pattern(texts, "\n")
@@ -75,29 +84,53 @@ class _Lines:
         self.is_duplicate = np.ones(len(self.filled), bool)
         self.is_duplicate[np.unique(self._rows.astype(np.int64) << 32 | wording, return_index=True)[1]] = False
 
-    def features(self) -> np.ndarray:
-        words, line = self._words, np.arange(len(self.filled))
         last_bytes = np.frombuffer(words.data, np.uint8)[words.ends[self._word_bounds[1:] - 1] - 1]
+        self._ends_sentence = np.isin(last_bytes, list(b".?!\""))
+        self.steps = np.r_[0, np.flatnonzero(~self._run_on(pc.utf8_length(lines).to_numpy()[self.filled])) + 1]
+        self.chains = np.searchsorted(self.steps, self.bounds)
+
+    def features(self) -> np.ndarray:
+        """One row for each step."""
+        words, step, rows = self._words, np.arange(len(self.steps) - 1), owners(self.chains)
+        n_words, n_chars = totals(self.n_words, self.steps), np.maximum(totals(self.n_chars, self.steps), 1)
         stutters = words.hashes == np.roll(words.hashes, 1)
-        stutters[self._word_bounds[:-1]] = False
-        is_minor = 4 * self.n_words < totals(self.n_words, self.bounds)[self._rows]
+        stutters[self._word_bounds[self.steps[:-1]]] = False
+        is_minor = 4 * n_words < totals(self.n_words, self.bounds)[rows]
         features = {
-            "constant": np.ones(len(line)),
-            "log_words": np.log(np.minimum(self.n_words, 50)),
-            "ends_sentence": np.isin(last_bytes, list(b".?!\"")),
-            "short_words": self._per_line(np.isin(words.ends - words.starts, (2, 3))) / self.n_words,
-            "symbols": self.n_symbols / np.maximum(self.n_chars, 1),
-            "punctuation": self._count(_PUNCTUATION) / np.maximum(self.n_chars, 1),
-            "capitals": self._count(bytes(range(ord("A"), ord("Z") + 1))) / np.maximum(self.n_chars, 1),
-            "digits": self._count(b"0123456789") / np.maximum(self.n_chars, 1),
-            "stutters": self._per_line(stutters) / self.n_words,
-            "repeated_words": self.n_repeated / self.n_words,
-            "is_duplicate": self.is_duplicate,
-            "is_header": is_minor & (line == self.bounds[self._rows]),
-            "is_footer": is_minor & (line + 1 == self.bounds[self._rows + 1]),
+            "constant": np.ones(len(step)),
+            "log_words": np.log(np.minimum(n_words, 50)),
+            "ends_sentence": self._ends_sentence[self.steps[1:] - 1],
+            "short_words": totals(self._per_line(np.isin(words.ends - words.starts, (2, 3))), self.steps) / n_words,
+            "symbols": totals(self.n_symbols, self.steps) / n_chars,
+            "punctuation": totals(self._count(_PUNCTUATION), self.steps) / n_chars,
+            "capitals": totals(self._count(_CAPITALS), self.steps) / n_chars,
+            "digits": totals(self._count(b"0123456789"), self.steps) / n_chars,
+            "stutters": totals(self._per_line(stutters), self.steps) / n_words,
+            "repeated_words": totals(self.n_repeated, self.steps) / n_words,
+            "is_duplicate": totals(~self.is_duplicate, self.steps) == 0,
+            "is_header": is_minor & (step == self.chains[rows]),
+            "is_footer": is_minor & (step + 1 == self.chains[rows + 1]),
         }
         return np.column_stack([features[name] for name in PRIOR_WEIGHTS])
 
+    def _run_on(self, lengths: np.ndarray) -> np.ndarray:
+        """Which lines end only because the next word did not fit, in texts that have a third of their words in such.
+
+        A capital that follows no full stop begins something new, as in a menu or a list of headings.
+        """
+        words, first_words = self._words, self._word_bounds[:-1]
+        widths = np.zeros(len(self.bounds) - 1, lengths.dtype)
+        np.maximum.at(widths, self._rows, lengths * ((lengths <= MAX_WRAP_WIDTH) & (self.n_words > 1)))
+        width = widths[self._rows]
+        fits = (lengths <= width) & (width >= MIN_WRAP_WIDTH)
+        is_full = lengths + 1 + np.roll(words.ends[first_words] - words.starts[first_words], -1) > width
+        is_followed = np.roll(fits, -1) & (np.roll(self.numbers, -1) == self.numbers + 1)
+        is_followed &= np.roll(self._rows, -1) == self._rows
+        is_capital = np.isin(np.frombuffer(words.data, np.uint8)[words.starts[first_words]], list(_CAPITALS))
+        runs_on = fits & is_full & is_followed & (self._ends_sentence | ~np.roll(is_capital, -1))
+        is_wrapped = 3 * totals(self.n_words * runs_on, self.bounds) >= totals(self.n_words, self.bounds)
+        return runs_on & is_wrapped[self._rows]
+
     def _per_line(self, word_values: np.ndarray) -> np.ndarray:
         return totals(word_values, self._word_bounds)
 
@@ -118,7 +151,7 @@ def _repeated_words(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def _measure(model: ChainModel, min_content_share: float, texts: pa.Array) -> pa.StructArray:
     lines = _Lines(texts)
-    is_content = model.decode(lines.features(), lines.bounds)
+    is_content = np.repeat(model.decode(lines.features(), lines.chains), np.diff(lines.steps))
     n_words, n_repeated = totals(lines.n_words, lines.bounds), totals(lines.n_repeated, lines.bounds)
     content_share = totals(lines.n_words * is_content, lines.bounds) / np.maximum(n_words, 1)
     base_failed = (n_words < MIN_WORDS) | (100 * n_repeated > MAX_REPEATED_PERCENT * n_words)
@@ -222,5 +255,5 @@ def fit_labeller(
     if not sample:
         return PRIOR
     lines = _Lines(pa.array([row.text for row in sample]))
-    labels = np.concatenate([row.is_content for row in sample])[lines.filled]
-    return PRIOR.refitted(lines.features(), lines.bounds, labels.astype(np.int64), penalty)
+    labels = np.concatenate([row.is_content for row in sample])[lines.filled[lines.steps[:-1]]]
+    return PRIOR.refitted(lines.features(), lines.chains, labels.astype(np.int64), penalty)

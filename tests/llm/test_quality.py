@@ -1,3 +1,4 @@
+import textwrap
 from collections import Counter
 from itertools import pairwise, product
 
@@ -76,14 +77,48 @@ def test_the_share_of_content_decides(spark):
     assert keep_content(docs, min_content_share=40 / 130).count() == 2
 
 
-def test_held_out_documents_are_judged_as_labelled(spark, larger_sample):
+@pytest.fixture(scope="module")
+def held_out(spark, larger_sample):
+    """A model that is fitted on half of the labelled documents, and the other half."""
     docs, labels = (read_table(spark, larger_sample, name) for name in ("documents", "labels"))
     model = fit_labeller(line_examples(docs, labels.where("doc_id % 2 = 0")))
-    held_out = assess(docs.join(labels.where("doc_id % 2 = 1"), "doc_id"), model).where("NOT base_failed")
-    kept = dict(held_out.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
+    return model, docs.join(labels.where("doc_id % 2 = 1"), "doc_id").select("quality", "text").collect()
+
+
+def shares_kept(spark, model: ChainModel, docs) -> dict[int, float]:
+    judged = assess(frame(spark, docs, ("quality", "text")), model).where("NOT base_failed")
+    return dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
+
+
+def wrapped(text: str, width: int) -> str:
+    return "\n".join(textwrap.fill(line, width, break_long_words=False) for line in text.split("\n"))
+
+
+def test_held_out_documents_are_judged_as_labelled(spark, held_out):
+    kept = shares_kept(spark, *held_out)
     assert kept[1] > 0.995 and kept[0] < 0.03
 
 
+@pytest.mark.parametrize("width", [60, 72, 100])
+def test_wrapping_does_not_change_the_verdict(spark, held_out, width):
+    model, docs = held_out
+    kept = shares_kept(spark, model, [(quality, wrapped(text, width)) for quality, text in docs])
+    print(width, kept)
+    assert kept[1] >= 0.95 and kept[0] < 0.05
+
+
+@pytest.mark.parametrize("width", [72, 10**6])
+def test_menus_planted_in_held_out_documents_are_told_from_their_lines(spark, held_out, width):
+    model, docs = held_out
+    bodies = [wrapped(text, width) for quality, text in docs if quality == 1]
+    planted = frame(spark, [(body.count("\n") + 2, f"{MENU}\n{body}\n<< Back | Top | Next >>") for body in bodies])
+    judged = assess(planted, model).where("NOT base_failed").collect()
+    n_caught = sum(len({0, row.doc_id} & set(row.boilerplate_lines)) for row in judged)
+    n_others = sum(len(row.boilerplate_lines) for row in judged) - n_caught
+    print(width, n_caught / (2 * len(judged)), n_others / sum(row.doc_id - 1 for row in judged))
+    assert n_caught / (2 * len(judged)) > 0.95 and n_others / sum(row.doc_id - 1 for row in judged) < 0.1
+
+
 def test_a_corpus_without_labels_is_judged_by_the_prior(spark, larger_sample, tmp_path, caplog):
     (tmp_path / "documents.parquet").symlink_to(f"{larger_sample}/documents.parquet")
     judged = quality_rules(spark, str(tmp_path)).where("NOT base_failed")

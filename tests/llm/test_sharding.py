@@ -1,3 +1,4 @@
+import zlib
 from collections import Counter
 from math import comb
 
@@ -72,3 +73,11 @@ def test_the_query_moves_every_document_in_one_exchange(spark, sample):
     rows = result.collect()
     assert bag(rows, "doc_id", "size") == Counter((n, len(text.encode()) + 8) for n, text in sample_documents(sample))
     assert_fills_the_slots(rows, 24)
+
+
+def test_the_report_measures_odd_rows_and_names_its_law(spark, tmp_path):
+    frame(spark, odd_documents()).write.parquet(str(tmp_path / "documents"))
+    rows = uniform_sharding(spark, str(tmp_path)).collect()
+    encoded = [(doc_id, (text or "").encode()) for doc_id, text in odd_documents()]
+    expected = Counter((doc_id, len(data) + 8, zlib.crc32(data), "rows", None) for doc_id, data in encoded)
+    assert bag(rows, "doc_id", "size", "text_crc32", "law", "grown_shard") == expected
