@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from claimladder.llm.rank_queue import RankQueue, merge_pairs
 from claimladder.llm.tasks import binary_array, joined_bytes, list_array, per_text, prepare_session
+from claimladder.llm.tokens import safe_cuts
 from claimladder.llm.words import bounds_of
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -60,10 +61,17 @@ class BytePairEncoder(dict):
         return packed
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        pieces = (self._split.findall(text.decode(errors="replace")) for text in texts.cast(pa.binary()).to_pylist())
-        packed = [b"".join(map(self.__getitem__, of_text)) for of_text in pieces]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return list_array(bounds_of([len(of_text) // ids.itemsize for of_text in packed]), ids)
+        """Texts are first cut where the usual pattern is sure to end a match, and equal parts share the work."""
+        buffer, text_bounds = joined_bytes(texts)
+        data, is_usual = buffer.to_pybytes(), self._split.pattern == SPLIT_PATTERN
+        cuts = np.flatnonzero(safe_cuts(data, text_bounds)) if is_usual else np.unique(text_bounds)
+        parts = binary_array(cuts, np.frombuffer(data, np.uint8)).dictionary_encode()
+        packed = [
+            (is_usual and self.get(text)) or b"".join(map(self.__getitem__, self._split.findall(text)))
+            for text in (part.decode(errors="replace") for part in parts.dictionary.to_numpy(zero_copy_only=False))
+        ]
+        ids, ends = joined_bytes(pa.array(packed, pa.large_binary()).take(parts.indices))
+        return list_array(ends[np.searchsorted(cuts, text_bounds)] // 4, np.frombuffer(ids, np.int32))
 
 
 @lru_cache(maxsize=1)

@@ -45,7 +45,7 @@ class Encoder:
         buffer, text_bounds = joined_bytes(texts)
         data = buffer.to_pybytes()
         special = [token.decode() for token in self._special if token in data]
-        is_cut = _safe_cuts(data, text_bounds) if self._can_cut else np.zeros(len(data) + 1, bool)
+        is_cut = safe_cuts(data, text_bounds) if self._can_cut else np.zeros(len(data) + 1, bool)
         if special:
             is_cut[:-1] &= ~np.repeat(_holds_any(texts, special), np.diff(text_bounds))
         is_cut[text_bounds] = True
@@ -83,7 +83,7 @@ def _holds_any(texts: pa.Array, needles: list[str]) -> np.ndarray:
     return found
 
 
-def _safe_cuts(data: bytes, text_bounds: np.ndarray) -> np.ndarray:
+def safe_cuts(data: bytes, text_bounds: np.ndarray) -> np.ndarray:
     """For each place between bytes, whether both sides are split as they would be together."""
     codes = np.frombuffer(data, np.uint8)
     is_letter, is_other, is_visible = (
