@@ -24,7 +24,7 @@ def register_sources(warehouse: Warehouse, folder: str, namespace: str) -> None:
             raise ValueError(f"Spark would take the location {path} for a pattern.")
         tables[f"{namespace}.{name}"] = files.sql_string(path), names.own_properties(spark, f"{namespace}.{name}")
     names.create_namespace(spark, namespace, warehouse.root)
-    owner = f"'{names.OWNER}' = '{names.owner_of(warehouse.root)}'"
+    owner = names.sql_properties({names.OWNER: names.owner_of(warehouse.root)})
     for table, (location, is_registered) in tables.items():
         if is_registered:
             spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")

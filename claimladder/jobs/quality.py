@@ -14,7 +14,7 @@ from claimladder.book import Book
 from claimladder.jobs.marts import Marts
 from claimladder.operators.grading import Check, Relations, RowCheck, grade, verdict
 from claimladder.operators.joins import stack
-from claimladder.operators.rules import SUITE
+from claimladder.operators.rules import SUITE, row_conditions
 from claimladder.plans.views import countable_relations, staging_relations
 from claimladder.session import run_together
 from claimladder.sources.files import unique_path
@@ -140,6 +140,26 @@ def mart_checks(spark: SparkSession, source: str) -> DataFrame:
     return _check_marts(spark, *_trial_marts(spark, Book.at(spark, source))).drop("layer")
 
 
+def store_checked_sources(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Copy the seven raw tables into the warehouse, and grade their row checks in the same pass.
+
+    These are the source and staging checks for missing values, negative amounts and reversed dates. No table is read a
+    second time, so they cost next to nothing on every load. The report is stored in the same commit as `load_report`.
+    """
+    book, suite = Book.at(spark, source), {"source": {}, "staging": {}}
+    watched = {name: row_conditions(name) for name in RAW_SCHEMAS}
+    for name, conditions in watched.items():
+        for layer, relation in [("source", name), ("staging", STAGED_AS[name])]:
+            row_checks = [check for check in SUITE[layer][relation] if isinstance(check, RowCheck)]
+            suite[layer][relation] = [check for check in row_checks if check.condition in conditions]
+    with Warehouse.open(spark, target, "store_checked_sources").draft() as draft:
+        copies = [partial(draft.replace, name, book.source(name), watched=watched[name]) for name in RAW_SCHEMAS]
+        stored = book.with_sources(dict(zip(RAW_SCHEMAS, run_together(spark, copies))))
+        relations = {**_raw_relations(stored), **staging_relations(stored)}
+        observed = observed_in(draft, {name: name for name in RAW_SCHEMAS})
+        return draft.replace("load_report", run_checks(spark, relations, suite, observed))
+
+
 def quality_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Grade all 146 checks, and store the report with a verdict that any error fails."""
     book = Book.at(spark, source)

@@ -27,9 +27,8 @@ MAX_KEYS_APART = 10_000
 # The keys that one task may hold in a hash table, which cannot spill.
 MAX_HASHED_KEYS = 2_000_000
 
-MONTH = "stored_month"
+MONTH, SORTED, HOT = "stored_month", "sorted", "hot"
 
-_SORTED, _HOT = "sorted", "hot"
 _PROBES_PER_HOT_KEY = 100
 
 # Keys, and the join that keeps the rows with them (`left_semi`) or the others (`left_anti`).
@@ -57,18 +56,18 @@ class Buckets:
         n_files = min(math.ceil(sum(sizes.values()) / ROWS_PER_FILE), MAX_BUCKETS) or 1
         per_month = math.ceil(max(sizes.values(), default=0) / ROWS_PER_FILE)
         count = min(max(per_month, spark.sparkContext.defaultParallelism), n_files)
-        parts = [_SORTED]
+        parts = [SORTED]
         if n_files > 1 and (hot := _hot_hashes(rows, keys)):
             is_hot = F.xxhash64(*keys).isin(hot)
-            rows.where(is_hot).write.parquet(f"{folder}/{_HOT}")
-            rows, parts = rows.where(~is_hot), [_SORTED, _HOT]
+            rows.where(is_hot).write.parquet(f"{folder}/{HOT}")
+            rows, parts = rows.where(~is_hot), [SORTED, HOT]
         if month_of:
             dealt = rows.select("*", month).repartition(n_files, MONTH, F.pmod(F.hash(*keys), F.lit(count)))
             writer = dealt.write.partitionBy(MONTH)
         else:
             writer = rows.repartition(count, *keys).write
         with _passing_name(spark) as name:
-            writer.bucketBy(count, *keys).sortBy(*keys).saveAsTable(name, format="parquet", path=f"{folder}/{_SORTED}")
+            writer.bucketBy(count, *keys).sortBy(*keys).saveAsTable(name, format="parquet", path=f"{folder}/{SORTED}")
         filled = [part for part in parts if files.size(spark, f"{folder}/{part}")]
         return cls(list(keys), count, month_of, sorted(sizes), filled)
 
@@ -88,19 +87,23 @@ class Buckets:
         for keys, how in filters:
             rows = rows.join(self._dealt_to_buckets(keys, wanted), self.keys, how)
         rows = rows.select(*schema.names)
-        if _HOT not in self.parts:
+        if HOT not in self.parts:
             return rows
-        hot = spark.read.schema(schema).parquet(f"{folder}/{_HOT}")
+        hot = spark.read.schema(schema).parquet(f"{folder}/{HOT}")
         few_keys = hot.select(*self.keys).distinct()
         for keys, how in filters:
             hot = hot.join(F.broadcast(few_keys.join(keys, self.keys, "left_semi")), self.keys, how)
         return rows.unionByName(hot)
 
+    def register(self, spark: SparkSession, name: str, folder: str, schema: StructType, properties: str) -> None:
+        """Give the sorted part a lasting name, through which SQL too reads it in its buckets."""
+        _create_table(spark, name, f"{self._definition(folder, schema)} TBLPROPERTIES ({properties})")
+
     def _definition(self, folder: str, schema: StructType) -> str:
         keys = ", ".join(f"`{key}`" for key in self.keys)
         partitions = f"PARTITIONED BY ({MONTH} int)" if self.month_of else ""
         buckets = f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.count} BUCKETS"
-        location = files.sql_string(f"{folder}/{_SORTED}")
+        location = files.sql_string(f"{folder}/{SORTED}")
         return f"({schema.toNullable().toDDL()}) USING parquet {partitions} {buckets} LOCATION {location}"
 
     def _wanted_months(self, months: Iterable[date] | None, filters: Sequence[KeyFilter]) -> list[int]:
@@ -147,11 +150,16 @@ def _passing_name(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-@lru_cache(maxsize=16)
-def _bucketed_table(spark: SparkSession, definition: str) -> DataFrame:
-    """A written folder never changes, so its files are listed once. Its months are found there, not in the catalog."""
+def _create_table(spark: SparkSession, name: str, definition: str) -> None:
+    """The table's months are to be found in its folder, so that the catalog need not list them."""
     definer = spark.newSession()
     definer.conf.set("spark.sql.hive.manageFilesourcePartitions", False)
+    definer.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition}")
+
+
+@lru_cache(maxsize=16)
+def _bucketed_table(spark: SparkSession, definition: str) -> DataFrame:
+    """A written folder never changes, so its list of files is kept."""
     with _passing_name(spark) as name:
-        definer.sql(f"CREATE TABLE {name} {definition}")
+        _create_table(spark, name, definition)
         return spark.table(name)

@@ -25,7 +25,8 @@ if TYPE_CHECKING:
 
 OWNER, ROW_COUNT = "claimladder.owner", "claimladder.n_rows"
 
-_CLAIMED, _DEFINITION, _COUNTED = "claimladder.claimed", "claimladder.definition", "claimladder.counted"
+_CLAIMED, _DEFINITION = "claimladder.claimed", "claimladder.definition"
+_COUNTED, _HISTORIES = "claimladder.counted", "claimladder.histories"
 _MARK = "published_names"
 
 logger = logging.getLogger(__name__)
@@ -51,11 +52,11 @@ class View:
     counts: str | None = None
 
     def sql(self, stored: "Version") -> str:
-        tables = ", ".join(
-            f"{table} AS ({stored.sql(table) if table in stored.tables else f'SELECT * FROM {stand_in}'})"
-            for table, stand_in in self.reads.items()
-        )
-        return f"WITH {tables} {self.query}" if tables else self.query
+        tables = []
+        for table, stand_in in self.reads.items():
+            rows = stored.sql(table, namespace_of(stored)) if table in stored.tables else f"SELECT * FROM {stand_in}"
+            tables.append(f"{table} AS ({rows})")
+        return f"WITH {', '.join(tables)} {self.query}" if tables else self.query
 
 
 def namespace_of(stored: "Version", wanted: str | None = None) -> str | None:
@@ -69,6 +70,10 @@ def owner_of(root: str) -> str:
     return _digest(root)
 
 
+def sql_properties(properties: Mapping[str, object]) -> str:
+    return ", ".join(f"{sql_string(key)} = {sql_string(str(value))}" for key, value in properties.items())
+
+
 def create_namespace(spark: SparkSession, namespace: str, root: str) -> None:
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {sql_string(f'{root}/_namespace')}")
 
@@ -113,16 +118,16 @@ def follow(stored: "Version", settled: dict[str, dict[str, str]]) -> None:
             _COUNTED: _digest(view.counts and stored.folders(view.counts)),
         }
         if settled.get(name) != marks:
-            _define(stored, name, view, marks)
+            _bring_up_to_date(stored, name, view, marks)
             settled[name] = marks
 
     for level in sorted({view.level for view in views.values()}):
         run_together(spark, [partial(settle, name, view) for name, view in views.items() if view.level == level])
 
 
-def _define(stored: "Version", name: str, view: View, marks: dict[str, str]) -> None:
-    """Altering a view is one step, so readers never miss it. Only new descriptions need it to be made anew."""
-    spark = stored.spark
+def _bring_up_to_date(stored: "Version", name: str, view: View, marks: dict[str, str]) -> None:
+    """The buckets that a view reads get a name before it, and lose it once the view has moved on; files stay."""
+    spark, namespace = stored.spark, namespace_of(stored)
     try:
         held = own_properties(spark, name)
     except ForeignName:
@@ -132,18 +137,28 @@ def _define(stored: "Version", name: str, view: View, marks: dict[str, str]) ->
         return
     if marks.items() <= held.items():
         return
-    counted = {ROW_COUNT: str(stored.read(view.counts).count())} if view.counts else {}
-    properties = ", ".join(f"'{key}' = '{value}'" for key, value in (marks | counted).items())
-    is_redefined = held.get(_DEFINITION) != marks[_DEFINITION]
+    histories = {history: table for table in view.reads if (history := stored.history_name(table, namespace))}
+    for table in histories.values():
+        stored.register_history(table, namespace, sql_properties({OWNER: marks[OWNER]}))
+    counted = {ROW_COUNT: stored.read(view.counts).count()} if view.counts else {}
+    _define(stored, name, view, held, marks | counted | {_HISTORIES: " ".join(histories)})
+    for history in set(held.get(_HISTORIES, "").split()) - set(histories):
+        if own_properties(spark, history):
+            spark.sql(f"DROP TABLE {history}")
+
+
+def _define(stored: "Version", name: str, view: View, held: Mapping[str, str], wanted: Mapping[str, object]) -> None:
+    """Altering a view is one step, so readers never miss it. Only new descriptions need it to be made anew."""
+    spark, is_redefined = stored.spark, held.get(_DEFINITION) != wanted[_DEFINITION]
     if held and not (is_redefined and view.columns):
         if is_redefined:
             spark.sql(f"ALTER VIEW {name} AS {view.sql(stored)}")
-        spark.sql(f"ALTER VIEW {name} SET TBLPROPERTIES ({properties})")
+        spark.sql(f"ALTER VIEW {name} SET TBLPROPERTIES ({sql_properties(wanted)})")
         return
     columns = ", ".join(f"`{column}` COMMENT {sql_string(comment)}" for column, comment in view.columns.items())
     spark.sql(
         f"CREATE {'OR REPLACE' if held else ''} VIEW {name} {columns and f'({columns})'}"
-        f" COMMENT {sql_string(view.comment)} TBLPROPERTIES ({properties}) AS {view.sql(stored)}"
+        f" COMMENT {sql_string(view.comment)} TBLPROPERTIES ({sql_properties(wanted)}) AS {view.sql(stored)}"
     )
 
 

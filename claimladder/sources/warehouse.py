@@ -24,7 +24,7 @@ from claimladder.operators.joins import fits_broadcast, lookup_join, stack
 from claimladder.operators.upserts import latest_per_key
 from claimladder.session import run_together
 from claimladder.sources import files, names
-from claimladder.sources.buckets import Buckets
+from claimladder.sources.buckets import SORTED, Buckets
 from claimladder.sources.observing import RowWatch
 from claimladder.sources.scratch import shared_folder
 
@@ -82,14 +82,29 @@ class Version:
         """How many of a table's rows break each condition that was watched while all of them were written."""
         return self.tables.get(name, {}).get("failures", {})
 
-    def sql(self, name: str) -> str:
-        """A query for the rows that `read` gives, which a catalog can keep as a view."""
+    def history_name(self, name: str, namespace: str) -> str | None:
+        """What a table's buckets are called in a namespace, if it has any."""
+        folder = self.tables.get(name, {}).get("history")
+        return folder and f"{namespace}.history_{folder[-12:]}"
+
+    def register_history(self, name: str, namespace: str, properties: str) -> None:
+        table = self.tables[name]
+        folder, schema = f"{self.root}/{table['history']}", StructType.fromJson(table["schema"])
+        Buckets(**table["layout"]).register(self.spark, self.history_name(name, namespace), folder, schema, properties)
+
+    def sql(self, name: str, namespace: str | None = None) -> str:
+        """A query for the rows that `read` gives, which a catalog can keep as a view.
+
+        It shuffles no buckets if they have been registered in the `namespace`.
+        """
         table = self.tables[name]
         schema = StructType.fromJson(table["schema"])
         columns = ", ".join(f"`{field.name}`" for field in schema)
         nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
-        history = [[f"{table['history']}/{part}"] for part in table.get("layout", {}).get("parts", ())]
-        scans = [files.sql_relation(self.root, folders) for folders in (*history, table["folders"]) if folders]
+        scans = [files.sql_relation(self.root, table["folders"])] if table["folders"] else []
+        for part in table.get("layout", {}).get("parts", ()):
+            by_path = files.sql_relation(self.root, [f"{table['history']}/{part}"])
+            scans.append(self.history_name(name, namespace) if namespace and part == SORTED else by_path)
         rows = " UNION ALL ".join(f"SELECT {columns} FROM {scan}" for scan in scans) or f"SELECT {nulls} WHERE false"
         if not table.get("batches"):
             return rows

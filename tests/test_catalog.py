@@ -123,6 +123,21 @@ def test_a_namespace_belongs_to_its_last_claim_and_a_replaced_name_is_left_alone
     assert spark.table("rival.numbers").first().owner == "theirs"
 
 
+def test_a_reader_shuffles_no_history_and_buckets_keep_a_name_only_while_they_are_current(large_spark, target):
+    warehouse, reader = Warehouse(large_spark, target), large_spark.newSession()
+    reader.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    publish_numbers(warehouse, "bucketed", 0)
+    for size in (50, 90):
+        with warehouse.draft() as draft:
+            draft.replace("numbers", large_spark.range(size).selectExpr("id", "0 AS batch"), ["id"])
+            draft.upsert("numbers", large_spark.range(40, 60).selectExpr("id", "1 AS batch"), ["id"])
+        above_history, bucketed, _ = plan_of(reader.table("bucketed.numbers")).partition("Bucketed: true")
+        assert bucketed and not re.search(r"Exchange|Sort \[", above_history)
+        assert tuple(reader.sql("SELECT count(*), sum(batch) FROM bucketed.numbers").first()) == (max(size, 60), 20)
+    assert reader.sql("SHOW TABLES IN bucketed LIKE 'history*'").count() == 1
+    assert warehouse.version(2).read("numbers").count() == 60
+
+
 def test_published_views_spread_the_storm_claim_for_any_reader(large_spark, awkward, target):
     catalog_cycle.store_and_publish(Warehouse(large_spark, target), awkward, "salted")
     reader = large_spark.newSession()
