@@ -143,8 +143,9 @@ def mart_checks(spark: SparkSession, source: str) -> DataFrame:
 def store_checked_sources(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Copy the seven raw tables into the warehouse, and grade their row checks in the same pass.
 
-    These are the source and staging checks for missing values, negative amounts and reversed dates. No table is read a
-    second time, so they cost next to nothing on every load. The report is stored in the same commit as `load_report`.
+    These are the source and staging checks for missing values, negative amounts and reversed dates, except on the three
+    columns that staging derives or renames. No table is read a second time, so they cost next to nothing on every load.
+    The report is stored in the same commit, as `load_report`.
     """
     book, suite = Book.at(spark, source), {"source": {}, "staging": {}}
     watched = {name: row_conditions(name) for name in RAW_SCHEMAS}
