@@ -7,7 +7,8 @@ block, and neither ids nor positions travel.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -62,7 +63,8 @@ class Blocks:
         if repeated > block_bytes:
             rows, spread = materialized(rows), stored_position()
         block = F.pmod(spread, F.lit(self.count)).cast("int")
-        self._rows = rows.withColumn("block", block).repartitionById(self._tasks, "block")
+        self._numbered = rows.withColumn("block", block)
+        self._rows = self._numbered.repartitionById(self._tasks, "block")
 
     def map(
         self, function: Callable[..., pa.Table], schema: StructType | str, answers: Sequence[DataFrame] = ()
@@ -85,6 +87,32 @@ class Blocks:
         replies = numbered.repartitionById(self._tasks, "sender").groupBy("sender")
         return self._rows.groupBy("block").cogroup(replies).applyInArrow(answered, schema)
 
+    def receive(
+        self, visitors: DataFrame, function: Callable[[pa.Table, Iterator[pa.Array]], pa.Table], schema: StructType
+    ) -> DataFrame:
+        """Call `function(block, batches)` on each block, with the `visitor` values that name it as their `block`.
+
+        They pass by in batches, which the function must use up, so a block may have any number of them.
+        """
+        arrow_schema = to_arrow_schema(schema := schema.toNullable())
+
+        def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                kinds = 2 * batch["block"].to_numpy() + batch["visitor"].is_valid().to_numpy(zero_copy_only=False)
+                starts = np.flatnonzero(np.diff(kinds, prepend=-1))
+                yield from map(batch.slice, starts, np.diff(starts, append=len(batch)))
+
+        def host(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, own in groupby(runs(batches), key=lambda run: run["block"][0].as_py()):
+                held = []
+                while (run := next(own, None)) and run["visitor"].null_count:
+                    held.append(run)
+                passing = (later["visitor"] for later in chain([run], own) if later)
+                yield from function(pa.Table.from_batches(held), passing).cast(arrow_schema).to_batches()
+
+        both = stack([self._numbered, visitors]).repartitionById(self._tasks, "block")
+        return both.sortWithinPartitions("block", F.isnotnull("visitor")).mapInArrow(host, schema)
+
     def look_up(
         self,
         ask: Callable[..., Sequence[np.ndarray]],

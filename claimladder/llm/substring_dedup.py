@@ -2,13 +2,14 @@
 
 Every document is divided into non-overlapping anchors of half a window, so any repeat of a whole window contains
 an anchor of its first holder. The anchors are indexed, and every rolling run of as many words probes the index.
-Each hit is then extended to the left and right, on both sides, to the windows that contain it. Extensions that
-agree are exact repeats, and overlapping ones chain into maximal spans.
 
-Extensions meet by their hash instead of being compared in pairs, so a passage that a million documents share costs
-a million steps. Two different windows are taken for equal about once in 10^13, at any size of corpus.
+A hit is extended in two steps. First come the windows around it: equal ones meet by their hash and collapse to the
+document and offset of their first holder, so a passage that a million documents share costs a million steps and not
+their square. Then that source is sent to the block of the hit, and the two texts are compared word by word in both
+directions, up to the maximal exact repeat. Only what this comparison confirms is cut.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -22,11 +23,18 @@ from claimladder.llm.blocks import Blocks
 from claimladder.llm.documents import spare_name, with_current_length, with_fields
 from claimladder.llm.tasks import binary_array, list_array, struct_array
 from claimladder.llm.words import Words, bounds_of, covered, mix, owners, totals, window_hashes, window_starts
+from claimladder.operators.joins import lookup_join, narrowed, sifted
+from claimladder.sources.scratch import materialized, shuffles_released
 
 WINDOW = 13
 
 _NO_ID = np.iinfo(np.int64).max
-_RESULT = "text string, n_words long, n_removed long, repeats array<struct<start: long, end: long, source_id: long>>"
+_PLACE = np.dtype([("id", np.int64), ("offset", np.uint32)])
+_SEEDS = "block int, source_id long, seeds array<struct<start: long, end: long, source_start: long>>"
+_RESULT = (
+    "text string, n_words long, n_removed long,"
+    " repeats array<struct<start: long, end: long, source_id: long, source_start: long>>"
+)
 
 
 class _Probes:
@@ -53,7 +61,7 @@ class _Probes:
 
 
 class _Extensions:
-    """The distinct windows of a block that contain a hit, each with the smallest id that holds it here."""
+    """The distinct windows of a block that contain a hit, each with its `first` place here."""
 
     def __init__(self, probes: _Probes, hits: pa.Buffer):
         words, window = probes.words, probes.window
@@ -64,12 +72,24 @@ class _Extensions:
         self.keys, self.key_at = np.unique(window_hashes(words.hashes, window)[self.starts], return_inverse=True)
         self.checks = np.empty_like(self.keys)
         self.checks[self.key_at] = window_hashes(mix(words.hashes), window)[self.starts]
-        self.ids = probes.ids[probes.rows[self.starts]]
-        self.first_ids = np.full(len(self.keys), _NO_ID)
-        np.minimum.at(self.first_ids, self.key_at, self.ids)
+        self.rows = probes.rows[self.starts]
+        self.ids = probes.ids[self.rows]
+        offsets = (self.starts - words.bounds[self.rows]).astype(np.uint32)
+        self.first = _earliest(self.key_at, len(self.keys), self.ids, offsets)
 
     def entries(self) -> tuple[np.ndarray, ...]:
-        return self.keys, self.checks, self.first_ids
+        return self.keys, self.checks, self.first["id"], self.first["offset"]
+
+
+def _earliest(groups: np.ndarray, n_groups: int, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each group's smallest id, and the smallest offset under that id."""
+    first_ids, first_offsets = np.full(n_groups, _NO_ID), np.full(n_groups, np.iinfo(np.uint32).max, np.uint32)
+    np.minimum.at(first_ids, groups, ids)
+    is_first = ids == first_ids[groups]
+    np.minimum.at(first_offsets, groups[is_first], offsets[is_first])
+    places = np.empty(n_groups, _PLACE)
+    places["id"], places["offset"] = first_ids, first_offsets
+    return places
 
 
 def _probe_anchors(keys: np.ndarray, is_anchor: np.ndarray, is_shared: np.ndarray) -> np.ndarray:
@@ -81,29 +101,82 @@ def _probe_anchors(keys: np.ndarray, is_anchor: np.ndarray, is_shared: np.ndarra
     return is_hit[anchor]
 
 
-def _first_holders(checks: np.ndarray, ids: np.ndarray) -> np.ndarray:
+def _first_places(checks: np.ndarray, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each window's first place in the corpus. A block that has it already gets no id, which packs into nothing."""
     distinct, at = np.unique(checks, return_inverse=True)
-    first_ids = np.full(len(distinct), _NO_ID)
-    np.minimum.at(first_ids, at, ids)
-    return first_ids[at]
-
-
-def _cut(window: int, block: pa.Table, hits: pa.Buffer, first_holders: pa.Buffer) -> pa.Table:
-    probes = _Probes(block, window)
-    words, extensions = probes.words, _Extensions(probes, hits)
-    sources = np.frombuffer(first_holders, np.int64)[extensions.key_at]
-    repeated = sources < extensions.ids
-    at, sources = extensions.starts[repeated], sources[repeated]
-
-    opens = np.flatnonzero(np.diff(at, prepend=-window) >= window)
-    starts, ends = at[opens], np.maximum.reduceat(at, opens) + window
-    rows = probes.rows[starts]
-    span_bounds = np.searchsorted(rows, np.arange(len(block) + 1))
-    first_word, source_ids = words.bounds[rows], np.minimum.reduceat(sources, opens)
-    spans = struct_array(start=starts - first_word, end=ends - first_word, source_id=source_ids)
-
-    first_bytes = words.starts[starts]
-    next_bytes = np.minimum(np.r_[words.starts, len(words.data)][ends], words.text_bounds[rows + 1])
+    places = _earliest(at, len(distinct), ids, offsets)[at]
+    places[(places["id"] == ids) & (places["offset"] == offsets)] = (_NO_ID, 0)
+    return places
+
+
+def _in_order(block: pa.Table) -> pa.Table:
+    """Word positions must mean the same each time that a block is put together."""
+    return block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+
+
+def _seeds(window: int, block: pa.Table, hits: pa.Buffer, first_places: pa.Buffer) -> pa.Table:
+    """For each source, the runs of a block's windows that it holds first, one after another."""
+    extensions = _Extensions(_Probes(_in_order(block), window), hits)
+    answers = np.frombuffer(first_places, _PLACE)
+    places = np.where(answers["id"] == _NO_ID, extensions.first, answers)[extensions.key_at]
+    repeated = np.flatnonzero(places["id"] < extensions.ids)
+    repeated = repeated[np.argsort(places["id"][repeated], kind="stable")]
+    at, sources, offsets = extensions.starts[repeated], places["id"][repeated], places["offset"][repeated]
+    is_first = np.ones(len(at), bool)
+    is_first[1:] = np.diff([extensions.rows[repeated], sources, at - offsets, at - np.arange(len(at))]).any(axis=0)
+    opens = np.flatnonzero(is_first)
+    source_ids, n_seeds = np.unique(sources[opens], return_counts=True)
+    seeds = struct_array(start=at[opens], end=np.maximum.reduceat(at, opens) + window, source_start=offsets[opens])
+    numbers = np.full(len(source_ids), block["block"][0].as_py())
+    return pa.table({"block": numbers, "source_id": source_ids, "seeds": list_array(bounds_of(n_seeds), seeds)})
+
+
+def _n_equal(words: pa.Array, others: pa.Array, from_the_end: bool = False) -> int:
+    """How many words two texts share at their start or end. The stride grows, so the cost is that of the match."""
+    size, done = min(len(words), len(others)), 0
+    while stride := min(max(4 * done, 64), size - done):
+        left, right = (side[len(side) - done - stride if from_the_end else done :][:stride] for side in (words, others))
+        unequal = np.flatnonzero(pc.not_equal(left, right).to_numpy(zero_copy_only=False))
+        if len(unequal):
+            return done + int(stride - 1 - unequal[-1] if from_the_end else unequal[0])
+        done += stride
+    return size
+
+
+def _extended(window: int, words: Words, sources: Iterator[pa.StructArray]) -> Iterator[tuple[int, int, int, int]]:
+    """The maximal repeats through a block's seeds. A seed that its source has covered already is passed over."""
+    spelt, rows = words.array(), owners(words.bounds)
+    for batch in sources:
+        source_words = Words.spaced(batch.field("text"))
+        texts = list_array(source_words.bounds, source_words.array())
+        for source_id, text, seeds in zip(batch.field("source_id").to_pylist(), texts, batch.field("seeds")):
+            source, reach = text.values, 0
+            for at, last, offset in map(dict.values, seeds.as_py()):
+                first_word, end_word = words.bounds[rows[at] : rows[at] + 2].tolist()
+                while reach < last and at + window <= last and offset < len(source):
+                    ahead = _n_equal(spelt[at:end_word], source[offset:])
+                    if ahead >= window:
+                        behind = _n_equal(spelt[first_word:at], source[:offset], from_the_end=True)
+                        yield at - behind, (reach := at + ahead), source_id, offset - behind
+                    at, offset = at + ahead + 1, offset + ahead + 1
+
+
+def _cut(window: int, block: pa.Table, sources: Iterator[pa.StructArray]) -> pa.Table:
+    block = _in_order(block)
+    words = Words.spaced(block["text"])
+    repeats = np.unique(np.array(list(_extended(window, words, sources)), np.int64).reshape(-1, 4), axis=0)
+    starts, ends, source_ids, source_starts = repeats.T.copy()
+    rows = owners(words.bounds)[starts]
+    span_bounds, first_word = np.searchsorted(rows, np.arange(len(block) + 1)), words.bounds[rows]
+    spans = struct_array(
+        start=starts - first_word, end=ends - first_word, source_id=source_ids, source_start=source_starts
+    )
+
+    # Repeats may overlap, so each is cut only beyond those before it.
+    ends = np.maximum.accumulate(ends)
+    starts = np.maximum(starts, np.r_[0, ends][:-1])
+    word_bytes, text_ends = np.r_[words.starts, len(words.data)], words.text_bounds[rows + 1]
+    first_bytes, next_bytes = np.minimum(word_bytes[starts], text_ends), np.minimum(word_bytes[ends], text_ends)
     edges = np.r_[0, np.column_stack([first_bytes, next_bytes]).ravel(), len(words.data)]
     is_kept = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
     text_bounds = words.text_bounds - bounds_of(next_bytes - first_bytes)[span_bounds]
@@ -122,12 +195,14 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, block_bytes: int | Non
 
     Words are what stands between ASCII white space. A word goes, with the space after it, if it lies in `window`
     consecutive words that a document with a smaller id also holds. Windows are judged on the input, and repeats
-    within one document stay. A span has word positions from 0, the end exclusive, and as `source_id` the smallest
-    id that holds any of its windows. No document is removed. `n_chars` is brought up to date.
+    within one document stay. No document is removed. `n_chars` is brought up to date.
+
+    A span has word positions from 0, the end exclusive. It equals the words of the earlier document `source_id` from
+    `source_start` on, and cannot be extended at either end. Spans may overlap, and together hold all removed words.
 
     A null or empty text has no words and stays as it is; texts of any length are read whole. Rows that share an id
-    take nothing from each other, and null ids come after all others. An empty table gives an empty result. Other
-    columns pass through, null or not, unless a result column has their name.
+    take nothing from each other, and null ids come after all others; an id that is no integer fails the job. An empty
+    table gives an empty result. Other columns pass through, null or not, unless a result column has their name.
     """
     if window < 1:
         raise ValueError("A window has at least one word.")
@@ -135,14 +210,20 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, block_bytes: int | Non
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), others)
     blocks = Blocks(rows, block_bytes)
     hits = blocks.look_up(lambda block: _Probes(block, window).entries(), [np.uint32, bool, bool], _probe_anchors)
-    first_holders = blocks.look_up(
+    first_places = blocks.look_up(
         lambda block, found: _Extensions(_Probes(block, window), found).entries(),
-        [np.uint64, np.int64],
-        _first_holders,
+        [np.uint64, np.int64, np.uint32],
+        _first_places,
         [hits],
     )
+    with shuffles_released(docs.sparkSession):
+        seeds = materialized(blocks.map(partial(_seeds, window), _SEEDS, [hits, first_places]))
+    texts = narrowed(rows.selectExpr("doc_id AS source_id", "text"), seeds, "source_id")
+    texts = sifted(texts, seeds.select("source_id"), "source_id").distinct()
+    sources = lookup_join(seeds, texts, ["source_id"], ["block"], "inner")
+    visitors = sources.select("block", F.struct("source_id", "text", "seeds").alias("visitor"))
     schema = StructType([rows.schema["others"]]).add("result", StructType.fromDDL(_RESULT))
     result = spare_name(docs, "result")
-    cut = blocks.map(partial(_cut, window), schema, [hits, first_holders])
+    cut = blocks.receive(visitors, partial(_cut, window), schema)
     cut = cut.select("others.*", F.col("result").alias(result))
     return with_current_length(with_fields(cut, F.col(result)).drop(result))

@@ -37,7 +37,7 @@ def test_thirteen_words_go_at_every_alignment_and_twelve_stay(spark):
             docs += [(number, "lead " * shift + passage), (number + 1, f"one\ttwo\n{passage}  three\n")]
     result = remove_repeats(frame(spark, docs)).orderBy("doc_id").collect()
     assert [row.n_removed for row in result] == [0, 0, 0, 13] * 8
-    assert (result[3].text, [tuple(span) for span in result[3].repeats]) == ("one\ttwo\nthree\n", [(2, 15, 2)])
+    assert (result[3].text, [tuple(span) for span in result[3].repeats]) == ("one\ttwo\nthree\n", [(2, 15, 2, 0)])
     assert result[1].text == docs[1][1]
 
 
@@ -46,7 +46,28 @@ def test_dense_chance_repeats_over_many_blocks(spark, width, vocabulary):
     chance = random.Random(width)
     docs = [(doc_id, " ".join(chance.choices(vocabulary, k=chance.randrange(60)))) for doc_id in range(200)]
     chance.shuffle(docs)
-    assert found(remove_repeats(frame(spark, docs), width, block_bytes=800).collect()) == expected(docs, width)
+    result = remove_repeats(frame(spark, docs), width, block_bytes=800).collect()
+    assert found(result) == expected(docs, width)
+    # Each text stands between two marks of its own, so the words beside a maximal repeat always differ.
+    words = {doc_id: [doc_id, *spaced_words(text), doc_id] for doc_id, text in docs}
+    for row in result:
+        assert len({at for span in row.repeats for at in range(span.start, span.end)}) == row.n_removed
+        for start, end, source_id, offset in row.repeats:
+            own, source = words[row.doc_id][start : end + 2], words[source_id][offset : offset + end - start + 2]
+            assert source_id < row.doc_id and end - start >= width
+            assert own[1:-1] == source[1:-1] and own[0] != source[0] and own[-1] != source[-1]
+
+
+def test_each_repeat_names_a_source_that_holds_all_of_it(spark):
+    def run(letter: str, first: int, end: int) -> str:
+        return " ".join(f"{letter}{at}" for at in range(first, end))
+
+    docs = [(1, run("a", 0, 13)), (2, f"x {run('a', 7, 20)}"), (3, run("a", 0, 20)), (4, run("a", 0, 20))]
+    docs += [(5, run("b", 0, 20)), (5, f"x {run('b', 1, 30)}"), (6, run("b", 0, 30))]
+    spans = {row.doc_id: [tuple(span) for span in row.repeats] for row in remove_repeats(frame(spark, docs)).collect()}
+    assert spans[3] == [(0, 13, 1, 0), (7, 20, 2, 1)]
+    assert spans[4] == [(0, 13, 1, 0), (0, 20, 3, 0), (7, 20, 2, 1)]
+    assert spans[6] == [(0, 20, 5, 0), (1, 30, 5, 1)]
 
 
 def test_a_passage_in_a_third_of_the_documents(spark):
