@@ -157,7 +157,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, partition_pieces: int = PA
 
 
 def assemble(placed: DataFrame) -> DataFrame:
-    """One row per sequence, for a trainer: its `ids` without padding, and its pieces' `doc_ids` and `offsets`."""
+    """One row per sequence, for a trainer: its `ids` without padding, and its pieces' `doc_ids` and `offsets`.
+
+    Null and repeated ids are listed as they are, other columns are left out, and no pieces give no sequences.
+    """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     return (

@@ -114,6 +114,9 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFr
 
 
 def write_shards(docs: DataFrame, folder: str, n_shards: int, seed: int = 0) -> None:
-    """Shuffle into a new Parquet folder with a subfolder per shard, whose files in name order are in slot order."""
+    """Shuffle into a new Parquet folder with a subfolder per shard, whose files in name order are in slot order.
+
+    Odd rows are placed as in `shuffle_into_shards`. A shard without rows has no subfolder.
+    """
     placed = shuffle_into_shards(docs, n_shards, seed)
     placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)

@@ -1,9 +1,10 @@
-"""From raw documents to packed training sequences: `spark-submit corpus_pipeline.py <folder> <target>`.
+"""From raw documents to packed training sequences: `spark-submit corpus_pipeline.py <folder> <target> [<work>]`.
 
 The folder holds the tables `documents`, `labels` and `benchmark`. Every stage but the last returns the surviving
 documents with the columns they came with. Null, empty and very short texts go in the first stage. Repeated rows and
 null ids pass through until near-duplicate removal leaves one row of each text. Texts of any length are read whole, and
-an empty table stays empty. Each operator's docstring has the details.
+an empty table stays empty. Each operator's docstring has the details. With a `work` folder, a run that was stopped
+goes on after its last finished stage.
 """
 
 import sys
@@ -19,7 +20,9 @@ from claimladder.llm.near_duplicates import drop_near_duplicates
 from claimladder.llm.quality import keep_content
 from claimladder.llm.queries import trained_labeller
 from claimladder.session import build_session
-from claimladder.sources.scratch import materialized
+from claimladder.sources import files
+from claimladder.sources.scratch import scratch_folder
+from claimladder.sources.warehouse import Warehouse
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,16 +59,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each one's result is stored in the shared folder for the next to read."""
-    docs = read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, work: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`. Each result is stored for the next to read, by default in the shared folder.
+
+    A `work` folder keeps the results of one corpus, and the stages that it already holds are not run again.
+    """
+    warehouse = Warehouse(spark, work or files.unique_path(scratch_folder(spark)))
+    docs, finished = read_table(spark, sf_dir, "documents"), warehouse.version()
+    corpus = files.qualified(spark, str(sf_dir))
+    if finished.marks.get("corpus", corpus) != corpus:
+        raise ValueError(f"{warehouse.root} holds the stages of {finished.marks['corpus']}.")
     *filters, (_, last) = STAGES
-    for _, stage in filters:
-        docs = materialized(stage(spark, docs, sf_dir))
+    for name, stage in filters:
+        if name not in finished.tables:
+            with warehouse.draft() as draft:
+                draft.replace(name, stage(spark, docs, sf_dir))
+                draft.marks["corpus"] = corpus
+        docs = warehouse.read(name)
     return last(spark, docs, sf_dir)
 
 
 if __name__ == "__main__":
-    if len(sys.argv) != 3:
+    if len(sys.argv) not in (3, 4):
         sys.exit(__doc__)
-    run(build_session(), sys.argv[1]).write.parquet(sys.argv[2])
+    run(build_session(), sys.argv[1], *sys.argv[3:]).write.parquet(sys.argv[2])

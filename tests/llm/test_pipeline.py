@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -40,3 +41,18 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, frame(spark, []))).collect() == []
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError("stopped by the test")
+
+    rows = [(100, prose(100, 300)), (101, prose(101, 300)), (102, "Too short."), (103, f"{prose(103, 80)} {QUESTION}")]
+    folder, work = write_tables(spark, tmp_path, frame(spark, rows)), str(tmp_path / "work")
+    stages = corpus_pipeline.STAGES
+    stopping = [(name, stop) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + stopping[2:])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, folder, work)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stopping[:2] + stages[2:])
+    assert {row.doc_id for row in corpus_pipeline.run(spark, folder, work).collect()} == {100, 101}
