@@ -184,3 +184,9 @@ def test_the_dictionary_describes_merged_views_and_first_marts(spark, awkward):
     assert all(row.relation_comment.strip() and row.column_comment.strip() for row in rows)
     assert len({row.relation_comment for row in rows}) == 19
     assert len({(row.relation, row.column_comment) for row in rows}) == len(rows)
+
+
+def test_an_empty_book_has_all_its_columns_and_no_values(spark, empty):
+    entries = dictionary.data_dictionary(spark, empty).collect()
+    assert len(entries) == 125
+    assert all(row[-3:] == (0, 0, None if row.data_type == "double" else 0) for row in entries)

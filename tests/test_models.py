@@ -67,7 +67,7 @@ def test_the_order_and_split_of_rows_do_not_matter(spark, large_spark, awkward,
     assert_same_rows(ESTIMATED[name](large_spark, rearranged), rows)
 
 
-@pytest.mark.parametrize("name", ESTIMATED)
+@pytest.mark.parametrize("name", [name for name in ESTIMATED if name != "data_dictionary"])
 def test_an_empty_book_gives_no_estimates(spark, empty, name):
     expected = [(term, 0, 0, None) for term in frequency.TERMS] if name == "frequency_glm" else []
     assert_same_rows(ESTIMATED[name](spark, empty), expected)
