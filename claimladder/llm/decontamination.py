@@ -2,8 +2,9 @@
 
 Each task builds suffix arrays over its own documents, one shard at a time, and binary-searches every suffix of
 every benchmark item in them. Each affected document is reported with its longest verbatim match and where that lies
-on both sides. The corpus is never shuffled and words are compared exactly. The benchmark is broadcast in portions of
-bounded size, with one pass over the corpus for each.
+on both sides. The corpus is read once and never shuffled, and words are compared exactly. Each shard's array is built
+once, and the stored portions of the benchmark pass by it. A first search takes every suffix a few words deep; it goes
+on only in the items where that leaves room for a whole window.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case.
 """
@@ -14,21 +15,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimladder.llm.documents import row_key, spare_name, text_or_empty, with_fields
-from claimladder.llm.suffix_array import Search, SuffixArray
-from claimladder.llm.tasks import in_slices, list_array, per_text, prepare_session, struct_array
-from claimladder.llm.words import Words, bounds_of, covered, owners, ranges
-from claimladder.operators.joins import stack
+from claimladder.llm.documents import spare_name, text_or_empty, with_fields
+from claimladder.llm.portions import PORTION_BYTES, Portion, StoredBenchmark
+from claimladder.llm.suffix_array import Search, SuffixArray, words_remaining
+from claimladder.llm.tasks import in_slices, list_array, per_text, struct_array
+from claimladder.llm.words import NumberedWords, Words, bounds_of, covered, owners, ranges
 
 WINDOW = 10
 SHARD_BYTES = 4 << 20
-PORTION_BYTES = 8 << 20
 
 _MATCH = pa.struct({"length": pa.int64(), "doc_start": pa.int64(), "item_id": pa.string(), "item_start": pa.int64()})
+_LISTS = {"hit_words": pa.int32(), "item_ids": pa.string(), "matches": _MATCH}
 _HITS = (
     "n_words long, hit_words array<int>, item_ids array<string>,"
     " matches array<struct<length: long, doc_start: long, item_id: string, item_start: long>>"
@@ -44,25 +44,41 @@ class _Occurrences(NamedTuple):
     widths: np.ndarray
 
 
-def _portions(benchmark: DataFrame, portion_bytes: int) -> Iterator[Broadcast]:
-    """The benchmark as tables of at most `portion_bytes`, or of one larger item; always at least one table."""
-    context = benchmark.sparkSession.sparkContext
-    schema = pa.schema({"item_id": pa.string(), "text": pa.string()})
-    item_id = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
-    size = F.octet_length(text_or_empty()) + F.octet_length(item_id)
-    items = benchmark.where(text_or_empty() != "").select(item_id.alias("item_id"), "text", size.alias("size"))
-    portion, room = [], portion_bytes
-    for item in items.toLocalIterator():
-        if portion and item.size > room:
-            yield context.broadcast(pa.Table.from_pylist(portion, schema))
-            portion, room = [], portion_bytes
-        portion.append(item.asDict())
-        room -= item.size
-    yield context.broadcast(pa.Table.from_pylist(portion, schema))
-
-
-def _find_hits(portion: Broadcast, window: int, texts: pa.Array) -> pa.StructArray:
-    index, items = SuffixArray(Words.normalised(texts)), Words.normalised(portion.value["text"])
+class _Entries(NamedTuple):
+    """Values, and for each the text whose list it belongs in."""
+
+    rows: np.ndarray
+    values: pa.Array
+
+
+def _find_hits(benchmark: StoredBenchmark, window: int, texts: pa.Array) -> pa.StructArray:
+    index = SuffixArray(Words.normalised(texts))
+    found = [[_Entries(np.zeros(0, np.int64), pa.array([], kind)) for kind in _LISTS.values()]]
+    for portion in benchmark:
+        if len(suspects := _suspects(index, portion.words, window)):
+            found.append(_quotations(index, texts, portion.take(suspects), window))
+    lists = {}
+    for name, parts in zip(_LISTS, zip(*found)):
+        rows = np.concatenate([part.rows for part in parts])
+        values = pa.concat_arrays([part.values for part in parts]).take(np.argsort(rows, kind="stable"))
+        lists[name] = list_array(bounds_of(np.bincount(rows, minlength=len(texts))), values)
+    return struct_array(n_words=np.diff(index.bounds) - 1, **lists)
+
+
+def _suspects(index: SuffixArray, items: NumberedWords, window: int) -> np.ndarray:
+    """The items with a window of which the shard holds every run of a few words. No other item can be quoted."""
+    depth, remaining = min(index.head_words, window), words_remaining(items.bounds)
+    held = np.flatnonzero(index.holds(items, np.minimum(remaining, depth)))
+    item_at = np.searchsorted(items.bounds, held, "right") - 1
+    needed = np.minimum(np.diff(items.bounds), window)[item_at]
+    n_more = np.maximum(needed - depth, 0)
+    is_unbroken = np.r_[held, -1].take(np.arange(len(held)) + n_more, mode="clip") == held + n_more
+    return np.unique(item_at[is_unbroken & (remaining[held] >= needed)])
+
+
+def _quotations(index: SuffixArray, texts: pa.Array, portion: Portion, window: int) -> list[_Entries]:
+    """The hit words, quoted items and longest matches of a shard, as far as some items are concerned."""
+    items = portion.words
     search, item_at = Search(index, items), owners(items.bounds)
     longest = search.longest(np.arange(len(items)), search.remaining)
     needed = np.minimum(np.diff(items.bounds), window)[item_at]
@@ -74,7 +90,7 @@ def _find_hits(portion: Broadcast, window: int, texts: pa.Array) -> pa.StructArr
     length, low, high = distinct.T
     places, window_in_place = index.order[ranges(low, high - low)], owners(bounds_of(high - low))
     hit = np.flatnonzero(covered(places, places + length[window_in_place], index.bounds[-1]))
-    hit_bounds = np.searchsorted(hit, index.bounds)
+    hit_rows = owners(np.searchsorted(hit, index.bounds))
 
     item_bounds, window_items = _grouped(window_at, item_at[suffixes], len(distinct))
     holders = np.searchsorted(index.bounds, places, "right") - 1
@@ -83,39 +99,36 @@ def _find_hits(portion: Broadcast, window: int, texts: pa.Array) -> pa.StructArr
     for row in np.flatnonzero(np.diff(window_bounds)):
         own = row_windows[window_bounds[row] : window_bounds[row + 1]]
         row_items[row] = np.unique(window_items[ranges(item_bounds[own], item_bounds[own + 1] - item_bounds[own])])
-    item_ids = portion.value["item_id"].combine_chunks().take(np.concatenate(row_items))
-    quoted = portion.value.take(np.unique(window_items))
+    item_rows = owners(bounds_of([len(own) for own in row_items]))
     occurrences = _Occurrences(holders, places - index.bounds[holders], length[window_in_place])
-    return struct_array(
-        n_words=np.diff(index.bounds) - 1,
-        hit_words=list_array(hit_bounds, (hit - index.bounds[owners(hit_bounds)]).astype(np.int32)),
-        item_ids=list_array(bounds_of([len(own) for own in row_items]), item_ids),
-        matches=pa.array(_longest_by_text(texts, occurrences, quoted, window), pa.list_(_MATCH)),
-    )
+    return [
+        _Entries(hit_rows, pa.array(hit - index.bounds[hit_rows], pa.int32())),
+        _Entries(item_rows, portion.item_ids.take(np.concatenate(row_items))),
+        _longest_by_text(texts, occurrences, portion.take(np.unique(window_items)), window),
+    ]
 
 
-def _longest_by_text(texts: pa.Array, occurrences: _Occurrences, quoted: pa.Table, window: int) -> list[list[tuple]]:
-    """For each text, a list of its longest match if it has any.
+def _longest_by_text(texts: pa.Array, occurrences: _Occurrences, quoted: Portion, window: int) -> _Entries:
+    """The longest match of each text that has any.
 
     An occurrence is extended by one search among all quoted items, however many of them share its window.
     """
-    matches = [[] for _ in range(len(texts))]
-    if not len(quoted):
-        return matches
     rows, starts, widths = occurrences
+    if not len(rows):
+        return _Entries(rows, pa.array([], _MATCH))
     holders, holder_at = np.unique(rows, return_inverse=True)
-    index, words = SuffixArray(Words.normalised(quoted["text"])), Words.normalised(texts.take(holders))
+    index, words = SuffixArray(quoted.words), Words.normalised(texts.take(holders))
     search, at = Search(index, words), words.bounds[holder_at] + starts
     found = search.longest(at, np.where(widths < window, widths, search.remaining[at]))
-    item_ids, needed = quoted["item_id"].to_numpy(), np.minimum(np.diff(index.bounds) - 1, window)
-    ranked = np.lexsort((starts, -found.length, rows))
+    item_ids, needed = quoted.item_ids.to_numpy(zero_copy_only=False), np.minimum(np.diff(index.bounds) - 1, window)
+    ranked, matches = np.lexsort((starts, -found.length, rows)), []
     for best in ranked[np.searchsorted(rows[ranked], holders)]:
         places = index.order[found.low[best] : found.high[best]]
         items = np.searchsorted(index.bounds, places, "right") - 1
         is_enough = needed[items] <= found.length[best]
         source = min(zip(item_ids[items[is_enough]], (places - index.bounds[items])[is_enough]))
-        matches[rows[best]].append((found.length[best], starts[best], *source))
-    return matches
+        matches.append((found.length[best], starts[best], *source))
+    return _Entries(holders, pa.array(matches, _MATCH))
 
 
 def _grouped(groups: np.ndarray, values: np.ndarray, n_groups: int) -> tuple[np.ndarray, np.ndarray]:
@@ -125,27 +138,11 @@ def _grouped(groups: np.ndarray, values: np.ndarray, n_groups: int) -> tuple[np.
 
 
 def _with_hits(docs: DataFrame, name: str, benchmark: DataFrame, window: int, portion_bytes: int) -> DataFrame:
-    """Add the hits of all portions as one struct. Those of the last portion need no join to find their rows."""
+    """Add the hits of all portions as one struct. A word or item id is listed once for each portion that finds it."""
     if window < 1:
         raise ValueError("A window has at least one word.")
-    *earlier, last = (
-        per_text(docs.sparkSession, partial(_find_hits, portion, window), _HITS, SHARD_BYTES)
-        for portion in _portions(benchmark, portion_bytes)
-    )
-    searched = docs.withColumn(name, last)
-    if not earlier:
-        return searched
-    row, more, lists = spare_name(searched, "row"), spare_name(searched, "more"), ["hit_words", "item_ids", "matches"]
-    others = (
-        stack(docs.select(row_key().alias(row), hits.alias("found")) for hits in earlier)
-        .where(F.size("found.hit_words") > 0)
-        .groupBy(row)
-        .agg(F.struct(*(F.flatten(F.collect_set(f"found.{field}")).alias(field) for field in lists)).alias(more))
-    )
-    merged = F.col(name)
-    for field in lists:
-        merged = merged.withField(field, F.concat(F.col(name)[field], F.coalesce(F.col(more)[field], F.array())))
-    return searched.withColumn(row, row_key()).join(others, row, "left").withColumn(name, merged).drop(row, more)
+    find_hits = partial(_find_hits, StoredBenchmark(benchmark, portion_bytes), window)
+    return docs.withColumn(name, per_text(docs.sparkSession, find_hits, _HITS, SHARD_BYTES))
 
 
 def flag_contamination(
@@ -191,28 +188,31 @@ def remove_contaminated(
     return searched.where(F.size(F.col(name)["hit_words"]) == 0).drop(name)
 
 
-def _longest_in_shards(portion: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    items = Words.normalised(portion.value["text"])
-    item_at, first_words = owners(items.bounds), np.unique(items.bounds)[:-1]
+def _longest_by_item(index: SuffixArray, doc_ids: pa.Array, portion: Portion) -> pa.RecordBatch:
+    items = portion.words
+    item_at, search = owners(items.bounds), Search(index, items)
+    found = search.longest(np.arange(len(items)), search.remaining)
+    best = np.lexsort((-found.length, item_at))[np.unique(items.bounds)[:-1]]
+    best = best[found.length[best] > 0]
+    places = np.array([index.order[found.low[at] : found.high[at]].min() for at in best], np.int64)
+    holders = np.searchsorted(index.bounds, places, "right") - 1
+    return pa.record_batch(
+        {
+            "item_id": portion.item_ids.take(item_at[best]),
+            "length": found.length[best],
+            "item_start": best - items.bounds[item_at[best]],
+            "doc_id": doc_ids.take(holders),
+            "doc_start": places - index.bounds[holders],
+        }
+    )
+
+
+def _longest_in_shards(benchmark: StoredBenchmark, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in in_slices(batch["text"], SHARD_BYTES):
             shard = batch[rows].sort_by("doc_id", null_placement="at_start")
             index = SuffixArray(Words.normalised(shard["text"]))
-            search = Search(index, items)
-            found = search.longest(np.arange(len(items)), search.remaining)
-            best = np.lexsort((-found.length, item_at))[first_words]
-            best = best[found.length[best] > 0]
-            places = np.array([index.order[found.low[at] : found.high[at]].min() for at in best], np.int64)
-            holders = np.searchsorted(index.bounds, places, "right") - 1
-            yield pa.record_batch(
-                {
-                    "item_id": portion.value["item_id"].combine_chunks().take(item_at[best]),
-                    "length": found.length[best],
-                    "item_start": best - items.bounds[item_at[best]],
-                    "doc_id": shard["doc_id"].take(holders),
-                    "doc_start": places - index.bounds[holders],
-                }
-            )
+            yield from (_longest_by_item(index, shard["doc_id"], portion) for portion in benchmark)
 
 
 def longest_matches(docs: DataFrame, benchmark: DataFrame, portion_bytes: int = PORTION_BYTES) -> DataFrame:
@@ -221,10 +221,8 @@ def longest_matches(docs: DataFrame, benchmark: DataFrame, portion_bytes: int =
     The result has one row per item id that shares a word with the corpus. Ties go to the smallest `item_start`,
     then `doc_id` (null first), then `doc_start`. Odd rows are read as in `flag_contamination`.
     """
-    prepare_session(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    portions = _portions(benchmark, portion_bytes)
-    found = stack(texts.mapInArrow(partial(_longest_in_shards, portion), _LONGEST) for portion in portions)
+    found = texts.mapInArrow(partial(_longest_in_shards, StoredBenchmark(benchmark, portion_bytes)), _LONGEST)
     best = F.min(F.struct((-F.col("length")).alias("shortness"), "item_start", "doc_id", "doc_start"))
     return (
         found.groupBy("item_id")

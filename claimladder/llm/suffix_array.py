@@ -1,12 +1,13 @@
 """A suffix array over the words of one shard of documents."""
 
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from claimladder.llm.words import Words
+from claimladder.llm.words import NumberedWords, Words
 
 
 class Matches(NamedTuple):
@@ -17,13 +18,25 @@ class Matches(NamedTuple):
     high: np.ndarray
 
 
+def words_remaining(bounds: np.ndarray) -> np.ndarray:
+    """The length of each suffix of some texts."""
+    return np.repeat(bounds[1:], np.diff(bounds)) - np.arange(bounds[-1])
+
+
+def _heads(symbols: np.ndarray, bits: int, depth: int) -> np.ndarray:
+    """The first `depth` symbols of each suffix as one number, which sorts as they do."""
+    heads = symbols.astype(np.int64)
+    for step in range(1, depth):
+        heads <<= bits
+        heads[:-step] |= symbols[step:]
+    return heads
+
+
 def sort_suffixes(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes in order, and the slot of each, by prefix doubling. The last symbol must occur only once."""
     size, bits = len(symbols), max(int(symbols.max()).bit_length(), 1)
     depth = min(63 // bits, 8)
-    padded, keys = np.r_[symbols, np.zeros(depth, symbols.dtype)], np.zeros(size, np.int64)
-    for step in range(depth):
-        keys = keys << bits | padded[step : step + size]
+    keys = _heads(symbols, bits, depth)
     order, rank, slots = np.arange(size), np.empty(size, np.int64), np.arange(size)
     while len(slots):
         by_key = np.argsort(keys)
@@ -41,18 +54,39 @@ def sort_suffixes(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 class SuffixArray:
     """Document i has the positions `bounds[i]:bounds[i + 1]`; the last is an end mark that matches nothing."""
 
-    def __init__(self, words: Words):
+    def __init__(self, words: Words | NumberedWords):
         encoded = words.array().dictionary_encode()
         self._vocabulary, self._n_marks = encoded.dictionary, len(words.bounds) - 1
         symbols = np.insert(encoded.indices.to_numpy() + self._n_marks, words.bounds[1:], np.arange(self._n_marks))
         self.bounds = words.bounds + np.arange(self._n_marks + 1)
         self.order, self.rank = sort_suffixes(symbols)
         self._first_slot = np.r_[0, np.cumsum(np.bincount(symbols)), len(symbols)]
+        self._symbols, self._bits = symbols, (len(self._vocabulary) + self._n_marks).bit_length()
+        self.head_words = min(63 // self._bits, 8)
+
+    def _symbols_of(self, words: pa.Array) -> np.ndarray:
+        """All words that the shard lacks get one symbol, which it does not use."""
+        numbers = pc.index_in(words, value_set=self._vocabulary).fill_null(len(self._vocabulary))
+        return numbers.to_numpy() + self._n_marks
+
+    @cached_property
+    def _sorted_heads(self) -> np.ndarray:
+        return _heads(self._symbols, self._bits, self.head_words)[self.order]
+
+    def holds(self, texts: NumberedWords, lengths: np.ndarray) -> np.ndarray:
+        """Whether the first `lengths` words of each suffix occur, `head_words` at most, by one binary search each."""
+        symbols = self._symbols_of(texts.vocabulary)[texts.numbers]
+        unused = (self.head_words - lengths) * self._bits
+        wanted = _heads(symbols, self._bits, self.head_words) >> unused << unused
+        # Searches in ascending order stay within the processor's cache.
+        order, slots = np.argsort(wanted), np.empty(len(wanted), np.int64)
+        slots[order] = np.searchsorted(self._sorted_heads[:-1], wanted[order])
+        return (self._sorted_heads[slots] ^ wanted) >> unused == 0
 
     def slots_of(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each word, the slots of the suffixes that begin with it; none if the shard lacks it."""
-        numbers = pc.index_in(words, value_set=self._vocabulary).fill_null(len(self._vocabulary)).to_numpy()
-        return self._first_slot[numbers + self._n_marks], self._first_slot[numbers + self._n_marks + 1]
+        symbols = self._symbols_of(words)
+        return self._first_slot[symbols], self._first_slot[symbols + 1]
 
     def narrow(self, found: Matches, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Of the suffixes found so far, those that go on with one of the suffixes in the slots `low:high`."""
@@ -77,9 +111,9 @@ class Search:
     searches, so a long text that the shard holds whole does not cost the square of its length.
     """
 
-    def __init__(self, index: SuffixArray, texts: Words):
+    def __init__(self, index: SuffixArray, texts: Words | NumberedWords):
         self._index = index
-        self.remaining = np.repeat(texts.bounds[1:], np.diff(texts.bounds)) - np.arange(len(texts))
+        self.remaining = words_remaining(texts.bounds)
         self._runs = []
         (low, high), width = index.slots_of(texts.array()), 1
         while (is_found := low < high).any():

@@ -3,6 +3,7 @@
 Values that belong to several texts lie one after another, and `bounds[i]:bounds[i + 1]` are those of text i.
 """
 
+from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
@@ -67,6 +68,25 @@ def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(depth[:size]) > 0
 
 
+@dataclass(frozen=True)
+class NumberedWords:
+    """Word k is `vocabulary[numbers[k]]`."""
+
+    vocabulary: pa.BinaryArray
+    numbers: np.ndarray
+    bounds: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.numbers)
+
+    def array(self) -> pa.BinaryArray:
+        return self.vocabulary.take(self.numbers)
+
+    def take(self, texts: np.ndarray) -> "NumberedWords":
+        lengths = np.diff(self.bounds)[texts]
+        return NumberedWords(self.vocabulary, self.numbers[ranges(self.bounds[texts], lengths)], bounds_of(lengths))
+
+
 class Words:
     """Word k is `data[starts[k]:ends[k]]`, and text i is `data[text_bounds[i]:text_bounds[i + 1]]`."""
 
@@ -97,6 +117,10 @@ class Words:
     def array(self) -> pa.BinaryArray:
         return binary_array(bounds_of(self.ends - self.starts), np.frombuffer(self.data, np.uint8)[self._inside[1:-1]])
 
+    def numbered(self) -> NumberedWords:
+        encoded = self.array().dictionary_encode()
+        return NumberedWords(encoded.dictionary, encoded.indices.to_numpy(), self.bounds)
+
     @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word, taken eight bytes at a time."""

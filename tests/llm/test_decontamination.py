@@ -11,8 +11,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from claimladder.llm.decontamination import PORTION_BYTES, flag_contamination, longest_matches, remove_contaminated
-from claimladder.llm.suffix_array import Search, SuffixArray, sort_suffixes
+from claimladder.llm.suffix_array import Search, SuffixArray, sort_suffixes, words_remaining
 from claimladder.llm.words import Words
+from claimladder.sources.scratch import shared_folder
 from tests.llm.brute_force import normalised_words, windows
 from tests.llm.corpora import assert_columns_kept, bag, frame, odd_documents, prose, with_clashing_columns
 
@@ -70,6 +71,15 @@ def test_every_suffix_finds_its_longest_match_and_all_its_places(shard, items):
         assert sorted(index.order[low:high]) == [at for at, size in enumerate(shared) if size == length > 0]
 
 
+@settings(max_examples=100, deadline=None, database=None)
+@given(TEXTS, st.lists(st.text("abcd", max_size=25), min_size=1, max_size=5), st.integers(1, 8))
+def test_one_search_tells_whether_the_first_words_of_a_suffix_occur(shard, items, depth):
+    index = SuffixArray(Words.normalised(pa.array(map(" ".join, shard), pa.string())))
+    words = Words.normalised(pa.array(map(" ".join, items), pa.string())).numbered()
+    held = [any(item[at : at + depth] in text for text in shard) for item in items for at in range(len(item))]
+    assert index.holds(words, np.minimum(words_remaining(words.bounds), depth)).tolist() == held
+
+
 def test_ten_words_are_a_quotation_and_nine_are_not(spark):
     item = "one two three four five six seven eight nine ten eleven"
     docs = [
@@ -127,6 +137,23 @@ def test_longest_matches_across_shards(spark):
     assert sorted(map(tuple, result)) == [(str(key), -size, *place) for key, (size, *place) in best.items() if size]
 
 
+def test_the_corpus_is_read_once_for_many_portions_in_a_store_that_only_spark_opens(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.portions.link./store", tmp_path.as_uri())
+    shared_folder(spark)
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    session.conf.set("spark.checkpoint.dir", "viewfs://portions/store/shared")
+    docs, items = chance_texts(1, 60, range(40)), [*chance_texts(2, 12, range(7, 18)), (12, "?!" * 40)]
+    frame(session, docs).write.parquet(str(tmp_path / "documents"))
+    table, benchmark = session.read.parquet(str(tmp_path / "documents")), frame(session, items, ITEM)
+    flagged = flag_contamination(table, benchmark, portion_bytes=60)
+    assert found(flagged.collect()) == expected(docs, items)
+    assert len(list((tmp_path / "shared").rglob("part-*.parquet"))) > 3
+    for result in (flagged, longest_matches(table, benchmark, portion_bytes=60)):
+        plan = result._jdf.queryExecution().sparkPlan().toString()
+        assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
 def test_odd_rows_and_clashing_columns(spark):
     docs = odd_documents()
     items = [(1, prose(1, 60)), (1, prose(1, 60)), (1, "tail"), (None, "one"), (2, None), (3, ""), (4, "?")]
