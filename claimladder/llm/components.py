@@ -1,25 +1,65 @@
 """Connected components by the alternating star algorithm of Kiveris and others (2014)."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimladder.llm.tasks import prepare_session
 from claimladder.operators.joins import lookup_join
 from claimladder.sources.scratch import materialized
 
+LINKS_AT_ONCE = 1 << 20
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """From rows of two linked numbers to each `node` and the smallest number in its component, its `root`.
 
     Roots have no row of their own. The steps grow with the logarithm of a component's size, and each is stored. A
-    node may have any number of links: minima are taken before the shuffle, and joins on it are salted.
+    node may have any number of links: minima are taken before the shuffle, and joins on it are salted. Each task
+    first turns its own links into stars, which saves steps.
     """
+    prepare_session(links.sparkSession)
     ends = [F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root")]
-    links = materialized(links.select(*ends).where("node <> root").distinct())
+    links = materialized(_contracted(links.select(*ends).where("node <> root").distinct()))
     while not _are_stars(links):
-        links = materialized(_small_star(materialized(_large_star(links))))
+        links = materialized(_contracted(_small_star(materialized(_large_star(links)))))
     return links
 
 
+def _stars(links: pa.Table) -> pa.RecordBatch:
+    """Link every node to the smallest that these links connect it with."""
+    names, ends = np.unique(np.r_[links["node"].to_numpy(), links["root"].to_numpy()], return_inverse=True)
+    roots, ends = np.arange(len(names)), ends.reshape(2, -1)
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while ((higher := roots[roots]) != roots).any():
+            roots = higher
+        ends = roots[ends]
+    leaves = np.flatnonzero(roots != np.arange(len(names)))
+    return pa.record_batch({"node": names[leaves], "root": names[roots[leaves]]})
+
+
+def _contracted(links: DataFrame) -> DataFrame:
+    """No more links than before, with the same components however the rows fall into tasks."""
+    limit = LINKS_AT_ONCE
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_held = [], 0
+        for batch in batches:
+            for first in range(0, len(batch), limit):
+                held.append(batch.slice(first, limit))
+                if (n_held := n_held + len(held[-1])) >= limit:
+                    yield _stars(pa.Table.from_batches(held))
+                    held, n_held = [], 0
+        if held:
+            yield _stars(pa.Table.from_batches(held))
+
+    return links.mapInArrow(contract, links.schema.toNullable())
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every node's larger neighbours to its smallest one."""
     least = links.groupBy("node").agg(F.min("root").alias("least")).withColumnRenamed("node", "root")

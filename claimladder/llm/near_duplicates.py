@@ -7,8 +7,9 @@
 4. Each bucket joins the group of its best-connected node, its pivot. Groups are verified by exact weighted Jaccard
    similarity, in tiles of bounded size. Nodes that are linked already are not compared, so n near copies take about
    n comparisons and yield n links.
-5. In a group of several tiles, a node that stayed apart from the pivot is also held against every member of the other
-   tiles that an exact filter cannot rule out. The classes are the connected components of all links.
+5. The links of all groups are merged into classes. Groups of several tiles that still hold several classes are pooled
+   into families, one for each template, and their members meet in the circles that an exact prefix filter leaves. The
+   final classes are the connected components of all links.
 """
 
 from collections.abc import Iterator
@@ -23,23 +24,21 @@ from pyspark.sql import functions as F
 from claimladder.llm.blocks import Blocks
 from claimladder.llm.components import connected_components
 from claimladder.llm.documents import row_key, spare_name, text_or_empty
+from claimladder.llm.prefix_filter import circles
 from claimladder.llm.tasks import SLICE_BYTES, in_slices, list_array
-from claimladder.llm.weighted_minhash import Shingles, Vector, band_keys, consistent_samples, tf_idf
+from claimladder.llm.weighted_minhash import Shingles, Vector, band_keys, consistent_samples, overlap_bounds, tf_idf
 from claimladder.llm.words import bounds_of, owners
 from claimladder.operators.joins import lookup_join
 from claimladder.sources.scratch import materialized, shuffles_released, stored_position
 
 # A similarity that equals the threshold must reach it in whichever order its weights are added.
 _TOLERANCE = 1e-9
+_TEMPLATE_SHINGLES = 5
 _NODES = (
     "digest binary, total double, shingles array<long>, weights array<double>, frequencies array<long>,"
     " bands array<long>"
 )
 
-# Within a large group, a shingle is rare if the group is this many times larger than its document frequency.
-_RARITY = 16
-_NO_SHINGLE = 0
-
 
 @dataclass(frozen=True)
 class Settings:
@@ -164,13 +163,12 @@ def _verify(tiles: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
             Vector(weight, shingles.view(np.uint64), weights)
             for weight, shingles, weights in zip(total, tile["shingles"].to_numpy(), tile["weights"].to_numpy())
         ]
-        shared = np.array([vector.weights.sum() for vector in vectors])
+        overlap = overlap_bounds(vectors)
+        is_in_reach = overlap >= (threshold - 2 * _TOLERANCE) * (np.add.outer(total, total) - overlap)
         pivot, is_due = tile["pivot"][0].as_py(), np.ones(len(tile), bool)
         for one in np.flatnonzero(tile["is_open"].to_numpy()):
             is_due[one] = False
-            overlap = np.minimum(shared, shared[one])
-            is_in_reach = overlap >= (threshold - _TOLERANCE) * (total + total[one] - overlap)
-            others = np.flatnonzero(is_due & is_in_reach & (roots != roots[one]))
+            others = np.flatnonzero(is_due & is_in_reach[one] & (roots != roots[one]))
             for other in others[(bands[others] == bands[one]).any(axis=1)]:
                 if roots[other] != roots[one] and vectors[one].similarity(vectors[other]) >= threshold - _TOLERANCE:
                     winner, loser = (other, one) if roots[other] == pivot else (one, other)
@@ -186,46 +184,33 @@ def _verify(tiles: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _circles(members: DataFrame, settings: Settings) -> DataFrame:
-    """Small circles within each group, such that any link of a node that is apart runs from a guest to a host in one.
+def _families(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pool the groups whose pivots agree in a sample of their more frequent shingles, as `circles` takes them.
 
-    Two similar nodes may share a rare shingle; its holders join the circle of the first of them that is apart. If
-    they share none, their overlap is at most the guest's weight in common shingles, which is enough only for a host
-    within a certain total weight, the guest's `reach`. Those pairs make up one more circle.
+    The groups of one template overlap, and pooled, each of their nodes is filtered only once. A group stays whole, so
+    the choice of families loses no link.
     """
-    shingles = F.arrays_zip("shingles", "weights", "frequencies")
-    limit = F.col("n_tiles") * settings.tile_nodes / _RARITY
-    rare = F.filter(shingles, lambda shingle: shingle["frequencies"] <= limit)["shingles"]
-    common = F.filter(shingles, lambda shingle: shingle["frequencies"] > limit)["weights"]
-    overlap = F.aggregate(common, F.lit(0.0), lambda so_far, weight: so_far + weight)
-    reach = overlap * (1 + 1 / (settings.threshold - 2 * _TOLERANCE)) - F.col("total")
-    holdings = (
-        materialized(members.select("pivot", "node", "root", "load", "total", reach.alias("reach"), rare.alias("rare")))
-        .withColumn("rare", F.explode(F.array_append("rare", _NO_SHINGLE)))
-        .withColumn("reach", F.when(F.col("rare") == _NO_SHINGLE, F.col("reach")).otherwise(np.inf))
-    )
-    is_apart = F.col("root") != F.col("pivot")
-    first_apart = F.min(F.when(is_apart, F.col("node")))
-    unsettled = (
-        holdings.groupBy("pivot", "rare")
-        .agg(
-            F.when(F.col("rare") == _NO_SHINGLE, F.col("pivot")).otherwise(first_apart).alias("circle"),
-            F.max(F.when(is_apart, F.col("reach"))).alias("longest_reach"),
-            F.min("total").alias("lightest"),
-            (F.min("root") < F.max("root")).alias("is_mixed"),
-        )
-        .where("is_mixed AND lightest <= longest_reach")
+    median = F.array_sort("frequencies")[(F.size("frequencies") / 2).cast("int")]
+    frequent = F.filter("shingles", lambda _, at: F.col("frequencies")[at] >= F.col("median"))
+    templates = (
+        nodes.withColumnRenamed("node", "pivot")
+        .join(members.select("pivot").distinct(), "pivot", "left_semi")
+        .withColumn("median", F.explode(F.array(median)))
+        .select("pivot", F.xxhash64(F.slice(frequent, 1, _TEMPLATE_SHINGLES)).alias("family"))
     )
-    roles = ("total <= longest_reach AS is_host", "root <> pivot AND reach >= lightest AS is_guest")
-    return (
-        lookup_join(holdings, unsettled, ["pivot", "rare"], ["node"], "inner")
-        .selectExpr("pivot", "circle", "node", "root", "load", *roles)
-        .where("is_host OR is_guest")
-        .distinct()
+    pooled = lookup_join(members, materialized(templates), ["pivot"], ["node"], "inner")
+    pooled = materialized(pooled.select("family", "node", "root").distinct().join(nodes["node", "total"], "node"))
+    classes = pooled.groupBy("family", "root").agg(F.count("*").alias("size"), F.min("total").alias("total"))
+    families = classes.groupBy("family").agg(
+        F.sum("size").alias("n_members"),
+        F.min("total").alias("lightest"),
+        F.max(F.struct("size", "root"))["root"].alias("pivot"),
     )
+    vectors = nodes.select("node", "load", "shingles", "weights", "frequencies")
+    return lookup_join(pooled, materialized(families), ["family"], ["node"], "inner").join(vectors, "node")
 
 
-def _meetings(circles: DataFrame) -> DataFrame:
+def _meetings(roles: DataFrame) -> DataFrame:
     """Tiles in which each guest of a circle meets each host: both are cut into slices that fit a tile."""
 
     def n_slices(role: str) -> Column:
@@ -238,8 +223,8 @@ def _meetings(circles: DataFrame) -> DataFrame:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
     keys = ["pivot", "circle"]
-    sizes = circles.groupBy(*keys).agg(n_slices("is_host").alias("n_tiles"), n_slices("is_guest").alias("n_visits"))
-    sized = lookup_join(circles, sizes, keys, ["node"], "inner")
+    sizes = roles.groupBy(*keys).agg(n_slices("is_host").alias("n_tiles"), n_slices("is_guest").alias("n_visits"))
+    sized = lookup_join(roles, sizes, keys, ["node"], "inner")
     hosts = sized.where("is_host").withColumn("visit", each("n_visits")).withColumn("home", own("n_tiles"))
     guests = sized.where("is_guest").withColumn("visit", own("n_visits")).withColumn("home", each("n_tiles"))
     hosts = hosts.where(~F.col("is_guest") | (F.col("visit") != own("n_visits")))
@@ -247,16 +232,24 @@ def _meetings(circles: DataFrame) -> DataFrame:
     return both.selectExpr("pivot", "n_tiles", "xxhash64(circle, home, visit) AS tile", "node", "root", "is_open")
 
 
-def _links(nodes: DataFrame, settings: Settings) -> DataFrame:
-    """Links that connect whatever the verified pairs of all buckets would connect."""
+def _components(nodes: DataFrame, settings: Settings) -> DataFrame:
+    """The connected components of the verified pairs of all buckets."""
     members = _groups(nodes).select("pivot", "n_tiles", "tile", F.explode(F.array("pivot", "node")).alias("node"))
     tiles = members.distinct().withColumns({"root": F.col("node"), "is_open": F.lit(True)})
     links = materialized(_verify(tiles, nodes, settings.threshold))
     divided = links.where("n_tiles > 1 AND node <> pivot")
-    if divided.where("root <> pivot").count():
-        circles = materialized(_circles(divided.join(nodes, "node"), settings))
-        links = links.unionByName(_verify(_meetings(circles), nodes, settings.threshold))
-    return links.select("node", "root")
+    components = connected_components(links.select("node", "root"))
+    if not divided.where("root <> pivot").count():
+        return components
+    divided = divided.select("pivot", "node").join(components, "node", "left")
+    divided = materialized(divided.withColumn("root", F.coalesce("root", "node")))
+    mixed = materialized(divided.groupBy("pivot").agg(F.expr("min(root) < max(root) AS is_mixed")).where("is_mixed"))
+    if not mixed.count():
+        return components
+    families = _families(lookup_join(divided, mixed, ["pivot"], ["node"], "inner"), nodes)
+    roles = materialized(circles(families, settings.threshold - 2 * _TOLERANCE, settings.tile_nodes))
+    links = _verify(_meetings(roles), nodes, settings.threshold)
+    return connected_components(components.unionByName(links.select("node", "root")))
 
 
 def _classify(docs: DataFrame, settings: Settings) -> DataFrame:
@@ -265,7 +258,7 @@ def _classify(docs: DataFrame, settings: Settings) -> DataFrame:
     with shuffles_released(docs.sparkSession):
         annotated = materialized(_with_frequencies(docs, n_documents, settings))
         nodes = materialized(_nodes(annotated, n_documents, settings))
-        components = connected_components(_links(nodes, settings))
+        components = _components(nodes, settings)
     rank = F.struct(F.col("row.doc_id").isNull().alias("has_no_id"), "row")
     copies = annotated.groupBy("digest").agg(F.min(rank).alias("first"))
     linked = (

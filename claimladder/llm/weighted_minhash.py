@@ -1,5 +1,6 @@
 """TF-IDF vectors of word shingles, their weighted Jaccard similarity, and samples that agree as often."""
 
+from collections.abc import Sequence
 from functools import cache
 from typing import NamedTuple
 
@@ -10,6 +11,7 @@ from claimladder.llm.words import Words, bounds_of, mix, owners, window_hashes,
 
 _TABLE_BITS = 12
 _SHINGLES_AT_ONCE = 512
+_BINS = 2048
 
 
 class Shingles:
@@ -55,6 +57,18 @@ class Vector(NamedTuple):
         return overlap / (self.total + other.total - overlap)
 
 
+def overlap_bounds(vectors: Sequence[Vector]) -> np.ndarray:
+    """For each two of a few vectors, a weight that their overlap cannot exceed.
+
+    Summing weights into bins only adds overlap, and the smaller of two sums is at most their geometric mean, so one
+    product of matrices bounds all pairs. The bound is close for texts of some hundred words.
+    """
+    bins = ((vector.shingles % _BINS).astype(np.int64) for vector in vectors)
+    roots = np.sqrt([np.bincount(own, vector.weights, _BINS) for own, vector in zip(bins, vectors)])
+    means = roots @ roots.T
+    return np.minimum(means, np.minimum.outer(means.diagonal(), means.diagonal()))
+
+
 @cache
 def _variates(n_samples: int) -> np.ndarray:
     """Four tables of exponential and one of uniform variates; separate bits of a shingle choose its row in each."""

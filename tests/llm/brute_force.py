@@ -35,11 +35,12 @@ def tf_idf_vectors(texts: list[str | None]) -> list[dict]:
 
 def near_duplicate_groups(docs: list[Document], threshold: float = 0.8) -> list[int]:
     """A class number for each row, from comparing all pairs."""
-    vectors = tf_idf_vectors([text for _, text in docs])
+    numbers, vectors = {}, tf_idf_vectors([text for _, text in docs])
+    vectors = [{numbers.setdefault(key, len(numbers)): weight for key, weight in own.items()} for own in vectors]
     totals, classes = [sum(vector.values()) for vector in vectors], list(range(len(docs)))
     for one, other in combinations(range(len(docs)), 2):
         common = vectors[one].keys() & vectors[other].keys()
-        overlap = sum(min(vectors[one][key], vectors[other][key]) for key in common)
+        overlap = sum(map(min, map(vectors[one].get, common), map(vectors[other].get, common)))
         is_similar = overlap and overlap / (totals[one] + totals[other] - overlap) >= threshold
         if is_similar or (docs[one][1] or "") == (docs[other][1] or ""):
             classes = [classes[one] if number == classes[other] else number for number in classes]

@@ -40,6 +40,15 @@ def edited(text: str, seed: int, n_edits: int) -> str:
     return " ".join(words)
 
 
+def templated_pages(count: int, n_slots: int = 10, n_values: int = 6) -> list[str]:
+    """One text with a slot in every 30 words, filled at random, like the product pages of a shop."""
+    chance, words, pages = random.Random(count), prose(77, 30 * n_slots).split(), []
+    for _ in range(count):
+        words[15::30] = [f"slot{slot}value{chance.randrange(n_values)}" for slot in range(n_slots)]
+        pages.append(" ".join(words))
+    return pages
+
+
 def odd_documents() -> list[Document]:
     """Nulls, empty and very long texts, shared ids and repeated rows, around a few ordinary documents."""
     shared = prose(1, 60)

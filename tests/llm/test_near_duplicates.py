@@ -4,11 +4,21 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from claimladder.llm import components
 from claimladder.llm.components import connected_components
 from claimladder.llm.near_duplicates import Settings, drop_near_duplicates, near_duplicate_classes
 from claimladder.llm.weighted_minhash import Vector, consistent_samples
 from tests.llm.brute_force import near_duplicate_groups
-from tests.llm.corpora import assert_columns_kept, bag, edited, frame, odd_documents, prose, with_clashing_columns
+from tests.llm.corpora import (
+    assert_columns_kept,
+    bag,
+    edited,
+    frame,
+    odd_documents,
+    prose,
+    templated_pages,
+    with_clashing_columns,
+)
 
 
 def expected(docs) -> Counter:
@@ -30,7 +40,9 @@ def test_samples_agree_as_often_as_the_weighted_similarity_says(size, spread):
     assert abs(np.mean(errors)) < 0.025 and np.std(errors) < 0.065
 
 
-def test_components_of_a_long_path_and_a_hub(large_spark):
+@pytest.mark.parametrize("links_at_once", [2, components.LINKS_AT_ONCE])
+def test_components_of_a_long_path_and_a_hub(large_spark, monkeypatch, links_at_once):
+    monkeypatch.setattr(components, "LINKS_AT_ONCE", links_at_once)
     path = random.Random(1).sample(range(1, 40), 39)
     links = [*zip(path, path[1:]), *((300, leaf) for leaf in range(100, 500)), (7000, 7000), (900, 901), (901, 900)]
     roots = dict(connected_components(large_spark.createDataFrame(links, "one long, other long")).collect())
@@ -63,6 +75,15 @@ def test_no_link_is_lost_when_a_large_group_is_divided_into_tiles(large_spark):
     assert bag(result, "doc_id", "class_id", "kept") == expected(docs)
 
 
+def test_pages_of_one_template_get_the_classes_of_all_pairs(spark):
+    pages = templated_pages(450, n_values=4)
+    pages += [edited(page, seed, 2) for seed, page in enumerate(pages[:20])] + [page[:-200] for page in pages[20:30]]
+    docs = list(enumerate(pages))
+    result = near_duplicate_classes(frame(spark, docs), Settings(n_bands=40, tile_nodes=24)).collect()
+    assert bag(result, "doc_id", "class_id", "kept") == expected(docs)
+    assert 50 < sum(row.kept for row in result) < 300
+
+
 def test_a_flood_of_one_row_over_many_blocks(spark):
     docs = [(7, prose(7, 200))] * 100 + [(3, prose(7, 200) + " more"), *((n, prose(n, 50)) for n in range(10, 200))]
     result = near_duplicate_classes(frame(spark, docs), Settings(block_bytes=20_000)).collect()
@@ -80,5 +101,16 @@ def test_odd_rows_and_clashing_columns(spark):
     assert_columns_kept(kept)
 
 
+def test_every_odd_row_gets_its_class(spark):
+    docs = odd_documents()
+    groups = near_duplicate_groups(docs)
+    ids = {group: {doc[0] for doc, other in zip(docs, groups) if other == group} - {None} for group in groups}
+    firsts = [min(ids[group], default=None) for group in groups]
+    result = near_duplicate_classes(with_clashing_columns(frame(spark, docs)))
+    rows = [(doc_id, first, doc_id == first) for (doc_id, _), first in zip(docs, firsts)]
+    assert bag(result.collect(), *result.columns) == Counter(rows)
+
+
 def test_an_empty_table(spark):
+    assert near_duplicate_classes(frame(spark, [])).collect() == []
     assert drop_near_duplicates(frame(spark, [])).collect() == []
