@@ -1,6 +1,6 @@
 """Work lists for data stewards: the faulty rows and values of a book's raw tables, one list per kind."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +14,9 @@ from claimladder.sources.scratch import materialized
 
 Sources = Callable[[str], DataFrame]
 
+# Tables, each with its referring column and the table that it refers to.
+References = Mapping[str, tuple[str, str]]
+
 # Each key's table and the SQL for its date part. Its text part is the table's first column.
 KEYS = {
     "payment": ("raw_payments", "date(NULL)"),
@@ -87,15 +90,15 @@ def unlisted_values(source: Sources) -> DataFrame:
     )
 
 
-def missing_parents(source: Sources) -> DataFrame:
+def missing_parents(source: Sources, references: References = rules.PARENTS) -> DataFrame:
     """Policy numbers and claim ids that are referred to but do not exist."""
     return stack(
         _labelled(checks.check_relationship(source(name), column, source(parent)), name, column, "missing_key")
-        for name, (column, parent) in rules.PARENTS.items()
+        for name, (column, parent) in references.items()
     )
 
 
-def repair_candidates(source: Sources) -> DataFrame:
+def repair_candidates(source: Sources, references: References = rules.PARENTS) -> DataFrame:
     """Each missing parent with every existing id within one edit of it, or with nulls if there is none.
 
     Ids are compared without outer spaces and with a-z in upper case, so `distance` 0 means that nothing else differs.
@@ -105,10 +108,10 @@ def repair_candidates(source: Sources) -> DataFrame:
     def plain(written: str) -> Column:
         return F.translate(F.trim(written), ascii_lowercase, ascii_uppercase)
 
-    orphans = materialized(missing_parents(source).withColumn("sought", plain("missing_key")))
+    orphans = materialized(missing_parents(source, references).withColumn("sought", plain("missing_key")))
     parents = stack(
         source(name).selectExpr(f"'{column}' AS column_name", f"{column} AS parent_key")
-        for column, name in sorted(set(rules.PARENTS.values()))
+        for column, name in sorted(set(references.values()))
     )
     sought, offered = ["column_name", "sought"], parents.withColumn("offered", plain("parent_key"))
     pairs = within_one_edit(orphans.select(*sought).distinct(), "sought", offered, "offered", by=["column_name"])

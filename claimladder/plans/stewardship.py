@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from claimladder.book import EXTRACT_DATE, Book
-from claimladder.operators import faults, reconciliation, snapshots
+from claimladder.operators import faults, ledger, reconciliation, repairs, rules, snapshots
 
 
 def check_not_null(spark: SparkSession, source: str) -> DataFrame:
@@ -33,6 +33,20 @@ def orphan_candidates(spark: SparkSession, source: str) -> DataFrame:
     return faults.repair_candidates(Book.at(spark, source).source)
 
 
+def orphan_repair_effect(spark: SparkSession, source: str) -> DataFrame:
+    """How each accident year's paid, reserve and ultimate would move if mistyped claim ids were mended.
+
+    Only ids with a sole nearest candidate are mended. `max_distance` 0 mends case and outer spaces, and 1 also a
+    typing error. Mended rows count beside those that the claim already has, unless they precede its accident month.
+    Policy numbers are left alone, as no triangle depends on them.
+    """
+    book = Book.at(spark, source)
+    to_claims = {name: (column, parent) for name, (column, parent) in rules.PARENTS.items() if parent == "raw_claims"}
+    moved = ledger.movements(book.payments, book.reserves, book.calendar)
+    entries = repairs.entries_by_distance(book.claims, moved, faults.repair_candidates(book.source, to_claims))
+    return repairs.repair_effect(entries, book.calendar)
+
+
 def check_non_negative(spark: SparkSession, source: str) -> DataFrame:
     """Negative amounts with the severity that each carries."""
     return faults.negative_amounts(Book.at(spark, source).source)

@@ -28,6 +28,7 @@ WITH_EMPTY_CASES = [
     "violation_history",
     "repeated_deliveries",
     "orphan_candidates",
+    "orphan_repair_effect",
     "reload_exported_csv",
     "analyze_sources",
 ]
