@@ -32,7 +32,7 @@ def _blob() -> Column:
 
 
 def _matches(rule: Rule) -> Column:
-    """For each match, the code points from the end of the one before to its own end, and its secret's length."""
+    """For each match, the code points from the end of the one before to its own end, and its finding's length."""
     text, pattern = F.col("text"), F.lit(rule.pattern)
     parts = F.arrays_zip(
         F.split(text, rule.pattern).alias("gap"),
@@ -41,11 +41,12 @@ def _matches(rule: Rule) -> Column:
     )
 
     def measured(part: Column, number: Column) -> Column:
+        span = part["match" if rule.spans_match else "secret"]
         return F.struct(
             F.lit(rule.version).cast("long").alias("rule"),
             number.alias("number"),
             (F.length(part["gap"]) + F.length(part["match"])).alias("advance"),
-            F.when(F.length(part["secret"]) >= rule.min_length, F.length(part["secret"])).alias("length"),
+            F.when(F.length(part["secret"]) >= rule.min_length, F.length(span)).alias("length"),
         )
 
     is_due = F.array_contains("rules", rule.version) & text.contains(rule.keyword) & text.rlike(rule.pattern)
