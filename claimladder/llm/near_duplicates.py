@@ -281,7 +281,7 @@ def near_duplicate_classes(docs: DataFrame, settings: Settings = Settings()) ->
 
     Documents are linked if their texts are equal, or the weighted Jaccard similarity of their shingles reaches the
     threshold; classes are closed under links. Words are runs of ASCII letters, digits and non-ASCII characters, with
-    A-Z in lower case. Shingles that many documents hold weigh less, so shared boilerplate counts for little.
+    A-Z in lower case. Shingles that over 1% of the documents hold weigh less, so boilerplate counts for little.
 
     A null text equals the empty one, and texts without words are linked only if equal; texts of any length are read
     whole. Rows equal in id and text get equal results. Null ids come last, and a hash of the text breaks ties between

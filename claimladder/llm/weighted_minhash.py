@@ -9,6 +9,9 @@ import pyarrow as pa
 
 from claimladder.llm.words import Words, bounds_of, mix, owners, window_hashes, window_starts
 
+# Shingles that at most one in this many documents holds all count as equally rare.
+MAX_RARITY = 100
+
 _TABLE_BITS = 12
 _SHINGLES_AT_ONCE = 512
 _BINS = 2048
@@ -38,8 +41,13 @@ class Shingles:
 
 
 def tf_idf(counts: np.ndarray, frequencies: np.ndarray, n_documents: int) -> np.ndarray:
-    """Sublinear term frequency times smoothed inverse document frequency; never below 1."""
-    return (1 + np.log(counts)) * (1 + np.log((1 + n_documents) / (1 + frequencies)))
+    """Sublinear term frequency times smoothed inverse document frequency; never below 1.
+
+    Rarity levels off at `MAX_RARITY`, so only what is common in the whole corpus weighs less. Otherwise each further
+    copy would lighten the text that a group shares against the edits of each member, until the group fell apart.
+    """
+    rarity = np.minimum((1 + n_documents) / (1 + frequencies), MAX_RARITY)
+    return (1 + np.log(counts)) * (1 + np.log(rarity))
 
 
 class Vector(NamedTuple):

@@ -27,10 +27,8 @@ def tf_idf_vectors(texts: list[str | None]) -> list[dict]:
     all_words = [normalised_words(text) for text in texts]
     counts = [Counter(windows(words, max(min(len(words), 5), 1))) for words in all_words]
     frequency = Counter(shingle for own in counts for shingle in own)
-    return [
-        {key: (1 + math.log(n)) * (1 + math.log((1 + len(texts)) / (1 + frequency[key]))) for key, n in own.items()}
-        for own in counts
-    ]
+    rarity = {key: min((1 + len(texts)) / (1 + n), 100) for key, n in frequency.items()}
+    return [{key: (1 + math.log(n)) * (1 + math.log(rarity[key])) for key, n in own.items()} for own in counts]
 
 
 def near_duplicate_groups(docs: list[Document], threshold: float = 0.8) -> list[int]:

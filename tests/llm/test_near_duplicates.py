@@ -75,6 +75,14 @@ def test_no_link_is_lost_when_a_large_group_is_divided_into_tiles(large_spark):
     assert bag(result, "doc_id", "class_id", "kept") == expected(docs)
 
 
+def test_near_copies_are_found_in_a_large_group_as_they_are_in_a_pair(spark):
+    group, pair = prose(1, 200), prose(2, 200)
+    texts = [group, *(edited(group, seed, 4) for seed in range(59)), pair, edited(pair, 0, 4)]
+    texts += [prose(seed, 12) for seed in range(10, 8000)]
+    result = near_duplicate_classes(frame(spark, list(enumerate(texts)))).collect()
+    assert [row.class_id for row in sorted(result)] == [*[0] * 60, 60, 60, *range(62, len(texts))]
+
+
 def test_pages_of_one_template_get_the_classes_of_all_pairs(spark):
     pages = templated_pages(450, n_values=4)
     pages += [edited(page, seed, 2) for seed, page in enumerate(pages[:20])] + [page[:-200] for page in pages[20:30]]
