@@ -14,6 +14,7 @@ from pyspark.sql.types import (
 
 from claimladder.sources import files
 from claimladder.sources.schemas import DATE, DOUBLE, INT, LONG, SCHEMAS, TEXT, TIME
+from claimladder.sources.sizing import size_tasks_for
 from claimladder.sources.statistics import plan_by_row_count
 
 CATALOG_PREFIX = "catalog:"
@@ -64,6 +65,7 @@ def read_source(spark: SparkSession, location: str, name: str) -> DataFrame:
         frame = spark.table(table)
     else:
         frame = spark.read.parquet(files.literal(source_path(spark, location, name)))
+    size_tasks_for(frame)
     return conform(frame, SCHEMAS[name], name)
 
 
