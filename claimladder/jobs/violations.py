@@ -24,7 +24,7 @@ from claimladder.functions.keys import all_present
 from claimladder.jobs.feeds import CLAIMS, FEEDS, PAYMENTS, RESERVES, Feed, load_first, merge_month, open_months
 from claimladder.jobs.key_index import KeyIndex
 from claimladder.operators import checks
-from claimladder.operators.joins import lookup_join, sifted, stack
+from claimladder.operators.joins import broadcasts_within, lookup_join, sifted, stack
 from claimladder.operators.upserts import latest_per_key
 from claimladder.session import run_together
 from claimladder.sources.scratch import materialized
@@ -34,6 +34,10 @@ from claimladder.sources.warehouse import Draft, Version, Warehouse
 OPEN, ORPHANS, RESOLVED, POLICY_NUMBERS = "open_violations", "orphan_records", "resolved_violations", "policy_numbers"
 SNAPSHOTS_PER_MONTH = KeyIndex("snapshots_per_month", ("claim_id", "month"), "month", replaced_by="valuation_date")
 
+# A month's keys take part in some twenty joins. Each broadcast collects them on the driver anew, at several times the
+# size of their files, so they are shuffled unless they are very few.
+BATCH_BROADCAST_BYTES = 512 << 10
+
 # Each feed's relationship check, its referring column, and the stored table that holds the parents.
 _REFERENCES = {
     CLAIMS: ("orphan_claim", "policy_number", POLICY_NUMBERS),
@@ -155,7 +159,7 @@ def violation_history(spark: SparkSession, source: str, target: str | None = Non
     if stored.marks[_CHECKED_MARK] != _last_folders(stored):
         raise ValueError(f"Another job has changed the tables in {stored.root} since they were last checked.")
     for month in open_months(book, stored, FEEDS):
-        with warehouse.draft() as draft:
+        with broadcasts_within(spark, BATCH_BROADCAST_BYTES), warehouse.draft() as draft:
             _check_batches(draft, merge_month(book, draft, FEEDS, month), month)
             draft.marks[_CHECKED_MARK] = _last_folders(draft)
     stored = warehouse.version()

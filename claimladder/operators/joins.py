@@ -5,10 +5,11 @@ a third of a table to one task. The joins here match rows with a table that has
 broadcast that table only if Spark's estimate of its size is within the session's broadcast threshold.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimladder.functions import sums
@@ -23,13 +24,30 @@ SIEVE_WORDS = 1 << 21
 # A key's size is gauged by about this many of its rows per salt.
 _PROBES_PER_SALT = 50
 
+_BROADCAST_THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """A frame that is known to be empty fits even where broadcasts are turned off."""
-    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    threshold = _broadcast_threshold(frame.sparkSession)
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= max(threshold, 0)
 
 
+@contextmanager
+def broadcasts_within(spark: SparkSession, n_bytes: int) -> Iterator[None]:
+    """Within the block, the session's broadcast threshold is at most this, and larger sides of a join are shuffled."""
+    before = spark.conf.get(_BROADCAST_THRESHOLD)
+    spark.conf.set(_BROADCAST_THRESHOLD, min(_broadcast_threshold(spark), n_bytes))
+    try:
+        yield
+    finally:
+        spark.conf.set(_BROADCAST_THRESHOLD, before)
+
+
 def narrowed(lookup: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """A lookup table that serves a batch as well as the whole one does.
 

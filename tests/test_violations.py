@@ -6,7 +6,7 @@ import pytest
 
 from claimladder.jobs import feeds, violations
 from claimladder.jobs.key_index import KeyIndex
-from claimladder.operators import checks, similarity
+from claimladder.operators import checks, joins, similarity
 from claimladder.plans import stewardship
 from claimladder.sources import warehouse as storage
 from claimladder.sources.warehouse import Draft, Version, Warehouse
@@ -34,6 +34,21 @@ def test_an_index_equals_the_full_check_after_every_batch(large_spark, target, m
         assert_same_rows(index.repeated(draft), checks.check_unique_combination(frame(table), ["id", "day"]))
 
 
+def test_a_month_broadcasts_no_megabyte_of_keys_and_leaves_the_session_as_it_was(spark, tmp_path, monkeypatch):
+    june, megabyte, fits, read = day("2024-06-01"), spark.range(1 << 17), [], Version.read
+
+    def watched_read(self, name: str, **part):
+        if "keys" in part:
+            fits.append(joins.fits_broadcast(megabyte))
+        return read(self, name, **part)
+
+    monkeypatch.setattr(Version, "read", watched_read)
+    folder = write_book(tmp_path, {"payment_feed": [(1, june, "Z1", "CL9", june, 1.0)]})
+    assert_same_rows(violations.violation_history(spark, folder), [("orphan_payment", "CL9", None, june, None, 1)])
+    assert fits and not any(fits)
+    assert joins.fits_broadcast(megabyte)
+
+
 def test_violations_open_resolve_and_reopen_without_reading_the_history(
     spark, tmp_path, target, monkeypatch, stop_at_commit
 ):
