@@ -13,6 +13,7 @@ from claimladder.operators.joins import stack
 from claimladder.session import run_together
 from claimladder.sources.schemas import RAW_SCHEMAS
 from claimladder.sources.scratch import materialized
+from claimladder.sources.sizing import size_tasks_like
 from claimladder.sources.warehouse import Version, Warehouse
 
 _SOURCE_TABLES = {name: name for name in RAW_SCHEMAS} | feeds.MERGED_TABLES
@@ -51,6 +52,7 @@ def _rebuild_if_sound(_: Book, warehouse: Warehouse) -> None:
 def published_figures(spark: SparkSession, namespace: str) -> DataFrame:
     """Row counts and control totals of the 19 relations, read by name in a session that defines nothing itself."""
     reader = spark.newSession()
+    size_tasks_like(reader, spark)
 
     def figures_of(layer: str, name: str) -> DataFrame:
         return control_figures(reader, layer, {name: reader.table(f"{namespace}.{name}")})

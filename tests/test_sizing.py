@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
+from claimladder.jobs import catalog, catalog_cycle
 from claimladder.plans import views
 from claimladder.sources import sizing
 from claimladder.sources.readers import read_source
@@ -55,3 +56,16 @@ def test_a_shuffled_lookup_does_not_sort_the_snapshots(session, long_history):
     enriched = views.enrich_reserves(session, long_history)
     assert len(enriched.collect()) == 36_000
     assert "ShuffledHashJoin" in plan_of(enriched)
+
+
+def test_the_reader_of_published_names_gets_the_task_sizes_of_their_book(session, long_history, monkeypatch):
+    readers, control_figures = [], catalog_cycle.control_figures
+    monkeypatch.setattr(catalog, "LAYERS", {"staging": ("one_row",)})
+    monkeypatch.setattr(
+        catalog_cycle, "control_figures", lambda reader, *rest: readers.append(reader) or control_figures(reader, *rest)
+    )
+    session.sql("CREATE DATABASE sized")
+    session.sql("CREATE VIEW sized.one_row AS SELECT 1 AS one")
+    read_source(session, long_history, "raw_reserve_snapshot")
+    assert catalog_cycle.published_figures(session, "sized").first().n_rows == 1
+    assert [readers[0].conf.get(name) for name in (SCAN, PARTITIONS)] == ["16384", session.conf.get(PARTITIONS)]
