@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from claimladder.jobs import catalog, catalog_cycle
+from claimladder.jobs import catalog, catalog_cycle, quality
 from claimladder.plans import views
 from claimladder.sources import sizing
 from claimladder.sources.readers import read_source
@@ -36,6 +36,21 @@ def session(spark, monkeypatch):
     return session
 
 
+def assert_spread(query, session, folder: str) -> None:
+    """At least a scan and the stage after its shuffle run in more tasks than the unsized session has for any."""
+    context = session.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", query.__name__)
+    try:
+        query(session, folder).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = filter(None, map(tracker.getJobInfo, tracker.getJobIdsForGroup(query.__name__)))
+    stages = filter(None, map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds}))
+    assert sum(stage.numCompletedTasks >= 9 for stage in stages) >= 2
+
+
 def test_partitions_follow_the_largest_source(session):
     def partitions_after(n_rows: int) -> str | None:
         sizing.size_tasks_for(session.range(n_rows))
@@ -69,3 +84,7 @@ def test_the_reader_of_published_names_gets_the_task_sizes_of_their_book(session
     read_source(session, long_history, "raw_reserve_snapshot")
     assert catalog_cycle.published_figures(session, "sized").first().n_rows == 1
     assert [readers[0].conf.get(name) for name in (SCAN, PARTITIONS)] == ["16384", session.conf.get(PARTITIONS)]
+
+
+def test_keys_are_checked_in_many_tasks(session, long_history):
+    assert_spread(quality.staging_checks, session, long_history)
