@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from claimladder.jobs import catalog, catalog_cycle, quality
+from claimladder.jobs import catalog, catalog_cycle, publishing, quality
 from claimladder.plans import views
 from claimladder.sources import sizing
 from claimladder.sources.readers import read_source
@@ -88,3 +88,7 @@ def test_the_reader_of_published_names_gets_the_task_sizes_of_their_book(session
 
 def test_keys_are_checked_in_many_tasks(session, long_history):
     assert_spread(quality.staging_checks, session, long_history)
+
+
+def test_rows_are_screened_in_many_tasks(session, long_history):
+    assert_spread(publishing.quarantine_bad_rows, session, long_history)
