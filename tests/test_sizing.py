@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from claimladder.jobs import catalog, catalog_cycle, publishing, quality
-from claimladder.plans import views
+from claimladder.plans import handling, views
 from claimladder.sources import sizing
 from claimladder.sources.readers import read_source
 from tests.books import months_of, worked_example, write_book
@@ -92,3 +92,7 @@ def test_keys_are_checked_in_many_tasks(session, long_history):
 
 def test_rows_are_screened_in_many_tasks(session, long_history):
     assert_spread(publishing.quarantine_bad_rows, session, long_history)
+
+
+def test_the_timeline_of_payments_is_built_in_many_tasks(session, long_history):
+    assert_spread(handling.payment_claim_status, session, long_history)
