@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from claimladder.jobs import catalog, catalog_cycle, publishing, quality
+from claimladder.models import learning_curve
 from claimladder.plans import handling, views
 from claimladder.sources import sizing
 from claimladder.sources.readers import read_source
@@ -96,3 +97,7 @@ def test_rows_are_screened_in_many_tasks(session, long_history):
 
 def test_the_timeline_of_payments_is_built_in_many_tasks(session, long_history):
     assert_spread(handling.payment_claim_status, session, long_history)
+
+
+def test_the_learning_curve_is_observed_in_many_tasks(session, long_history):
+    assert_spread(learning_curve.reserve_curve_fit, session, long_history)
