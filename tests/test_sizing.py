@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from claimladder.jobs import catalog, catalog_cycle, publishing, quality
+from claimladder.jobs import catalog, catalog_cycle, export, publishing, quality
 from claimladder.models import learning_curve
 from claimladder.plans import handling, views
 from claimladder.sources import sizing
@@ -101,3 +101,7 @@ def test_the_timeline_of_payments_is_built_in_many_tasks(session, long_history):
 
 def test_the_learning_curve_is_observed_in_many_tasks(session, long_history):
     assert_spread(learning_curve.reserve_curve_fit, session, long_history)
+
+
+def test_an_export_is_reloaded_and_profiled_in_many_tasks(session, long_history):
+    assert_spread(export.reload_exported_csv, session, long_history)
