@@ -14,6 +14,7 @@ from claimladder.sources.csv_exchange import read_written_csv, write_csv
 from claimladder.sources.files import unique_path
 from claimladder.sources.schemas import RAW_SCHEMAS
 from claimladder.sources.scratch import checkpointed
+from claimladder.sources.sizing import bounded_tasks
 from claimladder.sources.warehouse import Warehouse
 
 EXPORT_FOLDER_MARK = "csv_export"
@@ -27,7 +28,8 @@ def export_table(rows: DataFrame, folder: str) -> DataFrame:
     """Write rows to a new CSV folder. Reading it back once verifies it and gives the profile that is returned."""
     write_csv(rows, folder)
     read_back = read_written_csv(rows.sparkSession, folder, rows.schema)
-    profile = checkpointed(column_profile(read_back, fingerprint(read_back)))
+    with bounded_tasks(rows.sparkSession):
+        profile = checkpointed(column_profile(read_back, fingerprint(read_back)))
     if profile.first().fingerprint != rows.agg(fingerprint(rows)).first().fingerprint:
         raise LossyExport(f"{folder} does not hold the rows that were written")
     return profile.drop("fingerprint")

@@ -13,6 +13,7 @@ from claimladder.session import run_together
 from claimladder.sources.csv_extracts import lay_out_files, read_csv, source_paths
 from claimladder.sources.files import unique_path
 from claimladder.sources.schemas import BOOK_TABLES, RAW_SCHEMAS
+from claimladder.sources.sizing import bounded, bounded_tasks
 from claimladder.sources.warehouse import Draft, Version, Warehouse
 
 
@@ -50,7 +51,8 @@ def load_extracts(
         )
 
     names = RAW_SCHEMAS if source_paths(draft.spark, folder, "raw_calendar") else BOOK_TABLES
-    run_together(draft.spark, [partial(load, name) for name in names])
+    with bounded_tasks(draft.spark):
+        run_together(draft.spark, [partial(load, name) for name in names])
     return folder
 
 
@@ -82,4 +84,4 @@ def load_csv_sources(
         folder = load_extracts(Book.at(spark, source), draft, extracts, dialect)
     delivered = [name for name in RAW_SCHEMAS if source_paths(spark, folder, name)]
     figures = stack(_load_figures(draft, name) for name in delivered or BOOK_TABLES)
-    return figures if delivered else figures.where("false")
+    return bounded(figures) if delivered else figures.where("false")

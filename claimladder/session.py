@@ -1,7 +1,10 @@
 """Session settings, and a way to submit independent Spark jobs side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -29,6 +32,10 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_lock = Lock()
+_open_blocks: Counter[SparkSession] = Counter()
+_set_aside: dict[SparkSession, dict[str, str | None]] = {}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings; without `master`, spark-submit chooses it."""
@@ -42,6 +49,29 @@ def default_to(spark: SparkSession, setting: str, value: bool | int) -> None:
         spark.conf.set(setting, value)
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Within the block, the session has these settings. Of blocks that overlap, the last to end restores them all."""
+    try:
+        with _lock:
+            _open_blocks[spark] += 1
+            before = _set_aside.setdefault(spark, {})
+            for setting, value in settings.items():
+                before.setdefault(setting, spark.conf.get(setting, None))
+                spark.conf.set(setting, value)
+        yield
+    finally:
+        with _lock:
+            _open_blocks[spark] -= 1
+            if not _open_blocks[spark]:
+                del _open_blocks[spark]
+                for setting, value in _set_aside.pop(spark).items():
+                    if value is None:
+                        spark.conf.unset(setting)
+                    else:
+                        spark.conf.set(setting, value)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run actions that do not depend on each other at once, so that one's tail does not idle the cluster.
 

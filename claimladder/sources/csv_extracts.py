@@ -107,18 +107,21 @@ def verified_headers(lines: DataFrame, schema: StructType) -> list[str]:
 
     A name may be quoted. Any other file is refused, since its rows might load with their columns swapped.
     """
-    is_declared = _has_fields(F.col("header"), [f'{name}|"{name}"' for name in schema.names])
+    is_declared = _has_fields(F.col("line_text"), [f'{name}|"{name}"' for name in schema.names])
+    first_splits = lines.where("split_start = 0")
+    # An aggregate of text sorts its input. Here a task keeps one number per spelling, and one for all other lines.
     headers = (
-        lines.where("split_start = 0")
-        .withColumn("place", F.monotonically_increasing_id())
+        first_splits.withColumn("place", F.monotonically_increasing_id())
+        .groupBy("file_path", F.when(is_declared, F.col("line_text")).alias("spelling"))
+        .agg(F.min("place").alias("place"))
         .groupBy("file_path")
-        .agg(F.min_by("line_text", "place").alias("header"))
-        .groupBy(F.when(is_declared, F.col("header")).alias("spelling"))
-        .agg(F.min(F.struct("file_path", F.left("header", F.lit(500)))).alias("example"))
+        .agg(F.min_by("spelling", "place").alias("spelling"))
+        .groupBy("spelling")
+        .agg(F.min("file_path").alias("example"))
     )
     examples = dict(headers.collect())
-    if None in examples:
-        path, header = examples[None]
+    if path := examples.get(None):
+        (header,) = first_splits.where(F.col("file_path") == path).select(F.left("line_text", F.lit(500))).first()
         raise SchemaMismatch(f"{path} is headed {header!r} instead of {header_of(schema)!r}")
     return list(examples)
 

@@ -4,16 +4,20 @@ Spark cuts scans and shuffles by compressed bytes. A snapshot takes about eight
 hash table or a sort, so Spark's own sizes let a task grow to over ten million rows and several gigabytes.
 """
 
+from contextlib import AbstractContextManager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimladder.session import default_to
+from claimladder.session import default_to, overridden
+from claimladder.sources.scratch import materialized
 
 SCAN_BYTES = 16 << 20
 SHUFFLE_BYTES = 8 << 20
 MAX_PARTITIONS = 50_000
 
+_SCAN = "spark.sql.files.maxPartitionBytes"
+_SHUFFLE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _OWN_PARTITIONS = "claimladder.sizing.partitions"
 _LARGEST_SOURCE = "claimladder.sizing.largestSource"
@@ -33,14 +37,35 @@ def size_tasks_like(spark: SparkSession, model: SparkSession) -> None:
     _size_tasks(spark, int(model.conf.get(_LARGEST_SOURCE, "0")))
 
 
+def bounded_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block for steps that hold most of a task's rows in memory. Larger sizes that the user chose resume after it."""
+    return overridden(spark, {setting: min(sizes) for setting, sizes in _chosen_sizes(spark).items()})
+
+
+def bounded(frame: DataFrame) -> DataFrame:
+    """The result of such a step. It stays lazy, unless its reader would run a large book in larger tasks."""
+    spark = frame.sparkSession
+    if spark.conf.get(_LARGEST_SOURCE, None) and any(size > bound for size, bound in _chosen_sizes(spark).values()):
+        with bounded_tasks(spark):
+            return materialized(frame)
+    return frame
+
+
+def _chosen_sizes(spark: SparkSession) -> dict[str, tuple[int, int]]:
+    """The task sizes that are set in a session, in bytes, each with its bound."""
+    in_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    bounds = {_SCAN: SCAN_BYTES, _SHUFFLE: SHUFFLE_BYTES}
+    return {name: (in_bytes(size), bound) for name, bound in bounds.items() if (size := spark.conf.get(name, None))}
+
+
 def _size_tasks(spark: SparkSession, n_bytes: int) -> None:
     """Settings that the user has chosen stay."""
     with _lock:
         if n_bytes <= max(SCAN_BYTES, int(spark.conf.get(_LARGEST_SOURCE, "0"))):
             return
         spark.conf.set(_LARGEST_SOURCE, str(n_bytes))
-        default_to(spark, "spark.sql.files.maxPartitionBytes", SCAN_BYTES)
-        default_to(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", SHUFFLE_BYTES)
+        default_to(spark, _SCAN, SCAN_BYTES)
+        default_to(spark, _SHUFFLE, SHUFFLE_BYTES)
         # A join hashes a side whose partitions turn out this small, which saves sorting the other.
         default_to(spark, "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", SHUFFLE_BYTES)
         # Adaptive execution merges partitions but does not split those of an aggregate, so they start at half the size.

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from claimladder.operators.joins import fits_broadcast, lookup_join, stack
 from claimladder.operators.upserts import latest_per_key
-from claimladder.session import run_together
+from claimladder.session import SETTINGS, overridden, run_together
 from claimladder.sources import files, names
 from claimladder.sources.buckets import SORTED, Buckets
 from claimladder.sources.observing import RowWatch
@@ -32,6 +32,8 @@ from claimladder.sources.scratch import shared_folder
 MAX_PENDING_BATCHES = 12
 MAX_FOLDERS = 16
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 logger = logging.getLogger(__name__)
 
 
@@ -192,7 +194,9 @@ class Draft(Version):
         """
         folder = files.unique_path(first := next(iter(tables)))
         watch = RowWatch(rows.withColumn("destination", destination), watched, among=f"destination = '{first}'")
-        watch.rows.write.partitionBy("destination").parquet(f"{self.root}/{folder}")
+        # With a file open for each table, a task need not sort its rows by destination.
+        with overridden(rows.sparkSession, {_OPEN_FILES: SETTINGS[_OPEN_FILES]}):
+            watch.rows.write.partitionBy("destination").parquet(f"{self.root}/{folder}")
         shares = {}
         for name, columns in tables.items():
             schema = StructType([rows.schema[column] for column in columns])

@@ -1,18 +1,26 @@
 """A larger book takes more tasks, not larger ones. Tasks are scaled down to kilobytes, and all ids are made up."""
 
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from claimladder.jobs import catalog, catalog_cycle, export, publishing, quality
 from claimladder.models import learning_curve
 from claimladder.plans import handling, views
 from claimladder.sources import sizing
-from claimladder.sources.readers import read_source
+from claimladder.sources.csv_extracts import header_of, read_csv
+from claimladder.sources.readers import SchemaMismatch, read_source
+from claimladder.sources.schemas import RAW_SCHEMAS
+from claimladder.sources.warehouse import Warehouse
 from tests.books import months_of, worked_example, write_book
-from tests.comparing import plan_of
+from tests.comparing import assert_meets_definition, plan_of
 
 PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 SCAN = "spark.sql.files.maxPartitionBytes"
+SHUFFLE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +45,15 @@ def session(spark, monkeypatch):
     return session
 
 
+@pytest.fixture
+def tuned_session(session):
+    """A session whose user, or whose cluster's defaults, asked for large tasks."""
+    session.conf.set(SCAN, "128m")
+    session.conf.set(SHUFFLE, "64m")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    return session
+
+
 def assert_spread(query, session, folder: str) -> None:
     """At least a scan and the stage after its shuffle run in more tasks than the unsized session has for any."""
     context = session.sparkContext
@@ -52,6 +69,14 @@ def assert_spread(query, session, folder: str) -> None:
     assert sum(stage.numCompletedTasks >= 9 for stage in stages) >= 2
 
 
+def assert_spread_when_tuned(query, tuned_session, folder: str) -> None:
+    """The jobs get a group of their own, so that those of an earlier run of the query do not count."""
+    renamed = partial(query)
+    renamed.__name__ = f"tuned_{query.__name__}"
+    assert_spread(renamed, tuned_session, folder)
+    assert [tuned_session.conf.get(name) for name in (SCAN, SHUFFLE)] == ["128m", "64m"]
+
+
 def test_partitions_follow_the_largest_source(session):
     def partitions_after(n_rows: int) -> str | None:
         sizing.size_tasks_for(session.range(n_rows))
@@ -105,3 +130,47 @@ def test_the_learning_curve_is_observed_in_many_tasks(session, long_history):
 
 def test_an_export_is_reloaded_and_profiled_in_many_tasks(session, long_history):
     assert_spread(export.reload_exported_csv, session, long_history)
+
+
+def test_an_export_is_reloaded_in_many_tasks_whatever_sizes_are_set(tuned_session, long_history):
+    assert_spread_when_tuned(export.reload_exported_csv, tuned_session, long_history)
+
+
+def test_chosen_sizes_resume_after_the_last_of_overlapping_steps_and_are_never_raised(tuned_session):
+    tuned_session.conf.set(SHUFFLE, "1k")
+    first, second = sizing.bounded_tasks(tuned_session), sizing.bounded_tasks(tuned_session)
+    first.__enter__()
+    with pytest.raises(InterruptedError), second:
+        first.__exit__(None, None, None)
+        assert [tuned_session.conf.get(name) for name in (SCAN, SHUFFLE)] == ["16384", "1024"]
+        raise InterruptedError
+    assert [tuned_session.conf.get(name) for name in (SCAN, SHUFFLE)] == ["128m", "1k"]
+
+
+def test_a_late_header_is_refused_without_sorting_the_lines(session, tmp_path, monkeypatch):
+    frame_type, plans = type(session.range(0)), []
+    collect = frame_type.collect
+    monkeypatch.setattr(frame_type, "collect", lambda frame: plans.append(plan_of(frame)) or collect(frame))
+    (tmp_path / "raw_payments").mkdir()
+    (tmp_path / "raw_payments" / "50% late.csv").write_text(f"z,c,,1\n{header_of(RAW_SCHEMAS['raw_payments'])}\na,c,,2")
+    with pytest.raises(SchemaMismatch, match="late.csv is headed 'z,c,,1'"):
+        read_csv(session, str(tmp_path), "raw_payments")
+    scanning_stage = plans[0].rpartition("Exchange")[2]
+    assert "FileScan text" in scanning_stage and "Sort" not in scanning_stage
+
+
+def test_rows_are_routed_without_being_sorted(session, target, monkeypatch):
+    open_files, write, plans = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+    session.conf.unset(open_files)
+    session.sql("CREATE TABLE routed (id long, destination string) USING parquet PARTITIONED BY (destination)")
+
+    def explain_and_write(writer, path):
+        plans.append(session.sql("EXPLAIN INSERT INTO routed SELECT id, string(id % 3) FROM range(9)").first().plan)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    with Warehouse(session, target).draft() as draft:
+        shares = draft.route(session.range(9), F.expr("chr(97 + id % 3)"), dict.fromkeys("abc", ["id"]))
+    assert "WriteFiles" in plans[0] and "Sort" not in plans[0]
+    assert sorted(row.id for row in shares["b"].collect()) == [1, 4, 7]
+    assert session.conf.get(open_files, None) is None
