@@ -174,3 +174,7 @@ def test_rows_are_routed_without_being_sorted(session, target, monkeypatch):
     assert "WriteFiles" in plans[0] and "Sort" not in plans[0]
     assert sorted(row.id for row in shares["b"].collect()) == [1, 4, 7]
     assert session.conf.get(open_files, None) is None
+
+
+def test_keys_are_checked_in_many_tasks_whatever_sizes_are_set(tuned_session, long_history):
+    assert_spread_when_tuned(quality.staging_checks, tuned_session, long_history)
