@@ -18,6 +18,7 @@ from claimladder.operators.rules import PARENTS, row_conditions
 from claimladder.operators.screening import CONTESTED, screen, settle
 from claimladder.session import run_together
 from claimladder.sources.schemas import BOOK_TABLES, MARTS, RAW_SCHEMAS
+from claimladder.sources.sizing import bounded, bounded_tasks
 from claimladder.sources.warehouse import Draft, Warehouse
 
 # Parents are judged before their children; the tables of one generation do not depend on each other.
@@ -45,7 +46,7 @@ def _split(book: Book, draft: Draft, name: str) -> None:
 
 def screen_book(book: Book, warehouse: Warehouse) -> Book:
     """Replace each table's `<name>_accepted` and `<name>_rejected`, and return the book of accepted rows."""
-    with warehouse.draft() as draft:
+    with warehouse.draft() as draft, bounded_tasks(warehouse.spark):
         for generation in _GENERATIONS:
             run_together(warehouse.spark, [partial(_split, book, draft, name) for name in generation])
     return book.with_sources({name: draft.read(table) for name, table in _ACCEPTED_TABLES.items()})
@@ -57,7 +58,7 @@ def quarantine_bad_rows(spark: SparkSession, source: str, target: str | None = N
     screen_book(Book.at(spark, source), warehouse)
     stored = warehouse.version()
     rejected = (stored.read(f"{name}_rejected").select(*row_identity(name), "reason", "n_rows") for name in BOOK_TABLES)
-    return stack(rejected).groupBy("source_name", "row_key", "reason").agg(*sums("n_rows"))
+    return bounded(stack(rejected).groupBy("source_name", "row_key", "reason").agg(*sums("n_rows")))
 
 
 def _total_ultimate(draft: Draft, mart: str) -> Column:

@@ -178,3 +178,7 @@ def test_rows_are_routed_without_being_sorted(session, target, monkeypatch):
 
 def test_keys_are_checked_in_many_tasks_whatever_sizes_are_set(tuned_session, long_history):
     assert_spread_when_tuned(quality.staging_checks, tuned_session, long_history)
+
+
+def test_rows_are_screened_in_many_tasks_whatever_sizes_are_set(tuned_session, long_history):
+    assert_spread_when_tuned(publishing.quarantine_bad_rows, tuned_session, long_history)
