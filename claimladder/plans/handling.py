@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimladder.book import EXTRACT_DATE, Book
 from claimladder.operators import lifecycle
+from claimladder.sources.sizing import bounded
 
 
 def claim_lifecycle(spark: SparkSession, source: str) -> DataFrame:
@@ -23,4 +24,4 @@ def open_claim_inventory(spark: SparkSession, source: str, *, cutoff: date = EXT
 def payment_claim_status(spark: SparkSession, source: str) -> DataFrame:
     """Each payment with its claim's status and last reserve, to expose payments that neither supports."""
     book = Book.at(spark, source)
-    return lifecycle.payment_claim_status(book.payments, book.transactions, book.reserves)
+    return bounded(lifecycle.payment_claim_status(book.payments, book.transactions, book.reserves))

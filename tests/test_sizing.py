@@ -182,3 +182,9 @@ def test_keys_are_checked_in_many_tasks_whatever_sizes_are_set(tuned_session, lo
 
 def test_rows_are_screened_in_many_tasks_whatever_sizes_are_set(tuned_session, long_history):
     assert_spread_when_tuned(publishing.quarantine_bad_rows, tuned_session, long_history)
+
+
+def test_the_timeline_is_built_in_many_tasks_whatever_sizes_are_set(tuned_session, long_history):
+    assert_spread_when_tuned(handling.payment_claim_status, tuned_session, long_history)
+    payments = handling.payment_claim_status(tuned_session, long_history)
+    assert_meets_definition(payments, "payment_claim_status", long_history)
