@@ -15,6 +15,7 @@ from claimladder.functions.money import to_cents
 from claimladder.operators.joins import stack
 from claimladder.operators.ledger import dated_claims
 from claimladder.sources.schemas import LOSS_TYPES
+from claimladder.sources.sizing import bounded_tasks
 
 TAU_RANGE = (1.0, 120.0)
 MIN_AGES = 3
@@ -82,7 +83,8 @@ def best_curve(ages: np.ndarray, weights: np.ndarray, shares: np.ndarray) -> tup
 
 def fit_curves(recognition: DataFrame) -> DataFrame:
     """Fit each loss type that has enough ages. The input has at most one row per type and month of age."""
-    points = sorted(recognition.select("loss_type", "age", "n_observations", "share").collect())
+    with bounded_tasks(recognition.sparkSession):
+        points = sorted(recognition.select("loss_type", "age", "n_observations", "share").collect())
     fits = []
     for loss_type, rows in groupby(points, key=lambda row: row.loss_type):
         ages, counts, shares = np.array([row[1:] for row in rows]).T

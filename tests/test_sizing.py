@@ -188,3 +188,7 @@ def test_the_timeline_is_built_in_many_tasks_whatever_sizes_are_set(tuned_sessio
     assert_spread_when_tuned(handling.payment_claim_status, tuned_session, long_history)
     payments = handling.payment_claim_status(tuned_session, long_history)
     assert_meets_definition(payments, "payment_claim_status", long_history)
+
+
+def test_the_learning_curve_is_observed_in_many_tasks_whatever_sizes_are_set(tuned_session, long_history):
+    assert_spread_when_tuned(learning_curve.reserve_curve_fit, tuned_session, long_history)
